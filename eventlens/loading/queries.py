@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.events import count_named
+from eventlens.functions.labels import parse_shard_key
 from eventlens.functions.numbers import or_zero
 from eventlens.functions.params import content, param_count
 from eventlens.loading import dedupe, deliveries, ingest, intraday
@@ -22,9 +23,10 @@ def scan_event_shards(
     data, root = DataFolder(spark, data_dir), new_folder(spark, "shards")
     write_shard_folders(data.events(), root)
     write_shard_folders(data.intraday_events(), root, INTRADAY_PREFIX)
-    in_window = F.col("suffix").between(*window.shard_keys).alias("in_window")
-    folders = read_shard_folders(spark, root).groupBy("suffix", "shard_date", in_window)
+    folders = read_shard_folders(spark, root).groupBy("suffix")
     return folders.agg(
+        parse_shard_key(F.col("suffix")).alias("shard_date"),
+        F.col("suffix").between(*window.shard_keys).alias("in_window"),
         F.count("*").alias("events"),
         count_named(SESSION_START).alias("sessions"),
         or_zero(F.sum(param_count())).alias("params"),

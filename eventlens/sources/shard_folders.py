@@ -17,6 +17,9 @@ from eventlens.sources.sinks import Table
 PREFIX = "events_"
 INTRADAY_PREFIX = "events_intraday_"
 
+# The range of suffixes that holds every final shard and no intraday one.
+FINAL_SUFFIXES = ("00000000", "99999999")
+
 FOLDER_SCHEMA = StructType([field for field in schema.EVENTS if field.name != "shard_date"])
 
 
@@ -39,23 +42,26 @@ def write_shard_folders(events: DataFrame, root: str, prefix: str = PREFIX) -> N
             files.rename(spark, piece, folder)
 
 
-def read_shard_folders(
+def list_shard_folders(
     spark: SparkSession, root: str, suffixes: tuple[str, str] | None = None
-) -> DataFrame:
-    """All `events_*` folders as one event table, with the rest of each name as `suffix`.
-
-    `suffixes` is an inclusive range, compared as text; folders outside it are not opened.
-    `shard_date` is null where the suffix is not just a date.
-    """
+) -> list[str]:
+    """Paths of the `events_*` folders, or of those in an inclusive text range of suffixes."""
     found = [n.removeprefix(PREFIX) for n in files.list_names(spark, root) if n.startswith(PREFIX)]
     if suffixes:
         found = [suffix for suffix in found if suffixes[0] <= suffix <= suffixes[1]]
-    folders = [files.join(root, PREFIX + suffix) for suffix in found]
-    suffix = F.regexp_extract("_metadata.file_path", rf"/{PREFIX}([^/]*)/[^/]*$", 1)
-    return (
-        spark.read.schema(FOLDER_SCHEMA)
-        .parquet(*folders)
-        .withColumn("suffix", suffix)
-        .withColumn("shard_date", parse_shard_key(F.col("suffix")))
-        .select(*schema.EVENTS.names, "suffix")
-    )
+    return [files.join(root, PREFIX + suffix) for suffix in found]
+
+
+def with_folder_names(scanned: DataFrame) -> DataFrame:
+    """Add the `suffix` of each row's folder, and `shard_date` where the suffix is just a date."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    suffixed = scanned.withColumn("suffix", F.substr(folder, F.lit(len(PREFIX) + 1)))
+    return suffixed.withColumn("shard_date", parse_shard_key(F.col("suffix")))
+
+
+def read_shard_folders(
+    spark: SparkSession, root: str, suffixes: tuple[str, str] | None = None
+) -> DataFrame:
+    """The `events_*` folders as one event table. Folders outside `suffixes` are not opened."""
+    scanned = spark.read.schema(FOLDER_SCHEMA).parquet(*list_shard_folders(spark, root, suffixes))
+    return with_folder_names(scanned).select(*schema.EVENTS.names, "suffix")

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.functions.dates import utc_time
 from eventlens.sources import files, schema
+from eventlens.sources.shard_folders import FINAL_SUFFIXES, list_shard_folders, with_folder_names
 
 EVENT_LOG = "app_events"
 EXPORT_LINES = "export_lines"
@@ -19,7 +20,7 @@ class DataFolder:
     """A folder in which each table is `<name>.parquet`: one file, or a folder of files.
 
     A large event log should be partitioned by `shard_date`, so that a reporting window opens only
-    its own shards.
+    its own shards. It may also lie in the folder as daily tables named `events_yyyyMMdd`.
     """
 
     spark: SparkSession
@@ -33,13 +34,20 @@ class DataFolder:
         rows = self.spark.read.schema(declared).parquet(self.table_path(name))
         return rows.select(*declared.names)
 
+    def _read_log(self, reader: DataFrameReader) -> DataFrame:
+        path = self.table_path(EVENT_LOG)
+        if not files.exists(self.spark, path):
+            if folders := list_shard_folders(self.spark, self.path, FINAL_SUFFIXES):
+                return with_folder_names(reader.parquet(*folders)).where(F.isnotnull("shard_date"))
+        return reader.parquet(path)
+
     def events(self) -> DataFrame:
         """The event log: all final daily shards as one table."""
-        return self._read(EVENT_LOG, schema.EVENTS)
+        return self._read_log(self.spark.read.schema(schema.EVENTS)).select(*schema.EVENTS.names)
 
     def events_as_stored(self) -> DataFrame:
         """The event log with the columns that its files really have, for checking them."""
-        return self.spark.read.option("mergeSchema", True).parquet(self.table_path(EVENT_LOG))
+        return self._read_log(self.spark.read.option("mergeSchema", True))
 
     def intraday_events(self) -> DataFrame:
         """Provisional shards of the newest days."""
