@@ -167,8 +167,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge late and corrected deliveries into a stored copy of the log."""
     data = DataFolder(spark, args.data)
-    deliveries.seed_event_table(data.events(), args.out)
-    merged = deliveries.upsert_delivered_events(data.export_lines(), args.out)
+    merged = deliveries.upsert_delivered_events(data.events(), data.export_lines(), args.out)
     return deliveries.delivery_summary(merged)
 
 

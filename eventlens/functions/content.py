@@ -17,6 +17,11 @@ class RuleList:
     rules: Sequence[tuple[str, str]]
     default: str | None = None
 
+    @property
+    def labels(self) -> list[str]:
+        """Every label that the list can give, in alphabetical order."""
+        return sorted({self.default, *(label for _, label in self.rules)} - {None})
+
     def classify(self, text: Column) -> Column:
         """The label of the first rule whose needle occurs literally; null for a null text."""
         label = F.when(text.isNull(), F.lit(None).cast("string"))

@@ -31,9 +31,13 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 
 
 def first_nonzero(*candidates: Column) -> Column:
-    """The first candidate that is not null, NaN or zero, as a double."""
+    """The first candidate that is not null, NaN or zero, as a double.
+
+    `nullif` would evaluate each candidate twice, and inside `coalesce` they could share no work.
+    """
     zero = F.lit(0.0)
-    return F.coalesce(*(F.nullif(F.nanvl(c.cast("double"), zero), zero) for c in candidates))
+    numbers = [F.nanvl(F.coalesce(value.cast("double"), zero), zero) for value in candidates]
+    return F.get(F.array_remove(F.array(*numbers), zero), 0)
 
 
 def round_metric(value: Column, digits: int) -> Column:

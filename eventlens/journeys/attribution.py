@@ -4,65 +4,75 @@ Each job needs only the nearest earlier or later event of a kind, so it is an as
 the user's timeline. Clicks are never paired with orders.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.content import (
     KEYBOARD,
+    NO_TOPIC,
     SEARCH_RULES,
+    banner_topic,
     is_banner_click,
     is_search_tag,
     marketing_category,
 )
 from eventlens.functions.dates import DAY, MINUTE
-from eventlens.functions.events import count_named, named, present, sums
+from eventlens.functions.events import count_named, named, order_amount, present, sums
 from eventlens.functions.numbers import or_zero, sum_if
-from eventlens.functions.params import amount, content
+from eventlens.functions.params import content
+from eventlens.operators.projection import with_computed
 from eventlens.operators.rules import RuleBook
-from eventlens.operators.timeline import Running, running_totals
-from eventlens.reports.banners import PAIR, with_store, with_topic
-from eventlens.vocabulary import ADD_TO_CART, HOME_CLICKS, PURCHASE, SEARCH, TIME, USER
-
-
-def _next_time_of(name: str) -> Running:
-    return Running(F.min, F.when(named(name), F.col(TIME)), ahead=True)
-
-
-def _follows_within(next_time: str, limit: int) -> Column:
-    return F.col(next_time) - F.col(TIME) <= limit
-
+from eventlens.operators.timeline import Nearest, Running, nearest_times, running_totals
+from eventlens.reports.banners import PAIR, with_store
+from eventlens.sources.workspace import materialize
+from eventlens.vocabulary import (
+    ADD_TO_CART,
+    BANNER_CLICK,
+    HOME_CLICKS,
+    PURCHASE,
+    SEARCH,
+    TIME,
+    UI_OPERATION,
+    USER,
+)
 
-def _latest(condition: Column, *details: Column | str) -> Running:
-    """The details of the latest row that meets the condition; of several at once, the least."""
-    return Running(F.min, F.when(condition, F.struct((-F.col(TIME)).alias("negated"), *details)))
 
+def _clicks_and_orders(events: DataFrame, rules: RuleBook) -> DataFrame:
+    """The banner clicks that can earn credit, with topic and store, and all orders.
 
-def _precedes_within(latest: str, limit: int) -> Column:
-    return F.col(TIME) + F.col(latest)["negated"] <= limit
+    No click has a null user, so an order without a time finds none when it loses its user too.
+    """
+    text = F.col("content")
+    clicked = F.when(named(BANNER_CLICK) & present(USER, TIME), content())
+    rows = (
+        with_computed(events.where(named(BANNER_CLICK, PURCHASE)), "content", clicked)
+        .withColumn("topic", banner_topic(text))
+        .where(named(PURCHASE) | (is_banner_click(text) & (F.col("topic") != NO_TOPIC)))
+    )
+    return with_store(rows, rules).select(
+        F.when(present(TIME), F.col(USER)).alias(USER),
+        or_zero(TIME).alias(TIME),
+        "event_name",
+        *PAIR,
+        order_amount().alias("amount"),
+    )
 
 
 def banner_attribution(events: DataFrame, rules: RuleBook, within: int = DAY) -> DataFrame:
     """Credit each order to the last banner its buyer clicked at most `within` microseconds before.
 
-    Orders without such a click, a user or a time are reported under a null topic and store.
+    Of clicks at the same time, the least topic and then store wins. Orders without such a click,
+    a user or a time are reported under a null topic and store.
     """
-    clicks = events.where(present(USER, TIME)).withColumn("content", content())
-    clicks = with_store(with_topic(clicks.where(is_banner_click(F.col("content")))), rules)
-    # No click has a null user, so an order without a time finds none when it loses its user too.
-    orders = events.where(named(PURCHASE)).select(
-        "event_name",
-        F.when(present(TIME), F.col(USER)).alias(USER),
-        or_zero(TIME).alias(TIME),
-        amount().alias("amount"),
-    )
+    latest_first = F.struct((-F.col(TIME)).alias("negated_time"), *PAIR)
     moments = running_totals(
-        orders.unionByName(clicks.select(USER, TIME, *PAIR), allowMissingColumns=True),
+        materialize(_clicks_and_orders(events, rules), "touches"),
         [USER],
         TIME,
-        {"click": _latest(present("topic"), *PAIR)},
+        {"click": Running(F.min, F.when(named(BANNER_CLICK), latest_first))},
         measures=[count_named(PURCHASE).alias("orders"), *sums("amount")],
     )
-    credited = F.when(_precedes_within("click", within), F.col("click"))
+    credited = F.when(F.col(TIME) + F.col("click.negated_time") <= within, F.col("click"))
     return (
         moments.where(F.col("orders") > 0)
         .groupBy(*(credited[part].alias(part) for part in PAIR))
@@ -72,28 +82,22 @@ def banner_attribution(events: DataFrame, rules: RuleBook, within: int = DAY) ->
 
 def placement_conversion(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
     """Per placement category and platform, the clicks that a cart or an order soon follows."""
+    outcomes = {"carted": ADD_TO_CART, "ordered": PURCHASE}
+    rows = events.where(named(*HOME_CLICKS, *outcomes.values()) & present(USER, TIME))
     category = F.when(present("platform"), marketing_category(F.col("content")))
-    rows = (
-        events.where(named(*HOME_CLICKS, ADD_TO_CART, PURCHASE) & present(USER, TIME))
-        .withColumn("content", content())
-        .withColumn("category", category)
-    )
-    moments = running_totals(
-        rows,
+    moments = nearest_times(
+        with_computed(rows, "content", content()).withColumn("category", category),
         [USER],
         TIME,
-        {"next_cart": _next_time_of(ADD_TO_CART), "next_order": _next_time_of(PURCHASE)},
+        {outcome: Nearest(named(name), within, ahead=True) for outcome, name in outcomes.items()},
         by=["category", "platform"],
         measures=[F.count("*").alias("clicks")],
     )
+    followed = [sum_if(present(outcome), "clicks").alias(outcome) for outcome in outcomes]
     return (
         moments.where(present("category"))
         .groupBy("category", "platform")
-        .agg(
-            *sums("clicks"),
-            sum_if(_follows_within("next_cart", within), "clicks").alias("carted"),
-            sum_if(_follows_within("next_order", within), "clicks").alias("ordered"),
-        )
+        .agg(*sums("clicks"), *followed)
         .withColumn("order_rate", F.col("ordered") / F.col("clicks"))
     )
 
@@ -101,27 +105,26 @@ def placement_conversion(events: DataFrame, within: int = 30 * MINUTE) -> DataFr
 def search_source_conversion(
     events: DataFrame, tag_within: int = MINUTE, cart_within: int = 10 * MINUTE
 ) -> DataFrame:
-    """Match each search to the tag just before it, and compare how often the methods lead to a cart.
+    """Match each search to the tag just before it, and compare how often each leads to a cart.
 
-    A search without a recent tag was typed.
+    Of tags at the same time, the alphabetically first wins. A search without a tag was typed.
     """
-    text = F.col("content")
-    rows = events.where(present(USER, "platform", TIME)).withColumn("content", content())
-    moments = running_totals(
-        rows.where(named(SEARCH, ADD_TO_CART) | is_search_tag(text)),
-        [USER, "platform"],
-        TIME,
-        {
-            "tag": _latest(~named(SEARCH, ADD_TO_CART), SEARCH_RULES.classify(text).alias("source")),
-            "next_cart": _next_time_of(ADD_TO_CART),
-        },
-        measures=[count_named(SEARCH).alias("searches")],
+    text, sources = F.col("content"), SEARCH_RULES.labels
+    rows = events.where(named(UI_OPERATION, SEARCH, ADD_TO_CART) & present(USER, "platform", TIME))
+    rows = (
+        with_computed(rows, "content", F.when(named(UI_OPERATION), content()))
+        .where(~named(UI_OPERATION) | is_search_tag(text))
+        .withColumn("tag", SEARCH_RULES.classify(text))
+    )
+    lookups = {source: Nearest(F.col("tag") == source, tag_within) for source in sources}
+    lookups["cart"] = Nearest(named(ADD_TO_CART), cart_within, ahead=True)
+    moments = nearest_times(
+        rows, [USER, "platform"], TIME, lookups, measures=[count_named(SEARCH).alias("searches")]
     )
-    source = F.when(_precedes_within("tag", tag_within), F.col("tag.source")).otherwise(KEYBOARD)
-    carted = sum_if(_follows_within("next_cart", cart_within), "searches")
+    latest = [F.when(F.col(source) == F.greatest(*sources), source) for source in sources]
     return (
         moments.where(F.col("searches") > 0)
-        .groupBy("platform", source.alias("source"))
-        .agg(*sums("searches"), carted.alias("carted"))
+        .groupBy("platform", F.coalesce(*latest, F.lit(KEYBOARD)).alias("source"))
+        .agg(*sums("searches"), sum_if(present("cart"), "searches").alias("carted"))
         .withColumn("cart_rate", F.col("carted") / F.col("searches"))
     )

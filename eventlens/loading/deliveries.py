@@ -1,73 +1,58 @@
-"""Merging late and corrected deliveries into a stored copy of the event log."""
+"""Merging late and corrected deliveries into a stored copy of the event log.
 
-import uuid
-from datetime import UTC, datetime
+Deliveries are first loaded into a table of their own, and a merged shard is always made from the
+log and that table. So no write depends on the files it replaces, and any can be repeated.
+"""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import utc_time
-from eventlens.functions.events import present, revenue
-from eventlens.loading.ingest import append_new_lines, quarantine_table
+from eventlens.functions.events import revenue
+from eventlens.loading.ingest import ingest_export_lines, ingested_table
 from eventlens.operators.joins import join_null_safe
 from eventlens.sources import schema
-from eventlens.sources.export_lines import good_events, parse_export_lines, rejected_lines
 from eventlens.sources.sinks import Table, partition_values
-from eventlens.sources.updates import TableUpdates
-from eventlens.sources.workspace import cached, materialize
 from eventlens.vocabulary import TIME, USER
 
 MERGED = "merged_events"
-SEED_STEP = "seed"
 
 # Rows that agree in these columns are versions of the same event.
 IDENTITY = ("shard_date", TIME, "event_name", USER)
 
 
-def _open_table(spark: SparkSession, root: str) -> TableUpdates:
-    return TableUpdates(Table(spark, root, MERGED, schema.DELIVERED_EVENTS, "shard_date"))
-
+def merged_table(spark: SparkSession, root: str) -> Table:
+    """The merged events. Those that were delivered have a `line_id`."""
+    return Table(spark, root, MERGED, schema.DELIVERED_EVENTS, partition_by="shard_date")
 
-def seed_event_table(events: DataFrame, root: str) -> None:
-    """Start the merged table as a copy of the log, unless that was done before."""
-    updates = _open_table(events.sparkSession, root)
-    if SEED_STEP not in updates.journal:
-        updates.table.overwrite(events.withColumn("line_id", F.lit(None).cast("long")))
-        updates.journal.record(SEED_STEP)
 
-
-def _newer_versions(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per identity, the latest delivered row, unless that line or a later one is already stored."""
+def with_deliveries(events: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The events, with each identity's latest delivery in place of all its other versions."""
     details = [column for column in delivered.columns if column not in IDENTITY]
     latest = delivered.groupBy(*IDENTITY).agg(F.max_by(F.struct(*details), "line_id").alias("row"))
-    merged = stored.where(present("line_id")).select(*IDENTITY, F.col("line_id").alias("merged"))
-    return (
-        join_null_safe(latest, merged, IDENTITY, "left")
-        .where(F.isnull("merged") | (F.col("row.line_id") > F.col("merged")))
-        .select(*IDENTITY, "row.*")
-    )
+    kept = join_null_safe(events, latest.select(*IDENTITY), IDENTITY, "anti")
+    return kept.unionByName(latest.select(*IDENTITY, "row.*"), allowMissingColumns=True)
 
 
 def upsert_delivered_events(
-    lines: DataFrame, root: str, loaded_at: datetime | None = None
+    events: DataFrame, lines: DataFrame, root: str, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Let each event's latest good line replace its stored rows, and return the merged table.
+    """Merge the good lines into the stored copy of the log, and return that table.
 
-    Only shards in which something changes are rewritten, so merging the same lines again, or
-    older ones, writes nothing. Lines that are not good go to the quarantine.
+    Only the shards that these lines deliver to, and those that the copy still lacks, are written.
+    Lines that are not good go to the quarantine.
     """
-    updates = _open_table(lines.sparkSession, root)
-    stored = updates.table.read()
-    with cached(parse_export_lines(lines)) as parsed:
-        append_new_lines(quarantine_table(lines.sparkSession, root), rejected_lines(parsed))
-        delivered = good_events(parsed, utc_time(loaded_at or datetime.now(UTC)))
-        changes = materialize(_newer_versions(delivered, stored), "deliveries")
-
-    if shards := partition_values(changes, "shard_date"):
-        touched = stored.where(F.col("shard_date").isin(shards))
-        kept = join_null_safe(touched, changes.select(*IDENTITY), IDENTITY, "anti")
-        updates.apply(f"merge-{uuid.uuid4().hex}", kept.unionByName(changes))
-    return updates.table.read()
+    spark = events.sparkSession
+    ingest_export_lines(lines, root, loaded_at)
+    delivered, table = ingested_table(spark, root).read(), merged_table(spark, root)
+
+    touched = partition_values(delivered.join(lines, "line_id", "semi"), "shard_date")
+    stored = map(date.fromisoformat, table.partitions())
+    missing = set(partition_values(events, "shard_date")).difference(stored)
+    due = F.col("shard_date").isin(sorted(missing.union(touched)))
+    table.replace_partitions(with_deliveries(events.where(due), delivered.where(due)))
+    return table.read()
 
 
 def delivery_summary(merged: DataFrame) -> DataFrame:

@@ -60,8 +60,7 @@ def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_delivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected deliveries into a copy of the log, and sum up the result."""
     data, root = DataFolder(spark, data_dir), new_folder(spark, "deliveries")
-    deliveries.seed_event_table(data.events(), root)
-    merged = deliveries.upsert_delivered_events(data.export_lines(), root)
+    merged = deliveries.upsert_delivered_events(data.events(), data.export_lines(), root)
     return deliveries.delivery_summary(merged)
 
 

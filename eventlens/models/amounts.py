@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from eventlens.functions.events import named, present
 from eventlens.functions.params import amount, item_id, param
 from eventlens.operators.ordering import medians
+from eventlens.operators.projection import with_computed
 from eventlens.sources.workspace import materialize
 from eventlens.vocabulary import ADD_TO_CART, PURCHASE, TIME, USER, VIEW_ITEM
 
+PRICED_EVENTS = (VIEW_ITEM, ADD_TO_CART, PURCHASE)
 LARGEST = sys.float_info.max
 
 
@@ -21,8 +23,8 @@ def _quantity() -> Column:
 def _unit_prices(history: DataFrame) -> DataFrame:
     """Every sighting of a price: as shown on a view or a cart, or as paid per piece."""
     price = amount() / F.when(named(PURCHASE), _quantity()).otherwise(1)
-    sightings = history.where(named(VIEW_ITEM, ADD_TO_CART, PURCHASE))
-    sightings = sightings.select("event_name", item_id().alias("item_id"), price.alias("price"))
+    sightings = with_computed(history.where(named(*PRICED_EVENTS)), "price", price)
+    sightings = sightings.select(item_id().alias("item_id"), "price")
     return sightings.where(F.col("price").between(sys.float_info.min, LARGEST))
 
 

@@ -30,9 +30,14 @@ class RuleBook:
                 for rule_set, members in groupby(rows, lambda row: row.rule_set)
             }
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether labelling is a plain expression, and so also works on a stream."""
+        return self._lists is not None
+
     def label(self, rows: DataFrame, text: str, rule_set: str) -> DataFrame:
         """Add a column, named after the rule set, with the label of each row's text."""
-        if self._lists:
+        if self.is_inline:
             listed = self._lists.get(rule_set, RuleList([], UNMATCHED))
             return rows.withColumn(rule_set, listed.classify(F.col(text)))
         rules = self._rules.where(F.col("rule_set") == rule_set)
@@ -43,7 +48,7 @@ class RuleBook:
     def label_under_every_set(self, rows: DataFrame, text: str) -> DataFrame:
         """Repeat each row that has a text once per rule set, adding `rule_set` and `label`."""
         rows = rows.where(F.col(text).isNotNull())
-        if self._lists:
+        if self.is_inline:
             outcomes = [
                 F.struct(F.lit(name).alias("rule_set"), listed.classify(F.col(text)).alias("label"))
                 for name, listed in self._lists.items()

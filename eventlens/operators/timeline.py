@@ -26,6 +26,54 @@ class Running:
     ahead: bool = False
 
 
+@dataclass(frozen=True)
+class Nearest:
+    """The latest row that meets a condition at most `within` before a moment, or the next one."""
+
+    condition: Column
+    within: int
+    ahead: bool = False
+
+
+def nearest_times(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    lookups: Mapping[str, Nearest],
+    *,
+    by: Sequence[str] = (),
+    measures: Sequence[Column] = (),
+    slice_length: int = SLICE,
+) -> DataFrame:
+    """One row per key, time and `by` columns, with its own measures and the time of each match.
+
+    Slices are as long as the furthest lookup, so a match lies in the same slice or the one beside
+    it. Possible matches are copied to that neighbour's border, where they merge into one row. For
+    lookups over many hours, `running_totals` spreads the work better.
+    """
+    length = max(slice_length, *(lookup.within for lookup in lookups.values()))
+    moment, shift = F.col(time), F.col("_shift")
+    shifts, partials, matches = [F.lit(0)], [], {}
+    for name, lookup in lookups.items():
+        step, closest, direction = (-1, F.min, F.desc) if lookup.ahead else (1, F.max, F.asc)
+        shifts.append(F.when(lookup.condition, step).otherwise(0))
+        partials.append(closest(F.when(lookup.condition & shift.isin(0, step), moment)).alias(name))
+        found = closest(name).over(Window.partitionBy(*keys, "_slice").orderBy(direction(time)))
+        matches[name] = F.when(F.abs(found - moment) <= lookup.within, found)
+
+    opening = F.col("_slice") * length
+    place = F.greatest(opening, F.least(moment, opening + (length - 1)))
+    return (
+        rows.withColumn("_shift", F.explode(F.array_distinct(F.array(*shifts))))
+        .withColumn("_slice", floor_div(moment, length) + shift)
+        .groupBy(*keys, place.alias(time), *by, "_slice", "_shift")
+        .agg(*measures, *partials)
+        .withColumns(matches)
+        .where(shift == 0)
+        .drop("_slice", "_shift")
+    )
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -80,14 +128,19 @@ def with_successor(
     `next` is null for the last row of a key.
     """
     order = [time, *ties]
-    within_slice = Window.partitionBy(*keys, floor_div(F.col(time), slice_length)).orderBy(*order)
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     following = F.lead(F.struct(*order))
+    neighbours = {
+        "next": following.over(within_slice),
+        "_opens": F.lag(time).over(within_slice).isNull(),
+    }
     sliced = (
         rows.select(*keys, *order)
         .distinct()
-        .withColumn("next", following.over(within_slice))
-        .withColumn("_opens", F.row_number().over(within_slice) == 1)
+        .withColumn("_slice", floor_div(F.col(time), slice_length))
+        .withColumns(neighbours)
         .withColumn("_closes", F.col("next").isNull())
+        .drop("_slice")
     )
     across_slices = (
         sliced.where(F.col("_opens") | F.col("_closes"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.dates import REPORT_ZONE, event_day
 from eventlens.functions.events import named, present, sums
 from eventlens.functions.params import amount, content
+from eventlens.operators.projection import with_computed
 from eventlens.sources.window import ShardWindow
 from eventlens.vocabulary import CONTENT_EVENTS, PURCHASE, REPORTED_ACTIONS, SESSION_START, USER
 
@@ -50,6 +51,11 @@ def activity_of(
     return inside.unionByName(outside, allowMissingColumns=True)
 
 
+def window_events(activity: DataFrame, *names: str) -> DataFrame:
+    """The window's rows with these event names, for a report that goes on to read `content`."""
+    return with_computed(activity.where(F.col("in_window") & named(*names)), "content", "content")
+
+
 def condense(activity: DataFrame) -> DataFrame:
     """Merge the rows that no standard report can tell apart, and drop those that none reads."""
     needed = activity.where(named(SESSION_START, *REPORTED_ACTIONS, *CONTENT_EVENTS))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.content import NO_TOPIC, banner_topic, is_banner_click
 from eventlens.operators.ranking import top_k
 from eventlens.operators.rules import RuleBook
+from eventlens.reports.activity import window_events
+from eventlens.vocabulary import BANNER_CLICK
 
 LEADERBOARD_SIZE = 30
 PAIR = ("topic", "store")
@@ -15,7 +17,7 @@ PAIR = ("topic", "store")
 
 def banner_clicks(activity: DataFrame) -> DataFrame:
     """The window's banner clicks, whatever their topic."""
-    return activity.where(F.col("in_window") & is_banner_click(F.col("content")))
+    return window_events(activity, BANNER_CLICK).where(is_banner_click(F.col("content")))
 
 
 def with_topic(clicks: DataFrame) -> DataFrame:

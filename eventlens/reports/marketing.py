@@ -9,6 +9,7 @@ from eventlens.functions.content import marketing_category
 from eventlens.functions.events import named, present, sums
 from eventlens.functions.numbers import round_metric
 from eventlens.operators.baselines import group_baseline, group_total, percent_of_baseline
+from eventlens.reports.activity import window_events
 from eventlens.vocabulary import HOME_CLICKS, SESSION_START
 
 
@@ -19,13 +20,14 @@ def is_home_click() -> Column:
 
 def home_clicks(activity: DataFrame) -> DataFrame:
     """The window's home-page clicks, with their `category`."""
-    clicks = activity.where(F.col("in_window") & is_home_click())
+    clicks = window_events(activity, *HOME_CLICKS).where(is_home_click())
     return clicks.withColumn("category", marketing_category(F.col("content")))
 
 
 def category_counts(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`events` per `category`. Session starts are a category of their own."""
-    rows = activity.where(F.col("in_window") & (named(SESSION_START) | is_home_click()))
+    rows = window_events(activity, SESSION_START, *HOME_CLICKS)
+    rows = rows.where(named(SESSION_START) | is_home_click())
     category = F.coalesce(marketing_category(F.col("content")), "event_name")
     return rows.groupBy(category.alias("category"), *by).agg(*sums("events"))
 

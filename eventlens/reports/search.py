@@ -10,14 +10,15 @@ from eventlens.functions.events import named, present
 from eventlens.functions.numbers import round_metric
 from eventlens.operators.baselines import residual_count, share_within_group
 from eventlens.operators.ranking import rank_within_group
-from eventlens.vocabulary import SEARCH
+from eventlens.reports.activity import window_events
+from eventlens.vocabulary import SEARCH, UI_OPERATION
 
 
 def search_counts(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`searches` per platform: the tags by `source`, and all search events under a null source."""
     content = F.col("content")
     counted = (named(SEARCH) & F.col("has_event_date")) | is_search_tag(content)
-    rows = activity.where(F.col("in_window") & present("platform") & counted)
+    rows = window_events(activity, SEARCH, UI_OPERATION).where(present("platform") & counted)
     source = SEARCH_RULES.classify(content).alias("source")
     return rows.groupBy(*by, "platform", source).agg(F.sum("events").alias("searches"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.labels import parse_shard_key
+from eventlens.operators.projection import with_computed
 from eventlens.sources import schema
 from eventlens.sources.shard_folders import PREFIX
 
@@ -61,8 +62,6 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     payload, event = F.col("payload"), F.col("_event")
     suffix = F.regexp_extract("table_name", rf"(?s)\A{PREFIX}(.*)", 1)
-    # Behind a generator, the parse is done once instead of being copied into later filters.
-    parsed = F.explode(F.array(F.from_json(payload, PAYLOAD_SCHEMA, STANDARD_JSON)))
     fields = [event[name].cast(schema.EVENTS[name].dataType).alias(name) for name in EVENT_FIELDS]
     reason = (
         F.when(F.isnull("shard_date"), "not_daily")
@@ -71,8 +70,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("event_name") | F.isnull("event_timestamp"), "incomplete")
     )
     return (
-        lines.select("*", parse_shard_key(suffix).alias("shard_date"), parsed.alias("_event"))
-        .select("*", *fields)
+        with_computed(lines, "_event", F.from_json(payload, PAYLOAD_SCHEMA, STANDARD_JSON))
+        .select("*", parse_shard_key(suffix).alias("shard_date"), *fields)
         .withColumn("reason", reason)
         .drop("_event")
     )

@@ -19,6 +19,7 @@ from eventlens.functions.numbers import or_zero, sum_if
 from eventlens.functions.params import amount
 from eventlens.operators.baselines import group_total, share_within_group, week_before
 from eventlens.operators.ordering import nearest_rank, values_at
+from eventlens.operators.projection import with_computed
 from eventlens.sources.window import TRAILING_DAYS
 from eventlens.vocabulary import ADD_TO_CART, PURCHASE, SEARCH, SESSION_START, TIME, USER
 
@@ -101,7 +102,7 @@ def daily_purchases_by_zone(events: DataFrame, zones: Sequence[str] = COMPARED_Z
 
 def priced_orders(events: DataFrame) -> DataFrame:
     """The purchases that have an `amount`."""
-    return events.where(named(PURCHASE)).withColumn("amount", amount()).where(present("amount"))
+    return with_computed(events.where(named(PURCHASE)), "amount", amount()).where(present("amount"))
 
 
 def order_value_percentiles(

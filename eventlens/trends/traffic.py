@@ -9,6 +9,7 @@ from eventlens.functions.dates import REPORT_ZONE, event_day, local_hour, week_s
 from eventlens.functions.events import conversion_rate, count_named, named, present, sums
 from eventlens.functions.params import param
 from eventlens.operators.baselines import share_within_group
+from eventlens.operators.projection import with_computed
 from eventlens.operators.ranking import top_k_per_group
 from eventlens.reports.activity import activity_of
 from eventlens.reports.marketing import home_clicks
@@ -55,8 +56,7 @@ def top_search_terms(events: DataFrame, k: int = 30) -> DataFrame:
     """Each platform's most searched terms, ignoring outer spaces and the case of A to Z."""
     term = F.translate(F.trim(param("search_term")), string.ascii_uppercase, string.ascii_lowercase)
     terms = (
-        events.where(named(SEARCH) & present("platform"))
-        .withColumn("term", term)
+        with_computed(events.where(named(SEARCH) & present("platform")), "term", term)
         .where(F.col("term") != "")
         .groupBy("platform", "term")
         .agg(F.count("*").alias("searches"), F.count_distinct(USER).alias("users"))
