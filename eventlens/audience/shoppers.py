@@ -22,8 +22,8 @@ def sign_ins(events: DataFrame) -> DataFrame:
 def link_devices_to_shoppers(events: DataFrame) -> DataFrame:
     """Give each user the least id among the users that any chain of shared accounts reaches.
 
-    An account links its users to the least of them, its owner. That is one edge per sign-in, however
-    many users share the account, and each account is counted once, at its owner.
+    An account links its users to the least of them, its owner. That is one edge per sign-in,
+    however many users share the account, and each account is counted once, at its owner.
     """
     pairs = materialize(sign_ins(events), "sign-ins")
     owners = pairs.groupBy("account").agg(F.min(USER).alias("owner"))

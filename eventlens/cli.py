@@ -90,7 +90,9 @@ def _saved(rows: DataFrame, name: str, args: Namespace) -> DataFrame:
     return write_table(rows, args.save, name, file_format=args.format) if args.save else rows
 
 
-@command("report", "report", "--data", "--out", "--start", "--end", "--zone", "--format", "--strict")
+@command(
+    "report", "report", "--data", "--out", "--start", "--end", "--zone", "--format", "--strict"
+)
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish one report."""
     options = {"zone": args.zone, "strict": args.strict, "file_format": args.format}

@@ -47,9 +47,8 @@ def approx_frequent_banners(
     A frequent-items sketch forgets rare pairs as it goes, so one-off topics cost no memory.
     """
     clicks = with_store(with_topic(banner_clicks(activity_of(events))), rules)
-    clicks = clicks.select(
-        F.to_json(F.struct(*PAIR)).alias("pair"), (F.spark_partition_id() % MERGE_LANES).alias("lane")
-    )
+    lane = F.spark_partition_id() % MERGE_LANES
+    clicks = clicks.select(F.to_json(F.struct(*PAIR)).alias("pair"), lane.alias("lane"))
     size = F.lit(tracked)
     lanes = clicks.groupBy("lane").agg(
         F.call_function("approx_top_k_accumulate", F.col("pair"), size).alias("sketch"),

@@ -93,7 +93,8 @@ def daily_event_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_with_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local days that can have a conversion rate: those with a session and a purchase."""
-    return purchases.daily_purchases(_activity(spark, data_dir)).select("date", "orders", "sessions")
+    days = purchases.daily_purchases(_activity(spark, data_dir))
+    return days.select("date", "orders", "sessions")
 
 
 def event_platform_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

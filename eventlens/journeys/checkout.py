@@ -42,7 +42,7 @@ def checkout_funnel(
 
 
 def cart_abandonment(events: DataFrame) -> DataFrame:
-    """Per item, the users who put it in a cart, and those who did not buy it after the last time."""
+    """Per item, the users who put it in a cart, and those who did not buy it afterwards."""
     baskets = (
         events.where(named(ADD_TO_CART, PURCHASE) & present(USER, TIME))
         .withColumn("item_id", item_id())

@@ -30,7 +30,7 @@ def _moves(rows: DataFrame, state: Sequence[str], gap: int) -> DataFrame:
 
 
 def event_transitions(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """What users do after each kind of event, how often and how soon; a null `to_event` is leaving."""
+    """What follows each kind of event, how often and how soon; a null `to_event` is leaving."""
     pause = (F.col("next")[TIME] - F.col(TIME)) / SECOND
     ends = [F.col("event_name").alias("from_event"), F.col("next.event_name").alias("to_event")]
     share = share_within_group("transitions", ["from_event"]).alias("share")

@@ -44,7 +44,9 @@ def usage_signals(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
         )
         .groupBy(USER, "date")
         .agg(
-            *sums("events", "sessions", "orders"), hours.alias("hours"), F.max("events").alias("peak")
+            *sums("events", "sessions", "orders"),
+            hours.alias("hours"),
+            F.max("events").alias("peak"),
         )
         .groupBy(USER)
         .agg(

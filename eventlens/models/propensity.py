@@ -57,4 +57,5 @@ def purchase_propensity(history: DataFrame, as_of: date) -> DataFrame:
 
     model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
     scored = model.transform(users.withColumn("features", array_to_vector("now")))
-    return scored.select(USER, "past_orders", vector_to_array("probability")[1].alias("probability"))
+    buys = vector_to_array("probability")[1]
+    return scored.select(USER, "past_orders", buys.alias("probability"))

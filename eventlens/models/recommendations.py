@@ -103,7 +103,7 @@ def _first_unclicked(clicks: DataFrame, members: DataFrame, lists: DataFrame, k:
 
 
 def recommend_banner_topics(history: DataFrame, k: int = 5) -> DataFrame:
-    """For each user who clicked a banner, the `k` topics new to them that their group likes best."""
+    """For each user who clicked a banner, the `k` unclicked topics their group likes best."""
     clicks = materialize(_user_topics(history), "user-topics")
     all_clicks = clicks.count()
     if not all_clicks:

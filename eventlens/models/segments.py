@@ -27,27 +27,28 @@ def action_mixes(events: DataFrame) -> DataFrame:
     return users.agg(F.count("*").alias("events"), F.array(*shares).alias("mix"))
 
 
-def _fit(users: DataFrame, segments: int) -> KMeansModel:
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("mix"))
+
+
+def _with_segments(users: DataFrame, segments: int) -> DataFrame:
     """Light users share few mixes, so each distinct mix is one point, weighted by its users."""
-    points = materialize(users.groupBy("mix").count(), "mixes")
-    points = points.withColumn("features", array_to_vector("mix"))
+    points = _with_features(materialize(users.groupBy("mix").count(), "mixes"))
+    if points.count() < 2:
+        return users.withColumn("segment", F.lit(0))
 
     def fit_from(seed: int) -> KMeansModel:
         settings = {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "weightCol": "count"}
         return KMeans(k=segments, seed=seed, predictionCol="segment", **settings).fit(points)
 
     models = run_concurrently(users.sparkSession, fit_from, SEEDS)
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(_with_features(users))
 
 
 def cluster_user_behaviour(events: DataFrame, root: str, segments: int = 4) -> DataFrame:
     """Give each user a `segment`, and store the segments' centres and sizes."""
-    users = materialize(action_mixes(events), "users")
-    if users.isEmpty():
-        assigned = users.withColumn("segment", F.lit(0))
-    else:
-        model = _fit(users, segments)
-        assigned = model.transform(users.withColumn("features", array_to_vector("mix")))
+    users = _with_segments(materialize(action_mixes(events), "users"), segments)
     centre = [F.avg(F.col("mix")[index]).alias(action) for index, action in enumerate(ACTIONS)]
-    write_table(assigned.groupBy("segment").agg(F.count("*").alias("users"), *centre), root, CENTRES)
-    return assigned.select(USER, "events", "segment")
+    write_table(users.groupBy("segment").agg(F.count("*").alias("users"), *centre), root, CENTRES)
+    return users.select(USER, "events", "segment")

@@ -24,9 +24,9 @@ def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
         report.select("date", *(F.col(c).alias(f"{name}_{run}") for c, name in FIGURES.items()))
         for report, run in zip((before, after), RUNS)
     )
-    other_orders = F.col("orders_before") != F.col("orders_after")
-    other_sessions = F.col("sessions_before") != F.col("sessions_after")
-    change = F.when(F.isnull("orders_before"), "new").when(other_orders | other_sessions, "restated")
+    altered = F.col("orders_before") != F.col("orders_after")
+    altered |= F.col("sessions_before") != F.col("sessions_after")
+    change = F.when(F.isnull("orders_before"), "new").when(altered, "restated")
     figures = [f"{name}_{run}" for name in FIGURES.values() for run in RUNS]
     compared = new.join(old, "date", "left").select("date", change.alias("change"), *figures)
     return compared.where(F.col("change").isNotNull())

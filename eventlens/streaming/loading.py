@@ -14,7 +14,9 @@ from eventlens.streaming.runner import start, state_on_disk
 UNIQUE_EVENTS = "unique_events"
 
 
-def stream_ingest_export_lines(lines: DataFrame, root: str, *, once: bool = False) -> StreamingQuery:
+def stream_ingest_export_lines(
+    lines: DataFrame, root: str, *, once: bool = False
+) -> StreamingQuery:
     """Load each batch of export lines. The loader skips stored lines, so replays add nothing."""
     writer = lines.writeStream.foreachBatch(lambda batch, _: ingest_export_lines(batch, root))
     return start(writer, root, "ingest", once)

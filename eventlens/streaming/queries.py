@@ -1,4 +1,4 @@
-"""The streaming jobs as named queries: each runs once over a table's files, in a new output root."""
+"""The streaming jobs as named queries. Each runs once over a table, in a new output root."""
 
 from collections.abc import Callable
 from functools import partial
