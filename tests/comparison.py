@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from eventlens.catalog import with_shared_views
+
 TABLES = (
     "app_events",
     "intraday_events",
@@ -59,3 +61,8 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
     found, wanted = ([(field.name, str(field.type)) for field in t.schema] for t in tables)
     assert found == wanted, f"columns {found}, not {wanted}"
     assert_rows(tables[0], rows_of(tables[1]))
+
+
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the cross-checks' shared views."""
+    return rows_of(duckdb_result(data_dir, with_shared_views(statement)))
