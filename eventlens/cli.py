@@ -15,16 +15,24 @@ from eventlens.functions.dates import REPORT_ZONE
 from eventlens.loading import dedupe, deliveries, ingest, intraday
 from eventlens.models import segments
 from eventlens.operators.rules import RuleBook
-from eventlens.plans import backfill, digest, exports, profiles, publish, restatement, rollup
+from eventlens.plans import (
+    backfill,
+    dashboard,
+    digest,
+    exports,
+    profiles,
+    publish,
+    restatement,
+    rollup,
+)
 from eventlens.quality import shards
 from eventlens.session import build_session
-from eventlens.sources import schema
 from eventlens.sources.sinks import FORMAT_OPTIONS, write_table
 from eventlens.sources.statements import run_sql
-from eventlens.sources.tables import EVENT_LOG, EXPORT_LINES, DataFolder, loaded_between
+from eventlens.sources.tables import DataFolder, loaded_between
 from eventlens.sources.window import ShardWindow
 from eventlens.streaming import loading, reports, revisions
-from eventlens.streaming.runner import read_stream, wait_for
+from eventlens.streaming.runner import wait_for
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -114,6 +122,12 @@ def _digest(spark: SparkSession, args: Namespace) -> DataFrame:
     return digest.publish_digest(spark, args.out, args.date, window, zone=args.zone)
 
 
+@command("dashboard", "--out", "--start", "--end", "--zone")
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the charts' labelled points from the published reports."""
+    return dashboard.publish_dashboard(spark, args.out, _window(args))
+
+
 @command("restate", "--data", "--out", "--start", "--end", "--zone")
 def _restate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rerun the purchase report and list the days that changed."""
@@ -218,10 +232,8 @@ def _segment(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current every five minutes as files arrive."""
     data, job = DataFolder(spark, args.data), STREAMS[args.stream]
-    table, declared = EVENT_LOG, schema.EVENTS
-    if job is loading.stream_ingest_export_lines:
-        table, declared = EXPORT_LINES, schema.EXPORT_LINES
-    inputs = [read_stream(spark, data.table_path(table), declared, args.files_per_batch)]
+    reads_lines = job is loading.stream_ingest_export_lines
+    inputs = [(data.export_line_stream if reads_lines else data.event_stream)(args.files_per_batch)]
     if job is reports.stream_top_banners:
         inputs.append(RuleBook(data.content_rules()))
     wait_for(job(*inputs, args.out, once=args.once))

@@ -4,6 +4,8 @@ The list is searched with `array_position`, not with a lambda or a map. That kee
 generated code, tolerates null and repeated keys, and lets Parquet skip the slots not asked for.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def content(*, strict: bool = False) -> Column:
     return param(CONTENT_KEY, strict=strict)
 
 
+def search_term() -> Column:
+    """What was searched for, without outer spaces and with A to Z in lower case."""
+    return F.translate(F.trim(param("search_term")), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def item_id() -> Column:
     """The item that was viewed, put in the cart or bought."""
     return param("item_id", "int_value")

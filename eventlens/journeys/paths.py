@@ -3,22 +3,27 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import MINUTE, REPORT_ZONE, SECOND, event_day
 from eventlens.functions.events import named, present
-from eventlens.functions.numbers import or_zero
-from eventlens.functions.params import content
+from eventlens.functions.numbers import or_zero, sum_if
+from eventlens.functions.params import content, search_term
 from eventlens.operators.baselines import share_within_group
 from eventlens.operators.joins import join_skewed
+from eventlens.operators.projection import with_computed
 from eventlens.operators.timeline import with_successor
 from eventlens.sources.workspace import materialize
-from eventlens.vocabulary import HOME_CLICKS, PURCHASE, SEARCH, TIME, USER
+from eventlens.vocabulary import HOME_CLICKS, PURCHASE, SEARCH, TIME, USER, VIEW_ITEM
 
 # A longer pause than this means that the user left.
 VISIT_GAP = 30 * MINUTE
 
+# What a user does later than this after a search is no longer its outcome.
+SEARCH_GAP = 5 * MINUTE
+
 CHANNELS = (*HOME_CLICKS, SEARCH)
 
 
@@ -42,6 +47,32 @@ def event_transitions(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     )
 
 
+def search_term_outcomes(events: DataFrame, gap: int = SEARCH_GAP) -> DataFrame:
+    """Per search term, how often users next open an item, search for something else or give up.
+
+    `usual_refinement` is the other term that most often follows, a candidate synonym. Repeats of
+    a row count once, and the searches in none of the three counts were followed by the same term.
+    """
+    term = F.when(named(SEARCH), search_term())
+    rows = with_computed(events.where(named(SEARCH, VIEW_ITEM)), "term", term)
+    rows = rows.where(named(VIEW_ITEM) | (F.col("term") != ""))
+    refinement = F.nullif("next.term", "term").alias("refinement")
+    steps = (
+        _moves(rows, ["event_name", "term"], gap)
+        .where(named(SEARCH))
+        .groupBy("term", F.col("next.event_name").alias("step"), refinement)
+        .count()
+    )
+    commonest = F.min(F.when(present("refinement"), F.struct(-F.col("count"), "refinement")))
+    return steps.groupBy("term").agg(
+        F.sum("count").alias("searches"),
+        sum_if(F.col("step") == VIEW_ITEM, "count").alias("viewed"),
+        sum_if(present("refinement"), "count").alias("refined"),
+        sum_if(F.isnull("step"), "count").alias("abandoned"),
+        commonest["refinement"].alias("usual_refinement"),
+    )
+
+
 def purchase_reach_probability(
     events: DataFrame, steps: int = 10, gap: int = VISIT_GAP
 ) -> DataFrame:
@@ -127,9 +158,11 @@ def placement_removal_effect(
         for without in range(len(channels))
     ]
     total = sum(effects) if chance else 0
-    rows = [
-        (name, int(touches.sum()), effect, conversions * effect / total if total else None)
-        for name, touches, effect in zip(channels, counts, effects)
-    ]
-    columns = "channel string, touches bigint, removal_effect double, credited_conversions double"
-    return events.sparkSession.createDataFrame(rows, columns)
+    credited = [conversions * effect / total if total else None for effect in effects]
+    columns = {
+        "channel": pa.array(channels),
+        "touches": pa.array(counts[:-1].sum(axis=1)),
+        "removal_effect": pa.array(effects, pa.float64()),
+        "credited_conversions": pa.array(credited, pa.float64()),
+    }
+    return events.sparkSession.createDataFrame(pa.table(columns))

@@ -17,6 +17,11 @@ def session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_summaries(read_events(spark, data_dir))
 
 
+def session_entry_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of sessions that reach a cart or an order, by how the app was opened."""
+    return sessions.session_entry_conversion(read_events(spark, data_dir))
+
+
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered funnel from viewing an item to buying, per platform."""
     return checkout.checkout_funnel(read_events(spark, data_dir))
@@ -48,6 +53,11 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.event_transitions(read_events(spark, data_dir))
 
 
+def search_term_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which search terms lead to an item, and which are reworded or given up."""
+    return paths.search_term_outcomes(read_events(spark, data_dir))
+
+
 def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a purchase follows each banner, placement and action within ten steps."""
     return paths.purchase_reach_probability(read_events(spark, data_dir))

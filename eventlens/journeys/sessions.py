@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.events import count_named, named, present, revenue, sums
+from eventlens.functions.params import param
 from eventlens.operators.ordering import number_rows
+from eventlens.operators.ranking import first_row_per_key
 from eventlens.operators.timeline import Running, running_totals
 from eventlens.vocabulary import ADD_TO_CART, PURCHASE, SEARCH, SESSION_START, TIME, USER
 
@@ -38,3 +40,27 @@ def session_summaries(events: DataFrame) -> DataFrame:
     )
     sessions = moments.where(present("started")).groupBy(USER, "started")
     return sessions.agg(F.max(TIME).alias("ended"), *sums(*measures))
+
+
+def session_entry_conversion(events: DataFrame) -> DataFrame:
+    """Per platform and way of opening the app: how many sessions reach a cart or an order.
+
+    Unlike the purchase report's rate, `order_rate` is a share of sessions and never exceeds 1.
+    Where a user starts twice at the same time, the least entry and then platform stands.
+    """
+    relevant = events.where(named(SESSION_START, ADD_TO_CART, PURCHASE) & present(USER, TIME))
+    starts = relevant.where(named(SESSION_START))
+    starts = starts.withColumns({"started": F.col(TIME), "entry": param("entry")})
+    entries = first_row_per_key(starts, [USER, "started"], ["entry", "platform"])
+    return (
+        session_summaries(relevant)
+        .join(entries, [USER, "started"])
+        .groupBy("platform", "entry")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("carts") > 0).alias("carted"),
+            F.count_if(F.col("orders") > 0).alias("ordered"),
+            *sums("revenue"),
+        )
+        .withColumn("order_rate", F.col("ordered") / F.col("sessions"))
+    )

@@ -68,7 +68,7 @@ def group_banner_topics(events: DataFrame) -> DataFrame:
     spellings = contents.select(
         "topic",
         _intended_name(content).alias("name"),
-        content.rlike(CLOSING_BRACE).alias("closed"),
+        (F.regexp_instr(content, F.lit(CLOSING_BRACE)) > 0).alias("closed"),
         F.col("count").alias("clicks"),
     )
     spellings = materialize(spellings.withColumn("key", _folded(F.col("name"))), "spellings")

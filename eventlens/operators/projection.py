@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but the value is computed once per row.
 
     Spark pushes a filter below a projection by copying the expression into every place where the
     filter names the column. It cannot do that through a generator, while filters on the other
     columns still reach the scan.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -71,19 +71,20 @@ def _short_substrings(text: str) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), *by_length))
 
 
-def _best_matches(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
-    """The winning `label` per distinct text and `rule_set`, where any rule matches.
+def matching_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
+    """Each row with every rule whose needle occurs in its text. No text may be there twice.
 
     A needle can only occur in a text that holds its first characters, which gives an equi-join.
     Every candidate is then checked in full.
     """
-    texts = rows.select(text).distinct().withColumn("_digest", F.unhex(F.sha2(text, 256)))
+    texts = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
     anchors = texts.select("_digest", F.explode(_short_substrings(text)).alias("_anchor"))
     anchored = rules.withColumn("_anchor", F.substring("needle", 1, ANCHOR_LENGTH))
-    return (
-        anchors.join(anchored, "_anchor")
-        .join(texts, "_digest")
-        .where(F.col(text).contains(F.col("needle")))
-        .groupBy(text, "rule_set")
-        .agg(F.min_by("label", "rule_id").alias("label"))
-    )
+    candidates = anchors.join(anchored, "_anchor").join(texts, "_digest")
+    return candidates.where(F.col(text).contains(F.col("needle"))).drop("_digest", "_anchor")
+
+
+def _best_matches(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
+    """The winning `label` per distinct text and `rule_set`, where any rule matches."""
+    matches = matching_rules(rows.select(text).distinct(), text, rules)
+    return matches.groupBy(text, "rule_set").agg(F.min_by("label", "rule_id").alias("label"))

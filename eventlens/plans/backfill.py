@@ -1,16 +1,19 @@
 """Answering many report requests with one pass over the log."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
 from eventlens.functions.dates import REPORT_ZONE
-from eventlens.functions.events import count_named, named, sums
+from eventlens.functions.events import count_named, present, sums
 from eventlens.functions.labels import period_label, shard_key
 from eventlens.functions.numbers import or_zero
 from eventlens.operators.joins import join_date_ranges
+from eventlens.operators.ranking import skip_leading_days
 from eventlens.reports.activity import activity_of
-from eventlens.reports.sessions import daily_sessions
+from eventlens.reports.sessions import WARM_UP_DAYS, session_tallies, sessions_per_day
 from eventlens.sources import files
 from eventlens.sources.schema import struct_of
 from eventlens.sources.sinks import Table
@@ -47,15 +50,41 @@ def resolve_report_windows(
     )
 
 
-def daily_sessions_by_request(activity: DataFrame, windows: DataFrame) -> DataFrame:
-    """The daily sessions report of every window; who is new differs from window to window.
+def first_sightings(activity: DataFrame) -> DataFrame:
+    """A summary from which the daily sessions report of any window can be made.
 
-    Sessions are merged by user and day before they are repeated for each window that holds them.
+    A user is new in a shard unless the window also holds another shard with an earlier day of
+    theirs. Only the nearest such shard on either side matters, so users are counted by those two,
+    `seen_below` and `seen_above`. The calendar bounds the result, however many users there are.
     """
-    starts = activity.where(F.col("in_window") & named(SESSION_START))
-    keys = ["shard_date", "date", USER, "event_name", "in_window"]
-    user_days = starts.groupBy(*keys).agg(*sums("events"))
-    return daily_sessions(join_date_ranges(windows, user_days, "shard_date"), by=["request_id"])
+    shard = F.col("shard_date")
+    by_first_day = Window.partitionBy(USER, "day").orderBy("date", shard)
+    earlier_shards = F.collect_list(F.when(present(USER), shard)).over(by_first_day)
+    nearest = {
+        "seen_below": F.array_max(F.filter("earlier", lambda other: other < shard)),
+        "seen_above": F.array_min(F.filter("earlier", lambda other: other > shard)),
+    }
+    tallies = session_tallies(activity, ["shard_date"]).withColumn("earlier", earlier_shards)
+    return sessions_per_day(tallies.withColumns(nearest), ["shard_date", *nearest])
+
+
+def daily_sessions_by_request(sightings: DataFrame, windows: DataFrame) -> DataFrame:
+    """The daily sessions report of every window; who is new differs from window to window."""
+    known = (F.col("seen_below") >= F.col("start")) | (F.col("seen_above") <= F.col("end"))
+    days = (
+        join_date_ranges(windows, sightings, "shard_date")
+        .where(~known.eqNullSafe(True))
+        .groupBy("request_id", "date")
+        .agg(*sums("new_users", "sessions"))
+    )
+    return skip_leading_days(days, WARM_UP_DAYS, ["request_id"])
+
+
+def _id_batches(requests: DataFrame, size: int) -> Iterator[list[int]]:
+    waiting = ids = requests.select("request_id")
+    while batch := [row.request_id for row in waiting.orderBy("request_id").take(size)]:
+        yield batch
+        waiting = ids.where(F.col("request_id") > batch[-1])
 
 
 def backfill_daily_sessions(
@@ -69,25 +98,25 @@ def backfill_daily_sessions(
 ) -> DataFrame:
     """Store each request's report in a partition of its own, replacing an earlier one.
 
-    Requests are taken in order of their ids, many per pass. A run restarted under the same
-    `run_id` skips the passes it has finished; without one, it redoes them to the same effect.
+    The log is read once. Requests are then taken in order of their ids, many per pass. A run
+    restarted under the same `run_id` skips the passes it has finished; without one, it redoes them
+    to the same effect.
     """
     spark = events.sparkSession
     table = Table(spark, root, BACKFILL, BACKFILL_SCHEMA, partition_by="request_id")
     journal = Journal(spark, files.join(root, "_updates", BACKFILL))
-    waiting = windows = request_windows(requests, zone)
+    windows = request_windows(requests, zone)
+    span = ShardWindow(*windows.agg(F.min("start"), F.max("end")).first())
+    if span.start is None:
+        return table.read()
 
-    while batch := waiting.orderBy("request_id").limit(requests_per_pass).collect():
-        ids = [request.request_id for request in batch]
+    sightings = materialize(first_sightings(activity_of(events, span, zone=zone)), "sightings")
+    for ids in _id_batches(requests, requests_per_pass):
         step = f"{run_id}-{ids[0]}-{ids[-1]}-{len(ids)}"
-        if run_id is None or step not in journal:
-            span = ShardWindow(min(r.start for r in batch), max(r.end for r in batch))
-            reports = daily_sessions_by_request(
-                activity_of(events, span, zone=zone),
-                windows.where(F.col("request_id").between(ids[0], ids[-1])),
-            )
-            table.replace_partitions(materialize(reports, "backfill"), covered=ids)
-            if run_id is not None:
-                journal.record(step)
-        waiting = windows.where(F.col("request_id") > ids[-1])
+        if run_id and step in journal:
+            continue
+        batch = windows.where(F.col("request_id").between(ids[0], ids[-1]))
+        table.replace_partitions(daily_sessions_by_request(sightings, batch), covered=ids)
+        if run_id:
+            journal.record(step)
     return table.read()

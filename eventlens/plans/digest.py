@@ -7,31 +7,17 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.dates import REPORT_ZONE
 from eventlens.functions.labels import day_label, percent_label
-from eventlens.plans.publish import MANIFEST, published_period
-from eventlens.sources import files
+from eventlens.plans.publish import current_report
 from eventlens.sources.sinks import write_table
 from eventlens.sources.window import ShardWindow, today
 
 DIGEST = "digest"
 
 
-class StaleReportError(RuntimeError):
-    """A stored report is not the one that this run should pass on."""
-
-
-def _current_report(spark: SparkSession, root: str, name: str, window: ShardWindow) -> DataFrame:
-    period = published_period(spark, root, name)
-    if period is None:
-        raise StaleReportError(f"report {name} is not published under {root}")
-    if period != window.period:
-        raise StaleReportError(f"report {name} covers {period}, not {window.period}")
-    return spark.read.parquet(files.join(root, name)).withColumn("section", F.lit(name))
-
-
 def _purchase_section(report: DataFrame) -> DataFrame:
     basis_points = F.rint(10000 * F.col("orders") / F.col("sessions"))
     return report.select(
-        "section",
+        F.lit("daily_purchases").alias("section"),
         F.row_number().over(Window.orderBy("date")).cast("long").alias("position"),
         day_label("date").alias("label"),
         F.col("orders").alias("figure"),
@@ -41,7 +27,7 @@ def _purchase_section(report: DataFrame) -> DataFrame:
 
 def _banner_section(report: DataFrame) -> DataFrame:
     names = {"rank": "position", "topic": "label", "clicks": "figure", "store": "note"}
-    return report.select("section", *names).withColumnsRenamed(names)
+    return report.select(F.lit("top_banners").alias("section"), *names).withColumnsRenamed(names)
 
 
 def publish_digest(
@@ -59,12 +45,8 @@ def publish_digest(
     """
     run_date = run_date or today(zone)
     window = window or ShardWindow.resolve(end=run_date)
-    set_was_started = files.exists(spark, files.join(root, MANIFEST))
-    if set_was_started and published_period(spark, root, MANIFEST) is None:
-        raise StaleReportError(f"the last report run under {root} did not finish")
-
-    purchases = _purchase_section(_current_report(spark, root, "daily_purchases", window))
-    banners = _banner_section(_current_report(spark, root, "top_banners", window))
+    purchases = _purchase_section(current_report(spark, root, "daily_purchases", window))
+    banners = _banner_section(current_report(spark, root, "top_banners", window))
     issued = f"{run_date.year}/{run_date.month}/{run_date.day}"
     labels = {"period": F.lit(window.period), "issued": F.lit(issued)}
     return write_table(purchases.unionByName(banners).withColumns(labels), root, DIGEST)

@@ -31,6 +31,10 @@ from eventlens.sources.window import ShardWindow
 from eventlens.sources.workspace import materialize
 
 
+class StaleReportError(RuntimeError):
+    """A stored report is not the one that this run should pass on."""
+
+
 @dataclass(frozen=True)
 class Report:
     """How to build a report, which column the manifest adds up, and whether the digest has it."""
@@ -70,6 +74,19 @@ def published_period(spark: SparkSession, root: str, name: str) -> str | None:
     return files.read_text(spark, stamp) if files.exists(spark, stamp) else None
 
 
+def current_report(spark: SparkSession, root: str, name: str, window: ShardWindow) -> DataFrame:
+    """A published report, unless it is missing, covers another window or is from a failed run."""
+    set_was_started = files.exists(spark, files.join(root, MANIFEST))
+    if set_was_started and published_period(spark, root, MANIFEST) is None:
+        raise StaleReportError(f"the last report run under {root} did not finish")
+    period = published_period(spark, root, name)
+    if period is None:
+        raise StaleReportError(f"report {name} is not published under {root}")
+    if period != window.period:
+        raise StaleReportError(f"report {name} covers {period}, not {window.period}")
+    return spark.read.parquet(files.join(root, name))
+
+
 def store_report(
     rows: DataFrame, root: str, name: str, window: ShardWindow, file_format: str = "parquet"
 ) -> DataFrame:

@@ -5,7 +5,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.concurrency import run_concurrently
-from eventlens.plans import backfill, digest, exports, profiles, publish, restatement, rollup
+from eventlens.plans import (
+    backfill,
+    dashboard,
+    digest,
+    exports,
+    profiles,
+    publish,
+    restatement,
+    rollup,
+)
 from eventlens.presets import LOAD_BOUNDARIES, PREVIOUS_RUN, WINDOW
 from eventlens.reports.activity import activity_of
 from eventlens.reports.purchases import daily_purchases
@@ -31,6 +40,15 @@ def publish_digest(spark: SparkSession, data_dir: str, window: ShardWindow = WIN
     return digest.publish_digest(spark, root, window.end, window)
 
 
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
+) -> DataFrame:
+    """Publish the report set, then the labelled points of all its charts."""
+    root = new_folder(spark, "reports")
+    publish.publish_report_set(DataFolder(spark, data_dir), root, window)
+    return dashboard.publish_dashboard(spark, root, window)
+
+
 def rerun_purchase_report(
     spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
 ) -> DataFrame:

@@ -1,9 +1,11 @@
 """The quality checks as named queries."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.presets import WINDOW
-from eventlens.quality import parameters, purchases, shards
+from eventlens.presets import PREVIOUS_RUN, WINDOW
+from eventlens.quality import lateness, parameters, purchases, rules, shards
 from eventlens.reports.activity import activity_of
 from eventlens.sources.tables import DataFolder, read_events
 from eventlens.sources.window import ShardWindow
@@ -18,7 +20,14 @@ def validate_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's events arrive."""
-    return shards.late_arrival_profile(read_events(spark, data_dir))
+    return lateness.late_arrival_profile(read_events(spark, data_dir))
+
+
+def project_incomplete_days(
+    spark: SparkSession, data_dir: str, now: datetime = PREVIOUS_RUN
+) -> DataFrame:
+    """The sessions and orders that the latest days will have once their late rows are in."""
+    return lateness.project_incomplete_days(read_events(spark, data_dir), now)
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +55,9 @@ def conversion_session_scope(
 def duplicate_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much orders logged more than once inflate daily orders and revenue."""
     return purchases.duplicate_order_impact(read_events(spark, data_dir))
+
+
+def audit_content_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each labelling rule matches and wins, and which rules have no effect."""
+    data = DataFolder(spark, data_dir)
+    return rules.audit_content_rules(data.events(), data.content_rules())

@@ -1,10 +1,10 @@
-"""Faulty rows, late rows and unreasonable volumes."""
+"""Faulty rows and unreasonable volumes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import DAY, HOUR, REPORT_ZONE, epoch_micros, event_day, local_date
-from eventlens.functions.events import named, present, sums
+from eventlens.functions.dates import REPORT_ZONE, event_day
+from eventlens.functions.events import named, sums
 from eventlens.functions.labels import shard_key
 from eventlens.functions.params import amount, content
 from eventlens.sources import schema
@@ -43,37 +43,6 @@ def validate_event_shards(stored_events: DataFrame, root: str) -> DataFrame:
     return write_table(shard_faults(stored_events), root, VALIDATION)
 
 
-def late_arrival_profile(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
-    """Per local day, how long its events took to be loaded, and how many had been by midnight."""
-    loaded = epoch_micros(F.col("loaded_at"))
-    rows = events.where(present(TIME)).select(
-        "shard_date",
-        event_day(zone).alias("date"),
-        local_date(loaded, zone).alias("loaded_on"),
-        (loaded - F.col(TIME)).alias("delay"),
-    )
-    delay = F.col("delay")
-    bands = {
-        "early": delay < 0,
-        "within_hour": (delay >= 0) & (delay < HOUR),
-        "within_day": (delay >= HOUR) & (delay < DAY),
-        "within_three_days": (delay >= DAY) & (delay < 3 * DAY),
-        "later": delay >= 3 * DAY,
-    }
-    by_shard = rows.groupBy("date", "shard_date").agg(
-        F.count("*").alias("events"),
-        *(F.count_if(inside).alias(band) for band, inside in bands.items()),
-        F.max(delay).alias("max_delay"),
-        F.count_if(F.col("loaded_on") <= F.col("date")).alias("by_midnight"),
-    )
-    return by_shard.groupBy("date").agg(
-        *sums("events", *bands),
-        F.max("max_delay").alias("max_delay"),
-        F.count("*").alias("shards"),
-        (F.sum("by_midnight") / F.sum("events")).alias("complete_at_midnight"),
-    )
-
-
 def daily_volume_anomalies(
     events: DataFrame, *, tolerance: float = 0.25, sigmas: float = 4.0, zone: str = REPORT_ZONE
 ) -> DataFrame:

@@ -53,7 +53,8 @@ def activity_of(
 
 def window_events(activity: DataFrame, *names: str) -> DataFrame:
     """The window's rows with these event names, for a report that goes on to read `content`."""
-    return with_computed(activity.where(F.col("in_window") & named(*names)), "content", "content")
+    rows = activity.where(F.col("in_window") & named(*names))
+    return with_computed(rows, "content", F.col("content"))
 
 
 def condense(activity: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ INTRADAY_PREFIX = "events_intraday_"
 # The range of suffixes that holds every final shard and no intraday one.
 FINAL_SUFFIXES = ("00000000", "99999999")
 
+# The same folders as a path pattern, which also matches those that appear later.
+FINAL_PATTERN = PREFIX + "[0-9]" * 8
+
 FOLDER_SCHEMA = StructType([field for field in schema.EVENTS if field.name != "shard_date"])
 
 

@@ -9,11 +9,38 @@ from pyspark.sql.types import StructType
 
 from eventlens.functions.dates import utc_time
 from eventlens.sources import files, schema
-from eventlens.sources.shard_folders import FINAL_SUFFIXES, list_shard_folders, with_folder_names
+from eventlens.sources.shard_folders import (
+    FINAL_PATTERN,
+    FINAL_SUFFIXES,
+    FOLDER_SCHEMA,
+    list_shard_folders,
+    with_folder_names,
+)
 
 EVENT_LOG = "app_events"
 EXPORT_LINES = "export_lines"
 
+# By default a stream ignores a file that is a week older than the newest, such as a restored one.
+ANY_FILE_AGE = "36500d"
+
+
+def read_stream(
+    spark: SparkSession, path: str, declared: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that are at the path or arrive there."""
+    reader = spark.readStream.schema(declared).option("maxFileAge", ANY_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files.is_file(spark, path):
+        # The source takes only folders and patterns, so one file is given as a pattern for itself.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(path).select(*declared.names)
+
+
+def _dated(folder_rows: DataFrame) -> DataFrame:
+    return with_folder_names(folder_rows).where(F.isnotnull("shard_date"))
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -34,12 +61,16 @@ class DataFolder:
         rows = self.spark.read.schema(declared).parquet(self.table_path(name))
         return rows.select(*declared.names)
 
+    def _daily_folders(self) -> list[str]:
+        """The log's daily folders; none if it is stored as one table."""
+        if files.exists(self.spark, self.table_path(EVENT_LOG)):
+            return []
+        return list_shard_folders(self.spark, self.path, FINAL_SUFFIXES)
+
     def _read_log(self, reader: DataFrameReader) -> DataFrame:
-        path = self.table_path(EVENT_LOG)
-        if not files.exists(self.spark, path):
-            if folders := list_shard_folders(self.spark, self.path, FINAL_SUFFIXES):
-                return with_folder_names(reader.parquet(*folders)).where(F.isnotnull("shard_date"))
-        return reader.parquet(path)
+        if folders := self._daily_folders():
+            return _dated(reader.parquet(*folders))
+        return reader.parquet(self.table_path(EVENT_LOG))
 
     def events(self) -> DataFrame:
         """The event log: all final daily shards as one table."""
@@ -49,6 +80,15 @@ class DataFolder:
         """The event log with the columns that its files really have, for checking them."""
         return self._read_log(self.spark.read.option("mergeSchema", True))
 
+    def event_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The event log as a stream of the files that are there and of those that arrive."""
+        if not self._daily_folders():
+            path = self.table_path(EVENT_LOG)
+            return read_stream(self.spark, path, schema.EVENTS, files_per_batch)
+        pattern = files.join(self.path, FINAL_PATTERN)
+        scanned = read_stream(self.spark, pattern, FOLDER_SCHEMA, files_per_batch)
+        return _dated(scanned).select(*schema.EVENTS.names)
+
     def intraday_events(self) -> DataFrame:
         """Provisional shards of the newest days."""
         return self._read("intraday_events", schema.EVENTS)
@@ -57,6 +97,11 @@ class DataFolder:
         """Raw JSON lines that wait to be loaded."""
         return self._read(EXPORT_LINES, schema.EXPORT_LINES)
 
+    def export_line_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The export lines as a stream of the files that are there and of those that arrive."""
+        path = self.table_path(EXPORT_LINES)
+        return read_stream(self.spark, path, schema.EXPORT_LINES, files_per_batch)
+
     def content_rules(self) -> DataFrame:
         """Hand-kept, ordered rule lists that label content."""
         return self._read("content_rules", schema.CONTENT_RULES)

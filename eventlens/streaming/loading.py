@@ -1,13 +1,12 @@
 """Loading and de-duplicating events as they arrive."""
 
-import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.loading.dedupe import RECORDED
 from eventlens.loading.ingest import ingest_export_lines
+from eventlens.operators.projection import with_computed
 from eventlens.sources import files
 from eventlens.streaming.runner import start, state_on_disk
 
@@ -34,13 +33,8 @@ def _thin_out_copies(events: DataFrame) -> DataFrame:
 
     Streaming de-duplication has no map-side step, so a flood of one event would all go to one task.
     """
-
-    def thin(batches):
-        for batch in batches:
-            codes = pc.dictionary_encode(batch["fingerprint"]).indices.to_numpy()
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
-    return events.mapInArrow(thin, events.schema)
+    first_in_batch = F.pandas_udf(lambda fingerprints: ~fingerprints.duplicated(), "boolean")
+    return events.where(first_in_batch.asNondeterministic()("fingerprint"))
 
 
 def stream_dedupe_events(events: DataFrame, root: str, *, once: bool = False) -> StreamingQuery:
@@ -48,7 +42,7 @@ def stream_dedupe_events(events: DataFrame, root: str, *, once: bool = False) ->
 
     The state is 32 bytes per event, not the event itself.
     """
-    marked = _thin_out_copies(events.withColumn("fingerprint", _fingerprint()))
+    marked = _thin_out_copies(with_computed(events, "fingerprint", _fingerprint()))
     firsts = marked.dropDuplicates(["fingerprint"]).drop("fingerprint")
     writer = firsts.writeStream.format("parquet").partitionBy("shard_date")
     writer = writer.option("path", files.join(root, UNIQUE_EVENTS))

@@ -10,17 +10,16 @@ from eventlens.loading.ingest import ingest_summary
 from eventlens.operators.rules import RuleBook
 from eventlens.sources import files, schema
 from eventlens.sources.sinks import Table
-from eventlens.sources.tables import EVENT_LOG, EXPORT_LINES, DataFolder
+from eventlens.sources.tables import DataFolder
 from eventlens.sources.workspace import new_folder
 from eventlens.streaming import loading, reports, revisions
-from eventlens.streaming.runner import read_stream, wait_for
+from eventlens.streaming.runner import wait_for
 from eventlens.vocabulary import TIME, USER
 
 
 def _run_once(spark: SparkSession, data_dir: str, job: Callable) -> str:
     root = new_folder(spark, "stream")
-    events = read_stream(spark, DataFolder(spark, data_dir).table_path(EVENT_LOG))
-    wait_for(job(events, root=root, once=True))
+    wait_for(job(DataFolder(spark, data_dir).event_stream(), root=root, once=True))
     return root
 
 
@@ -93,7 +92,6 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving JSON exports exactly once, and count what is stored per exported table."""
     root = new_folder(spark, "stream")
-    path = DataFolder(spark, data_dir).table_path(EXPORT_LINES)
-    lines = read_stream(spark, path, schema.EXPORT_LINES)
+    lines = DataFolder(spark, data_dir).export_line_stream()
     wait_for(loading.stream_ingest_export_lines(lines, root, once=True))
     return ingest_summary(spark, root)

@@ -1,13 +1,12 @@
-"""Reading arriving files, and starting a job over them."""
+"""Starting streaming jobs and waiting for them."""
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from eventlens.sources import files, schema
+from eventlens.sources import files
 from eventlens.sources.sinks import Table
 
 REFRESH_INTERVAL = "5 minutes"
@@ -16,26 +15,11 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_SETTINGS = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def read_stream(
-    spark: SparkSession,
-    path: str,
-    declared: StructType = schema.EVENTS,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """The Parquet files that are at the path or arrive there, by default as events."""
-    reader = spark.readStream.schema(declared)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, path):
-        # The source takes only folders and patterns, so one file is given as a pattern for itself.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path).select(*declared.names)
-
-
 def start(writer: DataStreamWriter, root: str, name: str, once: bool) -> StreamingQuery:
     """Run every five minutes or, with `once`, over the waiting files and then stop."""
     trigger = {"availableNow": True} if once else {"processingTime": REFRESH_INTERVAL}

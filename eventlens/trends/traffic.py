@@ -1,13 +1,11 @@
 """When people come, what they click on the home page and what they search for."""
 
-import string
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import REPORT_ZONE, event_day, local_hour, week_start
 from eventlens.functions.events import conversion_rate, count_named, named, present, sums
-from eventlens.functions.params import param
+from eventlens.functions.params import search_term
 from eventlens.operators.baselines import share_within_group
 from eventlens.operators.projection import with_computed
 from eventlens.operators.ranking import top_k_per_group
@@ -54,9 +52,8 @@ def marketing_subtotals(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame
 
 def top_search_terms(events: DataFrame, k: int = 30) -> DataFrame:
     """Each platform's most searched terms, ignoring outer spaces and the case of A to Z."""
-    term = F.translate(F.trim(param("search_term")), string.ascii_uppercase, string.ascii_lowercase)
     terms = (
-        with_computed(events.where(named(SEARCH) & present("platform")), "term", term)
+        with_computed(events.where(named(SEARCH) & present("platform")), "term", search_term())
         .where(F.col("term") != "")
         .groupBy("platform", "term")
         .agg(F.count("*").alias("searches"), F.count_distinct(USER).alias("users"))

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from eventlens import cli
-from eventlens.catalog import named_queries
-from tests.comparison import assert_rows, assert_same_table, sql_rows
+from eventlens.catalog import cross_check_sql, named_queries
+from tests.comparison import assert_rows, assert_same_table, duckdb_result, sql_rows
 
 MARCH = "--end 2024-03-31"
 
@@ -39,11 +39,13 @@ def test_a_job_leaves_its_table(spark, small_data, root, line):
     assert not spark.read.parquet(f"{root}/{JOBS[line]}").isEmpty()
 
 
-def test_publishing_and_then_the_digest(spark, small_data, root):
+def test_publishing_and_then_the_digest_and_the_dashboard(spark, small_data, root):
     cli.main(["publish", *MARCH.split(), "--data", small_data, "--out", root])
     cli.main(["digest", "--date", "2024-03-31", "--out", root])
-    expected = named_queries()["publish_digest"](spark, small_data)
-    assert_same_table(spark.read.parquet(f"{root}/digest"), expected)
+    cli.main(["dashboard", *MARCH.split(), "--out", root])
+    for table in ("digest", "dashboard"):
+        expected = duckdb_result(small_data, cross_check_sql(named_queries()[f"publish_{table}"]))
+        assert_same_table(spark.read.parquet(f"{root}/{table}"), expected)
 
 
 def test_sql_with_parameters(spark, small_data, root):

@@ -15,11 +15,7 @@ from eventlens.sources.tables import DataFolder
 
 QUERIES = named_queries()
 
-ANALYSES = [
-    name
-    for name, query in QUERIES.items()
-    if query.__module__.split(".")[1] in ("audience", "explore", "journeys", "quality", "trends")
-]
+BATCH_QUERIES = [name for name in QUERIES if not name.startswith("stream_")]
 
 # The JVM does not compile a method of more bytes than this, which slows it down tenfold.
 JIT_LIMIT = 8000
@@ -86,15 +82,28 @@ def test_leaderboards_are_cut_before_they_are_shuffled(spark, small_data, report
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_an_analysis_has_only_equi_joins_and_compilable_code(
-    spark, small_data, configure, explain, name
+@pytest.fixture
+def written_frames(spark, monkeypatch) -> list:
+    """Every frame that is written during the test."""
+    frames, frame_class = [], type(spark.range(0))
+    writer_of = frame_class.write.fget
+    monkeypatch.setattr(frame_class, "write", property(lambda f: frames.append(f) or writer_of(f)))
+    return frames
+
+
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_every_step_has_only_equi_joins_and_compilable_code(
+    spark, small_data, configure, explain, written_frames, name
 ):
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
-    result = QUERIES[name](spark, small_data)
-    assert not re.search("Cartesian|NestedLoop|Broadcast|Python", explain(result, "simple"))
-    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", explain(result, "codegen"))
-    assert sizes and all(0 < int(size) < JIT_LIMIT for size in sizes)
+    # Only Unicode normalization needs Python, and it gets Arrow batches.
+    python = "BatchEvalPython" if name == "group_banner_topics" else "Python"
+    for step in [QUERIES[name](spark, small_data), *written_frames]:
+        assert not re.search(f"Cartesian|NestedLoop|Broadcast|{python}", explain(step, "simple"))
+        code = explain(step, "codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
+        assert code.startswith(f"Found {len(sizes)} ")
+        assert all(0 < size < JIT_LIMIT for size in sizes), sizes
 
 
 def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark, configure, explain):

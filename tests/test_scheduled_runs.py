@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from eventlens.plans import backfill, digest, profiles, publish, restatement, rollup
 from eventlens.presets import RUN_DATE, WINDOW
@@ -34,12 +35,20 @@ def test_a_report_replaces_the_previous_run_and_nothing_else(spark, data, root):
     assert neighbour.read_text() == "kept"
 
 
+def test_a_report_that_fails_on_its_input_leaves_the_published_one(spark, data, root):
+    published = publish.publish_report(data, root, "daily_purchases", FIRST_WEEK).toArrow()
+    with pytest.raises(SparkRuntimeException, match="occurs more than once"):
+        publish.publish_report(data, root, "daily_purchases", WINDOW, strict=True)
+    assert publish.published_period(spark, root, "daily_purchases") == FIRST_WEEK.period
+    assert_same_table(spark.read.parquet(f"{root}/daily_purchases"), published)
+
+
 def test_a_failed_run_presents_no_set_and_a_restart_completes_it(spark, data, root):
     publish.publish_report_set(data, root, FIRST_WEEK)
     with stopped_while_writing("search_sources", "overwrite"):
         publish.publish_report_set(data, root, WINDOW)
     assert spark.read.parquet(f"{root}/{publish.MANIFEST}").isEmpty()
-    with pytest.raises(digest.StaleReportError, match="did not finish"):
+    with pytest.raises(publish.StaleReportError, match="did not finish"):
         digest.publish_digest(spark, root, RUN_DATE)
 
     manifest = publish.publish_report_set(data, root, WINDOW)
@@ -51,10 +60,10 @@ def test_a_failed_run_presents_no_set_and_a_restart_completes_it(spark, data, ro
 
 def test_the_digest_refuses_missing_and_outdated_reports(spark, data, root):
     publish.publish_report(data, root, "daily_purchases", WINDOW)
-    with pytest.raises(digest.StaleReportError, match="top_banners is not published"):
+    with pytest.raises(publish.StaleReportError, match="top_banners is not published"):
         digest.publish_digest(spark, root, RUN_DATE)
     publish.publish_report(data, root, "top_banners", FIRST_WEEK)
-    with pytest.raises(digest.StaleReportError, match="covers 2024/03/01~2024/03/07"):
+    with pytest.raises(publish.StaleReportError, match="covers 2024/03/01~2024/03/07"):
         digest.publish_digest(spark, root, RUN_DATE)
 
 

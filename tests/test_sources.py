@@ -80,6 +80,7 @@ def test_a_suffix_range_opens_only_its_own_folders(spark, root):
     expected = [("20240301", march(1)), ("20240302", march(2))]
     assert_rows(scanned.select("suffix", "shard_date"), expected)
     assert_rows(shard_folders.read_shard_folders(spark, root, ("20250101", "20250131")), [])
+    assert read_events(spark, root).where(ShardWindow(march(1), march(2)).covers()).count() == 2
 
 
 def test_a_sql_parameter_is_always_a_value(spark):

@@ -1,5 +1,7 @@
 """The streaming jobs over files that arrive out of order, with a stop and a replayed batch."""
 
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -12,9 +14,11 @@ from eventlens.functions.dates import DAY, MINUTE
 from eventlens.functions.params import param_count
 from eventlens.loading.ingest import ingest_summary
 from eventlens.sources import schema
+from eventlens.sources.shard_folders import INTRADAY_PREFIX, write_shard_folders
+from eventlens.sources.tables import DataFolder, read_events, read_stream
 from eventlens.streaming import loading, reports, revisions
-from eventlens.streaming.runner import read_stream, wait_for
-from tests.builders import arrow_table, at, banner, event, frame, order, rule_book
+from eventlens.streaming.runner import wait_for
+from tests.builders import arrow_table, at, banner, event, frame, march, order, rule_book, session
 from tests.comparison import assert_rows, assert_same_table, duckdb_result
 from tests.odd_data import RULES, odd_tables
 
@@ -76,6 +80,33 @@ def test_the_stored_table_equals_the_batch_result(spark, odd_data, events, root,
     assert_same_table(stored, expected(odd_data, job.__name__))
 
 
+def add_partitions(events, folder: str) -> None:
+    events.write.parquet(f"{folder}/app_events.parquet", mode="append", partitionBy="shard_date")
+
+
+@pytest.mark.parametrize("add_shards", [add_partitions, write_shard_folders])
+def test_new_shards_are_picked_up_in_either_layout(spark, odd_data, tmp_path, root, add_shards):
+    log, folder = read_events(spark, odd_data), str(tmp_path / "data")
+    write_shard_folders(log.limit(50), folder, INTRADAY_PREFIX)
+    for shards in (log.shard_date < march(10), log.shard_date >= march(10)):
+        add_shards(log.where(shards), folder)
+        stream = DataFolder(spark, folder).event_stream()
+        wait_for(reports.stream_operation_rates(stream, root, once=True))
+    stored = spark.read.parquet(f"{root}/live_operation_rates")
+    assert_same_table(stored, expected(odd_data, "stream_operation_rates"))
+
+
+def test_a_file_is_read_however_old_it_is(spark, root):
+    inbox = Inbox(spark, root, reports.stream_daily_sessions)
+    inbox.deliver([session(user="first")])
+    restored = inbox.folder / "restored.parquet"
+    pq.write_table(arrow_table([session(user="second")], schema.EVENTS), restored)
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(restored, (a_year_ago, a_year_ago))
+    inbox.deliver()
+    assert_rows(spark.read.parquet(f"{root}/live_daily_sessions"), [(march(5), 2, 2)])
+
+
 @pytest.mark.parametrize("inline_limit", [100, 2])
 def test_the_leaderboard_equals_the_batch_result(spark, odd_data, events, root, inline_limit):
     job = partial(reports.stream_top_banners, rules=rule_book(spark, RULES, inline_limit))
