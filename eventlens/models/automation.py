@@ -17,11 +17,15 @@ from eventlens.vocabulary import PURCHASE, SESSION_START, TIME, USER
 SIGNALS = {
     "sessions_per_day": "many_sessions",
     "hours_per_day": "never_rests",
+    "peak_hour_sessions": "rapid_restarts",
     "peak_minute_events": "bursts",
     "orders_per_day": "many_orders",
     "accounts": "shared_device",
 }
 
+# Daily rates are spread over at least this many days, since anyone can have one busy day.
+LEAST_DAYS = 5
+
 # On a log scale, a signal this many standard deviations above the mean gives even odds.
 EVEN_ODDS_AT = 4.5
 
@@ -30,10 +34,13 @@ LEAST_SPREAD = 0.3
 
 
 def usage_signals(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
-    """Per user: `events`, `sessions`, `orders` and the signals. Days are the user's active days."""
+    """Per user: `events`, `sessions`, `orders` and the signals. Days are the user's active days.
+
+    Once a user's events are merged by minute, the calendar bounds them and one shuffle is enough.
+    """
+    totals = sums("events", "sessions", "orders")
     minute = floor_div(F.col(TIME), MINUTE).alias("minute")
-    hour_of_day = F.pmod(floor_div(F.col("minute"), HOUR // MINUTE), F.lit(24)).cast("int")
-    hours = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day)))
+    days = F.greatest(F.count_distinct("date"), F.lit(LEAST_DAYS))
     users = (
         events.where(present(USER, TIME))
         .groupBy(USER, event_day(zone).alias("date"), minute)
@@ -42,19 +49,17 @@ def usage_signals(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
             count_named(SESSION_START).alias("sessions"),
             count_named(PURCHASE).alias("orders"),
         )
-        .groupBy(USER, "date")
-        .agg(
-            *sums("events", "sessions", "orders"),
-            hours.alias("hours"),
-            F.max("events").alias("peak"),
-        )
+        .repartition(USER)
+        .groupBy(USER, "date", floor_div(F.col("minute"), HOUR // MINUTE))
+        .agg(*totals, F.max("events").alias("peak_minute_events"))
         .groupBy(USER)
         .agg(
-            *sums("events", "sessions", "orders"),
-            F.avg("sessions").alias("sessions_per_day"),
-            F.avg("hours").alias("hours_per_day"),
-            F.max("peak").alias("peak_minute_events"),
-            F.avg("orders").alias("orders_per_day"),
+            *totals,
+            (F.sum("sessions") / days).alias("sessions_per_day"),
+            (F.count("*") / days).alias("hours_per_day"),
+            F.max("sessions").alias("peak_hour_sessions"),
+            F.max("peak_minute_events").alias("peak_minute_events"),
+            (F.sum("orders") / days).alias("orders_per_day"),
         )
     )
     accounts = sign_ins(events).groupBy(USER).agg(F.count("*").alias("accounts"))

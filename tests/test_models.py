@@ -181,14 +181,21 @@ def test_planted_scripts_and_kiosks_stand_out_from_people(spark):
         for day in range(1, 2 + n % 4)
         for step, name in enumerate(names.SHOPPING_EVENTS[: 1 + n % 7])
     ]
-    kiosk = [session(at(1, 9, minute), "kiosk") for minute in range(0, 180, 2)]
+    people += [session(at(1, hour), "one busy day") for hour in range(9, 21)]
+    kiosk = [session(at(1) + n * 20 * MINUTE, "kiosk") for n in range(500)]
+    restarts = [session(at(1, 9, minute), "test device") for minute in range(40)]
     script = [event(names.VIEW_ITEM, at(2) + n * SECOND // 5, "script") for n in range(250)]
     # The account names are made up for the test.
     shared = [event(names.LOGIN, at(day), "shared", account=f"account{day}") for day in range(40)]
-    scores = automation.score_automated_users(frame(spark, people + kiosk + script + shared))
+    events = frame(spark, people + kiosk + restarts + script + shared)
     assert_rows(
-        scores.where("score > 0.2").select(names.USER, "reason"),
-        [("kiosk", "many_sessions"), ("script", "bursts"), ("shared", "shared_device")],
+        automation.score_automated_users(events).where("score > 0.2").select(names.USER, "reason"),
+        [
+            ("kiosk", "many_sessions"),
+            ("test device", "rapid_restarts"),
+            ("script", "bursts"),
+            ("shared", "shared_device"),
+        ],
     )
 
 
