@@ -24,6 +24,9 @@ VISIT_GAP = 30 * MINUTE
 # What a user does later than this after a search is no longer its outcome.
 SEARCH_GAP = 5 * MINUTE
 
+# An iteration stores its values this often, which keeps plans short and recovery cheap.
+STEPS_PER_PLAN = 4
+
 CHANNELS = (*HOME_CLICKS, SEARCH)
 
 
@@ -97,8 +100,10 @@ def purchase_reach_probability(
         )
 
     values = revalue(edges.withColumn("probability", F.lit(0.0)))
-    for _ in range(steps):
+    for step in range(1, steps + 1):
         known = values.select(F.col("state").alias("successor"), "probability")
+        if step % STEPS_PER_PLAN == 0:
+            known = materialize(known, "state-values")
         values = revalue(join_skewed(edges, known, ["successor"], "left"))
     return values.select("state.*", "occurrences", "probability")
 

@@ -54,6 +54,12 @@ def _has_wrong_type(event: Column) -> Column:
     return wrong
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, and a delivery is often one well-compressed file."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Each line with its `shard_date`, its event's fields and `reason`, null if the line is good.
 
@@ -62,6 +68,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     payload, event = F.col("payload"), F.col("_event")
     suffix = F.regexp_extract("table_name", rf"(?s)\A{PREFIX}(.*)", 1)
+    parsed = F.from_json(payload, PAYLOAD_SCHEMA, STANDARD_JSON)
     fields = [event[name].cast(schema.EVENTS[name].dataType).alias(name) for name in EVENT_FIELDS]
     reason = (
         F.when(F.isnull("shard_date"), "not_daily")
@@ -70,7 +77,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("event_name") | F.isnull("event_timestamp"), "incomplete")
     )
     return (
-        with_computed(lines, "_event", F.from_json(payload, PAYLOAD_SCHEMA, STANDARD_JSON))
+        with_computed(_on_all_cores(lines), "_event", parsed)
         .select("*", parse_shard_key(suffix).alias("shard_date"), *fields)
         .withColumn("reason", reason)
         .drop("_event")
