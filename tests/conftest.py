@@ -9,6 +9,8 @@ from eventlens.session import build_session
 from tests.builders import write_data_folder
 from tests.odd_data import odd_tables
 
+DATA_KINDS = ("medium_data", "odd_data", "empty_data")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -67,7 +70,7 @@ def root(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
-@pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
+@pytest.fixture(params=DATA_KINDS)
 def any_data(request) -> str:
     """Runs a test on realistic, on odd and on empty input."""
     return request.getfixturevalue(request.param)

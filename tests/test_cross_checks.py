@@ -4,15 +4,31 @@ import pytest
 
 from eventlens.catalog import cross_check_sql, named_queries
 from tests.comparison import assert_same_table, duckdb_result
+from tests.conftest import DATA_KINDS
+from tests.parallel import selected_cases, started
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if cross_check_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Each case's rows from Spark and from DuckDB."""
+    folders = {data: request.getfixturevalue(data) for data in DATA_KINDS}
+
+    def run_both(name: str, data: str):
+        query, folder = QUERIES[name], folders[data]
+        rows = query(spark.newSession(), folder).toArrow()
+        return rows, duckdb_result(folder, cross_check_sql(query))
+
+    with started(run_both, selected_cases(request)) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("data", DATA_KINDS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_gives_the_rows_of_its_sql(spark, name, any_data):
-    query = QUERIES[name]
-    assert_same_table(query(spark, any_data), duckdb_result(any_data, cross_check_sql(query)))
+def test_query_gives_the_rows_of_its_sql(request, results, name, data):
+    assert_same_table(*results.pop(request.node.nodeid).result())
 
 
 def test_only_estimates_and_models_lack_sql():

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large log."""
 
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from eventlens.presets import WINDOW
 from eventlens.reports.activity import activity_of
 from eventlens.sources.sinks import write_table
 from eventlens.sources.tables import DataFolder
+from tests.parallel import selected_cases, started
 
 QUERIES = named_queries()
 
@@ -21,28 +23,17 @@ BATCH_QUERIES = [name for name in QUERIES if not name.startswith("stream_")]
 JIT_LIMIT = 8000
 
 
-@pytest.fixture
-def explain(capsys):
-    def text(frame, mode: str = "formatted") -> str:
-        frame.explain(mode)
-        return capsys.readouterr().out
+def explain(frame, mode: str = "formatted") -> str:
+    """The text that `frame.explain` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
-    return text
 
-
-@pytest.fixture
-def configure(spark):
-    """Change settings for the length of a test."""
-    changed = []
-
-    def change(settings: dict) -> None:
-        for key, value in settings.items():
-            changed.append(key)
-            spark.conf.set(key, value)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(key)
+def session_without_broadcasts(spark, settings: dict):
+    """A separate session in which only a hint could make a join broadcast."""
+    session = spark.newSession()
+    for key, value in {"spark.sql.autoBroadcastJoinThreshold": -1, **settings}.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +45,7 @@ def report_frames(spark, small_data, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_reads_each_shard_once_and_filters_in_the_scan(report_frames, explain, name):
+def test_a_report_reads_each_shard_once_and_filters_in_the_scan(report_frames, name):
     scans = re.findall(r"PartitionFilters: (.*)\nPushedFilters: (.*)", explain(report_frames[name]))
     assert len(scans) == (2 if name == "daily_purchases" else 1)
     assert all("2024-03-01" in shards and "event_name" in rows for shards, rows in scans)
@@ -71,51 +62,57 @@ def test_a_report_reads_each_shard_once_and_filters_in_the_scan(report_frames, e
         ("top_banners", "user_pseudo_id"),
     ],
 )
-def test_a_report_reads_only_what_it_needs(report_frames, explain, name, unread):
+def test_a_report_reads_only_what_it_needs(report_frames, name, unread):
     schemas = re.findall(r"ReadSchema: .*", explain(report_frames[name]))
     assert schemas and not any(unread in schema for schema in schemas)
 
 
-def test_leaderboards_are_cut_before_they_are_shuffled(spark, small_data, report_frames, explain):
+def test_leaderboards_are_cut_before_they_are_shuffled(spark, small_data, report_frames):
     assert "TakeOrderedAndProject" in explain(report_frames["top_banners"])
     plan = explain(QUERIES["top_search_terms"](spark, small_data), "simple")
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-@pytest.fixture
-def written_frames(spark, monkeypatch) -> list:
-    """Every frame that is written during the test."""
-    frames, frame_class = [], type(spark.range(0))
+@pytest.fixture(scope="module")
+def steps(request, spark, small_data):
+    """The plan and the generated code of each query's result and of every table that it writes."""
+    written, frame_class = defaultdict(list), type(spark.range(0))
     writer_of = frame_class.write.fget
-    monkeypatch.setattr(frame_class, "write", property(lambda f: frames.append(f) or writer_of(f)))
-    return frames
+
+    def noted_writer(frame):
+        written[frame.sparkSession].append(frame)
+        return writer_of(frame)
+
+    def explain_steps(name: str) -> list[tuple[str, str]]:
+        session = session_without_broadcasts(spark, {"spark.sql.adaptive.enabled": False})
+        frames = [QUERIES[name](session, small_data), *written[session]]
+        return [(explain(frame, "simple"), explain(frame, "codegen")) for frame in frames]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "write", property(noted_writer))
+        with started(explain_steps, selected_cases(request)) as futures:
+            yield futures
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
-def test_every_step_has_only_equi_joins_and_compilable_code(
-    spark, small_data, configure, explain, written_frames, name
-):
-    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+def test_every_step_has_only_equi_joins_and_compilable_code(request, steps, name):
     # Only Unicode normalization needs Python, and it gets Arrow batches.
     python = "BatchEvalPython" if name == "group_banner_topics" else "Python"
-    for step in [QUERIES[name](spark, small_data), *written_frames]:
-        assert not re.search(f"Cartesian|NestedLoop|Broadcast|{python}", explain(step, "simple"))
-        code = explain(step, "codegen")
+    for plan, code in steps.pop(request.node.nodeid).result():
+        assert not re.search(f"Cartesian|NestedLoop|Broadcast|{python}", plan)
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
         assert code.startswith(f"Found {len(sizes)} ")
         assert all(0 < size < JIT_LIMIT for size in sizes), sizes
 
 
-def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark, configure, explain):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
-        }
-    )
+def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark):
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+    }
+    session = session_without_broadcasts(spark, small_partitions)
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
-    rows = spark.range(100_000, numPartitions=8).select("id", key)
+    rows = session.range(100_000, numPartitions=8).select("id", key)
     sizes = rows.groupBy("key").count()
     joined = join_skewed(rows, sizes, ["key"]).agg(F.sum("count"), F.max("id"))
     assert joined.collect()[0][0] == 50_000**2 + 50_000
