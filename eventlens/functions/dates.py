@@ -16,9 +16,13 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Beyond this instant, some 290,000 years away, adding a zone's offset could overflow.
+FURTHEST = 2**63 - DAY
+
 
 def _wall_clock(micros: Column, zone: str) -> Column:
-    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(micros), zone))
+    safe = F.when(micros > FURTHEST, FURTHEST).when(micros < -FURTHEST, -FURTHEST).otherwise(micros)
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(safe), zone))
 
 
 def local_date(micros: Column, zone: str = REPORT_ZONE) -> Column:

@@ -11,7 +11,7 @@ WHOLE_DOUBLES = float(2**52)
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division toward minus infinity."""
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
 def floor_double(value: Column) -> Column:

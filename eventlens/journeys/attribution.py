@@ -64,7 +64,7 @@ def banner_attribution(events: DataFrame, rules: RuleBook, within: int = DAY) ->
     Of clicks at the same time, the least topic and then store wins. Orders without such a click,
     a user or a time are reported under a null topic and store.
     """
-    latest_first = F.struct((-F.col(TIME)).alias("negated_time"), *PAIR)
+    latest_first = F.struct(F.bitwise_not(TIME), TIME, *PAIR)
     moments = running_totals(
         materialize(_clicks_and_orders(events, rules), "touches"),
         [USER],
@@ -72,7 +72,7 @@ def banner_attribution(events: DataFrame, rules: RuleBook, within: int = DAY) ->
         {"click": Running(F.min, F.when(named(BANNER_CLICK), latest_first))},
         measures=[count_named(PURCHASE).alias("orders"), *sums("amount")],
     )
-    credited = F.when(F.col(TIME) + F.col("click.negated_time") <= within, F.col("click"))
+    credited = F.when(F.try_subtract(TIME, F.col("click")[TIME]) <= within, F.col("click"))
     return (
         moments.where(F.col("orders") > 0)
         .groupBy(*(credited[part].alias(part) for part in PAIR))

@@ -33,7 +33,7 @@ CHANNELS = (*HOME_CLICKS, SEARCH)
 def _moves(rows: DataFrame, state: Sequence[str], gap: int) -> DataFrame:
     """Each distinct user, time and state, with the `next` one if it comes within the gap."""
     moves = with_successor(rows.where(present(USER, TIME, "event_name")), [USER], TIME, state)
-    soon = F.col("next")[TIME] - F.col(TIME) <= gap
+    soon = F.try_subtract(F.col("next")[TIME], TIME) <= gap
     return moves.withColumn("next", F.when(soon, F.col("next")))
 
 

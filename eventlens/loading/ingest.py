@@ -12,12 +12,13 @@ from eventlens.functions.params import param_count
 from eventlens.sources import schema
 from eventlens.sources.export_lines import good_events, parse_export_lines, rejected_lines
 from eventlens.sources.shard_folders import PREFIX
-from eventlens.sources.sinks import Table
+from eventlens.sources.sinks import Table, write_table
 from eventlens.sources.workspace import cached
 from eventlens.vocabulary import TIME
 
 INGESTED = "ingested_events"
 QUARANTINE = "quarantine"
+CHECKED_QUARANTINE = "checked_quarantine"
 
 
 def ingested_table(spark: SparkSession, root: str) -> Table:
@@ -51,10 +52,11 @@ def ingest_export_lines(lines: DataFrame, root: str, loaded_at: datetime | None
 
 
 def quarantine_export_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Check the lines without loading any, and replace the quarantine by those that fail."""
-    quarantine = quarantine_table(lines.sparkSession, root)
-    quarantine.overwrite(rejected_lines(parse_export_lines(lines)))
-    return quarantine.read()
+    """Check the lines without loading any, and replace the last check's failures by these.
+
+    They are kept apart from the loader's quarantine, which must hold every line it ever refused.
+    """
+    return write_table(rejected_lines(parse_export_lines(lines)), root, CHECKED_QUARANTINE)
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:

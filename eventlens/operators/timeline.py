@@ -8,7 +8,7 @@ slice length changes how the work is spread, never the result. Times must not be
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import MINUTE
@@ -35,6 +35,12 @@ class Nearest:
     ahead: bool = False
 
 
+def _within_slice(keys: Sequence[str], time: str, ahead: bool) -> WindowSpec:
+    """A slice up to each moment, or from it on. What enters from other slices has a null time."""
+    direction = F.desc_nulls_first if ahead else F.asc_nulls_first
+    return Window.partitionBy(*keys, "_slice").orderBy(direction(time))
+
+
 def nearest_times(
     rows: DataFrame,
     keys: Sequence[str],
@@ -48,25 +54,22 @@ def nearest_times(
     """One row per key, time and `by` columns, with its own measures and the time of each match.
 
     Slices are as long as the furthest lookup, so a match lies in the same slice or the one beside
-    it. Possible matches are copied to that neighbour's border, where they merge into one row. For
-    lookups over many hours, `running_totals` spreads the work better.
+    it. Possible matches are copied to that neighbour, where they merge into one row. For lookups
+    over many hours, `running_totals` spreads the work better.
     """
     length = max(slice_length, *(lookup.within for lookup in lookups.values()))
     moment, shift = F.col(time), F.col("_shift")
     shifts, partials, matches = [F.lit(0)], [], {}
     for name, lookup in lookups.items():
-        step, closest, direction = (-1, F.min, F.desc) if lookup.ahead else (1, F.max, F.asc)
+        step, closest = (-1, F.min) if lookup.ahead else (1, F.max)
         shifts.append(F.when(lookup.condition, step).otherwise(0))
         partials.append(closest(F.when(lookup.condition & shift.isin(0, step), moment)).alias(name))
-        found = closest(name).over(Window.partitionBy(*keys, "_slice").orderBy(direction(time)))
+        found = closest(name).over(_within_slice(keys, time, lookup.ahead))
         matches[name] = F.when(F.abs(found - moment) <= lookup.within, found)
-
-    opening = F.col("_slice") * length
-    place = F.greatest(opening, F.least(moment, opening + (length - 1)))
     return (
         rows.withColumn("_shift", F.explode(F.array_distinct(F.array(*shifts))))
         .withColumn("_slice", floor_div(moment, length) + shift)
-        .groupBy(*keys, place.alias(time), *by, "_slice", "_shift")
+        .groupBy(*keys, F.when(shift == 0, moment).alias(time), *by, "_slice", "_shift")
         .agg(*measures, *partials)
         .withColumns(matches)
         .where(shift == 0)
@@ -87,32 +90,27 @@ def running_totals(
     """One row per key, time and `by` columns, with its own measures and the running values.
 
     Running values cover all the key's rows at the same time. The running maximum of the times of
-    one kind of row is an as-of join; the minimum `ahead` finds the next such row.
+    one kind of row is an as-of join; the minimum `ahead` finds the next such row. The rows are read
+    again for each direction, so materialize them first if they are costly to derive.
     """
     slice_number = floor_div(F.col(time), slice_length)
     partials = [spec.combine(spec.value).alias(name) for name, spec in running.items()]
     slices = rows.groupBy(*keys, slice_number.alias("_slice")).agg(*partials)
     moments = rows.groupBy(*keys, time, *by).agg(*measures, *partials)
-    moments = moments.withColumns({"_slice": slice_number, "_carried": F.lit(False)})
+    moments = moments.withColumn("_slice", slice_number)
 
     totals = {}
     for ahead in sorted({spec.ahead for spec in running.values()}):
-        direction = F.desc if ahead else F.asc
         combined = {name: s.combine(name) for name, s in running.items() if s.ahead == ahead}
-        # What the slices before it add up to enters each slice as one extra row at its border.
-        along_key = Window.partitionBy(*keys).orderBy(direction("_slice"))
+        # What the slices before it add up to enters each slice as one extra row.
+        along_key = Window.partitionBy(*keys).orderBy(F.desc("_slice") if ahead else "_slice")
         other_slices = along_key.rowsBetween(Window.unboundedPreceding, -1)
-        carried = slices.select(
-            *keys,
-            "_slice",
-            ((F.col("_slice") + int(ahead)) * slice_length).alias(time),
-            F.lit(True).alias("_carried"),
-            *(value.over(other_slices).alias(name) for name, value in combined.items()),
-        )
+        so_far = [value.over(other_slices).alias(name) for name, value in combined.items()]
+        carried = slices.select(*keys, "_slice", *so_far)
         moments = moments.unionByName(carried, allowMissingColumns=True)
-        within_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(time))
+        within_slice = _within_slice(keys, time, ahead)
         totals |= {name: value.over(within_slice) for name, value in combined.items()}
-    return moments.withColumns(totals).where(~F.col("_carried")).drop("_slice", "_carried")
+    return moments.withColumns(totals).where(F.isnotnull(time)).drop("_slice")
 
 
 def with_successor(

@@ -38,7 +38,7 @@ def duplicate_order_impact(events: DataFrame, zone: str = REPORT_ZONE) -> DataFr
     transaction_days = orders.groupBy("transaction", "date").agg(
         F.count("*").alias("orders"),
         F.sum("amount").alias("revenue"),
-        F.max(F.struct(-F.col(TIME), "amount"))["amount"].alias("first_amount"),
+        F.max_by("amount", F.struct(F.bitwise_not(TIME), "amount")).alias("first_amount"),
     )
     first_day = F.col("date") == F.min("date").over(Window.partitionBy("transaction"))
     anonymous = F.isnull("transaction")

@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+    context.setCheckpointDir(files.make_scratch_folder(spark, tempfile.gettempdir(), "eventlens"))
     return context.getCheckpointDir()
 
 

@@ -120,7 +120,7 @@ def stream_recent_activity(
     def finish(by_step: DataFrame) -> DataFrame:
         first_steps = F.explode(F.sequence(F.col("step") - (steps - 1), "step"))
         windows = by_step.withColumn("step", first_steps)
-        window_start = (F.col("step") * step).alias("window_start")
+        window_start = F.try_multiply("step", F.lit(step)).alias("window_start")
         return windows.groupBy(window_start).agg(*sums("sessions", "orders", "revenue"))
 
     return keep_current(totals, root, "live_recent_activity", once, finish)

@@ -6,14 +6,13 @@ a batch reads only the days it can affect and recomputes only its own users in t
 """
 
 from collections.abc import Iterable
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType
+from pyspark.sql.types import BooleanType, LongType, StringType
 
-from eventlens.functions.dates import DAY, MINUTE, local_date
+from eventlens.functions.dates import DAY, MINUTE
 from eventlens.functions.events import count_named, named, present, sums
 from eventlens.functions.numbers import floor_div
 from eventlens.operators.joins import join_skewed
@@ -34,21 +33,21 @@ VISITS_SCHEMA = struct_of(
     ended=LongType(),
     events=LongType(),
     session_starts=LongType(),
-    day=DateType(),
+    day=LongType(),
 )
 MARKS_SCHEMA = struct_of(
-    user_pseudo_id=StringType(), event_timestamp=LongType(), is_order=BooleanType(), day=DateType()
+    user_pseudo_id=StringType(), event_timestamp=LongType(), is_order=BooleanType(), day=LongType()
 )
 ORDERS_SCHEMA = struct_of(
     user_pseudo_id=StringType(),
     ordered_at=LongType(),
     assists=LongType(),
     last_click=LongType(),
-    day=DateType(),
+    day=LongType(),
 )
 
 # The few visits that last longer than a day are kept in this partition, which every batch reads.
-LONG_VISITS = date(9999, 12, 31)
+LONG_VISITS = 999_999_999
 
 
 def visits_table(spark: SparkSession, root: str) -> Table:
@@ -61,16 +60,16 @@ def assisted_orders_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, "assisted_orders", ORDERS_SCHEMA, partition_by="day")
 
 
-def _utc_day(micros: Column) -> Column:
-    return local_date(micros, "UTC")
+def _utc_day(time: str, shift: int = 0) -> Column:
+    """Days from the epoch to a shifted time. Unlike a date, this has room for any wrong clock."""
+    return floor_div(F.col(time), DAY) + floor_div(F.pmod(time, F.lit(DAY)) + shift, DAY)
 
 
-def _days_between(rows: DataFrame, first: Column, last: Column) -> list[date]:
-    days = F.explode(F.sequence(_utc_day(first), _utc_day(last)))
-    return partition_values(rows.select(days.alias("day")), "day")
+def _days_between(rows: DataFrame, first: Column, last: Column) -> list[int]:
+    return partition_values(rows.select(F.explode(F.sequence(first, last)).alias("day")), "day")
 
 
-def _on_days(table: Table, days: Iterable[date]) -> DataFrame:
+def _on_days(table: Table, days: Iterable[int]) -> DataFrame:
     return table.read().where(F.col("day").isin(sorted(days)))
 
 
@@ -92,7 +91,7 @@ def merge_visits(fragments: DataFrame) -> DataFrame:
     reach = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_long = F.col("ended") - F.col("started") > DAY
     return (
-        fragments.withColumn("opens", F.col("started") - reach > VISIT_GAP)
+        fragments.withColumn("opens", F.col("started") > F.try_add(reach, F.lit(VISIT_GAP)))
         .withColumn("visit", F.count_if("opens").over(in_order))
         .groupBy(USER, "visit")
         .agg(
@@ -100,7 +99,7 @@ def merge_visits(fragments: DataFrame) -> DataFrame:
             F.max("ended").alias("ended"),
             *sums("events", "session_starts"),
         )
-        .withColumn("day", F.when(is_long, LONG_VISITS).otherwise(_utc_day(F.col("started"))))
+        .withColumn("day", F.when(is_long, LONG_VISITS).otherwise(_utc_day("started")))
         .drop("visit")
     )
 
@@ -111,7 +110,7 @@ def add_to_visits(batch: DataFrame, root: str, step: str) -> None:
     if step in updates.journal:
         return
     with cached(visit_fragments(batch)) as fragments:
-        earliest, latest = F.col("started") - VISIT_GAP - DAY, F.col("ended") + VISIT_GAP
+        earliest, latest = _utc_day("started", -VISIT_GAP - DAY), _utc_day("ended", VISIT_GAP)
         days = [*_days_between(fragments, earliest, latest), LONG_VISITS]
         stored = _on_days(updates.table, days)
         users = fragments.select(USER).distinct()
@@ -136,7 +135,8 @@ def count_assists(marks: DataFrame) -> DataFrame:
         marks.select(USER, TIME, "is_order")
         .distinct()
         .withColumn("expired", F.explode(F.array_distinct(F.array(F.lit(False), is_click))))
-        .withColumn("moment", F.col(TIME) + F.when(expired, ASSIST_SPAN + 1).otherwise(0))
+        .withColumn("moment", F.try_add(TIME, F.when(expired, ASSIST_SPAN + 1).otherwise(0)))
+        .where(present("moment"))
     )
     running = {
         "assists": Running(F.sum, F.when(expired, -1).when(is_click, 1).otherwise(0)),
@@ -148,7 +148,7 @@ def count_assists(marks: DataFrame) -> DataFrame:
         F.col("moment").alias("ordered_at"),
         "assists",
         F.when(F.col("assists") > 0, F.col("last_click")).alias("last_click"),
-        _utc_day(F.col("moment")).alias("day"),
+        _utc_day("moment").alias("day"),
     )
 
 
@@ -163,11 +163,11 @@ def add_to_assisted_orders(batch: DataFrame, root: str, step: str) -> None:
         return
     history = Table(batch.sparkSession, root, "assist_marks", MARKS_SCHEMA, partition_by="day")
     rows = batch.where(named(BANNER_CLICK, PURCHASE) & present(USER, TIME))
-    rows = rows.withColumns({"is_order": named(PURCHASE), "day": _utc_day(F.col(TIME))})
+    rows = rows.withColumns({"is_order": named(PURCHASE), "day": _utc_day(TIME)})
     with cached(rows.select(*MARKS_SCHEMA.names).distinct()) as marks:
         history.append(marks)
-        days = _days_between(marks, F.col(TIME), F.col(TIME) + ASSIST_SPAN)
-        eves = {day - timedelta(days=1) for day in days}
+        days = _days_between(marks, _utc_day(TIME), _utc_day(TIME, ASSIST_SPAN))
+        eves = {day - 1 for day in days}
         users = marks.select(USER).distinct()
         known = _on_days(history, eves.union(days))
         revised = count_assists(join_skewed(known, users, [USER], "semi"))

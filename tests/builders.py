@@ -54,7 +54,8 @@ def entry(key: str | None, value: str | int | float | dict | None) -> dict:
 
 def event(name, time=NOON, user="u", platform="IOS", **extra) -> dict:
     """An event that is loaded at once. `extra` sets other columns, or else parameters."""
-    loaded = (EPOCH + (NOON if time is None else time) * MICROSECOND).replace(tzinfo=None)
+    plausible = time is not None and abs(time) < 2 * NOON
+    loaded = (EPOCH + (time if plausible else NOON) * MICROSECOND).replace(tzinfo=None)
     columns = {key: value for key, value in extra.items() if key in schema.EVENTS.names}
     return {
         "shard_date": loaded.date(),

@@ -20,7 +20,7 @@ JOBS = {
     "rollup --since 2024-03-25": "daily_rollup",
     "profiles --until 2024-03-15T08:00+08:00": "user_profiles",
     "ingest": "ingested_events",
-    "quarantine": "quarantine",
+    "quarantine": "checked_quarantine",
     "merge-deliveries": "merged_events",
     "merge-intraday": "current_events",
     "dedupe": "clean_events",

@@ -44,11 +44,15 @@ def test_every_line_is_stored_once_after_a_stop_and_a_repeat(spark, odd_data, ro
     assert_same_table(loaded.union(rejected), lines.select("line_id"))
 
 
-def test_checking_lines_again_replaces_the_quarantine(spark, root):
+def test_a_check_replaces_the_last_one_but_not_what_the_loader_refused(spark, root):
+    def bad_line(line_id: int):
+        return frame(spark, [(line_id, "debug", "{}")], schema.EXPORT_LINES)
+
+    ingest.ingest_export_lines(bad_line(0), root)
     for line_id in (1, 2):
-        lines = frame(spark, [(line_id, "debug", "{}")], schema.EXPORT_LINES)
-        stored = ingest.quarantine_export_lines(lines, root)
+        stored = ingest.quarantine_export_lines(bad_line(line_id), root)
     assert_rows(stored, [(2, "debug", "not_daily", "{}")])
+    assert_rows(ingest.quarantine_table(spark, root).read(), [(0, "debug", "not_daily", "{}")])
 
 
 def test_the_latest_delivery_wins_in_whatever_order_lines_are_merged(spark, root):

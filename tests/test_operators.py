@@ -22,7 +22,8 @@ any_slicing = pytest.mark.parametrize("slice_length", [1, 7, 1000])
 
 def random_rows(size: int = 300, keys=KEYS) -> list[tuple]:
     rng = random.Random(size)
-    return [(rng.choice(keys), rng.randrange(-40, 40), rng.randrange(1, 5)) for _ in range(size)]
+    rows = [(rng.choice(keys), rng.randrange(-40, 40), rng.randrange(1, 5)) for _ in range(size)]
+    return [*rows, (keys[0], -(2**63), 1), (keys[0], 2**63 - 1, 2)]
 
 
 def rows_with(rows: list[tuple], key) -> list[tuple]:

@@ -137,6 +137,11 @@ def test_a_strict_report_stops_only_on_a_key_that_it_reads(spark):
         daily_purchases(activity(spark, events, strict=True)).collect()
 
 
+def test_a_clock_at_the_limit_of_64_bits_does_not_fail_a_report(spark):
+    events = [session(), order(), session(2**63 - 1), order(-(2**63))]
+    assert_rows(daily_purchases(activity(spark, events)), [(march(5), 1, 1, 1.0, 0.0)])
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_are_the_same_on_the_condensed_log(spark, odd_data, name):
     data = DataFolder(spark, odd_data)

@@ -158,6 +158,17 @@ def test_a_late_event_joins_visits_however_long_they_are(spark, root):
     assert_rows(visits, [(start, 200), (apart["event_timestamp"], 1)])
 
 
+def test_no_clock_is_so_wrong_that_it_stops_a_stream(spark, root):
+    times = (-(2**63), at(5) * 1000, 2**63 - 1)
+    batch = frame(spark, [row for when in times for row in (banner("a", when), order(when))])
+    revisions.add_to_visits(batch, root, "0")
+    revisions.add_to_assisted_orders(batch, root, "0")
+    visits = revisions.visits_table(spark, root).read()
+    orders = revisions.assisted_orders_table(spark, root).read()
+    assert_rows(visits.drop("day"), [("u", when, when, 2, 0) for when in times])
+    assert_rows(orders.drop("day"), [("u", when, 1, when) for when in times])
+
+
 def test_a_late_click_revises_an_order_of_the_next_day(spark, root):
     after_utc_midnight = at(5, hour=8, minute=10)
     in_time, too_early = after_utc_midnight - 30 * MINUTE, after_utc_midnight - 30 * MINUTE - 1
