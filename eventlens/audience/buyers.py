@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import DAY, HOUR, REPORT_ZONE, event_day
+from eventlens.functions.dates import DAY, HOUR, REPORT_ZONE, local_date
 from eventlens.functions.events import named, present
 from eventlens.functions.numbers import floor_double, or_zero
 from eventlens.functions.params import amount
+from eventlens.operators.joins import join_skewed
 from eventlens.operators.ordering import medians, nearest_rank, values_at
-from eventlens.operators.timeline import Running, running_totals
 from eventlens.sources.workspace import materialize
 from eventlens.vocabulary import PURCHASE, SESSION_START, TIME, USER
 
@@ -16,20 +16,23 @@ SCORES = {"recency_score": "last_order", "frequency_score": "orders", "spend_sco
 QUINTILES = (20, 40, 60, 80)
 
 
+def _first_waits(events: DataFrame, zone: str) -> DataFrame:
+    """Per user with a session, its `first_date` and the `wait` from it to an order, if any."""
+    rows, started = events.where(present(USER, TIME)), F.col("started")
+    starts = rows.where(named(SESSION_START)).groupBy(USER).agg(F.min(TIME).alias("started"))
+    waits = (
+        join_skewed(rows.where(named(PURCHASE)), starts, [USER])
+        .where(F.col(TIME) >= started)
+        .groupBy(USER)
+        .agg((F.min(TIME) - F.min(started)).alias("wait"))
+    )
+    first_date = local_date(started, zone).alias("first_date")
+    return starts.join(waits, USER, "left").select(first_date, "wait")
+
+
 def time_to_first_purchase(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     """For each day's first-seen users: how many go on to buy, how soon, and the median wait."""
-    rows = events.where(present(USER, TIME)).select(USER, "event_name", TIME)
-    starts = rows.where(named(SESSION_START)).groupBy(USER, "event_name")
-    timeline = starts.agg(F.min(TIME).alias(TIME)).unionByName(rows.where(named(PURCHASE)))
-    next_order = {"next_order": Running(F.min, F.when(named(PURCHASE), F.col(TIME)), ahead=True)}
-    waits = materialize(
-        running_totals(timeline, [USER], TIME, next_order, by=["event_name"])
-        .where(named(SESSION_START))
-        .select(
-            event_day(zone).alias("first_date"), (F.col("next_order") - F.col(TIME)).alias("wait")
-        ),
-        "waits",
-    )
+    waits = materialize(_first_waits(events, zone), "waits")
     cohorts = waits.groupBy("first_date").agg(
         F.count("*").alias("users"),
         F.count("wait").alias("buyers"),

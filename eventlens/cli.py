@@ -27,9 +27,10 @@ from eventlens.plans import (
 )
 from eventlens.quality import shards
 from eventlens.session import build_session
+from eventlens.sources.schema import SchemaError
 from eventlens.sources.sinks import FORMAT_OPTIONS, write_table
 from eventlens.sources.statements import run_sql
-from eventlens.sources.tables import DataFolder, loaded_between
+from eventlens.sources.tables import DataFolder, load_of
 from eventlens.sources.window import ShardWindow
 from eventlens.streaming import loading, reports, revisions
 from eventlens.streaming.runner import wait_for
@@ -162,7 +163,7 @@ def _rollup(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("profiles", "--data", "--out", "--since", "--until")
 def _profiles(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge one load of events into the user profiles."""
-    load = loaded_between(DataFolder(spark, args.data).events(), args.since, args.until)
+    load = load_of(DataFolder(spark, args.data).events(), args.since, args.until)
     return profiles.upsert_user_profiles(load, args.out, profiles.load_name(args.since, args.until))
 
 
@@ -268,13 +269,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result. A failure is raised."""
+    """Run one command and print the first rows of its result. A failure exits non-zero."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:30} {query.__doc__}")
         return
     run, _ = COMMANDS[args.command]
-    result = run(build_session(), args)
+    try:
+        result = run(build_session(), args)
+    except (publish.StaleReportError, SchemaError) as refusal:
+        raise SystemExit(f"eventlens {args.command}: {refusal}") from None
     if result is not None:
         result.show(40, truncate=40)

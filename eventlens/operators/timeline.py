@@ -19,11 +19,10 @@ SLICE = 10 * MINUTE
 
 @dataclass(frozen=True)
 class Running:
-    """`F.min`, `F.max` or `F.sum` of a value up to a moment or, with `ahead`, from it onward."""
+    """`F.min`, `F.max` or `F.sum` of a value over all rows up to a moment."""
 
     combine: Callable[[Column | str], Column]
     value: Column
-    ahead: bool = False
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class Nearest:
     ahead: bool = False
 
 
-def _within_slice(keys: Sequence[str], time: str, ahead: bool) -> WindowSpec:
+def _within_slice(keys: Sequence[str], time: str, ahead: bool = False) -> WindowSpec:
     """A slice up to each moment, or from it on. What enters from other slices has a null time."""
     direction = F.desc_nulls_first if ahead else F.asc_nulls_first
     return Window.partitionBy(*keys, "_slice").orderBy(direction(time))
@@ -90,27 +89,27 @@ def running_totals(
     """One row per key, time and `by` columns, with its own measures and the running values.
 
     Running values cover all the key's rows at the same time. The running maximum of the times of
-    one kind of row is an as-of join; the minimum `ahead` finds the next such row. The rows are read
-    again for each direction, so materialize them first if they are costly to derive.
+    one kind of row is an as-of join. The rows are read twice, so materialize them first if they
+    are costly to derive.
     """
     slice_number = floor_div(F.col(time), slice_length)
     partials = [spec.combine(spec.value).alias(name) for name, spec in running.items()]
     slices = rows.groupBy(*keys, slice_number.alias("_slice")).agg(*partials)
     moments = rows.groupBy(*keys, time, *by).agg(*measures, *partials)
-    moments = moments.withColumn("_slice", slice_number)
-
-    totals = {}
-    for ahead in sorted({spec.ahead for spec in running.values()}):
-        combined = {name: s.combine(name) for name, s in running.items() if s.ahead == ahead}
-        # What the slices before it add up to enters each slice as one extra row.
-        along_key = Window.partitionBy(*keys).orderBy(F.desc("_slice") if ahead else "_slice")
-        other_slices = along_key.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = [value.over(other_slices).alias(name) for name, value in combined.items()]
-        carried = slices.select(*keys, "_slice", *so_far)
-        moments = moments.unionByName(carried, allowMissingColumns=True)
-        within_slice = _within_slice(keys, time, ahead)
-        totals |= {name: value.over(within_slice) for name, value in combined.items()}
-    return moments.withColumns(totals).where(F.isnotnull(time)).drop("_slice")
+
+    def totals_over(window: WindowSpec) -> dict[str, Column]:
+        return {name: spec.combine(name).over(window) for name, spec in running.items()}
+
+    # What the slices before it add up to enters each slice as one extra row.
+    along_key = Window.partitionBy(*keys).orderBy("_slice")
+    carried = slices.withColumns(totals_over(along_key.rowsBetween(Window.unboundedPreceding, -1)))
+    return (
+        moments.withColumn("_slice", slice_number)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns(totals_over(_within_slice(keys, time)))
+        .where(F.isnotnull(time))
+        .drop("_slice")
+    )
 
 
 def with_successor(

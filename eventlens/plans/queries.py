@@ -18,7 +18,7 @@ from eventlens.plans import (
 from eventlens.presets import LOAD_BOUNDARIES, PREVIOUS_RUN, WINDOW
 from eventlens.reports.activity import activity_of
 from eventlens.reports.purchases import daily_purchases
-from eventlens.sources.tables import DataFolder, loaded_between, read_events
+from eventlens.sources.tables import DataFolder, load_of, loaded_between, read_events
 from eventlens.sources.window import ShardWindow
 from eventlens.sources.workspace import new_folder
 
@@ -85,7 +85,7 @@ def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "profiles")
     events = read_events(spark, data_dir)
     for start, end in pairwise([None, *LOAD_BOUNDARIES, None]):
-        load = loaded_between(events, start, end)
+        load = load_of(events, start, end)
         stored = profiles.upsert_user_profiles(load, root, profiles.load_name(start, end))
     return stored
 

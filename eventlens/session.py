@@ -7,19 +7,44 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep sketches and small sets in a hash map instead of sorting the input after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Adaptive execution merges small shuffle partitions but never splits those of an aggregate, so
+# shuffles start wide: this keeps a partition of a 10 TB shuffle near 300 MB.
+CLUSTER_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32768"}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session was not given, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("eventlens").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("eventlens")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, DEFAULTS)
+    if not is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        set_defaults(spark, CLUSTER_DEFAULTS)
+    return spark

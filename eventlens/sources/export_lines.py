@@ -76,12 +76,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(_has_wrong_type(event), "wrong_type")
         .when(F.isnull("event_name") | F.isnull("event_timestamp"), "incomplete")
     )
-    return (
-        with_computed(_on_all_cores(lines), "_event", parsed)
-        .select("*", parse_shard_key(suffix).alias("shard_date"), *fields)
-        .withColumn("reason", reason)
-        .drop("_event")
-    )
+    events = with_computed(_on_all_cores(lines), "_event", parsed)
+    events = events.select("*", parse_shard_key(suffix).alias("shard_date"), *fields)
+    return with_computed(events, "reason", reason).drop("_event")
 
 
 def good_events(parsed: DataFrame, loaded_at: Column) -> DataFrame:

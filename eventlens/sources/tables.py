@@ -16,6 +16,7 @@ from eventlens.sources.shard_folders import (
     list_shard_folders,
     with_folder_names,
 )
+from eventlens.sources.sinks import partition_values
 
 EVENT_LOG = "app_events"
 EXPORT_LINES = "export_lines"
@@ -127,3 +128,13 @@ def loaded_between(events: DataFrame, start: datetime | None, end: datetime | No
     if end:
         events = events.where(F.col("loaded_at") < utc_time(end))
     return events
+
+
+def load_of(events: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """Like `loaded_between`, for a span that is short against the log.
+
+    Parquet cannot skip rows by their load time, so that column alone is read first, to find the
+    few shards that need to be read in full.
+    """
+    rows = loaded_between(events, start, end)
+    return rows.where(F.col("shard_date").isin(partition_values(rows, "shard_date")))

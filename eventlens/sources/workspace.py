@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.session import is_local
 from eventlens.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(files.make_scratch_folder(spark, tempfile.gettempdir(), "eventlens"))
     return context.getCheckpointDir()

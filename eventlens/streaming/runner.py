@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventlens.session import set_defaults
 from eventlens.sources import files
 from eventlens.sources.sinks import Table
 
@@ -61,9 +62,7 @@ def keep_current(
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state in RocksDB, unless the session chose a store."""
     chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
-    added = [] if chosen else [key for key in ROCKSDB_SETTINGS if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, ROCKSDB_SETTINGS[key])
+    added = [] if chosen else set_defaults(spark, ROCKSDB_SETTINGS)
     try:
         yield
     finally:

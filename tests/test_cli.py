@@ -48,6 +48,14 @@ def test_publishing_and_then_the_digest_and_the_dashboard(spark, small_data, roo
         assert_same_table(spark.read.parquet(f"{root}/{table}"), expected)
 
 
+def test_a_refusal_ends_the_program_with_its_reason(spark, root):
+    with pytest.raises(SystemExit, match="digest: report daily_purchases is not published"):
+        cli.main(["digest", "--out", root])
+    spark.range(1).write.parquet(f"{root}/app_events.parquet")
+    with pytest.raises(SystemExit, match="validate: column shard_date is missing"):
+        cli.main(["validate", "--data", root, "--out", root])
+
+
 def test_sql_with_parameters(spark, small_data, root):
     statement = "SELECT count(*) AS n FROM app_events WHERE event_name = :name"
     parameters = '{"name": "search"}'

@@ -36,15 +36,11 @@ def test_running_totals(spark, slice_length):
     for (key, now), size in Counter(row[:2] for row in rows).items():
         own = rows_with(rows, key)
         last = max((time for time, kind in own if kind == 1 and time <= now), default=None)
-        following = min((time for time, kind in own if kind == 2 and time >= now), default=None)
         so_far = sum(kind for time, kind in own if time <= now)
-        to_come = sum(kind for time, kind in own if time >= now)
-        expected.append((key, now, size, last, following, so_far, to_come))
+        expected.append((key, now, size, last, so_far))
     running = {
         "last": Running(F.max, F.when(F.col("kind") == 1, F.col("time"))),
-        "following": Running(F.min, F.when(F.col("kind") == 2, F.col("time")), ahead=True),
         "so_far": Running(F.sum, F.col("kind")),
-        "to_come": Running(F.sum, F.col("kind"), ahead=True),
     }
     options = {"measures": [F.count("*").alias("size")], "slice_length": slice_length}
     table = frame(spark, rows, COLUMNS)

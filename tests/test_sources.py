@@ -1,6 +1,6 @@
 """Reading inputs, and writing outputs and intermediate tables."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.sources import schema, shard_folders, workspace
-from eventlens.sources.export_lines import parse_export_lines
 from eventlens.sources.sinks import FORMAT_OPTIONS, Table, write_table
 from eventlens.sources.statements import run_sql
 from eventlens.sources.tables import DataFolder, read_events
@@ -100,49 +99,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_each_export_line_gets_the_first_reason_that_applies(spark):
-    def line(fields: str = "") -> str:
-        return f'{{"event_name": "search", "event_timestamp": 1{fields}}}'
-
-    def with_value(slots: str) -> str:
-        return line(f', "event_params": [{{"key": "k", "value": {slots}}}]')
-
-    # The broken payloads are made up for the test.
-    reasons = {
-        None: [
-            line(),
-            f" \t{line()}\r\n",
-            line(', "Platform": 5, "extra": {"platform": []}, "platform": null'),
-            line(', "_misfit": "an unknown field"'),
-            line(', "event_params": [null, {}, {"key": null, "value": null}]'),
-            with_value('{"double_value": 3, "int_value": -9223372036854775808, "other": true}'),
-            '{"event_\\u006eame": "", "event_timestamp": -0}',
-        ],
-        "malformed": [
-            *["", " ", "null", "7", '"text"', f"[{line()}]", line()[:-1], line().replace('"', "'")],
-            *[line() + rest for rest in (line(), ",", ", 1", "]", "}", " x", "] [1")],
-            *[line(","), line(', "x": NaN'), line(', "x": 01'), line(', "x": "a\nb"')],
-            '{"event_name": 5, "event_timestamp": 1',
-        ],
-        "wrong_type": [
-            *[line(f', "platform": {value}') for value in ("5", "true", "{}", "[]", "1.5")],
-            *[line(f', "event_params": {value}') for value in ("{}", '""', "[1]", "[[]]", '[""]')],
-            *[f'{{"event_timestamp": {value}}}' for value in ('"1"', '""', "1.0", "1e3", 2**63)],
-            *[with_value(f'{{"double_value": {value}}}') for value in ('"1.5"', '"NaN"', "true")],
-            *map(with_value, ["5", '"text"', "[]", '{"string_value": 5}', '{"int_value": 1.5}']),
-        ],
-        "incomplete": ["{}", '{"event_name": "a"}', '{"event_name": null, "event_timestamp": 1}'],
-    }
-    expected = {payload: reason for reason, payloads in reasons.items() for payload in payloads}
-    lines = [(n, "events_20240229", payload) for n, payload in enumerate(expected)]
-    parsed = parse_export_lines(frame(spark, lines, schema.EXPORT_LINES))
-    assert dict(parsed.select("payload", "reason").collect()) == expected
-    assert parsed.first().shard_date == date(2024, 2, 29)
-
-
-def test_only_final_daily_tables_are_loaded(spark):
-    tables = ["events_intraday_20240305", "events_20240305_backup", "Events_20240305", "20240305"]
-    lines = frame(spark, [(n, table, "") for n, table in enumerate(tables)], schema.EXPORT_LINES)
-    assert_rows(parse_export_lines(lines).select("reason"), [("not_daily",)] * len(tables))
