@@ -5,7 +5,7 @@ import inspect
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from eventlens.catalog import named_queries
 from eventlens.estimates import reach, sampling
 from eventlens.functions.dates import REPORT_ZONE
 from eventlens.loading import dedupe, deliveries, ingest, intraday
-from eventlens.models import segments
+from eventlens.models import propensity, segments
 from eventlens.operators.rules import RuleBook
 from eventlens.plans import (
     backfill,
@@ -28,10 +28,11 @@ from eventlens.plans import (
 from eventlens.quality import shards
 from eventlens.session import build_session
 from eventlens.sources.schema import SchemaError
+from eventlens.sources.shard_folders import write_shard_folders
 from eventlens.sources.sinks import FORMAT_OPTIONS, write_table
 from eventlens.sources.statements import run_sql
 from eventlens.sources.tables import DataFolder, load_of
-from eventlens.sources.window import ShardWindow
+from eventlens.sources.window import ShardWindow, today
 from eventlens.streaming import loading, reports, revisions
 from eventlens.streaming.runner import wait_for
 
@@ -68,6 +69,7 @@ OPTIONS = {
     "--date": {**DAY, "help": "day of issue (default: today)"},
     "--since": {**MOMENT, "help": "take the rows loaded at or after this time"},
     "--until": {**MOMENT, "required": True, "help": "take the rows loaded before this time"},
+    "--now": {**MOMENT, "help": "moment from which to look at the log (default: now)"},
     "--zone": {"default": REPORT_ZONE, "help": "time zone of local days (default: %(default)s)"},
     "--format": {"choices": FORMAT_OPTIONS, "default": "parquet"},
     "--strict": {"action": "store_true", "help": "fail on a repeated parameter key"},
@@ -151,6 +153,13 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return exports.export_banner_clicks(DataFolder(spark, args.data), args.out)
 
 
+@command("export-shards", "--data", "--out", "--start", "--end")
+def _export_shards(spark: SparkSession, args: Namespace) -> None:
+    """Write each shard of the window as a folder events_yyyyMMdd."""
+    events = DataFolder(spark, args.data).events()
+    write_shard_folders(events.where(_window(args).covers()), args.out)
+
+
 @command("rollup", "--data", "--out", "--since", "--zone")
 def _rollup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the daily rollup or, with --since, refresh its changed shards."""
@@ -229,6 +238,13 @@ def _segment(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(users, args.out, "user_segments")
 
 
+@command("propensity", "--data", "--out", "--end")
+def _propensity(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store each user's chance of buying in the week after the last shard."""
+    events = DataFolder(spark, args.data).events()
+    return propensity.store_purchase_propensity(events, args.out, args.end or today())
+
+
 @command("stream", "stream", "--data", "--out", "--once", "--files-per-batch")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current every five minutes as files arrive."""
@@ -247,12 +263,13 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return _saved(result, "sql_result", args)
 
 
-@command("query", "query", "--data", "--start", "--end", "--save", "--format")
+@command("query", "query", "--data", "--start", "--end", "--now", "--save", "--format")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query; --start and --end set its window, or the end of its history."""
     query, window = named_queries()[args.query], _window(args)
     accepted = inspect.signature(query).parameters
-    period = {k: v for k, v in {"window": window, "as_of": window.end}.items() if k in accepted}
+    offered = {"window": window, "as_of": window.end, "now": args.now or datetime.now(UTC)}
+    period = {name: value for name, value in offered.items() if name in accepted}
     return _saved(query(spark, args.data, **period), args.query, args)
 
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.events import count_named, present
 from eventlens.functions.numbers import sum_if
+from eventlens.sources.sinks import write_table
 from eventlens.sources.workspace import materialize
 from eventlens.vocabulary import ADD_TO_CART, BEGIN_CHECK, PURCHASE, SESSION_START, USER, VIEW_ITEM
 
+SCORES = "purchase_propensity"
+
 HORIZON_DAYS = 7
 SIGNALS = (SESSION_START, VIEW_ITEM, ADD_TO_CART, BEGIN_CHECK, PURCHASE)
 
@@ -59,3 +62,9 @@ def purchase_propensity(history: DataFrame, as_of: date) -> DataFrame:
     scored = model.transform(users.withColumn("features", array_to_vector("now")))
     buys = vector_to_array("probability")[1]
     return scored.select(USER, "past_orders", buys.alias("probability"))
+
+
+def store_purchase_propensity(events: DataFrame, root: str, as_of: date) -> DataFrame:
+    """Score the users from the shards up to `as_of`, and replace the stored scores."""
+    history = events.where(F.col("shard_date") <= as_of)
+    return write_table(purchase_propensity(history, as_of), root, SCORES)

@@ -15,7 +15,6 @@ from eventlens.models import (
     segments,
 )
 from eventlens.presets import RUN_DATE
-from eventlens.sources.sinks import write_table
 from eventlens.sources.tables import read_events
 from eventlens.sources.window import ShardWindow
 from eventlens.sources.workspace import new_folder
@@ -27,8 +26,8 @@ def _history(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Each user's chance of buying in the coming week, as a stored scores table."""
-    scores = propensity.purchase_propensity(_history(spark, data_dir, as_of), as_of)
-    return write_table(scores, new_folder(spark, "models"), "purchase_propensity")
+    events, root = read_events(spark, data_dir), new_folder(spark, "models")
+    return propensity.store_purchase_propensity(events, root, as_of)
 
 
 def forecast_daily_sessions(

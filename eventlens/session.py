@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,6 +21,9 @@ DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# Local files are cheap to open, and smaller splits give every core a share of a small log.
+LOCAL_DEFAULTS = {"spark.sql.files.openCostInBytes": "1MB"}
+
 # Adaptive execution merges small shuffle partitions but never splits those of an aggregate, so
 # shuffles start wide: this keeps a partition of a 10 TB shuffle near 300 MB.
 CLUSTER_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32768"}
@@ -29,12 +34,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session was not given, and return their names."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset
+def is_set(spark: SparkSession, key: str) -> bool:
+    """Whether the session was given a value for this setting."""
+    return spark.conf.get(key, None) is not None
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    for key, value in defaults.items():
+        if not is_set(spark, key):
+            spark.conf.set(key, value)
 
 
 def build_session(
@@ -44,7 +52,9 @@ def build_session(
     builder = SparkSession.builder.appName("eventlens")
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, DEFAULTS)
-    if not is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        set_defaults(spark, CLUSTER_DEFAULTS)
+    _set_defaults(spark, DEFAULTS)
+    if is_local(spark):
+        _set_defaults(spark, LOCAL_DEFAULTS)
+    elif not is_set(spark, SHUFFLE_PARTITIONS):
+        _set_defaults(spark, CLUSTER_DEFAULTS)
     return spark

@@ -8,7 +8,8 @@ from eventlens.loading.dedupe import RECORDED
 from eventlens.loading.ingest import ingest_export_lines
 from eventlens.operators.projection import with_computed
 from eventlens.sources import files
-from eventlens.streaming.runner import start, state_on_disk
+from eventlens.streaming.runner import start
+from eventlens.streaming.state import growing_state
 
 UNIQUE_EVENTS = "unique_events"
 
@@ -46,5 +47,5 @@ def stream_dedupe_events(events: DataFrame, root: str, *, once: bool = False) ->
     firsts = marked.dropDuplicates(["fingerprint"]).drop("fingerprint")
     writer = firsts.writeStream.format("parquet").partitionBy("shard_date")
     writer = writer.option("path", files.join(root, UNIQUE_EVENTS))
-    with state_on_disk(events.sparkSession):
+    with growing_state(events.sparkSession):
         return start(writer, root, UNIQUE_EVENTS, once)

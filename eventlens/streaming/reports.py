@@ -18,7 +18,8 @@ from eventlens.sources import files
 from eventlens.sources.schema import struct_of
 from eventlens.sources.sinks import Table
 from eventlens.sources.updates import TableUpdates
-from eventlens.streaming.runner import keep_current, start, state_on_disk
+from eventlens.streaming.runner import keep_current, start
+from eventlens.streaming.state import growing_state
 from eventlens.vocabulary import PURCHASE, SESSION_START, TIME
 
 BY_SHARD = ("shard_date",)
@@ -44,10 +45,11 @@ def stream_daily_sessions(
     """Keep sessions and first-seen users per local day in `live_daily_sessions`.
 
     The state has each user's earliest day, so a late, older session moves the user to its day.
+    After a batch, each executor counts its own users by day, so no stored user is shuffled.
     """
     tallies = sessions.session_tallies(activity_of(events, zone=zone))
-    with state_on_disk(events.sparkSession):
-        return keep_current(tallies, root, "live_daily_sessions", once, sessions.sessions_per_day)
+    finish = sessions.sessions_per_day
+    return keep_current(tallies, root, "live_daily_sessions", once, finish, grows=True)
 
 
 def stream_home_marketing(events: DataFrame, root: str, *, once: bool = False) -> StreamingQuery:
@@ -97,12 +99,13 @@ def stream_top_banners(
     def rank_contents(contents: DataFrame) -> DataFrame:
         return banners.leaderboard(banners.pair_clicks(contents, rules), k)
 
-    with state_on_disk(events.sparkSession):
-        if not rules.is_inline:
-            contents = clicks.groupBy("content").agg(*sums("events"))
-            return keep_current(contents, root, LEADERBOARD, once, rank_contents)
-        writer = banners.pair_clicks(clicks, rules).writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda changed, _: _raise_leaders(changed, root, k))
+    if not rules.is_inline:
+        contents = clicks.groupBy("content").agg(*sums("events"))
+        return keep_current(contents, root, LEADERBOARD, once, rank_contents, grows=True)
+
+    writer = banners.pair_clicks(clicks, rules).writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda changed, _: _raise_leaders(changed, root, k))
+    with growing_state(events.sparkSession):
         return start(writer, root, LEADERBOARD, once)
 
 

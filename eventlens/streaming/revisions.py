@@ -152,6 +152,14 @@ def count_assists(marks: DataFrame) -> DataFrame:
     )
 
 
+def _around_orders(marks: DataFrame, users: DataFrame) -> DataFrame:
+    """These users' marks in the half hours that hold an order of theirs or come just before one."""
+    slotted = marks.withColumn("slot", floor_div(F.col(TIME), ASSIST_SPAN))
+    slots = F.explode(F.array(F.col("slot") - 1, "slot")).alias("slot")
+    wanted = slotted.where("is_order").select(USER, slots).distinct().join(users, USER)
+    return join_skewed(slotted, wanted, [USER, "slot"], "semi")
+
+
 def add_to_assisted_orders(batch: DataFrame, root: str, step: str) -> None:
     """Store a batch's orders, and revise the stored ones that its clicks assist.
 
@@ -169,8 +177,7 @@ def add_to_assisted_orders(batch: DataFrame, root: str, step: str) -> None:
         days = _days_between(marks, _utc_day(TIME), _utc_day(TIME, ASSIST_SPAN))
         eves = {day - 1 for day in days}
         users = marks.select(USER).distinct()
-        known = _on_days(history, eves.union(days))
-        revised = count_assists(join_skewed(known, users, [USER], "semi"))
+        revised = count_assists(_around_orders(_on_days(history, eves.union(days)), users))
         kept = _on_days(updates.table, days).join(users, USER, "anti")
         updates.apply(step, kept.unionByName(revised.where(F.col("day").isin(days))))
 

@@ -1,25 +1,16 @@
 """Starting streaming jobs and waiting for them."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.session import set_defaults
 from eventlens.sources import files
 from eventlens.sources.sinks import Table
+from eventlens.streaming.state import growing_state, small_state
 
 REFRESH_INTERVAL = "5 minutes"
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_SETTINGS = {
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows would cost a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start(writer: DataStreamWriter, root: str, name: str, once: bool) -> StreamingQuery:
     """Run every five minutes or, with `once`, over the waiting files and then stop."""
@@ -45,26 +36,19 @@ def keep_current(
     name: str,
     once: bool,
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    *,
+    grows: bool = False,
 ) -> StreamingQuery:
     """After each batch, replace `<root>/<name>` by the report made from a streaming aggregate.
 
     Spark's state holds the totals exactly once, and a replayed batch writes the same report.
+    `grows` says that there are more totals the longer the log is, such as one per user.
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         report = finish(batch)
         Table(batch.sparkSession, root, name, report.schema).overwrite(report)
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), root, name, once)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, unless the session chose a store."""
-    chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
-    added = [] if chosen else set_defaults(spark, ROCKSDB_SETTINGS)
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    with (growing_state if grows else small_state)(totals.sparkSession):
+        return start(writer, root, name, once)

@@ -16,6 +16,7 @@ JOBS = {
     f"restate {MARCH}": "purchase_restatements",
     "backfill --run-id night": "daily_sessions_by_request",
     "export": "banner_clicks_parquet",
+    f"export-shards {MARCH}": "events_20240301",
     "rollup": "daily_rollup",
     "rollup --since 2024-03-25": "daily_rollup",
     "profiles --until 2024-03-15T08:00+08:00": "user_profiles",
@@ -28,6 +29,7 @@ JOBS = {
     "reach": "shard_summaries",
     "sample --seed 1": "event_sample",
     "segment": "user_segments",
+    f"propensity {MARCH}": "purchase_propensity",
     "stream top_banners --once": "live_top_banners",
     "stream ingest_export_lines --once": "ingested_events",
 }
@@ -77,3 +79,9 @@ def test_list_describes_every_query_in_one_line(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(named_queries())
     assert all(len(line.split()) > 3 for line in lines)
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in named_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in text

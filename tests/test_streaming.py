@@ -96,6 +96,23 @@ def test_new_shards_are_picked_up_in_either_layout(spark, odd_data, tmp_path, ro
     assert_same_table(stored, expected(odd_data, "stream_operation_rates"))
 
 
+@pytest.mark.parametrize(
+    ("job", "grows"),
+    [(reports.stream_daily_purchases, False), (reports.stream_daily_sessions, True)],
+)
+def test_only_growing_state_is_spread_wide_and_kept_on_disk(spark, small_data, root, job, grows):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 70)
+    settings = wide.conf.getAll
+    query = job(DataFolder(wide, small_data).event_stream(), root, once=True)
+    wait_for(query)
+    (state,) = query.lastProgress.stateOperators
+    few = min(spark.sparkContext.defaultParallelism, 64)
+    assert state.numShufflePartitions == (70 if grows else few)
+    assert any("rocksdb" in metric for metric in state.customMetrics) == grows
+    assert wide.conf.getAll == settings
+
+
 def test_a_file_is_read_however_old_it_is(spark, root):
     inbox = Inbox(spark, root, reports.stream_daily_sessions)
     inbox.deliver([session(user="first")])
