@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import HOUR, REPORT_ZONE, event_day, week_start
-from eventlens.functions.events import named, present
+from eventlens.functions.events import named, present, sums
 from eventlens.functions.numbers import sum_if
 from eventlens.operators.baselines import group_baseline
-from eventlens.operators.joins import join_skewed
 from eventlens.operators.ranking import first_row_per_key
 from eventlens.operators.timeline import Running, running_totals
 from eventlens.sources.window import ShardWindow
-from eventlens.sources.workspace import materialize
 from eventlens.vocabulary import SESSION_START, TIME, USER
 
 ACTIVE_SPANS = (1, 7, 31)
@@ -110,18 +108,25 @@ def heavy_user_days(events: DataFrame, at_least: int = 10, zone: str = REPORT_ZO
     """Ids with many sessions in a day: their share of it, and their most in any 60 minutes."""
     keys = ["date", USER]
     sessions = user_sessions(events, zone)
-    user_days = sessions.groupBy(*keys).agg(F.count("*").alias("sessions"))
-    day_totals = user_days.groupBy("date").agg(F.sum("sessions").alias("total"))
-    heavy = user_days.where(F.col("sessions") >= at_least).join(day_totals, "date")
-    heavy = materialize(heavy, "heavy-days")
 
     # A session enters the trailing hour at its own time and leaves it an hour later.
     changes = [
-        F.struct((F.col(TIME) + delay).alias(TIME), F.lit(change).alias("change"))
+        F.struct(F.try_add(TIME, F.lit(delay)).alias(TIME), F.lit(change).alias("change"))
         for delay, change in ((0, 1), (HOUR, -1))
     ]
-    steps = join_skewed(sessions, heavy, keys, "semi").select(*keys, F.inline(F.array(*changes)))
-    in_hour = running_totals(steps, keys, TIME, {"in_hour": Running(F.sum, F.col("change"))})
-    peaks = in_hour.groupBy(*keys).agg(F.max("in_hour").alias("peak_hour_sessions"))
+    moments = running_totals(
+        sessions.select(*keys, F.inline(F.array(*changes))).where(present(TIME)),
+        keys,
+        TIME,
+        {"in_hour": Running(F.sum, F.col("change"))},
+        measures=[F.count_if(F.col("change") > 0).alias("sessions")],
+    )
+    day_totals = sessions.groupBy("date").agg(F.count("*").alias("total"))
     share = (F.col("sessions") / F.col("total")).alias("share_of_day")
-    return heavy.join(peaks, keys).select(*keys, "sessions", share, "peak_hour_sessions")
+    return (
+        moments.groupBy(*keys)
+        .agg(*sums("sessions"), F.max("in_hour").alias("peak_hour_sessions"))
+        .where(F.col("sessions") >= at_least)
+        .join(day_totals, "date")
+        .select(*keys, "sessions", share, "peak_hour_sessions")
+    )

@@ -5,8 +5,9 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.events import named, present
+from eventlens.functions.events import count_named, named, present
 from eventlens.functions.params import amount, item_id, param
+from eventlens.operators.joins import join_skewed
 from eventlens.operators.ordering import medians
 from eventlens.operators.projection import with_computed
 from eventlens.sources.workspace import materialize
@@ -20,19 +21,33 @@ def _quantity() -> Column:
     return F.greatest(param("quantity", "int_value"), F.lit(1))
 
 
-def _unit_prices(history: DataFrame) -> DataFrame:
-    """Every sighting of a price: as shown on a view or a cart, or as paid per piece."""
+def _price_sightings(history: DataFrame) -> DataFrame:
+    """How often each unit price of an item was `seen` on any event, and how often `paid`."""
     price = amount() / F.when(named(PURCHASE), _quantity()).otherwise(1)
-    sightings = with_computed(history.where(named(*PRICED_EVENTS)), "price", price)
-    sightings = sightings.select(item_id().alias("item_id"), "price")
-    return sightings.where(F.col("price").between(sys.float_info.min, LARGEST))
+    return (
+        with_computed(history.where(named(*PRICED_EVENTS)), "price", price)
+        .where(F.col("price").between(sys.float_info.min, LARGEST))
+        .groupBy(item_id().alias("item_id"), "price")
+        .agg(F.count("*").alias("seen"), count_named(PURCHASE).alias("paid"))
+    )
 
 
-def list_prices(history: DataFrame) -> DataFrame:
+def _list_prices(sightings: DataFrame) -> DataFrame:
     """Each item's most often seen unit price. Views cover many items that nobody has bought yet."""
-    sightings = _unit_prices(history).where(present("item_id")).groupBy("item_id", "price").count()
-    commonest = F.max_by("price", F.struct("count", "price"))
-    return sightings.groupBy("item_id").agg(commonest.alias("list_price"))
+    commonest = F.max_by("price", F.struct("seen", "price"))
+    return sightings.where(present("item_id")).groupBy("item_id").agg(commonest.alias("list_price"))
+
+
+def _typical_payment(sightings: DataFrame) -> tuple[float, float]:
+    """The median price paid per piece, and the median share of the list price that is paid."""
+    paid = sightings.where(F.col("paid") > 0)
+    figures = (
+        join_skewed(paid, _list_prices(sightings), ["item_id"], "left")
+        .withColumn("share", F.col("price") / F.col("list_price"))
+        .unpivot("paid", ["price", "share"], "figure", "value")
+    )
+    middle = dict(medians(figures, ["figure"], "value", weight="paid").drop("size").collect())
+    return middle.get("price", 0.0), middle.get("share", 1.0)
 
 
 def estimate_order_amounts(history: DataFrame, events: DataFrame) -> DataFrame:
@@ -41,18 +56,12 @@ def estimate_order_amounts(history: DataFrame, events: DataFrame) -> DataFrame:
     The estimate is quantity times the item's list price times the median share of the list price
     that buyers pay. For an unknown item it is quantity times the median price paid per piece.
     """
-    prices = materialize(list_prices(history), "list-prices")
-    paid = _unit_prices(history.where(named(PURCHASE))).join(prices, "item_id", "left")
-    figures = paid.select("price", (F.col("price") / F.col("list_price")).alias("share"))
-    figures = figures.unpivot([], ["price", "share"], "figure", "value")
-    typical = {row.figure: row.median for row in medians(figures, ["figure"], "value").collect()}
-
-    unit_price = F.coalesce(
-        F.col("list_price") * typical.get("share", 1.0), F.lit(typical.get("price", 0.0))
-    )
+    sightings = materialize(_price_sightings(history), "prices")
+    typical_price, typical_share = _typical_payment(sightings)
+    unit_price = F.coalesce(F.col("list_price") * typical_share, F.lit(typical_price))
     estimate = F.least(unit_price * F.col("quantity"), F.lit(LARGEST))
     orders = events.where(named(PURCHASE)).withColumns(
         {"amount": amount(), "item_id": item_id(), "quantity": _quantity()}
     )
-    priced = orders.join(prices, "item_id", "left")
+    priced = join_skewed(orders, _list_prices(sightings), ["item_id"], "left")
     return priced.select("shard_date", TIME, USER, "amount", estimate.alias("estimate"))

@@ -53,10 +53,18 @@ def number_rows(
 
 
 def values_at(
-    rows: DataFrame, by: Sequence[str], value: str, positions: Mapping[str, Position]
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per group, `size` (its non-null values) and the value at each position in ascending order."""
-    frequencies = rows.where(F.col(value).isNotNull()).groupBy(*by, value).count()
+    """Per group, `size` (its non-null values) and the value at each position in ascending order.
+
+    `weight` names a column of positive counts, if a row stands for several equal ones.
+    """
+    count = F.sum(weight) if weight else F.count("*")
+    frequencies = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(count.alias("count"))
     ranged = materialize(
         frequencies.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id()),
         "frequencies",
@@ -81,8 +89,8 @@ def values_at(
     )
 
 
-def medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def medians(rows: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Per group, `size` and the exact `median`: the middle value or the mean of the middle two."""
     middle = {"lower": nearest_rank(50), "upper": lambda size: floor_div(size, 2) + 1}
     median = (F.col("lower") + F.col("upper")) / 2
-    return values_at(rows, by, value, middle).select(*by, "size", median.alias("median"))
+    return values_at(rows, by, value, middle, weight).select(*by, "size", median.alias("median"))

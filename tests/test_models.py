@@ -9,10 +9,10 @@ import pytest
 
 from eventlens import vocabulary as names
 from eventlens.functions.dates import MINUTE, SECOND
-from eventlens.models import automation, campaigns, queries, segments
+from eventlens.models import amounts, automation, campaigns, queries, segments
 from eventlens.presets import RUN_DATE
 from eventlens.sources.tables import read_events
-from tests.builders import at, banner, event, frame, session, write_data_folder
+from tests.builders import at, banner, event, frame, order, session, write_data_folder
 from tests.comparison import assert_rows, assert_same_table, sql_rows
 from tests.odd_data import odd_events
 
@@ -110,6 +110,14 @@ def test_every_order_of_the_week_gets_an_estimate(spark, any_data):
     assert_rows(estimated.drop("estimate"), sql_rows(any_data, logged))
 
 
+def test_an_estimate_ignores_the_amount_of_its_own_order(spark):
+    history = [event(names.VIEW_ITEM, item_id=item, price=100.0 * item) for item in (1, 1, 2)]
+    history.append(order(item_id=1, quantity=2, value=180))
+    orders = [order(item_id=2, quantity=3, value=value) for value in (1, None)] + [order(item_id=9)]
+    estimated = amounts.estimate_order_amounts(frame(spark, history), frame(spark, orders))
+    assert_rows(estimated.select("amount", "estimate"), [(1.0, 540.0), (None, 540.0), (None, 90.0)])
+
+
 def test_amount_estimates_halve_the_error_of_the_median(spark, large_data):
     orders = queries.estimate_order_amounts(spark, large_data).where("amount > 0").toPandas()
     typical = f"SELECT median(amount) FROM log WHERE is_order AND amount > 0 AND {HISTORY}"

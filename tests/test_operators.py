@@ -119,10 +119,10 @@ def test_percentiles_and_medians_are_exact(spark):
             for key, times in groups.items()
         ],
     )
-    assert_rows(
-        ordering.medians(table, ["key"], "time"),
-        [(key, len(times), float(statistics.median(times))) for key, times in groups.items()],
-    )
+    middles = [(key, len(times), float(statistics.median(times))) for key, times in groups.items()]
+    counted = table.groupBy("key", "time", "kind").count()
+    assert_rows(ordering.medians(table, ["key"], "time"), middles)
+    assert_rows(ordering.medians(counted, ["key"], "time", weight="count"), middles)
 
 
 def test_top_k_per_group(spark):
