@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.joins import join_skewed
-from eventlens.sources.workspace import materialize
+from eventlens.sources.workspace import ScratchTable
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    edges = materialize(edges.distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    stored = ScratchTable(edges.distinct(), "edges")
+    while not _only_stars(stored.rows):
+        with stored as edges:
+            stored = ScratchTable(_small_star(_large_star(edges)).distinct(), "edges")
+    return stored.rows.select(F.col("high").alias("node"), F.col("low").alias("root"))

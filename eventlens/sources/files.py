@@ -62,10 +62,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def make_scratch_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Make a new, uniquely named folder that is cleared away when the application ends."""
-    path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class ScratchFolder:
+    """A new, uniquely named folder. It is cleared away on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Clear the folder away now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

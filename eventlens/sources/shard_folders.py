@@ -33,7 +33,7 @@ def write_shard_folders(events: DataFrame, root: str, prefix: str = PREFIX) -> N
     then given its name. The input is read once, however many shards it has.
     """
     spark = events.sparkSession
-    scratch = files.make_scratch_folder(spark, root, "_pieces")
+    scratch = files.ScratchFolder(spark, root, "_pieces").path
     pieces = Table(spark, scratch, "shards", schema.EVENTS, partition_by="shard_date")
     pieces.overwrite(events)
     for day in pieces.partitions():

@@ -11,6 +11,7 @@ from eventlens.session import is_local
 from eventlens.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(files.make_scratch_folder(spark, tempfile.gettempdir(), "eventlens"))
+    context.setCheckpointDir(files.ScratchFolder(spark, tempfile.gettempdir(), "eventlens").path)
     return context.getCheckpointDir()
 
 
@@ -30,15 +31,49 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), "eventlens", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute the frame once and go on from the stored rows.
+class ScratchTable:
+    """A frame that was computed once into the shared folder; `rows` reads it from there.
 
     This cuts the lineage, and a Parquet table tells Spark its true size for the joins that follow.
+    In a `with` block it stands for its rows, and is dropped at the end.
     """
-    spark = frame.sparkSession
-    path = files.join(files.make_scratch_folder(spark, shared_folder(spark), purpose), "rows")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+
+    def __init__(self, frame: DataFrame, purpose: str):
+        spark = frame.sparkSession
+        self._folder = files.ScratchFolder(spark, shared_folder(spark), purpose)
+        path = files.join(self._folder.path, "rows")
+        frame.write.parquet(path)
+        self.rows = spark.read.schema(frame.schema).parquet(path)
+
+    def drop(self) -> None:
+        """Free the space. Nothing may read `rows` afterwards."""
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.drop()
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute the frame once and go on from the stored rows, which last as long as the session."""
+    return ScratchTable(frame, purpose).rows
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each action in the block free its shuffle files as it ends.
+
+    They otherwise wait for garbage collection, so a row of large shuffles would need disk for all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 @contextmanager
