@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.llm.ragged import BATCH_BYTES, offsets_of, text_batches
+from eventlens.session import is_set
 from eventlens.sources.tables import DataFolder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `embeddings` and `pages` from a data folder."""
@@ -30,8 +33,18 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python smaller batches than Spark would.
+
+    Texts fill the default of 64 MB, and each task holds a batch several times off the heap.
+    """
+    if not is_set(spark, ARROW_BATCH_SETTING):
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """`doc_id`, the given columns and a `text` that is never null."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.select("doc_id", *more, whole_text(F.col("text")).alias("text"))
 
 

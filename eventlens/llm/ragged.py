@@ -64,7 +64,7 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The rows with these numbers."""
-        return Ragged.from_ranges(self.values, self.offsets[rows], self.offsets[1:][rows])
+        return Ragged.from_binary(self._as_bytes().take(rows), self.values.dtype)
 
     def append(self, other: "Ragged") -> "Ragged":
         """These rows and then the other's."""
@@ -82,11 +82,14 @@ class Ragged:
         result[filled] = function.reduceat(self.values, self.offsets[:-1][filled])
         return result
 
+    def _as_bytes(self) -> pa.Array:
+        offsets = self.offsets.astype(np.int64) * self.values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
     def to_binary(self) -> pa.Array:
         """Each row's bytes."""
-        offsets = pa.array(self.offsets * self.values.itemsize).cast(pa.int32())
-        buffers = [None, offsets.buffers()[1], pa.py_buffer(np.ascontiguousarray(self.values))]
-        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+        return self._as_bytes().cast(pa.binary())
 
     def to_lists(self) -> pa.Array:
         """Each row as an Arrow list."""

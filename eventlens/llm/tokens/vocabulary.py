@@ -2,9 +2,10 @@
 
 import json
 import os
+from array import array
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from eventlens.llm.ragged import Ragged, offsets_of
+from eventlens.llm.ragged import Ragged, balanced_slices, offsets_of
 
 # Whether some white-space character ends in this byte. U+3000 is the last such character.
 ENDS_WHITE_SPACE = np.isin(
@@ -21,7 +22,10 @@ ENDS_WHITE_SPACE = np.isin(
 )
 
 REMEMBERED_WORD_BYTES = 10 << 20
-WORDS_PER_CALL = 256
+WORDS_PER_TEXT = 256
+
+# The libraries hold some hundred bytes per token until a call returns.
+BYTES_PER_CALL = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -77,9 +81,12 @@ class Encoder:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
-        ids = self._encode_strings(texts.to_binary().view(pa.string()).to_pylist())
-        offsets = offsets_of([len(row) for row in ids])
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets)
+        strings, values, lengths = texts.to_binary().view(pa.string()), array("i"), []
+        for some in balanced_slices(texts.lengths, BYTES_PER_CALL):
+            for ids in self._encode_strings(strings[some].to_pylist()):
+                values.fromlist(ids)
+                lengths.append(len(ids))
+        return Ragged(np.asarray(values), offsets_of(lengths))
 
     @cached_property
     def bytes_lost_at_cut(self) -> int | None:
@@ -156,7 +163,7 @@ class ByteBpeEncoder(TokenizersEncoder):
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode words as if they were running text, which spares the library a call for each."""
         apart = ~word_starts(words.values)[words.offsets]
-        apart[::WORDS_PER_CALL] = True
+        apart[::WORDS_PER_TEXT] = True
         ids = super().encode(words.merge(np.flatnonzero(apart))).values
         return Ragged(ids, np.searchsorted(offsets_of(self.spellings.lengths[ids]), words.offsets))
 
