@@ -71,7 +71,9 @@ def _encode_parts(parts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         return [Ragged(ids.values.astype(_narrow_type(tokenizer)), ids.offsets).to_binary()]
 
     uses = parts.where("shared").withColumn("chunk", F.unhex(F.sha2("text", 256)))
-    chunks = map_texts(uses.select("chunk", "text").distinct(), encode, "ids binary")
+    with releasing_shuffles(parts.sparkSession):
+        distinct = uses.select("chunk", "text").distinct()
+        chunks = materialize(map_texts(distinct, encode, "ids binary"), "chunks")
     reused = join_skewed(uses.drop("text"), chunks, ["chunk"]).drop("chunk")
     encoded = map_texts(parts.where(~F.col("shared")), encode, "ids binary").unionByName(reused)
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
