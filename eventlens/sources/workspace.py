@@ -42,7 +42,7 @@ class ScratchTable:
         spark = frame.sparkSession
         self._folder = files.ScratchFolder(spark, shared_folder(spark), purpose)
         path = files.join(self._folder.path, "rows")
-        frame.write.parquet(path)
+        frame.write.parquet(path, compression="zstd")
         self.rows = spark.read.schema(frame.schema).parquet(path)
 
     def drop(self) -> None:
