@@ -1,8 +1,8 @@
 """Mixture weights by the frequency of a token's context (Jelinek and Mercer, 1980).
 
 The components are the uniform distribution and the maximum-likelihood estimate of each order, in
-that order. A token's bucket holds one digit per order: 0 if that order's context was never seen,
-and otherwise the number of digits of its count in base 4.
+that order. A token's bucket has one digit per order, which is 0 if that order's context was never
+seen. Otherwise the first is 1, and each further one is the length of its context's count in base 4.
 """
 
 from typing import NamedTuple
@@ -51,21 +51,27 @@ def fit_weights(cells: Estimates, sizes: np.ndarray) -> np.ndarray:
     """Weights by component and bucket, by expectation-maximisation on held-out tokens.
 
     A component whose context was never seen gets no weight, so each bucket mixes distributions
-    and is one itself. A bucket without held-out tokens weighs its components equally.
+    and is one itself. A bucket without held-out tokens takes the weights of the nearest one that
+    has any and has the same components, or else weighs its components equally.
     """
     order = len(cells.probabilities) - 1
-    buckets = np.arange(DIGIT**order)
-    defined = [buckets >= 0, *(buckets // DIGIT**place % DIGIT > 0 for place in range(order))]
-    weights = defined / np.sum(defined, axis=0)
+    digits = np.indices((2, *[DIGIT] * (order - 1))).reshape(order, -1)
+    defined = np.vstack([np.ones_like(digits[0]), digits > 0])
+    weights = defined / defined.sum(axis=0)
 
     seen, places = np.unique(cells.buckets, return_inverse=True)
-    prior, fitted, before = PRIOR_TOKENS * np.array(defined)[:, seen], weights[:, seen], 0
+    prior, fitted, before = PRIOR_TOKENS * defined[:, seen], weights[:, seen], 0
     while np.abs(fitted - before).max(initial=0) > TOLERANCE:
         shares = fitted[:, places] * cells.probabilities
         shares *= sizes / shares.sum(axis=0)
         explained = prior + [np.bincount(places, component) for component in shares]
         fitted, before = explained / explained.sum(axis=0), fitted
-    weights[:, seen] = fitted
+
+    nearest = np.full(digits.shape[1], np.inf)
+    for bucket, own in zip(seen, fitted.T):
+        distances = np.abs(digits - digits[:, [bucket]]).sum(axis=0)
+        nearer = (distances < nearest) & (defined == defined[:, [bucket]]).all(axis=0)
+        weights[:, nearer], nearest[nearer] = own[:, None], distances[nearer]
     return weights
 
 

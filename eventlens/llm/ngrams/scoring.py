@@ -39,7 +39,8 @@ class _Counted:
         for n in range(1, order + 1):
             counts = counts_by_token(block, answers, n, self.column)
             probabilities[n] = counts / np.maximum(contexts, 1)
-            buckets += mixture.bucket_digit(contexts) * mixture.DIGIT ** (n - 1)
+            digit = mixture.bucket_digit(contexts) if n > 1 else contexts > 0
+            buckets = buckets * mixture.DIGIT + digit
             # Some token follows every n-gram inside a text, so its count is that as a context too.
             contexts = block.before(counts, self.docs)
         return mixture.Estimates(buckets, probabilities)
