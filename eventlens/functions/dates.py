@@ -45,11 +45,14 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The moment in UTC, without a zone. A naive one is taken to be that already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_time(moment: datetime) -> Column:
     """A literal to compare with zone-less UTC columns. A naive `moment` is taken as UTC."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def epoch_micros(utc: Column) -> Column:

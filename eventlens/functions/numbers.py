@@ -14,6 +14,12 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
+def saturating_subtract(one: Column, other: Column) -> Column:
+    """The difference of two 64-bit integers, or the nearest such integer if it does not fit one."""
+    nearest = F.when(one > other, 2**63 - 1).when(one < other, -(2**63))
+    return F.coalesce(F.try_subtract(one, other), nearest)
+
+
 def floor_double(value: Column) -> Column:
     """Like `floor`, but stays a double, so values beyond 64-bit integers survive."""
     return F.when(F.abs(value) < WHOLE_DOUBLES, F.floor(value).cast("double")).otherwise(value)

@@ -38,6 +38,12 @@ def param(key: str, slot: str = "string_value", *, strict: bool = False) -> Colu
     return F.when(F.array_size(entries(key)) > 1, failure).otherwise(value)
 
 
+def text_like(key: str, pattern: str) -> Column:
+    """The first text that matches a LIKE pattern among all entries with this key; null if none."""
+    texts = entries(key)["value"]["string_value"]
+    return F.get(F.filter(texts, lambda text: text.like(pattern)), 0)
+
+
 def content(*, strict: bool = False) -> Column:
     """The text that says what was clicked."""
     return param(CONTENT_KEY, strict=strict)

@@ -54,17 +54,12 @@ def _has_wrong_type(event: Column) -> Column:
     return wrong
 
 
-def _on_all_cores(lines: DataFrame) -> DataFrame:
-    """Parsing costs far more than a shuffle, and a delivery is often one well-compressed file."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines
-
-
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Each line with its `shard_date`, its event's fields and `reason`, null if the line is good.
 
     The reason is the first that applies of `not_daily` (the table is no final daily table),
     `malformed` (not exactly one JSON object), `wrong_type` and `incomplete` (no name or time).
+    Only lines with a reason keep their `payload`.
     """
     payload, event = F.col("payload"), F.col("_event")
     suffix = F.regexp_extract("table_name", rf"(?s)\A{PREFIX}(.*)", 1)
@@ -76,9 +71,10 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(_has_wrong_type(event), "wrong_type")
         .when(F.isnull("event_name") | F.isnull("event_timestamp"), "incomplete")
     )
-    events = with_computed(_on_all_cores(lines), "_event", parsed)
+    events = with_computed(lines, "_event", parsed)
     events = events.select("*", parse_shard_key(suffix).alias("shard_date"), *fields)
-    return with_computed(events, "reason", reason).drop("_event")
+    judged = with_computed(events, "reason", reason).drop("_event")
+    return judged.withColumn("payload", F.when(F.isnotnull("reason"), payload))
 
 
 def good_events(parsed: DataFrame, loaded_at: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Folder listings and marker files on whatever file system Spark is configured to reach."""
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def count_and_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their bytes."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size, by path below the folder, of each file there that Spark would read."""
+    system, location = _locate(spark, folder)
+    sizes = {}
+    for status in system.listStatus(location) if system.exists(location) else ():
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isFile():
+            sizes[name] = status.getLen()
+        else:
+            inner = data_files(spark, join(folder, name))
+            sizes |= {join(name, path): size for path, size in inner.items()}
+    return sizes
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small text file, making its folder if need be."""
     system, location = _locate(spark, path)
@@ -55,13 +79,33 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file."""
+    write_text(spark, path, json.dumps(content))
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The object in a small JSON file; None if the file is missing or its writing was cut off."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder a name that is still free on the same file system."""
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
+    """Give a file or folder a path that is still free on the same file system."""
+    (system, location), (_, free) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(free.getParent())
+    if not system.rename(location, free):
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's data files to the same places under another. A repeat moves what is left."""
+    for path in data_files(spark, source):
+        rename(spark, join(source, path), join(target, path))
+
+
 class ScratchFolder:
     """A new, uniquely named folder. It is cleared away on request or when the application ends."""
 

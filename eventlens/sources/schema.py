@@ -58,7 +58,7 @@ REPORT_REQUESTS = struct_of(
 )
 
 
-def require_schema(actual: StructType, declared: StructType) -> None:
+def schema_faults(actual: StructType, declared: StructType) -> str:
     """Name every declared column that is missing or has another type. Extra columns are fine."""
     found = {field.name: field.dataType.simpleString() for field in actual}
     faults = []
@@ -68,5 +68,4 @@ def require_schema(actual: StructType, declared: StructType) -> None:
             faults.append(f"column {field.name} is missing")
         elif found[field.name] != wanted:
             faults.append(f"column {field.name} is {found[field.name]}, not {wanted}")
-    if faults:
-        raise SchemaError("; ".join(faults))
+    return "; ".join(faults)

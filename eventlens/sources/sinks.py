@@ -6,7 +6,7 @@ Writes replace only `<root>/<name>` or partitions of it, never the root or its o
 import re
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,10 @@ class Table:
         """The table's folder."""
         return files.join(self.root, self.name)
 
+    def partition_path(self, value: object) -> str:
+        """The folder of one partition."""
+        return files.join(self.path, f"{self.partition_by}={value}")
+
     def empty(self) -> DataFrame:
         """The table's columns without any rows."""
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -96,7 +100,7 @@ class Table:
         if stale:
             stale -= {str(value) for value in partition_values(rows, self.partition_by)}
         for value in sorted(stale):
-            folder = files.join(self.path, f"{self.partition_by}={value}")
+            folder = self.partition_path(value)
             self._format(self.empty().drop(self.partition_by)).save(folder, mode="overwrite")
 
     def _format(self, rows: DataFrame) -> DataFrameWriter:
@@ -111,6 +115,24 @@ class Table:
         return self._format(balanced).partitionBy(self.partition_by)
 
 
+class Replacement:
+    """New contents for a table, computed beside it. A failure to compute them leaves it alone."""
+
+    def __init__(self, table: Table, rows: DataFrame) -> None:
+        self.table = table
+        self._folder = files.ScratchFolder(table.spark, table.root, "_staged")
+        self._staged = replace(table, root=self._folder.path, name="staged")
+        self._staged.overwrite(rows)
+
+    def commit(self) -> None:
+        """Put the new contents in place."""
+        if files.exists(self.table.spark, self.table.path):
+            self.table.overwrite(self._staged.read())
+        else:
+            files.rename(self.table.spark, self._staged.path, self.table.path)
+        self._folder.remove()
+
+
 def partition_values(rows: DataFrame, column: str) -> list:
     """Distinct values of a partition column: one per folder, however many rows there are."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())

@@ -1,13 +1,14 @@
 """The input tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.functions.dates import utc_time
+from eventlens.functions.dates import as_utc, utc_time
 from eventlens.sources import files, schema
 from eventlens.sources.shard_folders import (
     FINAL_PATTERN,
@@ -16,9 +17,10 @@ from eventlens.sources.shard_folders import (
     list_shard_folders,
     with_folder_names,
 )
-from eventlens.sources.sinks import partition_values
+from eventlens.sources.shard_versions import ShardedLog, ShardRecord, in_shards, list_versions
 
 EVENT_LOG = "app_events"
+INTRADAY_LOG = "intraday_events"
 EXPORT_LINES = "export_lines"
 
 # By default a stream ignores a file that is a week older than the newest, such as a restored one.
@@ -68,18 +70,34 @@ class DataFolder:
             return []
         return list_shard_folders(self.spark, self.path, FINAL_SUFFIXES)
 
-    def _read_log(self, reader: DataFrameReader) -> DataFrame:
-        if folders := self._daily_folders():
-            return _dated(reader.parquet(*folders))
-        return reader.parquet(self.table_path(EVENT_LOG))
-
     def events(self) -> DataFrame:
         """The event log: all final daily shards as one table."""
-        return self._read_log(self.spark.read.schema(schema.EVENTS)).select(*schema.EVENTS.names)
+        if folders := self._daily_folders():
+            scanned = self.spark.read.schema(FOLDER_SCHEMA).parquet(*folders)
+            return _dated(scanned).select(*schema.EVENTS.names)
+        return self._read(EVENT_LOG, schema.EVENTS)
+
+    def _partition_folders(self, name: str) -> list[str]:
+        path = self.table_path(name)
+        names = files.list_names(self.spark, path)
+        return [files.join(path, name) for name in names if name.startswith("shard_date=")]
+
+    def _sharded(self, folders: list[str], read: Callable[[], DataFrame]) -> ShardedLog:
+        # The versions are listed first, so a file that lands meanwhile shows as a change next time.
+        listing = list_versions(self.spark, folders) if folders else None
+        return ShardedLog(read(), listing)
+
+    def shard_folders(self) -> list[str]:
+        """The folders of the event log's shards; none if it is not stored by shard."""
+        return self._daily_folders() or self._partition_folders(EVENT_LOG)
+
+    def log(self) -> ShardedLog:
+        """The event log with the versions of its shards."""
+        return self._sharded(self.shard_folders(), self.events)
 
-    def events_as_stored(self) -> DataFrame:
-        """The event log with the columns that its files really have, for checking them."""
-        return self._read_log(self.spark.read.option("mergeSchema", True))
+    def intraday_log(self) -> ShardedLog:
+        """The provisional shards with their versions."""
+        return self._sharded(self._partition_folders(INTRADAY_LOG), self.intraday_events)
 
     def event_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The event log as a stream of the files that are there and of those that arrive."""
@@ -92,7 +110,7 @@ class DataFolder:
 
     def intraday_events(self) -> DataFrame:
         """Provisional shards of the newest days."""
-        return self._read("intraday_events", schema.EVENTS)
+        return self._read(INTRADAY_LOG, schema.EVENTS)
 
     def export_lines(self) -> DataFrame:
         """Raw JSON lines that wait to be loaded."""
@@ -130,11 +148,20 @@ def loaded_between(events: DataFrame, start: datetime | None, end: datetime | No
     return events
 
 
-def load_of(events: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """Like `loaded_between`, for a span that is short against the log.
+def load_of(log: ShardedLog, record: ShardRecord, start: datetime, end: datetime) -> DataFrame:
+    """Like `loaded_between`, but opens only the shards that can hold such rows.
 
-    Parquet cannot skip rows by their load time, so that column alone is read first, to find the
-    few shards that need to be read in full.
+    The record keeps each shard's version with its first and last load time. So `loaded_at` is read
+    only for the shards that have changed since the last call.
     """
-    rows = loaded_between(events, start, end)
-    return rows.where(F.col("shard_date").isin(partition_values(rows, "shard_date")))
+    if log.listing is None:
+        return loaded_between(log.rows, start, end)
+    notes = {s: note for s, note in record.read().items() if note["version"] == log.listing.get(s)}
+    changed = log.rows.where(in_shards(log.listing.keys() - notes) & F.isnotnull("loaded_at"))
+    load_times = changed.groupBy("shard_date").agg(F.min("loaded_at"), F.max("loaded_at"))
+    for shard, *span in load_times.collect():
+        notes[shard] = {"version": log.listing[shard], "span": [at.isoformat() for at in span]}
+    record.write(notes)
+    spans = {shard: map(datetime.fromisoformat, note["span"]) for shard, note in notes.items()}
+    due = [s for s, (first, last) in spans.items() if first < as_utc(end) and last >= as_utc(start)]
+    return loaded_between(log.rows.where(in_shards(due)), start, end)

@@ -1,22 +1,26 @@
-"""Changing a table from its own contents, exactly once, even if the job stops half-way.
+"""Changing a stored table exactly once, even if the job stops half-way.
 
-Overwriting files is not atomic, so a job that reads and rewrites the same table could lose rows or
-apply a change twice. Here the new rows are first written beside the table. Copying them in can
-then be repeated any number of times, and a journal says when that is no longer needed.
-One job at a time may write a table.
+Writing files is not atomic, so a job that is stopped could lose rows or apply a change twice. Here
+the new rows are first written beside the table. Bringing them in can then be repeated any number of
+times, and a journal says when that is no longer needed. One job at a time may write a table.
 """
 
-import json
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.sources import files
 from eventlens.sources.sinks import Table
 
 DONE = ".done"
+COMPACTED = " compacted"
+
+# A partition of a change log is compacted once it has this many files more than its size calls for.
+SPARE_FILES = 32
+BYTES_PER_FILE = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -51,27 +55,73 @@ class TableUpdates:
         self.journal = Journal(table.spark, files.join(folder, "journal"))
         self._staged = Table(table.spark, folder, "staged", table.schema)
         self._change = files.join(self._staged.path, "_CHANGE")
-        self._ready = files.join(self._staged.path, "_READY")
         self._finish_staged_change()
 
     def apply(self, step: str, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Make `rows` the contents of these partitions, or of a table that has no partitions."""
-        spark = self.table.spark
         self._staged.overwrite(rows)
-        change = {"step": step, "partitions": [str(value) for value in partitions]}
-        files.write_text(spark, self._change, json.dumps(change))
-        files.write_text(spark, self._ready)
+        self._commit({"step": step, "partitions": [str(value) for value in partitions]})
+
+    def append(self, step: str, rows: DataFrame) -> list[str]:
+        """Add the rows, writing them only once, and return the partitions that got any."""
+        staged = replace(self._staged, partition_by=self.table.partition_by)
+        staged.overwrite(rows)
+        partitions = staged.partitions()
+        self._commit({"step": step, "append": True})
+        return partitions
+
+    def _commit(self, change: dict) -> None:
+        files.write_json(self.table.spark, self._change, change)
         self._finish_staged_change()
 
     def _finish_staged_change(self) -> None:
         spark = self.table.spark
-        if not (files.exists(spark, self._ready) and files.exists(spark, self._change)):
-            return
-        change = json.loads(files.read_text(spark, self._change))
-        if change["step"] in self.journal:
+        change = files.read_json(spark, self._change)
+        if not change or change["step"] in self.journal:
             return
-        if self.table.partition_by:
+        if change.get("append"):
+            files.move_data_files(spark, self._staged.path, self.table.path)
+        elif self.table.partition_by:
             self.table.replace_partitions(self._staged.read(), change["partitions"])
         else:
             self.table.overwrite(self._staged.read())
         self.journal.record(change["step"])
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table to which each step appends only what it changes. Readers merge the changes.
+
+    `merge` must give rows of the same columns that can be merged again. That is all that compaction
+    does: it stores a partition's merged rows in place of its changes.
+    """
+
+    changes: Table
+    merge: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.merge(self.changes.read())
+
+    def journal(self) -> Journal:
+        """For the writer: finish a step that was interrupted, and give the steps that are in."""
+        return TableUpdates(self.changes).journal
+
+    def record(self, step: str, changes: DataFrame) -> None:
+        """Append a new step's changes, and compact what they leave with too many files.
+
+        The larger a partition, the more files it may have, so a step's average share of the
+        rewriting does not grow with the table.
+        """
+        table, updates = self.changes, TableUpdates(self.changes)
+        partitions = updates.append(step, changes)
+        if not table.partition_by:
+            if self._is_crowded(table.path):
+                updates.apply(step + COMPACTED, self.read().hint("rebalance"))
+        elif due := [part for part in partitions if self._is_crowded(table.partition_path(part))]:
+            rows = table.read().where(F.col(table.partition_by).cast("string").isin(due))
+            updates.apply(step + COMPACTED, self.merge(rows), due)
+
+    def _is_crowded(self, folder: str) -> bool:
+        count, size = files.count_and_size(self.changes.spark, folder)
+        return count > SPARE_FILES + size // BYTES_PER_FILE

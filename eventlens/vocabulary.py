@@ -16,6 +16,7 @@ PROMO_CLICK = "mt_home_promo_click"
 PRODUCT_CLICK = "mt_home_product_click"
 UI_OPERATION = "UIOperation"
 LOGIN = "login"
+CRASH = "app_exception"
 
 HOME_CLICKS = (BANNER_CLICK, PROMO_CLICK, PRODUCT_CLICK)
 CONTENT_EVENTS = (*HOME_CLICKS, UI_OPERATION)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from eventlens.sources import files
 from eventlens.sources.sinks import Table
 
 
@@ -28,3 +29,18 @@ def stopped_while_writing(table_name: str, method: str, after: int = 0) -> Itera
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, method, write_or_stop)
         yield
+
+
+@contextmanager
+def stopped_while_moving_files(after: int = 1) -> Iterator[None]:
+    """Stop the job once it has moved `after` files into place."""
+    rename, moved = files.rename, []
+
+    def rename_and_stop(*args):
+        moved.append(rename(*args))
+        if len(moved) == after:
+            raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "rename", rename_and_stop)
+        yield

@@ -7,15 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.sources import schema, shard_folders, workspace
+from eventlens.sources import schema, shard_folders, updates, workspace
 from eventlens.sources.sinks import FORMAT_OPTIONS, Table, write_table
 from eventlens.sources.statements import run_sql
 from eventlens.sources.tables import DataFolder, read_events
-from eventlens.sources.updates import TableUpdates
+from eventlens.sources.updates import ChangeLog, TableUpdates
 from eventlens.sources.window import ShardWindow, today
 from tests.builders import at, data_files, frame, march, session
 from tests.comparison import assert_rows, assert_same_table
-from tests.failures import stopped_while_writing
+from tests.failures import stopped_while_moving_files, stopped_while_writing
 from tests.odd_data import TOPICS
 
 COLUMNS = "n bigint, day date"
@@ -62,6 +62,27 @@ def test_an_interrupted_update_is_finished_when_the_table_is_opened(spark, root)
     assert_rows(table.read().select("n"), [(10,), (20,), (30,)])
 
 
+def test_an_interrupted_append_is_finished_when_the_table_is_opened(spark, root):
+    rows = frame(spark, [(n, march(n)) for n in (1, 2, 3)], COLUMNS)
+    table = Table(spark, root, "days", rows.schema, partition_by="day")
+    with stopped_while_moving_files():
+        TableUpdates(table).append("first", rows)
+    assert TableUpdates(table).journal.steps() == ["first"]
+    assert_same_table(table.read(), rows)
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_change_log_is_compacted_as_it_goes(spark, root, monkeypatch, partition_by):
+    monkeypatch.setattr(updates, "SPARE_FILES", 2)
+    change = frame(spark, [(1, march(1))], COLUMNS)
+    table = Table(spark, root, "days", change.schema, partition_by)
+    log = ChangeLog(table, lambda rows: rows.groupBy("day").agg(F.sum("n").alias("n")))
+    for step in range(5):
+        log.record(str(step), change)
+    assert_rows(log.read(), [(march(1), 5)])
+    assert len(data_files(table.path)) <= 2
+
+
 def test_daily_folders_are_read_as_the_event_log(spark, odd_data, root):
     data = DataFolder(spark, odd_data)
     shard_folders.write_shard_folders(data.events().limit(3), root)
@@ -95,6 +116,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert stored.inputFiles() and all(shared in file for file in stored.inputFiles())
 
 
+def test_a_scratch_table_is_gone_after_its_block(spark):
+    with workspace.ScratchTable(spark.range(3), "numbers") as rows:
+        stored = [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+        assert stored and all(file.exists() for file in stored)
+    assert not any(file.exists() for file in stored)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
