@@ -27,6 +27,17 @@ def column_totals(table: DataFrame, cells: Sequence[str]) -> DataFrame:
     return table.agg(*(F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in cells))
 
 
+def select_metrics(
+    table: DataFrame, key: str, include: Sequence[str] | None = None, exclude: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose key is among `include`, if that is given, and not among `exclude`.
+
+    A null key is among neither.
+    """
+    rows = table if include is None else table.where(F.col(key).isin(list(include)))
+    return rows.where(~F.col(key).isin(list(exclude)).eqNullSafe(True))
+
+
 def append_labelled_rows(table: DataFrame, rows: DataFrame, **labels: object) -> DataFrame:
     """Add rows that lack the table's label columns, giving them these labels."""
     return table.unionByName(rows.withColumns({key: F.lit(text) for key, text in labels.items()}))

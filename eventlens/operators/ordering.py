@@ -16,6 +16,8 @@ from eventlens.functions.numbers import floor_div
 from eventlens.operators.joins import join_null_safe
 from eventlens.sources.workspace import materialize
 
+ROWS_PER_BLOCK = 100_000
+
 # Maps the size of a group to a position in it, counted from 1.
 Position = Callable[[Column], Column]
 
@@ -52,6 +54,15 @@ def number_rows(
     return placed.select(*rows.columns, place.alias(name))
 
 
+def cumulative_shares(rows: DataFrame, position: str, value: str, name: str) -> DataFrame:
+    """Add the column `name`: the value's share up to each `position`; null for a total of 0."""
+    blocked = rows.withColumn("_range", floor_div(F.col(position), ROWS_PER_BLOCK))
+    blocks = _with_offsets(blocked.groupBy("_range").agg(F.sum(value).alias("_size")), ())
+    reached = F.col("_before") + F.sum(value).over(Window.partitionBy("_range").orderBy(position))
+    share = F.try_divide(reached, "_total").alias(name)
+    return blocked.join(blocks, "_range").select(*rows.columns, share)
+
+
 def values_at(
     rows: DataFrame,
     by: Sequence[str],

@@ -23,7 +23,7 @@ def top_k(rows: DataFrame, metric: str, k: int, ties: Sequence[str]) -> DataFram
 
 
 def top_k_per_group(
-    rows: DataFrame, by: Sequence[str], metric: str, k: int, ties: Sequence[str]
+    rows: DataFrame, by: Sequence[str], metric: str, k: int, ties: Sequence[Column | str]
 ) -> DataFrame:
     """The `k` rows with the greatest metric in each group, ranked.
 

@@ -1,90 +1,62 @@
 """Labelling text with ordered rule lists that are kept in a table."""
 
-from itertools import groupby
+import hashlib
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.content import RuleList
-from eventlens.operators.joins import join_skewed
-
 UNMATCHED = "Others"
 
-# Up to this many rules are compiled into an expression. More are matched by a join.
-INLINE_LIMIT = 500
+# The lists are kept by hand and travel with every plan, so a table beyond this is refused.
+MOST_RULES = 100_000
 
-# The join finds candidate rules by this many leading characters of their needles.
-ANCHOR_LENGTH = 3
+RULE_LIST = "array<struct<rule_id: bigint, needle: string, label: string>>"
 
 
 class RuleBook:
-    """The rule lists of a `content_rules` table. The lowest `rule_id` that matches wins."""
-
-    def __init__(self, rules: DataFrame, inline_limit: int = INLINE_LIMIT) -> None:
-        self._rules = rules
-        self._lists = None
-        rows = rules.orderBy("rule_set", "rule_id").limit(inline_limit + 1).collect()
-        if 0 < len(rows) <= inline_limit:
-            self._lists = {
-                rule_set: RuleList([(row.needle, row.label) for row in members], UNMATCHED)
-                for rule_set, members in groupby(rows, lambda row: row.rule_set)
-            }
+    """The rule lists of a `content_rules` table. The lowest `rule_id` that matches wins.
+
+    Each list is one array value in the plan, so batches, streams and audits all match in the same
+    way, in the JVM and without a join, however long the list is.
+    """
+
+    def __init__(self, rules: DataFrame) -> None:
+        rows = rules.orderBy("rule_set", "rule_id").limit(MOST_RULES + 1).collect()
+        if len(rows) > MOST_RULES:
+            raise ValueError(f"there are more than {MOST_RULES} content rules")
+        self._lists: dict[str, list[dict]] = {}
+        for row in rows:
+            rule = {"rule_id": row.rule_id, "needle": row.needle, "label": row.label}
+            self._lists.setdefault(row.rule_set, []).append(rule)
 
     @property
-    def is_inline(self) -> bool:
-        """Whether labelling is a plain expression, and so also works on a stream."""
-        return self._lists is not None
+    def rule_sets(self) -> list[str]:
+        """The names of the lists."""
+        return list(self._lists)
+
+    def _as_json(self, rule_set: str) -> str:
+        return json.dumps(self._lists.get(rule_set, []))
+
+    def version(self, rule_set: str) -> str:
+        """A digest that changes whenever this list does."""
+        return hashlib.sha256(self._as_json(rule_set).encode()).hexdigest()
+
+    def matches(self, text: str, rule_set: str) -> Column:
+        """The list's rules whose needle occurs in the text, in their order."""
+        rules = F.from_json(F.lit(self._as_json(rule_set)), RULE_LIST)
+        return F.filter(rules, lambda rule: F.contains(text, rule["needle"]))
+
+    def _label(self, text: str, rule_set: str) -> Column:
+        first = F.get(self.matches(text, rule_set), 0)["label"]
+        return F.when(F.isnotnull(text), F.coalesce(first, F.lit(UNMATCHED)))
 
     def label(self, rows: DataFrame, text: str, rule_set: str) -> DataFrame:
         """Add a column, named after the rule set, with the label of each row's text."""
-        if self.is_inline:
-            listed = self._lists.get(rule_set, RuleList([], UNMATCHED))
-            return rows.withColumn(rule_set, listed.classify(F.col(text)))
-        rules = self._rules.where(F.col("rule_set") == rule_set)
-        matches = _best_matches(rows, text, rules).select(text, F.col("label").alias(rule_set))
-        label = F.when(F.col(text).isNotNull(), F.coalesce(rule_set, F.lit(UNMATCHED)))
-        return join_skewed(rows, matches, [text], "left").withColumn(rule_set, label)
+        return rows.withColumn(rule_set, self._label(text, rule_set))
 
     def label_under_every_set(self, rows: DataFrame, text: str) -> DataFrame:
         """Repeat each row that has a text once per rule set, adding `rule_set` and `label`."""
-        rows = rows.where(F.col(text).isNotNull())
-        if self.is_inline:
-            outcomes = [
-                F.struct(F.lit(name).alias("rule_set"), listed.classify(F.col(text)).alias("label"))
-                for name, listed in self._lists.items()
-            ]
-            return rows.select("*", F.inline(F.array(*outcomes)))
-        rule_sets = self._rules.agg(F.collect_set("rule_set")).scalar()
-        return (
-            rows.withColumn("rule_set", rule_sets)
-            .withColumn("rule_set", F.explode("rule_set"))
-            .join(_best_matches(rows, text, self._rules), [text, "rule_set"], "left")
-            .fillna({"label": UNMATCHED})
-        )
-
-
-def _short_substrings(text: str) -> Column:
-    by_length = [
-        F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1)
-        for length in range(1, ANCHOR_LENGTH + 1)
-    ]
-    return F.array_distinct(F.concat(F.array(F.lit("")), *by_length))
-
-
-def matching_rules(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
-    """Each row with every rule whose needle occurs in its text. No text may be there twice.
-
-    A needle can only occur in a text that holds its first characters, which gives an equi-join.
-    Every candidate is then checked in full.
-    """
-    texts = rows.withColumn("_digest", F.unhex(F.sha2(text, 256)))
-    anchors = texts.select("_digest", F.explode(_short_substrings(text)).alias("_anchor"))
-    anchored = rules.withColumn("_anchor", F.substring("needle", 1, ANCHOR_LENGTH))
-    candidates = anchors.join(anchored, "_anchor").join(texts, "_digest")
-    return candidates.where(F.col(text).contains(F.col("needle"))).drop("_digest", "_anchor")
-
-
-def _best_matches(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
-    """The winning `label` per distinct text and `rule_set`, where any rule matches."""
-    matches = matching_rules(rows.select(text).distinct(), text, rules)
-    return matches.groupBy(text, "rule_set").agg(F.min_by("label", "rule_id").alias("label"))
+        outcomes = [F.struct(F.lit(name), self._label(text, name)) for name in self.rule_sets]
+        typed = F.array(*outcomes).cast("array<struct<rule_set: string, label: string>>")
+        return rows.where(F.isnotnull(text)).select("*", F.inline(typed))

@@ -1,14 +1,13 @@
 """What the hand-kept labelling rules really do to the log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.events import present
 from eventlens.functions.numbers import sum_if
 from eventlens.functions.params import content
 from eventlens.operators.projection import with_computed
-from eventlens.operators.rules import matching_rules
-from eventlens.sources.workspace import materialize
+from eventlens.operators.rules import RuleBook
 
 
 def audit_content_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
@@ -19,12 +18,14 @@ def audit_content_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
     nothing, `shadowed` for one that never wins, and otherwise `active`.
     """
     contents = with_computed(events, "content", content()).where(present("content"))
-    contents = materialize(contents.groupBy("content").count(), "contents")
-    winner = F.min("rule_id").over(Window.partitionBy("content", "rule_set"))
+    book = RuleBook(rules)
+    matches = F.array(*(book.matches("content", name)["rule_id"] for name in book.rule_sets))
     wins = F.col("winner") == F.col("rule_id")
     outcomes = (
-        matching_rules(contents, "content", rules)
-        .withColumn("winner", winner)
+        contents.groupBy("content")
+        .count()
+        .select("count", F.explode(matches.cast("array<array<bigint>>")).alias("matches"))
+        .select("count", F.explode("matches").alias("rule_id"), F.get("matches", 0).alias("winner"))
         .groupBy("rule_id", "winner")
         .agg(F.sum("count").alias("events"))
         .groupBy("rule_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from eventlens.operators.rules import INLINE_LIMIT, RuleBook
+from eventlens.operators.rules import RuleBook
 from eventlens.sources import schema
 from eventlens.vocabulary import BANNER_CLICK, PURCHASE, SESSION_START
 
@@ -95,8 +95,8 @@ def frame(
     return spark.createDataFrame(arrow_table(rows, declared), declared)
 
 
-def rule_book(spark: SparkSession, rules=STORE_RULES, inline_limit=INLINE_LIMIT) -> RuleBook:
-    return RuleBook(frame(spark, rules, schema.CONTENT_RULES), inline_limit)
+def rule_book(spark: SparkSession, rules=STORE_RULES) -> RuleBook:
+    return RuleBook(frame(spark, rules, schema.CONTENT_RULES))
 
 
 def write_data_folder(folder: Path, **tables: Iterable[dict | tuple]) -> str:

@@ -156,8 +156,8 @@ def test_date_range_join(spark):
     assert_rows(joins.join_date_ranges(ranges, rows, "day"), expected)
 
 
-@pytest.mark.parametrize("inline_limit", [100, 2])
-def test_rules_label_alike_as_an_expression_and_as_a_join(spark, inline_limit):
+@pytest.mark.parametrize("unused", [0, 5000])
+def test_the_first_matching_rule_labels_a_text_however_long_the_list_is(spark, unused):
     texts = ["", "north", "northsouth", "50%_", "50%x", "😀", "sou", "a\n折價券", ".*"]
     texts.append("x" * 3000 + "south")
 
@@ -165,8 +165,7 @@ def test_rules_label_alike_as_an_expression_and_as_a_join(spark, inline_limit):
         matching = (rule for rule in sorted(RULES) if rule[1] == rule_set and rule[2] in text)
         return next((rule[3] for rule in matching), "Others")
 
-    book = rule_book(spark, RULES, inline_limit)
-    assert book.is_inline == (inline_limit == 100)
+    book = rule_book(spark, [*RULES, *((-n, "store", f"unused {n}", "") for n in range(unused))])
     rows = frame(spark, [(text,) for text in [*texts, *texts, None]], "text string")
     stores = [(text, label(text, "store")) for text in texts]
     assert_rows(book.label(rows, "text", "store"), [*stores, *stores, (None, None)])
@@ -178,3 +177,9 @@ def test_without_rules_every_text_is_unmatched(spark):
     book, rows = rule_book(spark, []), frame(spark, [("north",)], "text string")
     assert_rows(book.label(rows, "text", "store"), [("north", "Others")])
     assert_rows(book.label_under_every_set(rows, "text"), [])
+
+
+def test_cumulative_shares_cross_their_blocks(spark):
+    rows = spark.range(1, 5).select((F.col("id") * 60_000).alias("position"), "id")
+    shares = ordering.cumulative_shares(rows, "position", "id", "share").drop("position")
+    assert_rows(shares, [(1, 0.1), (2, 0.3), (3, 0.6), (4, 1.0)])
