@@ -1,6 +1,6 @@
 """Removing events that were delivered more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.ranking import first_row_per_key
@@ -14,10 +14,17 @@ CLEAN = "clean_events"
 RECORDED = (TIME, "event_name", USER, "platform", "event_params")
 
 
-def without_copies(events: DataFrame) -> DataFrame:
-    """Of each set of copies, the row that was loaded first, then the one in the earliest shard."""
-    firsts = first_row_per_key(events, RECORDED, ["loaded_at", "shard_date", "event_date"])
-    return firsts.select(*schema.EVENTS.names)
+def event_fingerprint() -> Column:
+    """SHA-256 of all that the device recorded. The two zeros of a double are the same number."""
+    text = F.to_json(F.struct(*RECORDED), {"ignoreNullFields": "true"})
+    text = F.replace(text, F.lit('"double_value":-0.0}'), F.lit('"double_value":0.0}'))
+    return F.unhex(F.sha2(text, 256))
+
+
+def without_copies(events: DataFrame, first_by: str = "loaded_at") -> DataFrame:
+    """Of each set of copies, the row that is first by one column, then by load time and shard."""
+    order = dict.fromkeys([first_by, "loaded_at", "shard_date", "event_date"])
+    return first_row_per_key(events, RECORDED, list(order)).select(*schema.EVENTS.names)
 
 
 def dedupe_events(events: DataFrame, root: str) -> DataFrame:

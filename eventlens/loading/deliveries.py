@@ -4,7 +4,7 @@ Deliveries are first loaded into a table of their own, and a merged shard is alw
 log and that table. So no write depends on the files it replaces, and any can be repeated.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from eventlens.functions.events import revenue
 from eventlens.loading.ingest import ingest_export_lines, ingested_table
 from eventlens.operators.joins import join_null_safe
 from eventlens.sources import schema
-from eventlens.sources.sinks import Table, partition_values
+from eventlens.sources.shard_versions import ShardedLog, ShardRecord, in_shards, list_versions
+from eventlens.sources.sinks import Table
 from eventlens.vocabulary import TIME, USER
 
 MERGED = "merged_events"
@@ -27,31 +28,39 @@ def merged_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, MERGED, schema.DELIVERED_EVENTS, partition_by="shard_date")
 
 
-def with_deliveries(events: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The events, with each identity's latest delivery in place of all its other versions."""
+def latest_deliveries(delivered: DataFrame) -> DataFrame:
+    """Of each identity's deliveries, the one with the highest `line_id`."""
     details = [column for column in delivered.columns if column not in IDENTITY]
     latest = delivered.groupBy(*IDENTITY).agg(F.max_by(F.struct(*details), "line_id").alias("row"))
+    return latest.select(*IDENTITY, "row.*")
+
+
+def with_deliveries(events: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The events, with each identity's latest delivery in place of all its other versions."""
+    latest = latest_deliveries(delivered)
     kept = join_null_safe(events, latest.select(*IDENTITY), IDENTITY, "anti")
-    return kept.unionByName(latest.select(*IDENTITY, "row.*"), allowMissingColumns=True)
+    return kept.unionByName(latest, allowMissingColumns=True)
 
 
 def upsert_delivered_events(
-    events: DataFrame, lines: DataFrame, root: str, loaded_at: datetime | None = None
+    log: ShardedLog, lines: DataFrame, root: str, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Merge the good lines into the stored copy of the log, and return that table.
 
-    Only the shards that these lines deliver to, and those that the copy still lacks, are written.
-    Lines that are not good go to the quarantine.
+    Only the shards that got new deliveries or have changed in the log are written. Lines that are
+    not good go to the quarantine.
     """
-    spark = events.sparkSession
+    spark = lines.sparkSession
     ingest_export_lines(lines, root, loaded_at)
-    delivered, table = ingested_table(spark, root).read(), merged_table(spark, root)
-
-    touched = partition_values(delivered.join(lines, "line_id", "semi"), "shard_date")
-    stored = map(date.fromisoformat, table.partitions())
-    missing = set(partition_values(events, "shard_date")).difference(stored)
-    due = F.col("shard_date").isin(sorted(missing.union(touched)))
-    table.replace_partitions(with_deliveries(events.where(due), delivered.where(due)))
+    ingested, table = ingested_table(spark, root), merged_table(spark, root)
+    logged = log.versions()
+    delivered = list_versions(spark, list(map(ingested.partition_path, ingested.partitions())))
+    versions = {day: f"{logged.get(day)} {delivered.get(day)}" for day in {*logged, *delivered}}
+
+    with ShardRecord(spark, root, MERGED).catching_up(versions) as due:
+        if due:
+            sources = (rows.where(in_shards(due)) for rows in (log.rows, ingested.read()))
+            table.replace_partitions(with_deliveries(*sources), covered=due)
     return table.read()
 
 

@@ -1,17 +1,32 @@
-"""One current event table, in which a final daily shard replaces its provisional version."""
+"""One current event table, in which a final daily shard replaces its provisional version.
+
+Only shards that are new or have changed are written, and a table of summaries is kept beside them.
+"""
+
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from eventlens.functions.events import count_named
 from eventlens.sources import schema
-from eventlens.sources.sinks import Table, partition_values
+from eventlens.sources.shard_versions import ShardedLog, ShardRecord, in_shards
+from eventlens.sources.sinks import Table
+from eventlens.sources.updates import TableUpdates
 from eventlens.vocabulary import PURCHASE, SESSION_START, USER
 
 CURRENT = "current_events"
 CURRENT_SCHEMA = StructType([*schema.EVENTS, StructField("status", StringType())])
 
+SUMMARIES = "current_shards"
+SUMMARY_SCHEMA = schema.struct_of(
+    shard_date=DateType(),
+    status=StringType(),
+    **dict.fromkeys(["events", "sessions", "orders", "users", "replaced_rows"], LongType()),
+)
+
 PROVISIONAL = "provisional"
 FINAL = "final"
 
@@ -21,34 +36,56 @@ def current_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, CURRENT, CURRENT_SCHEMA, partition_by="shard_date")
 
 
-def store_provisional_shards(intraday: DataFrame, root: str) -> None:
+def _summaries(spark: SparkSession, root: str) -> TableUpdates:
+    return TableUpdates(Table(spark, root, SUMMARIES, SUMMARY_SCHEMA))
+
+
+def _record(spark: SparkSession, root: str, status: str) -> ShardRecord:
+    return ShardRecord(spark, root, f"{CURRENT}_{status}")
+
+
+def _store(events: DataFrame, root: str, shards: set[date], status: str) -> None:
+    if not shards:
+        return
+    spark, due = events.sparkSession, in_shards(shards)
+    table, summaries = current_table(spark, root), _summaries(spark, root)
+    table.replace_partitions(events.where(due).withColumn("status", F.lit(status)), shards)
+
+    before = summaries.table.read()
+    replaced = F.when(F.col("status") != status, F.col("events")).otherwise(F.col("replaced_rows"))
+    described = (
+        table.read()
+        .where(due)
+        .groupBy("shard_date", "status")
+        .agg(
+            F.count("*").alias("events"),
+            count_named(SESSION_START).alias("sessions"),
+            count_named(PURCHASE).alias("orders"),
+            F.count_distinct(USER).alias("users"),
+        )
+        .join(before.select("shard_date", replaced.alias("replaced_rows")), "shard_date", "left")
+        .fillna({"replaced_rows": 0})
+    )
+    summaries.apply(uuid.uuid4().hex, before.where(~due).unionByName(described).repartition(1))
+
+
+def store_provisional_shards(intraday: ShardedLog, root: str) -> None:
     """Store or refresh the provisional shards of the days that have no final shard yet."""
-    table = current_table(intraday.sparkSession, root)
-    offered = table.read().where(F.col("shard_date").isin(partition_values(intraday, "shard_date")))
-    closed = partition_values(offered.where(F.col("status") == FINAL), "shard_date")
-    still_open = intraday.where(~F.col("shard_date").isin(closed))
-    table.replace_partitions(still_open.withColumn("status", F.lit(PROVISIONAL)))
+    spark, versions = intraday.rows.sparkSession, intraday.versions()
+    with _record(spark, root, PROVISIONAL).catching_up(versions) as due:
+        closed = _record(spark, root, FINAL).read()
+        _store(intraday.rows, root, due.intersection(versions).difference(closed), PROVISIONAL)
 
 
-def store_final_shards(events: DataFrame, root: str) -> None:
-    """Let each final shard replace whatever is stored for its day."""
-    table = current_table(events.sparkSession, root)
-    table.replace_partitions(events.withColumn("status", F.lit(FINAL)))
+def store_final_shards(log: ShardedLog, root: str) -> None:
+    """Let each final shard replace what is stored for its day. One that left the log stays."""
+    versions = log.versions()
+    with _record(log.rows.sparkSession, root, FINAL).catching_up(versions) as due:
+        _store(log.rows, root, due.intersection(versions), FINAL)
 
 
-def merge_intraday_events(events: DataFrame, intraday: DataFrame, root: str) -> DataFrame:
+def merge_intraday_events(log: ShardedLog, intraday: ShardedLog, root: str) -> DataFrame:
     """Bring the current table up to date and describe each of its shards."""
     store_provisional_shards(intraday, root)
-    store_final_shards(events, root)
-
-    current = current_table(events.sparkSession, root).read()
-    shards = current.groupBy("shard_date", "status").agg(
-        F.count("*").alias("events"),
-        count_named(SESSION_START).alias("sessions"),
-        count_named(PURCHASE).alias("orders"),
-        F.count_distinct(USER).alias("users"),
-    )
-    replaced = intraday.groupBy("shard_date").agg(
-        F.lit(FINAL).alias("status"), F.count("*").alias("replaced_rows")
-    )
-    return shards.join(replaced, ["shard_date", "status"], "left").fillna({"replaced_rows": 0})
+    store_final_shards(log, root)
+    return _summaries(log.rows.sparkSession, root).table.read()

@@ -1,15 +1,23 @@
-"""Each user's first and last session and lifetime orders, kept current load by load."""
+"""Each user's first and last session and lifetime orders, kept current load by load.
+
+A load is the rows that landed in a span of time. It appends the profiles of its own users alone,
+and the spans that are merged are on record, so no row is counted twice.
+"""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
+from eventlens.functions.dates import as_utc
 from eventlens.functions.events import named, present, purchase_measures, sums
 from eventlens.sources.schema import struct_of
+from eventlens.sources.shard_versions import ShardedLog, ShardRecord
 from eventlens.sources.sinks import Table
-from eventlens.sources.updates import TableUpdates
+from eventlens.sources.tables import load_of
+from eventlens.sources.updates import COMPACTED, ChangeLog
 from eventlens.vocabulary import PURCHASE, SESSION_START, TIME, USER
 
 PROFILES = "user_profiles"
@@ -23,9 +31,18 @@ PROFILE_SCHEMA = struct_of(
 )
 
 
-def load_name(start: datetime | None, end: datetime | None) -> str:
-    """An id for the load of the rows that landed between two times."""
-    return "-".join(f"{moment:%Y%m%dT%H%M%S}" if moment else "open" for moment in (start, end))
+class OverlappingLoadError(ValueError):
+    """Part of a load was merged before."""
+
+
+class Load(NamedTuple):
+    """The rows loaded from `start` up to, but not at, `end` (UTC)."""
+
+    start: datetime
+    end: datetime
+
+    def __str__(self) -> str:
+        return f"{self.start.isoformat()}/{self.end.isoformat()}"
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
@@ -39,24 +56,42 @@ def user_profiles(events: DataFrame) -> DataFrame:
     )
 
 
-def _open_profiles(spark: SparkSession, root: str) -> TableUpdates:
-    return TableUpdates(Table(spark, root, PROFILES, PROFILE_SCHEMA))
+def _merge_profiles(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy(USER).agg(
+        F.min("first_session").alias("first_session"),
+        F.max("last_session").alias("last_session"),
+        *sums("sessions", "orders", "revenue"),
+    )
+
+
+def profiles_table(spark: SparkSession, root: str) -> ChangeLog:
+    """The stored profiles."""
+    return ChangeLog(Table(spark, root, PROFILES, PROFILE_SCHEMA), _merge_profiles)
+
 
+def merged_loads(spark: SparkSession, root: str) -> list[Load]:
+    """The loads that the stored profiles include, earliest first."""
+    steps = profiles_table(spark, root).journal().steps()
+    spans = [step.split("/") for step in steps if not step.endswith(COMPACTED)]
+    return sorted(Load(*map(datetime.fromisoformat, span)) for span in spans)
 
-def merged_loads(spark: SparkSession, root: str) -> list[str]:
-    """The ids of the loads that the stored profiles include."""
-    return _open_profiles(spark, root).journal.steps()
 
+def upsert_user_profiles(
+    log: ShardedLog, root: str, until: datetime, since: datetime | None = None
+) -> DataFrame:
+    """Merge the rows loaded from `since` up to `until` into the stored profiles, and return these.
 
-def upsert_user_profiles(load: DataFrame, root: str, load_id: str) -> DataFrame:
-    """Merge one load of events into the stored profiles, unless its id was merged before."""
-    updates = _open_profiles(load.sparkSession, root)
-    if load_id not in updates.journal:
-        both = updates.table.read().unionByName(user_profiles(load))
-        merged = both.groupBy(USER).agg(
-            F.min("first_session").alias("first_session"),
-            F.max("last_session").alias("last_session"),
-            *sums("sessions", "orders", "revenue"),
-        )
-        updates.apply(load_id, merged)
-    return updates.table.read()
+    By default the load starts where the last one before it ended. All its rows must have landed. A
+    load that lies within a merged one changes nothing; any other overlap is refused.
+    """
+    spark, until = log.rows.sparkSession, as_utc(until)
+    table, merged = profiles_table(spark, root), merged_loads(spark, root)
+    last_end = max((done.end for done in merged if done.start < until), default=datetime.min)
+    load = Load(as_utc(since or last_end), until)
+    if load.start >= load.end or any(d.start <= load.start and load.end <= d.end for d in merged):
+        return table.read()
+    for done in merged:
+        if done.start < load.end and load.start < done.end:
+            raise OverlappingLoadError(f"the load {load} overlaps {done}, which is merged")
+    table.record(str(load), user_profiles(load_of(log, ShardRecord(spark, root, PROFILES), *load)))
+    return table.read()

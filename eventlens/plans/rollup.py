@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.dates import REPORT_ZONE, event_day, utc_time
 from eventlens.functions.events import revenue
+from eventlens.sources.shard_versions import ShardedLog, ShardRecord, in_shards
 from eventlens.sources.sinks import Table, write_table
 from eventlens.sources.workspace import materialize
 
@@ -24,33 +25,46 @@ def daily_rollup(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     return events.groupBy(*keys).agg(F.count("*").alias("events"), revenue().alias("revenue"))
 
 
-def build_daily_rollup(events: DataFrame, root: str, zone: str = REPORT_ZONE) -> DataFrame:
+def _versions(log: ShardedLog, zone: str) -> dict[date, str]:
+    return {shard: f"{version} {zone}" for shard, version in (log.listing or {}).items()}
+
+
+def build_daily_rollup(log: ShardedLog, root: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Compute and store the rollup of the whole log."""
-    return write_table(daily_rollup(events, zone), root, ROLLUP, partition_by="shard_date")
+    versions = _versions(log, zone)
+    with ShardRecord(log.rows.sparkSession, root, ROLLUP).catching_up(versions, also=versions):
+        return write_table(daily_rollup(log.rows, zone), root, ROLLUP, partition_by="shard_date")
+
+
+def _changed_by_load_time(events: DataFrame, stored: set[date], since: datetime) -> set[date]:
+    reloaded = (F.max("loaded_at") >= utc_time(since)).alias("reloaded")
+    shards = dict(events.groupBy("shard_date").agg(reloaded).collect())
+    return {shard for shard in shards if shards[shard]} | (stored ^ set(shards))
 
 
 def refresh_daily_rollup(
-    events: DataFrame,
+    log: ShardedLog,
     root: str,
-    since: datetime,
+    since: datetime = datetime.min,
     *,
     also: Iterable[date] = (),
     zone: str = REPORT_ZONE,
 ) -> DataFrame:
-    """Recompute the shards that changed at or after `since` (UTC) and return the stored rollup.
+    """Recompute the shards that are new, changed or gone, and return the stored rollup.
 
-    A shard has changed if it has a row loaded since then, is missing from the rollup, or has left
-    the log. Removing only some of its rows leaves no trace, so name such shards in `also`.
+    A log that is stored by shard shows every change in its file listing, and no other shard is
+    opened. In any other log, a shard has changed if it has a row loaded at or after `since` (UTC);
+    removing only some of its rows leaves no trace there, so name such shards in `also`.
     """
-    schema = daily_rollup(events, zone).schema
-    table = Table(events.sparkSession, root, ROLLUP, schema, partition_by="shard_date")
+    spark, schema = log.rows.sparkSession, daily_rollup(log.rows, zone).schema
+    table = Table(spark, root, ROLLUP, schema, partition_by="shard_date")
     stored = set(map(date.fromisoformat, table.partitions()))
+    if log.listing is None:
+        also = {*also, *_changed_by_load_time(log.rows, stored, since)}
 
-    reloaded = (F.max("loaded_at") >= utc_time(since)).alias("reloaded")
-    shards = dict(events.groupBy("shard_date").agg(reloaded).collect())
-    changed = {shard for shard in shards if shards[shard]} | (stored ^ set(shards)) | set(also)
-
-    if changed:
-        rows = daily_rollup(events.where(F.col("shard_date").isin(sorted(changed))), zone)
-        table.replace_partitions(materialize(rows, ROLLUP), covered=changed)
+    gone = dict.fromkeys(stored, "not listed") if log.listing is not None else {}
+    with ShardRecord(spark, root, ROLLUP).catching_up(gone | _versions(log, zone), also) as due:
+        if due:
+            rows = daily_rollup(log.rows.where(in_shards(due)), zone)
+            table.replace_partitions(materialize(rows, ROLLUP), covered=due)
     return table.read()
