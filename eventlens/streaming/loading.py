@@ -1,15 +1,15 @@
 """Loading and de-duplicating events as they arrive."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.loading.dedupe import RECORDED
+from eventlens.loading.dedupe import event_fingerprint
 from eventlens.loading.ingest import ingest_export_lines
-from eventlens.operators.projection import with_computed
-from eventlens.sources import files
-from eventlens.streaming.runner import start
-from eventlens.streaming.state import growing_state
+from eventlens.sources import schema
+from eventlens.sources.sinks import Table
+from eventlens.sources.updates import TableUpdates
+from eventlens.streaming.runner import drain, start
+from eventlens.streaming.state import adaptively, growing_state
 
 UNIQUE_EVENTS = "unique_events"
 
@@ -22,30 +22,25 @@ def stream_ingest_export_lines(
     return start(writer, root, "ingest", once)
 
 
-def _fingerprint() -> Column:
-    """SHA-256 of all that the device recorded. The two zeros of a double are the same number."""
-    text = F.to_json(F.struct(*RECORDED), {"ignoreNullFields": "true"})
-    text = F.replace(text, F.lit('"double_value":-0.0}'), F.lit('"double_value":0.0}'))
-    return F.unhex(F.sha2(text, 256))
-
-
-def _thin_out_copies(events: DataFrame) -> DataFrame:
-    """Drop copies that lie close together before they are shuffled.
-
-    Streaming de-duplication has no map-side step, so a flood of one event would all go to one task.
-    """
-    first_in_batch = F.pandas_udf(lambda fingerprints: ~fingerprints.duplicated(), "boolean")
-    return events.where(first_in_batch.asNondeterministic()("fingerprint"))
+def unique_events_table(spark: SparkSession, root: str) -> Table:
+    """The events that were passed on."""
+    return Table(spark, root, UNIQUE_EVENTS, schema.EVENTS, partition_by="shard_date")
 
 
 def stream_dedupe_events(events: DataFrame, root: str, *, once: bool = False) -> StreamingQuery:
     """Append each event to `unique_events` the first time it is seen, however late its copies come.
 
-    The state is 32 bytes per event, not the event itself.
+    The state is 32 bytes per event, not the event itself. A batch is appended exactly once, with as
+    many files per shard as its size calls for.
     """
-    marked = _thin_out_copies(with_computed(events, "fingerprint", _fingerprint()))
-    firsts = marked.dropDuplicates(["fingerprint"]).drop("fingerprint")
-    writer = firsts.writeStream.format("parquet").partitionBy("shard_date")
-    writer = writer.option("path", files.join(root, UNIQUE_EVENTS))
+
+    def append(firsts: DataFrame, batch_id: int) -> None:
+        updates = TableUpdates(unique_events_table(firsts.sparkSession, root))
+        if str(batch_id) in updates.journal:
+            drain(firsts)
+        else:
+            updates.append(str(batch_id), firsts)
+
+    firsts = events.withColumn("fingerprint", event_fingerprint()).dropDuplicates(["fingerprint"])
     with growing_state(events.sparkSession):
-        return start(writer, root, UNIQUE_EVENTS, once)
+        return start(firsts.writeStream.foreachBatch(adaptively(append)), root, UNIQUE_EVENTS, once)

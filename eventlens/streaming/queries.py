@@ -5,14 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.functions.params import param_count
 from eventlens.loading.ingest import ingest_summary
 from eventlens.operators.rules import RuleBook
-from eventlens.sources import files, schema
-from eventlens.sources.sinks import Table
+from eventlens.sources import files
 from eventlens.sources.tables import DataFolder
 from eventlens.sources.workspace import new_folder
-from eventlens.streaming import loading, reports, revisions
+from eventlens.streaming import first_sessions, leaderboard, loading, reports, revisions
 from eventlens.streaming.runner import wait_for
 from eventlens.vocabulary import TIME, USER
 
@@ -27,14 +27,18 @@ def _final_report(spark: SparkSession, data_dir: str, job: Callable, table: str)
     return spark.read.parquet(files.join(_run_once(spark, data_dir, job), table))
 
 
-def stream_daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_purchases(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """The daily purchase report, kept current as files arrive."""
-    return _final_report(spark, data_dir, reports.stream_daily_purchases, "live_daily_purchases")
+    job = partial(reports.stream_daily_purchases, zone=zone)
+    return _final_report(spark, data_dir, job, "live_daily_purchases")
 
 
-def stream_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sessions(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Daily sessions and first-seen users, corrected when older events arrive."""
-    return _final_report(spark, data_dir, reports.stream_daily_sessions, "live_daily_sessions")
+    job = partial(first_sessions.stream_daily_sessions, zone=zone)
+    return _final_report(spark, data_dir, job, "live_daily_sessions")
 
 
 def stream_home_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def stream_search_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_banners(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live leaderboard of the 30 most clicked pairs of topic and store."""
     rules = RuleBook(DataFolder(spark, data_dir).content_rules())
-    job = partial(reports.stream_top_banners, rules=rules)
+    job = partial(leaderboard.stream_top_banners, rules=rules)
     return _final_report(spark, data_dir, job, "live_top_banners")
 
 
@@ -64,28 +68,30 @@ def stream_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_report(spark, data_dir, reports.stream_recent_activity, "live_recent_activity")
 
 
-def stream_purchases_with_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_purchases_with_cutoff(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Daily purchase figures that close 24 hours after the day, with later rows counted apart."""
-    job = reports.stream_purchases_with_cutoff
+    job = partial(reports.stream_purchases_with_cutoff, zone=zone)
     return _final_report(spark, data_dir, job, "closed_daily_purchases")
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits by inactivity, which late events may extend or join."""
     root = _run_once(spark, data_dir, revisions.stream_activity_sessions)
-    return revisions.visits_table(spark, root).read().drop("day")
+    return revisions.read_visits(spark, root)
 
 
 def stream_banner_assisted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the banner clicks of the half hour before it, whichever arrives first."""
     root = _run_once(spark, data_dir, revisions.stream_banner_assisted_orders)
-    return revisions.assisted_orders_table(spark, root).read().drop("day")
+    return revisions.read_assisted_orders(spark, root)
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event exactly once, however late its copies come."""
     root = _run_once(spark, data_dir, loading.stream_dedupe_events)
-    unique = Table(spark, root, loading.UNIQUE_EVENTS, schema.EVENTS).read()
+    unique = loading.unique_events_table(spark, root).read()
     return unique.select(TIME, "event_name", USER, "platform", param_count().alias("param_count"))
 
 

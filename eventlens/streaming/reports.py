@@ -1,35 +1,23 @@
 """Live reports. Each keeps the additive half of its batch report as state."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType
 
 from eventlens.functions.dates import DAY, MINUTE, REPORT_ZONE, epoch_micros, event_day, local_date
 from eventlens.functions.events import named, order_amount, present, purchase_measures, sums
 from eventlens.functions.numbers import floor_div, sum_if
-from eventlens.operators.rules import RuleBook
-from eventlens.reports import banners, marketing, operations, purchases, search, sessions
+from eventlens.reports import marketing, operations, purchases, search
 from eventlens.reports.activity import activity_of
 from eventlens.sources import files
-from eventlens.sources.schema import struct_of
-from eventlens.sources.sinks import Table
-from eventlens.sources.updates import TableUpdates
 from eventlens.streaming.runner import keep_current, start
-from eventlens.streaming.state import growing_state
 from eventlens.vocabulary import PURCHASE, SESSION_START, TIME
 
 BY_SHARD = ("shard_date",)
 LATE_ROWS = "late_purchase_events"
 
-LEADERBOARD = "live_top_banners"
-LEADERBOARD_SCHEMA = struct_of(
-    rank=LongType(), topic=StringType(), store=StringType(), clicks=LongType()
-)
-
 
 def stream_daily_purchases(
     events: DataFrame, root: str, *, once: bool = False, zone: str = REPORT_ZONE
@@ -39,19 +27,6 @@ def stream_daily_purchases(
     return keep_current(totals, root, "live_daily_purchases", once, purchases.trading_days)
 
 
-def stream_daily_sessions(
-    events: DataFrame, root: str, *, once: bool = False, zone: str = REPORT_ZONE
-) -> StreamingQuery:
-    """Keep sessions and first-seen users per local day in `live_daily_sessions`.
-
-    The state has each user's earliest day, so a late, older session moves the user to its day.
-    After a batch, each executor counts its own users by day, so no stored user is shuffled.
-    """
-    tallies = sessions.session_tallies(activity_of(events, zone=zone))
-    finish = sessions.sessions_per_day
-    return keep_current(tallies, root, "live_daily_sessions", once, finish, grows=True)
-
-
 def stream_home_marketing(events: DataFrame, root: str, *, once: bool = False) -> StreamingQuery:
     """Keep each shard's home-page clicks by category in `live_home_marketing`."""
     counts = marketing.category_counts(activity_of(events), BY_SHARD)
@@ -73,42 +48,6 @@ def stream_search_sources(events: DataFrame, root: str, *, once: bool = False) -
     return keep_current(counts, root, "live_search_sources", once, finish)
 
 
-def _raise_leaders(changed: DataFrame, root: str, k: int) -> None:
-    """Counts only grow, so the leaders are among the last ones and the pairs that just changed."""
-    updates = TableUpdates(Table(changed.sparkSession, root, LEADERBOARD, LEADERBOARD_SCHEMA))
-    contenders = updates.table.read().unionByName(banners.leaderboard(changed, k))
-    latest = contenders.groupBy(*banners.PAIR).agg(F.max("clicks").alias("clicks"))
-    updates.apply(uuid.uuid4().hex, banners.leaderboard(latest, k))
-
-
-def stream_top_banners(
-    events: DataFrame,
-    rules: RuleBook,
-    root: str,
-    *,
-    once: bool = False,
-    k: int = banners.LEADERBOARD_SIZE,
-) -> StreamingQuery:
-    """Keep the most clicked pairs of topic and store in `live_top_banners`.
-
-    The state counts every pair, but a batch passes on only those that it changed. Rules too many
-    to apply within the stream are applied after each batch instead, to the counts of all contents.
-    """
-    clicks = banners.banner_clicks(activity_of(events))
-
-    def rank_contents(contents: DataFrame) -> DataFrame:
-        return banners.leaderboard(banners.pair_clicks(contents, rules), k)
-
-    if not rules.is_inline:
-        contents = clicks.groupBy("content").agg(*sums("events"))
-        return keep_current(contents, root, LEADERBOARD, once, rank_contents, grows=True)
-
-    writer = banners.pair_clicks(clicks, rules).writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda changed, _: _raise_leaders(changed, root, k))
-    with growing_state(events.sparkSession):
-        return start(writer, root, LEADERBOARD, once)
-
-
 def stream_recent_activity(
     events: DataFrame, root: str, *, once: bool = False, step: int = 5 * MINUTE, steps: int = 12
 ) -> StreamingQuery:

@@ -2,7 +2,8 @@
 
 Such output cannot be rewritten after every batch, and Spark's session windows and stream joins
 need a watermark to emit anything less. So the stored table, partitioned by UTC day, is the state:
-a batch reads only the days it can affect and recomputes only its own users in them.
+a batch looks up its own users in the days that it can affect, and appends only the rows that it
+adds (`sign` 1) and those that it takes back (`sign` -1).
 """
 
 from collections.abc import Iterable
@@ -19,7 +20,7 @@ from eventlens.operators.joins import join_skewed
 from eventlens.operators.timeline import Running, running_totals
 from eventlens.sources.schema import struct_of
 from eventlens.sources.sinks import Table, partition_values
-from eventlens.sources.updates import TableUpdates
+from eventlens.sources.updates import ChangeLog
 from eventlens.sources.workspace import cached
 from eventlens.streaming.runner import start
 from eventlens.vocabulary import BANNER_CLICK, PURCHASE, SESSION_START, TIME, USER
@@ -34,6 +35,7 @@ VISITS_SCHEMA = struct_of(
     events=LongType(),
     session_starts=LongType(),
     day=LongType(),
+    sign=LongType(),
 )
 MARKS_SCHEMA = struct_of(
     user_pseudo_id=StringType(), event_timestamp=LongType(), is_order=BooleanType(), day=LongType()
@@ -44,20 +46,40 @@ ORDERS_SCHEMA = struct_of(
     assists=LongType(),
     last_click=LongType(),
     day=LongType(),
+    sign=LongType(),
 )
 
 # The few visits that last longer than a day are kept in this partition, which every batch reads.
 LONG_VISITS = 999_999_999
 
 
-def visits_table(spark: SparkSession, root: str) -> Table:
-    """The stored visits."""
-    return Table(spark, root, "visits", VISITS_SCHEMA, partition_by="day")
+def _net(changes: DataFrame) -> DataFrame:
+    """The changes that do not cancel out."""
+    return changes.groupBy(changes.drop("sign").columns).agg(*sums("sign")).where("sign != 0")
 
 
-def assisted_orders_table(spark: SparkSession, root: str) -> Table:
-    """The stored orders with their assisting clicks."""
-    return Table(spark, root, "assisted_orders", ORDERS_SCHEMA, partition_by="day")
+def _changes(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    """What turns the stored rows, which have their signs, into the revised ones."""
+    taken_back = stored.withColumn("sign", -F.col("sign"))
+    return _net(taken_back.unionByName(revised.withColumn("sign", F.lit(1))))
+
+
+def _visit_log(spark: SparkSession, root: str) -> ChangeLog:
+    return ChangeLog(Table(spark, root, "visits", VISITS_SCHEMA, partition_by="day"), _net)
+
+
+def _order_log(spark: SparkSession, root: str) -> ChangeLog:
+    return ChangeLog(Table(spark, root, "assisted_orders", ORDERS_SCHEMA, partition_by="day"), _net)
+
+
+def read_visits(spark: SparkSession, root: str) -> DataFrame:
+    """The visits as they stand now."""
+    return _visit_log(spark, root).read().drop("day", "sign")
+
+
+def read_assisted_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The orders with their assisting clicks, as they stand now."""
+    return _order_log(spark, root).read().drop("day", "sign")
 
 
 def _utc_day(time: str, shift: int = 0) -> Column:
@@ -106,16 +128,16 @@ def merge_visits(fragments: DataFrame) -> DataFrame:
 
 def add_to_visits(batch: DataFrame, root: str, step: str) -> None:
     """Merge a batch of events into the stored visits, unless that step was done before."""
-    updates = TableUpdates(visits_table(batch.sparkSession, root))
-    if step in updates.journal:
+    visits = _visit_log(batch.sparkSession, root)
+    if step in visits.journal():
         return
     with cached(visit_fragments(batch)) as fragments:
         earliest, latest = _utc_day("started", -VISIT_GAP - DAY), _utc_day("ended", VISIT_GAP)
         days = [*_days_between(fragments, earliest, latest), LONG_VISITS]
-        stored = _on_days(updates.table, days)
         users = fragments.select(USER).distinct()
-        revised = merge_visits(stored.join(users, USER, "semi").drop("day").unionByName(fragments))
-        updates.apply(step, stored.join(users, USER, "anti").unionByName(revised), days)
+        stored = _net(_on_days(visits.changes, days).join(users, USER, "semi"))
+        revised = merge_visits(stored.drop("day", "sign").unionByName(fragments))
+        visits.record(step, _changes(stored, revised))
 
 
 def stream_activity_sessions(events: DataFrame, root: str, *, once: bool = False) -> StreamingQuery:
@@ -166,8 +188,8 @@ def add_to_assisted_orders(batch: DataFrame, root: str, step: str) -> None:
     The times of all clicks and orders are kept in a side table. They are read as a set, so a
     replay that appends them twice does no harm.
     """
-    updates = TableUpdates(assisted_orders_table(batch.sparkSession, root))
-    if step in updates.journal:
+    orders = _order_log(batch.sparkSession, root)
+    if step in orders.journal():
         return
     history = Table(batch.sparkSession, root, "assist_marks", MARKS_SCHEMA, partition_by="day")
     rows = batch.where(named(BANNER_CLICK, PURCHASE) & present(USER, TIME))
@@ -178,8 +200,8 @@ def add_to_assisted_orders(batch: DataFrame, root: str, step: str) -> None:
         eves = {day - 1 for day in days}
         users = marks.select(USER).distinct()
         revised = count_assists(_around_orders(_on_days(history, eves.union(days)), users))
-        kept = _on_days(updates.table, days).join(users, USER, "anti")
-        updates.apply(step, kept.unionByName(revised.where(F.col("day").isin(days))))
+        stored = _on_days(orders.changes, days).join(users, USER, "semi")
+        orders.record(step, _changes(stored, revised.where(F.col("day").isin(days))))
 
 
 def stream_banner_assisted_orders(

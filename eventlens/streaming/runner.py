@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.sources import files
-from eventlens.sources.sinks import Table
-from eventlens.streaming.state import growing_state, small_state
+from eventlens.sources.sinks import Replacement, Table
+from eventlens.streaming.state import small_state
 
 REFRESH_INTERVAL = "5 minutes"
 
@@ -30,25 +30,29 @@ def wait_for(started: StreamingQuery | Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def drain(batch: DataFrame) -> None:
+    """Compute a replayed batch whose output is already stored; Spark saves its state only then."""
+    batch.write.format("noop").mode("append").save()
+
+
+def replace_report(report: DataFrame, root: str, name: str) -> None:
+    """Replace `<root>/<name>`, but only once the whole new report is computed."""
+    Replacement(Table(report.sparkSession, root, name, report.schema), report).commit()
+
+
 def keep_current(
     totals: DataFrame,
     root: str,
     name: str,
     once: bool,
     finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-    *,
-    grows: bool = False,
 ) -> StreamingQuery:
     """After each batch, replace `<root>/<name>` by the report made from a streaming aggregate.
 
-    Spark's state holds the totals exactly once, and a replayed batch writes the same report.
-    `grows` says that there are more totals the longer the log is, such as one per user.
+    The calendar must bound the totals. Spark's state holds them exactly once, a replayed batch
+    writes the same report, and a batch that fails leaves the last report as it is.
     """
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        report = finish(batch)
-        Table(batch.sparkSession, root, name, report.schema).overwrite(report)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    with (growing_state if grows else small_state)(totals.sparkSession):
+    writer = totals.writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda batch, _: replace_report(finish(batch), root, name))
+    with small_state(totals.sparkSession):
         return start(writer, root, name, once)

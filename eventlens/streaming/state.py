@@ -4,15 +4,16 @@ Spark takes both from the session when a query first starts, and keeps them for
 checkpoint. So a query is started inside one of these contexts, which leave the session as it was.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import SHUFFLE_PARTITIONS, is_local, is_set
 
 # Every part is a store with files of its own, written after each batch however few rows it has.
-MOST_SMALL_STATE_PARTITIONS = 64
+# Tasks merge their rows before the shuffle, so a few parts serve a cluster of any size.
+SMALL_STATE_PARTITIONS = 8
 
 STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_SETTINGS = {
@@ -40,8 +41,7 @@ def _overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Itera
 
 def small_state(spark: SparkSession) -> AbstractContextManager[None]:
     """For totals that the calendar bounds: a few parts in memory, however large the cluster."""
-    parts = min(spark.sparkContext.defaultParallelism, MOST_SMALL_STATE_PARTITIONS)
-    return _overriding(spark, {SHUFFLE_PARTITIONS: parts})
+    return _overriding(spark, {SHUFFLE_PARTITIONS: SMALL_STATE_PARTITIONS})
 
 
 def growing_state(spark: SparkSession) -> AbstractContextManager[None]:
@@ -51,3 +51,17 @@ def growing_state(spark: SparkSession) -> AbstractContextManager[None]:
     if not is_set(spark, STORE_SETTING):
         defaults |= ROCKSDB_SETTINGS
     return _overriding(spark, {key: v for key, v in defaults.items() if not is_set(spark, key)})
+
+
+def adaptively(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Let a batch's writer merge and split partitions as usual.
+
+    Spark turns adaptive execution off in a stream with state, though only the state's own plan,
+    which is fixed by the time the writer runs, needs that.
+    """
+
+    def adaptive_write(batch: DataFrame, batch_id: int) -> None:
+        with _overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(batch, batch_id)
+
+    return adaptive_write

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventlens.catalog import cross_check_sql, named_queries
@@ -16,9 +17,21 @@ from eventlens.loading.ingest import ingest_summary
 from eventlens.sources import schema
 from eventlens.sources.shard_folders import INTRADAY_PREFIX, write_shard_folders
 from eventlens.sources.tables import DataFolder, read_events, read_stream
-from eventlens.streaming import loading, reports, revisions
+from eventlens.streaming import first_sessions, leaderboard, loading, reports, revisions, state
 from eventlens.streaming.runner import wait_for
-from tests.builders import arrow_table, at, banner, event, frame, march, order, rule_book, session
+from tests.builders import (
+    STORE_RULES,
+    arrow_table,
+    at,
+    banner,
+    data_files,
+    event,
+    frame,
+    march,
+    order,
+    rule_book,
+    session,
+)
 from tests.comparison import assert_rows, assert_same_table, duckdb_result
 from tests.odd_data import RULES, odd_tables
 
@@ -65,19 +78,73 @@ def events() -> list[dict]:
     ("job", "table"),
     [
         (reports.stream_daily_purchases, "live_daily_purchases"),
-        (reports.stream_daily_sessions, "live_daily_sessions"),
+        (first_sessions.stream_daily_sessions, "live_daily_sessions"),
         (reports.stream_home_marketing, "live_home_marketing"),
         (reports.stream_operation_rates, "live_operation_rates"),
         (reports.stream_search_sources, "live_search_sources"),
         (reports.stream_recent_activity, "live_recent_activity"),
-        (revisions.stream_activity_sessions, "visits"),
-        (revisions.stream_banner_assisted_orders, "assisted_orders"),
     ],
 )
 def test_the_stored_table_equals_the_batch_result(spark, odd_data, events, root, job, table):
     Inbox(spark, root, job).deliver_with_a_crash(events)
-    stored = spark.read.parquet(f"{root}/{table}").drop("day")
-    assert_same_table(stored, expected(odd_data, job.__name__))
+    assert_same_table(spark.read.parquet(f"{root}/{table}"), expected(odd_data, job.__name__))
+
+
+@pytest.mark.parametrize(
+    ("job", "read"),
+    [
+        (revisions.stream_activity_sessions, revisions.read_visits),
+        (revisions.stream_banner_assisted_orders, revisions.read_assisted_orders),
+    ],
+)
+def test_the_merged_changes_equal_the_batch_result(spark, odd_data, events, root, job, read):
+    Inbox(spark, root, job).deliver_with_a_crash(events)
+    assert_same_table(read(spark, root), expected(odd_data, job.__name__))
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (reports.stream_daily_purchases, "live_daily_purchases"),
+        (first_sessions.stream_daily_sessions, "live_daily_sessions"),
+    ],
+)
+def test_a_failed_batch_leaves_the_last_report(spark, root, job, table):
+    inbox = Inbox(spark, root, job)
+    inbox.deliver([session(), order()])
+    report = spark.read.parquet(f"{root}/{table}").toArrow()
+    # Deliberately corrupted for the test.
+    (inbox.folder / "broken.parquet").write_text("not Parquet")
+    with pytest.raises(StreamingQueryException):
+        inbox.deliver()
+    assert len(report) == 1
+    assert_same_table(spark.read.parquet(f"{root}/{table}"), report)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "changed_rows"),
+    [
+        (revisions.stream_activity_sessions, "visits", 3),
+        (revisions.stream_banner_assisted_orders, "assisted_orders", 2),
+        (first_sessions.stream_daily_sessions, first_sessions.LEDGER, 2),
+        (loading.stream_dedupe_events, loading.UNIQUE_EVENTS, 2),
+    ],
+)
+def test_a_batch_of_one_user_writes_only_their_changes(spark, root, job, table, changed_rows):
+    inbox, folder = Inbox(spark, root, job), Path(root, table)
+    inbox.deliver([make(at(5), f"user {n}") for n in range(200) for make in (session, order)])
+    before = data_files(folder)
+    inbox.deliver([banner("a", at(5) - MINUTE, "user 7"), session(at(4), "user 7")])
+    added = data_files(folder) - before
+    assert len(before) == 1 and before <= data_files(folder)
+    assert sum(pq.read_metadata(file).num_rows for file in added) == changed_rows
+
+
+def test_a_user_can_be_moved_to_an_earlier_day_again_and_again(spark, root):
+    inbox = Inbox(spark, root, first_sessions.stream_daily_sessions)
+    inbox.deliver(*([session(at(day))] for day in (5, 3, 4, 3, 1)))
+    report = spark.read.parquet(f"{root}/live_daily_sessions")
+    assert_rows(report, [(march(1), 1, 1), (march(3), 0, 2), (march(4), 0, 1), (march(5), 0, 1)])
 
 
 def add_partitions(events, folder: str) -> None:
@@ -98,7 +165,7 @@ def test_new_shards_are_picked_up_in_either_layout(spark, odd_data, tmp_path, ro
 
 @pytest.mark.parametrize(
     ("job", "grows"),
-    [(reports.stream_daily_purchases, False), (reports.stream_daily_sessions, True)],
+    [(reports.stream_daily_purchases, False), (first_sessions.stream_daily_sessions, True)],
 )
 def test_only_growing_state_is_spread_wide_and_kept_on_disk(spark, small_data, root, job, grows):
     wide = spark.newSession()
@@ -106,15 +173,14 @@ def test_only_growing_state_is_spread_wide_and_kept_on_disk(spark, small_data, r
     settings = wide.conf.getAll
     query = job(DataFolder(wide, small_data).event_stream(), root, once=True)
     wait_for(query)
-    (state,) = query.lastProgress.stateOperators
-    few = min(spark.sparkContext.defaultParallelism, 64)
-    assert state.numShufflePartitions == (70 if grows else few)
-    assert any("rocksdb" in metric for metric in state.customMetrics) == grows
+    (kept,) = query.lastProgress.stateOperators
+    assert kept.numShufflePartitions == (70 if grows else state.SMALL_STATE_PARTITIONS)
+    assert any("rocksdb" in metric for metric in kept.customMetrics) == grows
     assert wide.conf.getAll == settings
 
 
 def test_a_file_is_read_however_old_it_is(spark, root):
-    inbox = Inbox(spark, root, reports.stream_daily_sessions)
+    inbox = Inbox(spark, root, first_sessions.stream_daily_sessions)
     inbox.deliver([session(user="first")])
     restored = inbox.folder / "restored.parquet"
     pq.write_table(arrow_table([session(user="second")], schema.EVENTS), restored)
@@ -124,19 +190,34 @@ def test_a_file_is_read_however_old_it_is(spark, root):
     assert_rows(spark.read.parquet(f"{root}/live_daily_sessions"), [(march(5), 2, 2)])
 
 
-@pytest.mark.parametrize("inline_limit", [100, 2])
-def test_the_leaderboard_equals_the_batch_result(spark, odd_data, events, root, inline_limit):
-    job = partial(reports.stream_top_banners, rules=rule_book(spark, RULES, inline_limit))
+def test_the_leaderboard_equals_the_batch_result(spark, odd_data, events, root):
+    job = partial(leaderboard.stream_top_banners, rules=rule_book(spark, RULES))
     Inbox(spark, root, job).deliver_with_a_crash(events)
-    stored = spark.read.parquet(f"{root}/{reports.LEADERBOARD}")
+    stored = spark.read.parquet(f"{root}/{leaderboard.LEADERBOARD}")
     assert_same_table(stored, expected(odd_data, "stream_top_banners"))
 
 
+def test_edited_rules_apply_to_all_clicks_after_a_restart(spark, root):
+    unused = [(n, "aisle", f"unused {n}", "") for n in range(10, 509)]
+    renamed = [(1, "store", "north", "New")]
+    inbox = Inbox(spark, root, None)
+    for rules, batches, leaders in [
+        (STORE_RULES + unused[1:], [[banner("a")]], [("North", 1)]),
+        (STORE_RULES + unused, [[banner("a")]], [("North", 2)]),
+        (renamed + unused, [[banner("a"), banner("a", store="x")]], [("New", 3), ("Others", 1)]),
+        ([(1, "store", "", "All")], [], [("All", 4)]),
+    ]:
+        inbox.job = partial(leaderboard.stream_top_banners, rules=rule_book(spark, rules))
+        inbox.deliver(*batches)
+        stored = spark.read.parquet(f"{root}/{leaderboard.LEADERBOARD}")
+        assert_rows(stored.select("store", "clicks"), leaders)
+
+
 def test_a_banner_keeps_its_clicks_while_it_is_off_the_leaderboard(spark, root):
-    inbox = Inbox(spark, root, partial(reports.stream_top_banners, rules=rule_book(spark), k=1))
+    inbox = Inbox(spark, root, partial(leaderboard.stream_top_banners, rules=rule_book(spark), k=1))
     for topics, leader in [("aab", ("a", 2)), ("bb", ("b", 3)), ("c", ("b", 3))]:
         inbox.deliver([banner(topic) for topic in topics])
-        stored = spark.read.parquet(f"{root}/{reports.LEADERBOARD}")
+        stored = spark.read.parquet(f"{root}/{leaderboard.LEADERBOARD}")
         assert_rows(stored.select("topic", "clicks"), [leader])
 
 
@@ -158,6 +239,14 @@ def test_each_event_is_passed_on_once(spark, odd_data, events, root):
     assert_same_table(counted.select(unique.column_names), unique)
 
 
+def test_de_duplication_runs_no_python_on_the_events(spark, small_data, root, capsys):
+    stream = DataFolder(spark, small_data).event_stream()
+    wait_for(query := loading.stream_dedupe_events(stream, root, once=True))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Python" not in plan
+
+
 def test_each_line_is_stored_once(spark, odd_data, root):
     inbox = Inbox(spark, root, loading.stream_ingest_export_lines, schema.EXPORT_LINES)
     inbox.deliver_with_a_crash(odd_tables()["export_lines"])
@@ -170,7 +259,7 @@ def test_a_late_event_joins_visits_however_long_they_are(spark, root):
     apart = event("any", start + 200 * gap + 1)
     for step, batch in enumerate([marathon[:150], [*marathon[151:], apart], [marathon[150]]]):
         revisions.add_to_visits(frame(spark, batch), root, str(step))
-    visits = revisions.visits_table(spark, root).read().select("started", "events")
+    visits = revisions.read_visits(spark, root).select("started", "events")
     assert 199 * gap > 4 * DAY
     assert_rows(visits, [(start, 200), (apart["event_timestamp"], 1)])
 
@@ -180,10 +269,10 @@ def test_no_clock_is_so_wrong_that_it_stops_a_stream(spark, root):
     batch = frame(spark, [row for when in times for row in (banner("a", when), order(when))])
     revisions.add_to_visits(batch, root, "0")
     revisions.add_to_assisted_orders(batch, root, "0")
-    visits = revisions.visits_table(spark, root).read()
-    orders = revisions.assisted_orders_table(spark, root).read()
-    assert_rows(visits.drop("day"), [("u", when, when, 2, 0) for when in times])
-    assert_rows(orders.drop("day"), [("u", when, 1, when) for when in times])
+    visits = revisions.read_visits(spark, root)
+    orders = revisions.read_assisted_orders(spark, root)
+    assert_rows(visits, [("u", when, when, 2, 0) for when in times])
+    assert_rows(orders, [("u", when, 1, when) for when in times])
 
 
 def test_a_late_click_revises_an_order_of_the_next_day(spark, root):
@@ -193,6 +282,6 @@ def test_a_late_click_revises_an_order_of_the_next_day(spark, root):
     for step, batch in enumerate([orders, [banner("a", in_time), banner("b", too_early)]]):
         revisions.add_to_assisted_orders(frame(spark, batch), root, str(step))
     assert_rows(
-        revisions.assisted_orders_table(spark, root).read().drop("day"),
+        revisions.read_assisted_orders(spark, root),
         [("u", after_utc_midnight, 1, in_time), ("other", after_utc_midnight, 0, None)],
     )
