@@ -7,7 +7,7 @@ from eventlens.functions.events import count_named
 from eventlens.functions.labels import parse_shard_key
 from eventlens.functions.numbers import or_zero
 from eventlens.functions.params import content, param_count
-from eventlens.loading import dedupe, deliveries, ingest, intraday
+from eventlens.loading import dedupe, deliveries, ingest, intraday, reconciliation
 from eventlens.presets import WINDOW
 from eventlens.sources.shard_folders import INTRADAY_PREFIX, read_shard_folders, write_shard_folders
 from eventlens.sources.tables import DataFolder, read_events
@@ -60,14 +60,20 @@ def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_delivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected deliveries into a copy of the log, and sum up the result."""
     data, root = DataFolder(spark, data_dir), new_folder(spark, "deliveries")
-    merged = deliveries.upsert_delivered_events(data.events(), data.export_lines(), root)
+    merged = deliveries.upsert_delivered_events(data.log(), data.export_lines(), root)
     return deliveries.delivery_summary(merged)
 
 
 def merge_intraday_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the final shards replace the provisional ones, and describe the current table."""
     data, root = DataFolder(spark, data_dir), new_folder(spark, "current")
-    return intraday.merge_intraday_events(data.events(), data.intraday_events(), root)
+    return intraday.merge_intraday_events(data.log(), data.intraday_log(), root)
+
+
+def reconcile_intraday_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provisional shard's final version confirmed, withdrew and added."""
+    data, root = DataFolder(spark, data_dir), new_folder(spark, "reconciliation")
+    return reconciliation.reconcile_intraday_shards(data.events(), data.intraday_events(), root)
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:

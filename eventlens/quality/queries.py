@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.presets import PREVIOUS_RUN, WINDOW
 from eventlens.quality import lateness, parameters, purchases, rules, shards
 from eventlens.reports.activity import activity_of
@@ -14,25 +15,27 @@ from eventlens.sources.workspace import new_folder
 
 def validate_event_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the log's schema, and count each shard's faulty rows."""
-    stored = DataFolder(spark, data_dir).events_as_stored()
-    return shards.validate_event_shards(stored, new_folder(spark, "validation"))
+    data, root = DataFolder(spark, data_dir), new_folder(spark, "validation")
+    return shards.validate_event_shards(data, root)
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """How late each day's events arrive."""
-    return lateness.late_arrival_profile(read_events(spark, data_dir))
+    return lateness.late_arrival_profile(read_events(spark, data_dir), zone=zone)
 
 
 def project_incomplete_days(
-    spark: SparkSession, data_dir: str, now: datetime = PREVIOUS_RUN
+    spark: SparkSession, data_dir: str, now: datetime = PREVIOUS_RUN, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """The sessions and orders that the latest days will have once their late rows are in."""
-    return lateness.project_incomplete_days(read_events(spark, data_dir), now)
+    return lateness.project_incomplete_days(read_events(spark, data_dir), now, zone=zone)
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_anomalies(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Days on which a shopping event's volume is unreasonable for the weekday."""
-    return shards.daily_volume_anomalies(read_events(spark, data_dir))
+    return shards.daily_volume_anomalies(read_events(spark, data_dir), zone=zone)
 
 
 def repeated_param_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +49,18 @@ def param_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversion_session_scope(
-    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """Daily conversion against the window's sessions and against those of all shards."""
-    return purchases.conversion_session_scope(activity_of(read_events(spark, data_dir), window))
+    activity = activity_of(read_events(spark, data_dir), window, zone=zone)
+    return purchases.conversion_session_scope(activity)
 
 
-def duplicate_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_order_impact(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """How much orders logged more than once inflate daily orders and revenue."""
-    return purchases.duplicate_order_impact(read_events(spark, data_dir))
+    return purchases.duplicate_order_impact(read_events(spark, data_dir), zone=zone)
 
 
 def audit_content_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ from eventlens.functions.events import named, sums
 from eventlens.functions.labels import shard_key
 from eventlens.functions.params import amount, content
 from eventlens.sources import schema
+from eventlens.sources.file_schemas import require_file_schemas
+from eventlens.sources.shard_folders import FOLDER_SCHEMA
 from eventlens.sources.sinks import write_table
+from eventlens.sources.tables import DataFolder
 from eventlens.vocabulary import (
     CONTENT_EVENTS,
     MAIN_PLATFORMS,
@@ -37,10 +40,11 @@ def shard_faults(events: DataFrame) -> DataFrame:
     return flagged.groupBy("shard_date").agg(F.count("*").alias("events"), *counts)
 
 
-def validate_event_shards(stored_events: DataFrame, root: str) -> DataFrame:
-    """Fail if the log lacks a declared column or type; otherwise store its fault counts."""
-    schema.require_schema(stored_events.schema, schema.EVENTS)
-    return write_table(shard_faults(stored_events), root, VALIDATION)
+def validate_event_shards(data: DataFolder, root: str) -> DataFrame:
+    """Fail if any file of the log lacks a declared column or type; else store its fault counts."""
+    events = data.events()
+    require_file_schemas(events, FOLDER_SCHEMA if data.shard_folders() else schema.EVENTS)
+    return write_table(shard_faults(events), root, VALIDATION)
 
 
 def daily_volume_anomalies(

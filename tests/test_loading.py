@@ -1,16 +1,19 @@
 """The loading jobs: what they store, and that they can be repeated and interrupted."""
 
+import math
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.loading import dedupe, deliveries, ingest, intraday
+from eventlens.loading import dedupe, deliveries, ingest, intraday, reconciliation
 from eventlens.quality.shards import validate_event_shards
 from eventlens.sources import schema
+from eventlens.sources.shard_versions import ShardedLog
 from eventlens.sources.tables import DataFolder, read_events
-from tests.builders import at, data_files, entry, frame, march, order, session
+from tests.builders import arrow_table, at, data_files, entry, frame, march, order, session
 from tests.comparison import assert_rows, assert_same_table
 from tests.failures import stopped_while_writing
 from tests.odd_data import payload_of
@@ -56,7 +59,8 @@ def test_a_check_replaces_the_last_one_but_not_what_the_loader_refused(spark, ro
 
 
 def test_the_latest_delivery_wins_in_whatever_order_lines_are_merged(spark, root):
-    log = frame(spark, [order(at(1), None)] * 2 + [order(at(1), "kept")] * 2 + [order(at(2))])
+    logged = [order(at(1), None)] * 2 + [order(at(1), "kept")] * 2 + [order(at(2))]
+    log = ShardedLog(frame(spark, logged))
     newer = export_of(spark, {9: order(at(1), None, "NEW"), 8: order(at(3), "added")})
     older = export_of(spark, {4: order(at(1), None, "OLD"), 5: order(at(1), "added")})
     deliveries.upsert_delivered_events(log, newer, root)
@@ -78,8 +82,8 @@ def test_the_latest_delivery_wins_in_whatever_order_lines_are_merged(spark, root
 
 
 def test_a_final_shard_replaces_the_provisional_one_for_good(spark, root):
-    final = frame(spark, [session(at(1)), session(at(2)), session(at(2))])
-    provisional = frame(spark, [session(at(2), "withdrawn"), session(at(3))])
+    final = ShardedLog(frame(spark, [session(at(1)), session(at(2)), session(at(2))]))
+    provisional = ShardedLog(frame(spark, [session(at(2), "withdrawn"), session(at(3))]))
     with stopped_while_writing(intraday.CURRENT, "replace_partitions", after=1):
         intraday.merge_intraday_events(final, provisional, root)
     intraday.merge_intraday_events(final, provisional, root)
@@ -105,7 +109,36 @@ def test_a_clean_table_has_nothing_left_to_remove(spark, odd_data, root):
     assert again.agg(F.max("rows_removed")).first()[0] == 0
 
 
-def test_validation_names_missing_and_mistyped_columns(spark, root):
-    events = frame(spark, [session()]).drop("platform").withColumn("event_timestamp", F.lit("1"))
-    with pytest.raises(schema.SchemaError, match="event_timestamp is string.*platform is missing"):
-        validate_event_shards(events, root)
+def test_provisional_and_final_rows_pair_off_one_to_one(spark, root):
+    twice, reordered = order(value=5, other=math.nan), order(other=math.nan, value=5)
+    provisional = frame(spark, [twice] * 3 + [order(event_params=None), order(at(6))])
+    final = frame(spark, [twice, reordered, order(event_params=[]), order(at(4))])
+    summary = reconciliation.reconcile_intraday_shards(final, provisional, root)
+    assert_rows(summary.drop("event_name"), [(march(5), 4, 3, 1, 3, 2, 10.0, 5.0)])
+    stored = spark.read.parquet(f"{root}/{reconciliation.DIFFERENCES}")
+    assert_rows(
+        stored.select("event_params.key", "change", "rows"),
+        [(["value", "other"], "withdrawn", 2), (None, "withdrawn", 1)]
+        + [(["other", "value"], "added", 1), ([], "added", 1)],
+    )
+
+
+@pytest.mark.parametrize("through_spark_only", [False, True])
+def test_validation_names_a_faulty_file_among_good_ones(spark, tmp_path, root, through_spark_only):
+    good = arrow_table([session(entry="icon")], schema.EVENTS)
+    faulty = good.drop_columns(["platform", "event_timestamp", "event_params"])
+    faulty = faulty.append_column("event_timestamp", [["1"]])
+    faulty = faulty.append_column("event_params", [[[{"key": "entry"}]]])
+    (log := tmp_path / "app_events.parquet").mkdir()
+    pq.write_table(good, log / "a.parquet")
+    folder = str(tmp_path)
+    if through_spark_only:
+        mount = "fs.viewfs.mounttable.test.link./in"
+        spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+        folder = "viewfs://test/in"
+    assert validate_event_shards(DataFolder(spark, folder), root).count() == 1
+
+    pq.write_table(faulty, log / "b 1.parquet")
+    named = "event_timestamp is string.*platform is missing.*event_params is array.*/b%201.parquet"
+    with pytest.raises(schema.SchemaError, match=f"{named}\nFaulty files in all: 1"):
+        validate_event_shards(DataFolder(spark, folder), root)
