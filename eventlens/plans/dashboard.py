@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.functions.labels import (
     CATEGORY_LABELS,
     SOURCE_LABELS,
@@ -15,8 +16,15 @@ from eventlens.functions.labels import (
 from eventlens.plans.publish import current_report
 from eventlens.sources.sinks import write_table
 from eventlens.sources.window import ShardWindow
+from eventlens.vocabulary import MAIN_PLATFORMS
 
 DASHBOARD = "dashboard"
+GUIDES = "chart_guides"
+
+PURCHASE_MEASURES = ["revenue_millions", "orders", "conversion_rate"]
+
+# An axis runs from 0 to this many times its greatest figure.
+HEADROOM = 1.2
 
 POINT_TYPES = {
     "series": "string",
@@ -51,7 +59,7 @@ def _session_points(report: DataFrame) -> DataFrame:
 
 def _purchase_points(report: DataFrame) -> DataFrame:
     rate = F.when(F.col("series") == "conversion_rate", percent_label(F.col("value") * 100, 2))
-    return _daily_points(report, ["revenue_millions", "orders", "conversion_rate"], note=rate)
+    return _daily_points(report, PURCHASE_MEASURES, note=rate)
 
 
 def _marketing_points(report: DataFrame) -> DataFrame:
@@ -107,15 +115,47 @@ CHARTS = {
 }
 
 
-def publish_dashboard(spark: SparkSession, root: str, window: ShardWindow) -> DataFrame:
-    """Make the dashboard table from the window's published reports, and store it beside them.
+def _axes(report: DataFrame, chart: str, figures: dict[str, Column]) -> DataFrame:
+    peaks = report.agg(*((F.max(figure) * HEADROOM).alias(n) for n, figure in figures.items()))
+    axes = peaks.unpivot([], list(figures), "name", "high")
+    return axes.withColumns({"chart": F.lit(chart), "kind": F.lit("axis"), "low": F.lit(0.0)})
+
+
+def publish_chart_guides(
+    styles: DataFrame, root: str, window: ShardWindow, zone: str = REPORT_ZONE
+) -> DataFrame:
+    """Store the charts' axis ranges, from the published reports, and the legend of all stores.
+
+    An axis without figures has no `high`.
+    """
+    rates, purchases = (
+        current_report(styles.sparkSession, root, name, window, zone)
+        for name in ("operation_rates", "daily_purchases")
+    )
+    rate = F.try_divide("events", "sessions")
+    by_platform = {name: F.when(F.col("platform") == name, rate) for name in MAIN_PLATFORMS}
+    legend = {"chart": F.lit("top_banners"), "kind": F.lit("legend"), "name": F.col("store")}
+    guides = (
+        _axes(rates, "operation_rates", by_platform)
+        .unionByName(_axes(purchases, "daily_purchases", {m: F.col(m) for m in PURCHASE_MEASURES}))
+        .unionByName(styles.withColumns(legend), allowMissingColumns=True)
+        .select("chart", "kind", "name", "low", "high", "colour")
+    )
+    return write_table(guides.withColumn("period", F.lit(window.period)), root, GUIDES)
+
+
+def publish_dashboard(
+    styles: DataFrame, root: str, window: ShardWindow, zone: str = REPORT_ZONE
+) -> DataFrame:
+    """Store the points and the guides of all charts beside the window's published reports.
 
-    A row is one point: its `chart` and `series`, its `position` and `label` on the axis, its
-    `value`, and the `note` and `colour`, if any, to show it with.
+    Returns the points: each has its `chart` and `series`, its `position` and `label` on the axis,
+    its `value`, and the `note` and `colour`, if any, to show it with.
     """
-    charts = [
-        points(current_report(spark, root, name, window)).select(F.lit(name).alias("chart"), "*")
-        for name, points in CHARTS.items()
-    ]
+    charts = []
+    for name, points in CHARTS.items():
+        report = current_report(styles.sparkSession, root, name, window, zone)
+        charts.append(points(report).select(F.lit(name).alias("chart"), "*"))
     page = reduce(DataFrame.unionByName, charts).withColumn("period", F.lit(window.period))
+    publish_chart_guides(styles, root, window, zone)
     return write_table(page, root, DASHBOARD)

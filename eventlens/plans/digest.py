@@ -41,12 +41,12 @@ def publish_digest(
     """Make the digest from the published purchase and banner reports, and store it beside them.
 
     The window defaults to the 31 days up to the run date. Reports that are missing, cover another
-    window or were left by a failed run are refused, so old figures never get a new date.
+    window or zone, or were left by a failed run are refused, so old figures never get a new date.
     """
     run_date = run_date or today(zone)
     window = window or ShardWindow.resolve(end=run_date)
-    purchases = _purchase_section(current_report(spark, root, "daily_purchases", window))
-    banners = _banner_section(current_report(spark, root, "top_banners", window))
+    purchases = _purchase_section(current_report(spark, root, "daily_purchases", window, zone))
+    banners = _banner_section(current_report(spark, root, "top_banners", window, zone))
     issued = f"{run_date.year}/{run_date.month}/{run_date.day}"
     labels = {"period": F.lit(window.period), "issued": F.lit(issued)}
     return write_table(purchases.unionByName(banners).withColumns(labels), root, DIGEST)

@@ -1,16 +1,18 @@
 """Publishing one report, or all six as a set.
 
-    <root>/<report>/    the report's rows, and `_PERIOD`, written last, with the window they cover
-    <root>/manifest/    what the set holds; it has rows only while the set is complete
+    <root>/<report>/    the report's rows, and `_STAMP`, written last: window, zone, format, schema
+    <root>/manifest/    what the set holds; it has rows only while they describe what is stored
+
+A report is computed beside its place, and the previous one is replaced only when that has worked.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from eventlens.concurrency import run_concurrently
 from eventlens.functions.dates import REPORT_ZONE
@@ -25,10 +27,10 @@ from eventlens.reports.search import search_sources
 from eventlens.reports.sessions import daily_sessions
 from eventlens.sources import files
 from eventlens.sources.schema import struct_of
-from eventlens.sources.sinks import Table, write_table
+from eventlens.sources.sinks import Replacement, Table
 from eventlens.sources.tables import DataFolder
 from eventlens.sources.window import ShardWindow
-from eventlens.sources.workspace import materialize
+from eventlens.sources.workspace import ScratchTable
 
 
 class StaleReportError(RuntimeError):
@@ -65,34 +67,99 @@ MANIFEST_SCHEMA = struct_of(
     total=LongType(),
     in_digest=BooleanType(),
 )
-STAMP = "_PERIOD"
+STAMP = "_STAMP"
+
+
+@dataclass(frozen=True)
+class Stamp:
+    """What a finished report covers, and how to read it."""
+
+    period: str
+    zone: str
+    file_format: str
+    schema: dict
 
 
-def published_period(spark: SparkSession, root: str, name: str) -> str | None:
-    """The period that a stored report covers; None if it is missing or was not finished."""
-    stamp = files.join(root, name, STAMP)
-    return files.read_text(spark, stamp) if files.exists(spark, stamp) else None
+def stamp_of(spark: SparkSession, root: str, name: str) -> Stamp | None:
+    """The stamp of a stored report; None if the report is missing or was not finished."""
+    stored = files.read_json(spark, files.join(root, name, STAMP))
+    return Stamp(**stored) if stored else None
 
 
-def current_report(spark: SparkSession, root: str, name: str, window: ShardWindow) -> DataFrame:
-    """A published report, unless it is missing, covers another window or is from a failed run."""
+def stored_report(spark: SparkSession, root: str, name: str, stamp: Stamp) -> DataFrame:
+    """The rows of a finished report, in whatever format it was published."""
+    schema = StructType.fromJson(stamp.schema)
+    return Table(spark, root, name, schema, file_format=stamp.file_format).read()
+
+
+def current_report(
+    spark: SparkSession, root: str, name: str, window: ShardWindow, zone: str = REPORT_ZONE
+) -> DataFrame:
+    """A published report, unless it is missing, of another window or zone, or from a failed run."""
     set_was_started = files.exists(spark, files.join(root, MANIFEST))
-    if set_was_started and published_period(spark, root, MANIFEST) is None:
+    if set_was_started and stamp_of(spark, root, MANIFEST) is None:
         raise StaleReportError(f"the last report run under {root} did not finish")
-    period = published_period(spark, root, name)
-    if period is None:
+    stamp = stamp_of(spark, root, name)
+    if stamp is None:
         raise StaleReportError(f"report {name} is not published under {root}")
-    if period != window.period:
-        raise StaleReportError(f"report {name} covers {period}, not {window.period}")
-    return spark.read.parquet(files.join(root, name))
+    if stamp.period != window.period:
+        raise StaleReportError(f"report {name} covers {stamp.period}, not {window.period}")
+    if stamp.zone != zone:
+        raise StaleReportError(f"report {name} has the days of {stamp.zone}, not of {zone}")
+    return stored_report(spark, root, name, stamp)
+
+
+def _prepare(rows: DataFrame, root: str, name: str, file_format: str = "parquet") -> Replacement:
+    table = Table(rows.sparkSession, root, name, rows.schema, file_format=file_format)
+    return Replacement(table, rows)
+
+
+def _put_in_place(report: Replacement, window: ShardWindow, zone: str) -> DataFrame:
+    report.commit()
+    table = report.table
+    stamp = Stamp(window.period, zone, table.file_format, table.schema.jsonValue())
+    files.write_json(table.spark, files.join(table.path, STAMP), asdict(stamp))
+    return table.read()
+
+
+def _void_manifest(spark: SparkSession, root: str) -> None:
+    manifest = Table(spark, root, MANIFEST, MANIFEST_SCHEMA)
+    manifest.overwrite(manifest.empty())
+
+
+def _write_manifest(spark: SparkSession, root: str, window: ShardWindow, zone: str) -> DataFrame:
+    """Describe every finished report under the root, each with its own period."""
+    entries = [
+        stored_report(spark, root, name, stamp).agg(
+            F.lit(name).alias("report"),
+            F.lit(stamp.period).alias("period"),
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(report.total)).alias("total"),
+            F.lit(report.in_digest).alias("in_digest"),
+        )
+        for name, report in REPORTS.items()
+        if (stamp := stamp_of(spark, root, name))
+    ]
+    manifest = reduce(DataFrame.unionByName, entries).coalesce(1)
+    return _put_in_place(_prepare(manifest, root, MANIFEST), window, zone)
 
 
 def store_report(
-    rows: DataFrame, root: str, name: str, window: ShardWindow, file_format: str = "parquet"
+    rows: DataFrame,
+    root: str,
+    name: str,
+    window: ShardWindow,
+    zone: str = REPORT_ZONE,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Replace the stored report, note its period and return what is stored."""
-    stored = write_table(rows, root, name, file_format=file_format)
-    files.write_text(rows.sparkSession, files.join(root, name, STAMP), window.period)
+    """Replace one report and return what is stored. A finished set's manifest follows it."""
+    spark, report = rows.sparkSession, _prepare(rows, root, name, file_format)
+    in_a_set = stamp_of(spark, root, MANIFEST) is not None
+    if in_a_set:
+        _void_manifest(spark, root)
+    stored = _put_in_place(report, window, zone)
+    if in_a_set:
+        _write_manifest(spark, root, window, zone)
     return stored
 
 
@@ -109,7 +176,7 @@ def publish_report(
     """Compute one report, by default for the 31 days up to today, and publish it."""
     window = window or ShardWindow.resolve(zone=zone)
     activity = activity_of(data.events(), window, zone=zone, strict=strict)
-    return store_report(REPORTS[name].build(activity, data), root, name, window, file_format)
+    return store_report(REPORTS[name].build(activity, data), root, name, window, zone, file_format)
 
 
 def publish_report_set(
@@ -120,30 +187,22 @@ def publish_report_set(
     names: Sequence[str] = tuple(REPORTS),
     zone: str = REPORT_ZONE,
     strict: bool = False,
+    events: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish the reports for one window and return the manifest.
+    """Publish the reports for one window, of the folder's log or of `events`; give the manifest.
 
     The log is read once, into a condensed table that all reports share, so they agree with each
-    other even while rows arrive. The manifest is emptied before the first report is replaced and
-    filled after the last. If a report fails, the run fails and leaves it empty; the next run
-    publishes the whole set.
+    other even while rows arrive. All are computed before any is replaced, so if one fails, the run
+    fails and the previous set stands. While they are put in place the manifest is empty; a stop at
+    that moment leaves it so, and the next run publishes the whole set.
     """
-    window = window or ShardWindow.resolve(zone=zone)
-    activity = activity_of(data.events(), window, zone=zone, strict=strict)
-    activity = materialize(condense(activity), "activity")
-
-    manifest = Table(data.spark, root, MANIFEST, MANIFEST_SCHEMA)
-    manifest.overwrite(manifest.empty())
-
-    def publish(name: str) -> DataFrame:
-        report = REPORTS[name]
-        return store_report(report.build(activity, data), root, name, window).agg(
-            F.lit(name).alias("report"),
-            F.lit(window.period).alias("period"),
-            F.count("*").alias("row_count"),
-            or_zero(F.sum(report.total)).alias("total"),
-            F.lit(report.in_digest).alias("in_digest"),
+    spark, window = data.spark, window or ShardWindow.resolve(zone=zone)
+    log = data.events() if events is None else events
+    condensed = condense(activity_of(log, window, zone=zone, strict=strict))
+    with ScratchTable(condensed, "activity") as activity:
+        reports = run_concurrently(
+            spark, lambda name: _prepare(REPORTS[name].build(activity, data), root, name), names
         )
-
-    entries = run_concurrently(data.spark, publish, names)
-    return store_report(reduce(DataFrame.unionByName, entries).coalesce(1), root, MANIFEST, window)
+    _void_manifest(spark, root)
+    run_concurrently(spark, lambda report: _put_in_place(report, window, zone), reports)
+    return _write_manifest(spark, root, window, zone)

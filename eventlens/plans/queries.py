@@ -1,12 +1,15 @@
 """The scheduled runs as named queries. Each plays its whole course in a new output root."""
 
-from itertools import pairwise
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.concurrency import run_concurrently
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.plans import (
     backfill,
+    clean_run,
     dashboard,
     digest,
     exports,
@@ -18,75 +21,100 @@ from eventlens.plans import (
 from eventlens.presets import LOAD_BOUNDARIES, PREVIOUS_RUN, WINDOW
 from eventlens.reports.activity import activity_of
 from eventlens.reports.purchases import daily_purchases
-from eventlens.sources.tables import DataFolder, load_of, loaded_between, read_events
+from eventlens.sources.shard_versions import ShardedLog
+from eventlens.sources.tables import DataFolder, loaded_between, read_events
 from eventlens.sources.window import ShardWindow
 from eventlens.sources.workspace import new_folder
 
 
 def publish_report_set(
-    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """Publish all six reports as one set, and list what is stored."""
     root = new_folder(spark, "reports")
-    return publish.publish_report_set(DataFolder(spark, data_dir), root, window)
+    return publish.publish_report_set(DataFolder(spark, data_dir), root, window, zone=zone)
 
 
-def publish_digest(spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW) -> DataFrame:
+def publish_from_deliveries(
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
+) -> DataFrame:
+    """Publish the reports from one clean log of all inputs, and account for each shard's rows."""
+    data, root = DataFolder(spark, data_dir), new_folder(spark, "reports")
+    return clean_run.publish_from_deliveries(data, root, window, zone=zone)
+
+
+def publish_digest(
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Publish the purchase and banner reports, then the digest issued on the window's last day."""
     root = new_folder(spark, "reports")
     data = DataFolder(spark, data_dir)
     names = [name for name, report in publish.REPORTS.items() if report.in_digest]
-    run_concurrently(spark, lambda name: publish.publish_report(data, root, name, window), names)
-    return digest.publish_digest(spark, root, window.end, window)
+    publish_one = partial(publish.publish_report, data, root, window=window, zone=zone)
+    run_concurrently(spark, publish_one, names)
+    return digest.publish_digest(spark, root, window.end, window, zone=zone)
 
 
 def publish_dashboard(
-    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """Publish the report set, then the labelled points of all its charts."""
-    root = new_folder(spark, "reports")
-    publish.publish_report_set(DataFolder(spark, data_dir), root, window)
-    return dashboard.publish_dashboard(spark, root, window)
+    data, root = DataFolder(spark, data_dir), new_folder(spark, "reports")
+    publish.publish_report_set(data, root, window, zone=zone)
+    return dashboard.publish_dashboard(data.store_styles(), root, window, zone)
+
+
+def publish_chart_guides(
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
+) -> DataFrame:
+    """Publish the operation and purchase reports, then their axis ranges and the store legend."""
+    data, root = DataFolder(spark, data_dir), new_folder(spark, "reports")
+    names = ["operation_rates", "daily_purchases"]
+    publish.publish_report_set(data, root, window, names=names, zone=zone)
+    return dashboard.publish_chart_guides(data.store_styles(), root, window, zone)
 
 
 def rerun_purchase_report(
-    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """Publish the purchase report as of the previous run, rerun it, and list the restated days."""
     root = new_folder(spark, "reports")
     events = read_events(spark, data_dir)
-    earlier = daily_purchases(activity_of(loaded_between(events, None, PREVIOUS_RUN), window))
-    publish.store_report(earlier, root, restatement.REPORT, window)
-    return restatement.rerun_purchase_report(events, root, window)
+    earlier = activity_of(loaded_between(events, None, PREVIOUS_RUN), window, zone=zone)
+    publish.store_report(daily_purchases(earlier), root, restatement.REPORT, window, zone)
+    return restatement.rerun_purchase_report(events, root, window, zone=zone)
 
 
-def resolve_report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_report_windows(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Each report request's shard range and period, and the events that it selects."""
     data = DataFolder(spark, data_dir)
-    return backfill.resolve_report_windows(data.events(), data.report_requests())
+    return backfill.resolve_report_windows(data.events(), data.report_requests(), zone=zone)
 
 
-def backfill_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_daily_sessions(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """The daily sessions report of every requested window."""
     data, root = DataFolder(spark, data_dir), new_folder(spark, "backfill")
-    return backfill.backfill_daily_sessions(data.events(), data.report_requests(), root)
+    return backfill.backfill_daily_sessions(data.events(), data.report_requests(), root, zone=zone)
 
 
-def refresh_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_rollup(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Build the rollup as of the previous run, then refresh the shards that changed since."""
     root = new_folder(spark, "rollup")
-    events = read_events(spark, data_dir)
-    rollup.build_daily_rollup(loaded_between(events, None, PREVIOUS_RUN), root)
-    return rollup.refresh_daily_rollup(events, root, PREVIOUS_RUN)
+    log = DataFolder(spark, data_dir).log()
+    rollup.build_daily_rollup(ShardedLog(loaded_between(log.rows, None, PREVIOUS_RUN)), root, zone)
+    return rollup.refresh_daily_rollup(log, root, PREVIOUS_RUN, zone=zone)
 
 
 def upsert_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into the user profiles in three loads."""
     root = new_folder(spark, "profiles")
-    events = read_events(spark, data_dir)
-    for start, end in pairwise([None, *LOAD_BOUNDARIES, None]):
-        load = load_of(events, start, end)
-        stored = profiles.upsert_user_profiles(load, root, profiles.load_name(start, end))
+    log = DataFolder(spark, data_dir).log()
+    for until in (*LOAD_BOUNDARIES, datetime.max):
+        stored = profiles.upsert_user_profiles(log, root, until)
     return stored
 
 

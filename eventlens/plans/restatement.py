@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import REPORT_ZONE
-from eventlens.plans.publish import store_report
+from eventlens.plans.publish import stamp_of, store_report, stored_report
 from eventlens.reports.activity import activity_of
 from eventlens.reports.purchases import daily_purchases
-from eventlens.sources.sinks import Table, write_table
+from eventlens.sources.sinks import write_table
 from eventlens.sources.window import ShardWindow
 from eventlens.sources.workspace import materialize
 
@@ -36,9 +36,10 @@ def rerun_purchase_report(
     events: DataFrame, root: str, window: ShardWindow | None = None, *, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """Replace the published purchase report, first storing how the new one differs from it."""
-    window = window or ShardWindow.resolve(zone=zone)
+    spark, window = events.sparkSession, window or ShardWindow.resolve(zone=zone)
     report = materialize(daily_purchases(activity_of(events, window, zone=zone)), REPORT)
-    published = Table(events.sparkSession, root, REPORT, report.schema).read()
+    stamp = stamp_of(spark, root, REPORT)
+    published = stored_report(spark, root, REPORT, stamp) if stamp else report.limit(0)
     changes = write_table(restated_days(published, report), root, RESTATEMENTS)
-    store_report(report, root, REPORT, window)
+    store_report(report, root, REPORT, window, zone)
     return changes

@@ -5,18 +5,30 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-
-from eventlens.plans import backfill, digest, profiles, publish, restatement, rollup
+from pyspark.sql import functions as F
+
+from eventlens.catalog import cross_check_sql, named_queries
+from eventlens.plans import (
+    backfill,
+    clean_run,
+    dashboard,
+    digest,
+    profiles,
+    publish,
+    restatement,
+    rollup,
+)
 from eventlens.presets import RUN_DATE, WINDOW
 from eventlens.reports.activity import activity_of
 from eventlens.reports.purchases import daily_purchases
 from eventlens.reports.sessions import daily_sessions
 from eventlens.sources import schema
-from eventlens.sources.tables import DataFolder, loaded_between
+from eventlens.sources.shard_versions import ShardedLog
+from eventlens.sources.tables import DataFolder
 from eventlens.sources.window import ShardWindow
 from tests.builders import at, data_files, frame, march, order, session
-from tests.comparison import assert_rows, assert_same_table
-from tests.failures import stopped_while_writing
+from tests.comparison import assert_rows, assert_same_table, duckdb_result
+from tests.failures import stopped_while_moving_files, stopped_while_writing
 
 FIRST_WEEK = ShardWindow(march(1), march(7))
 
@@ -31,7 +43,7 @@ def test_a_report_replaces_the_previous_run_and_nothing_else(spark, data, root):
     neighbour = Path(root, "notes.txt")
     neighbour.write_text("kept")
     assert publish.publish_report(data, root, "daily_purchases").isEmpty()
-    assert publish.published_period(spark, root, "daily_purchases") == ShardWindow.resolve().period
+    assert publish.stamp_of(spark, root, "daily_purchases").period == ShardWindow.resolve().period
     assert neighbour.read_text() == "kept"
 
 
@@ -39,7 +51,7 @@ def test_a_report_that_fails_on_its_input_leaves_the_published_one(spark, data,
     published = publish.publish_report(data, root, "daily_purchases", FIRST_WEEK).toArrow()
     with pytest.raises(SparkRuntimeException, match="occurs more than once"):
         publish.publish_report(data, root, "daily_purchases", WINDOW, strict=True)
-    assert publish.published_period(spark, root, "daily_purchases") == FIRST_WEEK.period
+    assert publish.stamp_of(spark, root, "daily_purchases").period == FIRST_WEEK.period
     assert_same_table(spark.read.parquet(f"{root}/daily_purchases"), published)
 
 
@@ -67,6 +79,53 @@ def test_the_digest_refuses_missing_and_outdated_reports(spark, data, root):
         digest.publish_digest(spark, root, RUN_DATE)
 
 
+def test_the_digest_reads_any_format_but_no_other_zone(spark, data, root):
+    publish.publish_report(data, root, "daily_purchases", WINDOW, file_format="json")
+    publish.publish_report(data, root, "top_banners", WINDOW, file_format="csv")
+    expected = duckdb_result(data.path, cross_check_sql(named_queries()["publish_digest"]))
+    assert_same_table(digest.publish_digest(spark, root, RUN_DATE), expected)
+    with pytest.raises(publish.StaleReportError, match="days of Asia/Taipei, not of UTC"):
+        digest.publish_digest(spark, root, RUN_DATE, zone="UTC")
+    with pytest.raises(publish.StaleReportError, match="operation_rates is not published"):
+        dashboard.publish_chart_guides(data.store_styles(), root, WINDOW)
+
+
+def assert_truthful_manifest(spark, root: str) -> None:
+    described = []
+    for name, report in publish.REPORTS.items():
+        stamp = publish.stamp_of(spark, root, name)
+        values = publish.stored_report(spark, root, name, stamp).toArrow()[report.total].to_pylist()
+        described.append((name, stamp.period, len(values), sum(filter(None, values))))
+    assert_rows(spark.read.parquet(f"{root}/{publish.MANIFEST}").drop("in_digest"), described)
+
+
+def test_the_manifest_follows_a_single_report_and_a_restatement(spark, data, root):
+    publish.publish_report_set(data, root, WINDOW)
+    publish.publish_report(data, root, "daily_sessions", FIRST_WEEK, file_format="csv")
+    assert_truthful_manifest(spark, root)
+    restatement.rerun_purchase_report(frame(spark, [session(), order()]), root, WINDOW)
+    assert_truthful_manifest(spark, root)
+
+
+def test_a_clean_run_repeats_itself_and_a_failed_one_leaves_the_set(spark, data, root, monkeypatch):
+    tables = [clean_run.CLEAN_LOG, clean_run.LEDGER, publish.MANIFEST, *publish.REPORTS]
+    clean_run.publish_from_deliveries(data, root, WINDOW)
+    first = {name: spark.read.parquet(f"{root}/{name}").toArrow() for name in tables}
+    clean_log = spark.read.parquet(f"{root}/{clean_run.CLEAN_LOG}")
+    assert_same_table(first["daily_purchases"], daily_purchases(activity_of(clean_log, WINDOW)))
+
+    with monkeypatch.context() as patch, pytest.raises(clean_run.LedgerError):
+        patch.setattr(clean_run, "without_copies", lambda rows, first_by: rows.drop("line_id"))
+        clean_run.publish_from_deliveries(data, root, FIRST_WEEK)
+    failing = publish.Report(lambda rows, _: rows.where(F.raise_error("broken").isNull()), "events")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broken"):
+        patch.setitem(publish.REPORTS, "top_banners", failing)
+        clean_run.publish_from_deliveries(data, root, FIRST_WEEK)
+    for name in tables:
+        assert_same_table(spark.read.parquet(f"{root}/{name}"), first[name])
+    assert not digest.publish_digest(spark, root, RUN_DATE).isEmpty()
+
+
 def test_a_rerun_lists_what_changed_and_replaces_the_report(spark, root):
     early = [session(at(1)), order(at(1)), session(at(2)), order(at(2)), session(at(3))]
     events = frame(spark, [*early, order(at(2), value=2_000_000), order(at(3))])
@@ -107,28 +166,37 @@ def test_a_changed_request_replaces_its_stored_report(spark, data, root):
 def test_a_refresh_rewrites_only_the_changed_shards(spark, root):
     since = datetime(2024, 3, 20)
     quiet, reloaded, emptied, thinned = (order(at(day), value=day) for day in (1, 2, 3, 4))
-    rollup.build_daily_rollup(frame(spark, [quiet, reloaded, emptied, thinned, thinned]), root)
+    first = frame(spark, [quiet, reloaded, emptied, thinned, thinned])
+    rollup.build_daily_rollup(ShardedLog(first), root)
     untouched = data_files(Path(root, rollup.ROLLUP, "shard_date=2024-03-01"))
 
     late = session(at(1), shard_date=march(2), loaded_at=since)
     events = frame(spark, [quiet, reloaded, late, thinned, order(at(5))])
     with stopped_while_writing(rollup.ROLLUP, "replace_partitions"):
-        rollup.refresh_daily_rollup(events, root, since, also=[march(4)])
+        rollup.refresh_daily_rollup(ShardedLog(events), root, since, also=[march(4)])
     for _ in range(2):
-        stored = rollup.refresh_daily_rollup(events, root, since, also=[march(4)])
+        stored = rollup.refresh_daily_rollup(ShardedLog(events), root, since, also=[march(4)])
         assert_same_table(stored, rollup.daily_rollup(events))
     assert untouched and untouched <= data_files(root)
 
 
-@pytest.mark.parametrize("broken", ["staged", profiles.PROFILES])
-def test_a_replayed_load_is_counted_once(spark, data, root, broken):
+def test_a_replayed_load_is_counted_once(spark, data, root):
     border = datetime(2024, 3, 15)
-    early = loaded_between(data.events(), None, border)
-    late = loaded_between(data.events(), border, None)
-    profiles.upsert_user_profiles(late, root, "late")
-    with stopped_while_writing(broken, "overwrite"):
-        profiles.upsert_user_profiles(early, root, "early")
-    profiles.upsert_user_profiles(early, root, "early")
-    stored = profiles.upsert_user_profiles(late, root, "late")
+    profiles.upsert_user_profiles(data.log(), root, datetime.max, since=border)
+    with stopped_while_writing("staged", "overwrite"):
+        profiles.upsert_user_profiles(data.log(), root, border)
+    with stopped_while_moving_files():
+        profiles.upsert_user_profiles(data.log(), root, border)
+    profiles.upsert_user_profiles(data.log(), root, border)
+    stored = profiles.upsert_user_profiles(data.log(), root, datetime.max, since=border)
     assert_same_table(stored, profiles.user_profiles(data.events()))
-    assert profiles.merged_loads(spark, root) == ["early", "late"]
+    assert profiles.merged_loads(spark, root) == [(datetime.min, border), (border, datetime.max)]
+
+
+def test_a_load_starts_where_the_last_ended_and_may_not_overlap_it(spark, root):
+    log = ShardedLog(frame(spark, [order(value=5), order(at(20), value=1)]))
+    for until in (datetime(2024, 3, 15), datetime(2024, 4, 1), datetime(2024, 3, 15)):
+        stored = profiles.upsert_user_profiles(log, root, until)
+    assert_rows(stored.select("orders", "revenue"), [(2, 6.0)])
+    with pytest.raises(profiles.OverlappingLoadError):
+        profiles.upsert_user_profiles(log, root, datetime(2024, 5, 1), datetime(2024, 3, 16))
