@@ -33,14 +33,16 @@ EVEN_ODDS_AT = 4.5
 LEAST_SPREAD = 0.3
 
 
-def usage_signals(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
+def usage_signals(
+    events: DataFrame, zone: str = REPORT_ZONE, least_days: int = LEAST_DAYS
+) -> DataFrame:
     """Per user: `events`, `sessions`, `orders` and the signals. Days are the user's active days.
 
     Once a user's events are merged by minute, the calendar bounds them and one shuffle is enough.
     """
     totals = sums("events", "sessions", "orders")
     minute = floor_div(F.col(TIME), MINUTE).alias("minute")
-    days = F.greatest(F.count_distinct("date"), F.lit(LEAST_DAYS))
+    days = F.greatest(F.count_distinct("date"), F.lit(least_days))
     users = (
         events.where(present(USER, TIME))
         .groupBy(USER, event_day(zone).alias("date"), minute)
@@ -66,20 +68,30 @@ def usage_signals(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     return users.join(accounts, USER, "left").fillna({"accounts": 0})
 
 
-def score_automated_users(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
+def score_automated_users(
+    events: DataFrame,
+    zone: str = REPORT_ZONE,
+    *,
+    least_days: int = LEAST_DAYS,
+    even_odds_at: float = EVEN_ODDS_AT,
+    least_spread: float = LEAST_SPREAD,
+) -> DataFrame:
     """Each user's signals, a `score` from 0 to 1 and, from 0.5 up, the main `reason`.
 
     There are no labels to learn from, so the score measures how far beyond the other users an id
     lies. One extreme signal is enough; several high ones add up.
+
+    Daily rates are spread over at least `least_days`. A signal gives even odds `even_odds_at`
+    standard deviations above the mean of its logarithm, taking these as at least `least_spread`.
     """
-    users = materialize(usage_signals(events, zone), "usage")
+    users = materialize(usage_signals(events, zone, least_days), "usage")
     logs = {signal: F.log1p(signal) for signal in SIGNALS}
     population = users.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs.values()))
 
     suspicions = {}
     for (signal, log), (mean, spread) in zip(logs.items(), population.first()):
-        deviations = (log - (mean or 0.0)) / max(spread or 0.0, LEAST_SPREAD)
-        suspicions[signal] = 1 / (1 + F.exp(2 * (EVEN_ODDS_AT - deviations)))
+        deviations = (log - (mean or 0.0)) / max(spread or 0.0, least_spread)
+        suspicions[signal] = 1 / (1 + F.exp(2 * (even_odds_at - deviations)))
 
     score = 1 - reduce(mul, (1 - suspicion for suspicion in suspicions.values()))
     strongest = F.greatest(

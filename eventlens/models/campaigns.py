@@ -13,9 +13,6 @@ from eventlens.reports.activity import activity_of
 from eventlens.reports.banners import banner_clicks, with_topic
 from eventlens.sources.workspace import materialize
 
-# A shorter stump says too little about the name it was cut from.
-SHORTEST_STUMP = 3
-
 AFTER_MARKER = r"(?s)anner@\{?(.*)"
 CLOSING_BRACE = r"\}\s*\z"
 ONE_OFF_SUFFIX = r"(?s)(?<=.)(#[0-9]*|\?\w+=.*)\z"
@@ -39,12 +36,12 @@ def _most_clicked(column: str) -> Column:
     return F.min(F.struct(-F.col("clicks"), column))[column].alias(column)
 
 
-def _completions(keys: DataFrame) -> DataFrame:
+def _completions(keys: DataFrame, shortest_stump: int) -> DataFrame:
     """For each `key` seen only without a closing brace, the most clicked `whole` key it begins.
 
     Whole keys are cut at just the lengths that stumps have, which makes this an equi-join.
     """
-    stumps = keys.where(~F.col("closed") & (F.length("key") >= SHORTEST_STUMP)).select("key")
+    stumps = keys.where(~F.col("closed") & (F.octet_length("key") >= shortest_stump)).select("key")
     lengths = stumps.agg(F.collect_set(F.length("key"))).scalar()
     return (
         keys.where("closed")
@@ -57,11 +54,14 @@ def _completions(keys: DataFrame) -> DataFrame:
     )
 
 
-def group_banner_topics(events: DataFrame) -> DataFrame:
+def group_banner_topics(events: DataFrame, shortest_stump: int = 3) -> DataFrame:
     """One row per topic as the banner report spells it, with the campaign that it belongs to.
 
     `campaign` is the campaign's most clicked clean name; it is "null" for damaged spellings of
     "no topic". `campaign_clicks` and `spellings` are totals over the campaign's topics.
+
+    A cut-off name joins a campaign only if it has `shortest_stump` bytes in UTF-8. By default that
+    takes three Latin letters or one Chinese character, which say about as much.
     """
     content = F.col("content")
     contents = with_topic(banner_clicks(activity_of(events))).groupBy("content", "topic").count()
@@ -77,7 +77,7 @@ def group_banner_topics(events: DataFrame) -> DataFrame:
     names = spellings.groupBy("key", "name").agg(*sums("clicks"))
     names = names.groupBy("key").agg(_most_clicked("name"))
     topics = materialize(
-        join_skewed(spellings, _completions(keys), ["key"], "left")
+        join_skewed(spellings, _completions(keys, shortest_stump), ["key"], "left")
         .groupBy("topic", F.coalesce("whole", "key").alias("key"))
         .agg(*sums("clicks"))
         .groupBy("topic")

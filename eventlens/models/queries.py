@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.models import (
     amounts,
     automation,
@@ -62,6 +63,6 @@ def group_banner_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.group_banner_topics(read_events(spark, data_dir))
 
 
-def score_automated_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_automated_users(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """How likely each id is a script, a test device or a shared kiosk."""
-    return automation.score_automated_users(read_events(spark, data_dir))
+    return automation.score_automated_users(read_events(spark, data_dir), zone=zone)

@@ -16,79 +16,91 @@ from eventlens.operators.ordering import number_rows
 from eventlens.operators.ranking import top_k, top_k_per_group
 from eventlens.reports.activity import activity_of
 from eventlens.reports.banners import banner_clicks, with_topic
-from eventlens.sources.workspace import materialize
+from eventlens.sources.workspace import ScratchTable, materialize
 from eventlens.vocabulary import USER
 
-TASTE_GROUPS = 32
-PASSES = 2
 
-# Every group starts with this many clicks, spread like everyone's, so small groups stay sensible.
-PRIOR_CLICKS = 300.0
-
-# All topics of one id weigh this much at most together, so that a kiosk does not set the taste.
-FULL_WEIGHT_TOPICS = 20
-
-
-def _weighted_sum(vector: str) -> Column:
-    sums = ", ".join(f"sum({vector}[{group}] * weight)" for group in range(TASTE_GROUPS))
+def _weighted_sum(vector: str, groups: int) -> Column:
+    sums = ", ".join(f"sum({vector}[{group}] * weight)" for group in range(groups))
     return F.expr(f"array({sums})")
 
 
-def _user_topics(history: DataFrame) -> DataFrame:
+def _user_topics(history: DataFrame, user_weight: float) -> DataFrame:
     """Who clicked which topic, with the user's number of `topics` and the click's `weight`."""
     clicks = with_topic(banner_clicks(activity_of(history))).where(present(USER))
     pairs = clicks.select(USER, "topic").distinct()
     breadth = pairs.groupBy(USER).agg(F.count("*").alias("topics"))
-    weight = F.least(FULL_WEIGHT_TOPICS / F.col("topics"), F.lit(1.0))
+    weight = user_weight / (user_weight + F.col("topics") - 1)
     return join_skewed(pairs, breadth, [USER]).withColumn("weight", weight)
 
 
-def _seed_memberships(clicks: DataFrame) -> DataFrame:
+def _seed_memberships(clicks: DataFrame, groups: int) -> DataFrame:
     """Split each user evenly among the leading topics that they clicked."""
-    seeds = top_k(clicks.groupBy("topic").count(), "count", TASTE_GROUPS, ties=["topic"])
-    ranks = clicks.join(seeds, "topic").groupBy(USER).agg(F.collect_set("rank").alias("ranks"))
+    seeds = top_k(clicks.groupBy("topic").count(), "count", groups, ties=["topic"])
+    ranks = join_skewed(clicks, seeds, ["topic"]).groupBy(USER)
     membership = F.transform(
-        F.sequence(F.lit(1), F.lit(TASTE_GROUPS)),
+        F.sequence(F.lit(1), F.lit(groups)),
         lambda rank: F.array_contains("ranks", rank).cast("double") / F.array_size("ranks"),
     )
-    return ranks.select(USER, membership.alias("membership"))
+    seeded = ranks.agg(F.collect_set("rank").alias("ranks"))
+    return seeded.select(USER, membership.alias("membership"))
 
 
-def _topic_profiles(clicks: DataFrame, memberships: DataFrame, all_clicks: int) -> DataFrame:
+def _topic_profiles(
+    clicks: DataFrame, memberships: DataFrame, groups: int, prior_per_click: float
+) -> DataFrame:
     """Per topic, its `mass` in each group: the members' clicks and its share of the prior."""
     topics = join_skewed(clicks, memberships, [USER], "left").groupBy("topic")
-    topics = topics.agg(_weighted_sum("membership").alias("mass"), F.count("*").alias("users"))
-    prior = F.col("users") * (PRIOR_CLICKS / all_clicks)
+    members = _weighted_sum("membership", groups).alias("mass")
+    prior = F.col("users") * prior_per_click
     smoothed = F.transform("mass", lambda mass: F.coalesce(mass, F.lit(0.0)) + prior)
-    return topics.select("topic", smoothed.alias("mass"))
+    return topics.agg(members, F.count("*").alias("users")).select("topic", smoothed.alias("mass"))
 
 
-def _group_fits(clicks: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per user, the `fit` of each group: the log of its size times the chance of their clicks."""
-    sizes = profiles.withColumn("weight", F.lit(1)).agg(_weighted_sum("mass")).first()[0]
+def _memberships(clicks: DataFrame, profiles: DataFrame, groups: int) -> DataFrame:
+    """Per user, each group's chance as `membership`, and the `log_likelihood` of the clicks."""
+    sizes = profiles.withColumn("weight", F.lit(1)).agg(_weighted_sum("mass", groups)).first()[0]
     log_sizes = F.lit([math.log(size) for size in sizes])
     evidence = F.zip_with("mass", log_sizes, lambda mass, log_size: F.log(mass) - log_size)
-    fit = F.zip_with(_weighted_sum("evidence"), log_sizes, lambda total, log_size: total + log_size)
-    judged = clicks.join(profiles.select("topic", evidence.alias("evidence")), "topic")
-    return judged.groupBy(USER).agg(fit.alias("fit"))
-
-
-def _memberships(fits: DataFrame) -> DataFrame:
+    fit = F.zip_with(_weighted_sum("evidence", groups), log_sizes, lambda total, size: total + size)
     return (
-        fits.withColumn("best", F.array_max("fit"))
+        join_skewed(clicks, profiles.select("topic", evidence.alias("evidence")), ["topic"])
+        .groupBy(USER)
+        .agg(fit.alias("fit"))
+        .withColumn("best", F.array_max("fit"))
         .withColumn("odds", F.transform("fit", lambda fit: F.exp(fit - F.col("best"))))
         .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
-        .select(USER, F.transform("odds", lambda odds: odds / F.col("total")).alias("membership"))
+        .select(
+            USER,
+            F.transform("odds", lambda odds: odds / F.col("total")).alias("membership"),
+            (F.col("best") + F.log(F.col("total") / sum(sizes))).alias("log_likelihood"),
+        )
     )
 
 
+def _fit(
+    clicks: DataFrame, groups: int, prior_per_click: float, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    """The topics' profiles and the users' memberships, once a pass no longer improves them."""
+    users, reached = ScratchTable(_seed_memberships(clicks, groups), "memberships"), -math.inf
+    while True:
+        with users as memberships:
+            profiles = _topic_profiles(clicks, memberships, groups, prior_per_click)
+            topics = ScratchTable(profiles, "topic-profiles")
+        users = ScratchTable(_memberships(clicks, topics.rows, groups), "memberships")
+        before, reached = reached, users.rows.agg(F.sum("log_likelihood")).first()[0]
+        if reached - before <= tolerance * max(abs(reached), 1):
+            return topics.rows, users.rows
+        topics.drop()
+
+
 def _first_unclicked(clicks: DataFrame, members: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     """The first `k` topics on each member's group list that they have not clicked.
 
     A free place is among the first `k` or within `k` of a clicked one, so those are the only
     candidates, however much a user has clicked.
     """
-    taken = clicks.join(members, USER).join(lists, ["group", "topic"])
+    taken = join_skewed(join_skewed(clicks, members, [USER]), lists, ["group", "topic"])
     taken = taken.where(F.col("place") <= F.col("topics") + k).select(USER, "group", "place")
     free = (
         taken.unionByName(members.withColumn("place", F.lit(0)))
@@ -98,25 +110,35 @@ def _first_unclicked(clicks: DataFrame, members: DataFrame, lists: DataFrame, k:
         .where(F.col("offset") > 0)
         .withColumn("priority", -F.col("place"))
     )
-    picks = top_k_per_group(free, [USER], "priority", k, ties=()).join(lists, ["group", "place"])
+    places = top_k_per_group(free, [USER], "priority", k, ties=())
+    picks = join_skewed(places, lists, ["group", "place"])
     return picks.select(USER, F.col("rank").cast("int"), "topic")
 
 
-def recommend_banner_topics(history: DataFrame, k: int = 5) -> DataFrame:
-    """For each user who clicked a banner, the `k` unclicked topics their group likes best."""
-    clicks = materialize(_user_topics(history), "user-topics")
+def recommend_banner_topics(
+    history: DataFrame,
+    k: int = 5,
+    *,
+    groups: int = 32,
+    tolerance: float = 1e-3,
+    prior_clicks: float = 300.0,
+    user_weight: float = 50.0,
+) -> DataFrame:
+    """For each user who clicked a banner, the `k` unclicked topics their group likes best.
+
+    The fit of the taste `groups` runs until a pass improves the log-likelihood by less than the
+    share `tolerance`. Every group starts with `prior_clicks`, spread like everyone's, so that small
+    groups stay sensible. The more topics an id has clicked, the less each weighs, and together they
+    approach `user_weight`, so that a kiosk does not set the taste.
+    """
+    clicks = materialize(_user_topics(history, user_weight), "user-topics")
     all_clicks = clicks.count()
     if not all_clicks:
         return clicks.select(USER, F.lit(1).alias("rank"), "topic")
 
-    memberships = _seed_memberships(clicks)
-    for _ in range(PASSES):
-        profiles = materialize(_topic_profiles(clicks, memberships, all_clicks), "topic-profiles")
-        fits = _group_fits(clicks, profiles)
-        memberships = _memberships(fits)
-
-    best_group = (F.array_position("fit", F.array_max("fit")) - 1).cast("int")
-    members = materialize(fits.select(USER, best_group.alias("group")), "taste-groups")
+    profiles, memberships = _fit(clicks, groups, prior_clicks / all_clicks, tolerance)
+    best_group = (F.array_position("membership", F.array_max("membership")) - 1).cast("int")
+    members = memberships.select(USER, best_group.alias("group"))
     entries = profiles.select("topic", F.posexplode("mass").alias("group", "mass"))
     lists = number_rows(entries, [F.desc("mass"), "topic"], "place", by=["group"])
     return _first_unclicked(clicks, members, lists, k)

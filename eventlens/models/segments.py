@@ -16,8 +16,6 @@ CENTRES = "segment_centres"
 
 # K-means can settle in a poor optimum, so it starts from several seeds and the best fit is kept.
 SEEDS = (1, 2, 3)
-MAX_ITERATIONS = 50
-TOLERANCE = 1e-3
 
 
 def action_mixes(events: DataFrame) -> DataFrame:
@@ -31,24 +29,34 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("mix"))
 
 
-def _with_segments(users: DataFrame, segments: int) -> DataFrame:
+def _with_segments(users: DataFrame, **settings: float) -> DataFrame:
     """Light users share few mixes, so each distinct mix is one point, weighted by its users."""
     points = _with_features(materialize(users.groupBy("mix").count(), "mixes"))
     if points.count() < 2:
         return users.withColumn("segment", F.lit(0))
 
     def fit_from(seed: int) -> KMeansModel:
-        settings = {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE, "weightCol": "count"}
-        return KMeans(k=segments, seed=seed, predictionCol="segment", **settings).fit(points)
+        return KMeans(seed=seed, predictionCol="segment", weightCol="count", **settings).fit(points)
 
     models = run_concurrently(users.sparkSession, fit_from, SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(_with_features(users))
 
 
-def cluster_user_behaviour(events: DataFrame, root: str, segments: int = 4) -> DataFrame:
-    """Give each user a `segment`, and store the segments' centres and sizes."""
-    users = _with_segments(materialize(action_mixes(events), "users"), segments)
+def cluster_user_behaviour(
+    events: DataFrame,
+    root: str,
+    segments: int = 4,
+    *,
+    tolerance: float = 1e-3,
+    max_iterations: int = 1000,
+) -> DataFrame:
+    """Give each user a `segment`, and store the segments' centres and sizes.
+
+    K-means runs until no centre moves by more than `tolerance`, or for `max_iterations`.
+    """
+    mixes = materialize(action_mixes(events), "users")
+    users = _with_segments(mixes, k=segments, tol=tolerance, maxIter=max_iterations)
     centre = [F.avg(F.col("mix")[index]).alias(action) for index, action in enumerate(ACTIONS)]
     write_table(users.groupBy("segment").agg(F.count("*").alias("users"), *centre), root, CENTRES)
     return users.select(USER, "events", "segment")

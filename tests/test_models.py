@@ -59,15 +59,16 @@ def test_the_forecast_always_covers_the_week_on_both_platforms(spark, any_data):
     assert all(0 <= figure < math.inf for row in forecast for figure in (row.sessions, row.orders))
 
 
-def test_the_session_forecast_beats_the_mean(spark, large_data):
+@pytest.mark.parametrize("kind", ["session", "order"])
+def test_the_forecast_beats_the_mean(spark, large_data, kind):
     forecast = queries.forecast_daily_sessions(spark, large_data).collect()
     for platform in names.MAIN_PLATFORMS:
         daily = f"""SELECT shard_date, count(*) FROM log
-                    WHERE is_session AND platform = '{platform}' GROUP BY ALL"""
+                    WHERE is_{kind} AND platform = '{platform}' GROUP BY ALL"""
         actual = dict(sql_rows(large_data, daily))
-        mean = np.mean([sessions for day, sessions in actual.items() if day <= RUN_DATE])
+        mean = np.mean([count for day, count in actual.items() if day <= RUN_DATE])
         week = [row for row in forecast if row.platform == platform]
-        error = sum(abs(row.sessions - actual[row.shard_date]) for row in week)
+        error = sum(abs(row[f"{kind}s"] - actual[row.shard_date]) for row in week)
         assert error < sum(abs(mean - actual[row.shard_date]) for row in week)
 
 
@@ -176,6 +177,13 @@ def test_spellings_of_a_topic_form_one_campaign(spark):
     )
 
 
+@pytest.mark.parametrize(("shortest_stump", "campaigns_found"), [(3, 1), (7, 2)])
+def test_a_stump_is_measured_in_bytes(spark, shortest_stump, campaigns_found):
+    clicks = [banner("春季特賣"), event(names.BANNER_CLICK, content="north_Banner@{春季")]
+    grouped = campaigns.group_banner_topics(frame(spark, clicks), shortest_stump)
+    assert grouped.select("campaign").distinct().count() == campaigns_found
+
+
 def test_grouping_topics_keeps_every_topic_and_click(spark, any_data):
     grouped = queries.group_banner_topics(spark, any_data).where("campaign IS NOT NULL")
     topics = sql_rows(any_data, "SELECT topic, count(*) FROM banner_clicks GROUP BY ALL")
