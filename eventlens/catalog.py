@@ -25,6 +25,7 @@ QUERY_MODULES = (
     "trends.queries",
     "audience.queries",
     "journeys.queries",
+    "items.queries",
     "estimates.queries",
     "models.queries",
     "explore.rows",

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.journeys import attribution, checkout, paths, sessions
+from eventlens.functions.dates import REPORT_ZONE
+from eventlens.journeys import attribution, checkout, crashes, paths, sessions
 from eventlens.operators.rules import RuleBook
 from eventlens.sources.tables import DataFolder, read_events
 
@@ -22,9 +23,9 @@ def session_entry_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_entry_conversion(read_events(spark, data_dir))
 
 
-def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkout_funnel(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """The ordered funnel from viewing an item to buying, per platform."""
-    return checkout.checkout_funnel(read_events(spark, data_dir))
+    return checkout.checkout_funnel(read_events(spark, data_dir), zone=zone)
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,11 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkout.cart_abandonment(read_events(spark, data_dir))
 
 
+def crash_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App crashes by where they happen, with the users hit and the checkouts broken."""
+    return crashes.crash_impact(read_events(spark, data_dir))
+
+
 def banner_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by the last banner that the buyer clicked within a day."""
     data = DataFolder(spark, data_dir)
@@ -63,6 +69,8 @@ def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.purchase_reach_probability(read_events(spark, data_dir))
 
 
-def placement_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def placement_removal_effect(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Conversions shared among the channels by what is lost without each."""
-    return paths.placement_removal_effect(read_events(spark, data_dir))
+    return paths.placement_removal_effect(read_events(spark, data_dir), zone=zone)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from eventlens.functions.events import count_named, named, present, revenue, sums
 from eventlens.functions.params import param
 from eventlens.operators.ordering import number_rows
-from eventlens.operators.ranking import first_row_per_key
 from eventlens.operators.timeline import Running, running_totals
 from eventlens.vocabulary import ADD_TO_CART, PURCHASE, SEARCH, SESSION_START, TIME, USER
 
@@ -49,13 +48,24 @@ def session_entry_conversion(events: DataFrame) -> DataFrame:
     Where a user starts twice at the same time, the least entry and then platform stands.
     """
     relevant = events.where(named(SESSION_START, ADD_TO_CART, PURCHASE) & present(USER, TIME))
-    starts = relevant.where(named(SESSION_START))
-    starts = starts.withColumns({"started": F.col(TIME), "entry": param("entry")})
-    entries = first_row_per_key(starts, [USER, "started"], ["entry", "platform"])
+    relevant = relevant.withColumn("entry", param("entry"))
+    # The least of these is the latest start, with the least entry and platform, nulls last.
+    start = F.struct(
+        F.bitwise_not(TIME), F.isnull("entry"), "entry", F.isnull("platform"), "platform"
+    )
+    outcomes = {"carts": count_named(ADD_TO_CART), "orders": count_named(PURCHASE)}
+    moments = running_totals(
+        relevant,
+        [USER],
+        TIME,
+        {"start": Running(F.min, F.when(named(SESSION_START), start))},
+        measures=[revenue().alias("revenue"), *(count.alias(n) for n, count in outcomes.items())],
+    )
     return (
-        session_summaries(relevant)
-        .join(entries, [USER, "started"])
-        .groupBy("platform", "entry")
+        moments.where(present("start"))
+        .groupBy(USER, "start")
+        .agg(*sums(*outcomes, "revenue"))
+        .groupBy("start.platform", "start.entry")
         .agg(
             F.count("*").alias("sessions"),
             F.count_if(F.col("carts") > 0).alias("carted"),
