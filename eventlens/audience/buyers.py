@@ -24,7 +24,7 @@ def _first_waits(events: DataFrame, zone: str) -> DataFrame:
         join_skewed(rows.where(named(PURCHASE)), starts, [USER])
         .where(F.col(TIME) >= started)
         .groupBy(USER)
-        .agg((F.min(TIME) - F.min(started)).alias("wait"))
+        .agg((F.min(TIME).cast("decimal(20)") - F.min(started)).cast("double").alias("wait"))
     )
     first_date = local_date(started, zone).alias("first_date")
     return starts.join(waits, USER, "left").select(first_date, "wait")

@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.audience import buyers, shoppers, stores, visitors
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.operators.rules import RuleBook
 from eventlens.presets import WINDOW
 from eventlens.sources.tables import DataFolder, read_events
 from eventlens.sources.window import ShardWindow
 
 
-def first_session_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_session_per_user(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Each user's earliest session row."""
-    return visitors.first_session_per_user(read_events(spark, data_dir))
+    return visitors.first_session_per_user(read_events(spark, data_dir), zone=zone)
 
 
 def new_versus_returning_users(
-    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """Each day's users: truly new, known from before the window, or returning."""
-    return visitors.new_versus_returning_users(read_events(spark, data_dir), window)
+    return visitors.new_versus_returning_users(read_events(spark, data_dir), window, zone=zone)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,19 +29,21 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.rolling_active_users(read_events(spark, data_dir))
 
 
-def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_cohorts(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Weekly retention by the week in which users were first seen."""
-    return visitors.retention_cohorts(read_events(spark, data_dir))
+    return visitors.retention_cohorts(read_events(spark, data_dir), zone=zone)
 
 
-def heavy_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_user_days(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Ids whose many sessions distort a day's count."""
-    return visitors.heavy_user_days(read_events(spark, data_dir))
+    return visitors.heavy_user_days(read_events(spark, data_dir), zone=zone)
 
 
-def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_first_purchase(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """How many of each day's first-seen users go on to buy, and how soon."""
-    return buyers.time_to_first_purchase(read_events(spark, data_dir))
+    return buyers.time_to_first_purchase(read_events(spark, data_dir), zone=zone)
 
 
 def buyer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from eventlens.functions.dates import HOUR, REPORT_ZONE, event_day, week_start
 from eventlens.functions.events import named, present, sums
 from eventlens.functions.numbers import sum_if
 from eventlens.operators.baselines import group_baseline
+from eventlens.operators.joins import join_skewed
 from eventlens.operators.ranking import first_row_per_key
 from eventlens.operators.timeline import Running, running_totals
 from eventlens.sources.window import ShardWindow
+from eventlens.sources.workspace import materialize
 from eventlens.vocabulary import SESSION_START, TIME, USER
 
 ACTIVE_SPANS = (1, 7, 31)
@@ -121,12 +123,15 @@ def heavy_user_days(events: DataFrame, at_least: int = 10, zone: str = REPORT_ZO
         {"in_hour": Running(F.sum, F.col("change"))},
         measures=[F.count_if(F.col("change") > 0).alias("sessions")],
     )
-    day_totals = sessions.groupBy("date").agg(F.count("*").alias("total"))
-    share = (F.col("sessions") / F.col("total")).alias("share_of_day")
-    return (
-        moments.groupBy(*keys)
-        .agg(*sums("sessions"), F.max("in_hour").alias("peak_hour_sessions"))
-        .where(F.col("sessions") >= at_least)
-        .join(day_totals, "date")
-        .select(*keys, "sessions", share, "peak_hour_sessions")
+    measures = [*sums("sessions"), F.max("in_hour").alias("in_hour")]
+    heavy_user = F.when(F.col("sessions") >= at_least, F.col(USER)).alias(USER)
+    # All other users of a day are folded into one row, which only the day's total needs.
+    folded = moments.groupBy(*keys).agg(*measures).groupBy("date", heavy_user).agg(*measures)
+    folded = materialize(folded, "user-days")
+    day_totals = folded.groupBy("date").agg(F.sum("sessions").alias("total"))
+    return join_skewed(folded.where(present(USER)), day_totals, ["date"]).select(
+        *keys,
+        "sessions",
+        (F.col("sessions") / F.col("total")).alias("share_of_day"),
+        F.col("in_hour").alias("peak_hour_sessions"),
     )

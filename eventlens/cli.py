@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.catalog import named_queries
 from eventlens.estimates import reach, sampling
 from eventlens.functions.dates import REPORT_ZONE
-from eventlens.loading import dedupe, deliveries, ingest, intraday
+from eventlens.loading import compaction, dedupe, deliveries, ingest, intraday, reconciliation
 from eventlens.models import propensity, segments
 from eventlens.operators.rules import RuleBook
 from eventlens.plans import (
     backfill,
+    clean_run,
     dashboard,
     digest,
     exports,
@@ -31,20 +32,20 @@ from eventlens.sources.schema import SchemaError
 from eventlens.sources.shard_folders import write_shard_folders
 from eventlens.sources.sinks import FORMAT_OPTIONS, write_table
 from eventlens.sources.statements import run_sql
-from eventlens.sources.tables import DataFolder, load_of
+from eventlens.sources.tables import DataFolder
 from eventlens.sources.window import ShardWindow, today
-from eventlens.streaming import loading, reports, revisions
+from eventlens.streaming import first_sessions, leaderboard, loading, reports, revisions
 from eventlens.streaming.runner import wait_for
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 STREAMS = {
     "daily_purchases": reports.stream_daily_purchases,
-    "daily_sessions": reports.stream_daily_sessions,
+    "daily_sessions": first_sessions.stream_daily_sessions,
     "home_marketing": reports.stream_home_marketing,
     "operation_rates": reports.stream_operation_rates,
     "search_sources": reports.stream_search_sources,
-    "top_banners": reports.stream_top_banners,
+    "top_banners": leaderboard.stream_top_banners,
     "recent_activity": reports.stream_recent_activity,
     "purchases_with_cutoff": reports.stream_purchases_with_cutoff,
     "activity_sessions": revisions.stream_activity_sessions,
@@ -61,12 +62,13 @@ OPTIONS = {
     "stream": {"choices": STREAMS},
     "query": {"choices": named_queries(), "metavar": "QUERY", "help": "see the command `list`"},
     "statement": {"help": "Spark SQL over the view app_events, with :name for a parameter"},
+    "table": {"help": "folder of an event table that is partitioned by shard_date"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--out": {"required": True, "help": "root folder of the output tables"},
     "--save": {"metavar": "ROOT", "help": "also store the result under this root"},
     "--start": {**DAY, "help": "first shard (default: 30 days before the last)"},
     "--end": {**DAY, "help": "last shard (default: today)"},
-    "--date": {**DAY, "help": "day of issue (default: today)"},
+    "--date": {**DAY, "help": "day of the run (default: today)"},
     "--since": {**MOMENT, "help": "take the rows loaded at or after this time"},
     "--until": {**MOMENT, "required": True, "help": "take the rows loaded before this time"},
     "--now": {**MOMENT, "help": "moment from which to look at the log (default: now)"},
@@ -78,8 +80,18 @@ OPTIONS = {
     "--seed": {"type": int, "required": True},
     "--once": {"action": "store_true", "help": "work off the waiting files, then stop"},
     "--files-per-batch": {"type": int},
+    "--file-bytes": {"type": int, "default": compaction.FILE_BYTES, "help": "wanted file size"},
 }
 
+# Errors that are a job's answer, and end the program with their message alone.
+REFUSALS = (
+    SchemaError,
+    publish.StaleReportError,
+    profiles.OverlappingLoadError,
+    clean_run.LedgerError,
+    compaction.CompactionError,
+)
+
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -97,6 +109,12 @@ def _window(args: Namespace) -> ShardWindow:
     return ShardWindow.resolve(args.start, args.end, zone=getattr(args, "zone", REPORT_ZONE))
 
 
+def _accepted(job: Callable, **offered: object) -> dict:
+    """Those of the options that the job has a parameter for."""
+    parameters = inspect.signature(job).parameters
+    return {name: value for name, value in offered.items() if name in parameters}
+
+
 def _saved(rows: DataFrame, name: str, args: Namespace) -> DataFrame:
     return write_table(rows, args.save, name, file_format=args.format) if args.save else rows
 
@@ -118,6 +136,13 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return publish.publish_report_set(data, args.out, window, zone=args.zone, strict=args.strict)
 
 
+@command("publish-clean", "--data", "--out", "--start", "--end", "--zone")
+def _publish_clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make one clean log of all inputs, account for every row, and publish the reports from it."""
+    data, window = DataFolder(spark, args.data), _window(args)
+    return clean_run.publish_from_deliveries(data, args.out, window, zone=args.zone)
+
+
 @command("digest", "--out", "--date", "--start", "--end", "--zone")
 def _digest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make the digest from the published reports."""
@@ -125,10 +150,11 @@ def _digest(spark: SparkSession, args: Namespace) -> DataFrame:
     return digest.publish_digest(spark, args.out, args.date, window, zone=args.zone)
 
 
-@command("dashboard", "--out", "--start", "--end", "--zone")
+@command("dashboard", "--data", "--out", "--start", "--end", "--zone")
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Make the charts' labelled points from the published reports."""
-    return dashboard.publish_dashboard(spark, args.out, _window(args))
+    """Make the charts' labelled points, axis ranges and legend from the published reports."""
+    styles = DataFolder(spark, args.data).store_styles()
+    return dashboard.publish_dashboard(styles, args.out, _window(args), args.zone)
 
 
 @command("restate", "--data", "--out", "--start", "--end", "--zone")
@@ -162,18 +188,16 @@ def _export_shards(spark: SparkSession, args: Namespace) -> None:
 
 @command("rollup", "--data", "--out", "--since", "--zone")
 def _rollup(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Build the daily rollup or, with --since, refresh its changed shards."""
-    events = DataFolder(spark, args.data).events()
-    if args.since:
-        return rollup.refresh_daily_rollup(events, args.out, args.since, zone=args.zone)
-    return rollup.build_daily_rollup(events, args.out, args.zone)
+    """Bring the daily rollup up to date; a log not stored by shard needs --since to save work."""
+    log = DataFolder(spark, args.data).log()
+    return rollup.refresh_daily_rollup(log, args.out, args.since or datetime.min, zone=args.zone)
 
 
 @command("profiles", "--data", "--out", "--since", "--until")
 def _profiles(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge one load of events into the user profiles."""
-    load = load_of(DataFolder(spark, args.data).events(), args.since, args.until)
-    return profiles.upsert_user_profiles(load, args.out, profiles.load_name(args.since, args.until))
+    """Merge the rows loaded since the last load, or since --since, into the user profiles."""
+    log = DataFolder(spark, args.data).log()
+    return profiles.upsert_user_profiles(log, args.out, args.until, args.since)
 
 
 @command("ingest", "--data", "--out")
@@ -193,7 +217,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge late and corrected deliveries into a stored copy of the log."""
     data = DataFolder(spark, args.data)
-    merged = deliveries.upsert_delivered_events(data.events(), data.export_lines(), args.out)
+    merged = deliveries.upsert_delivered_events(data.log(), data.export_lines(), args.out)
     return deliveries.delivery_summary(merged)
 
 
@@ -201,7 +225,21 @@ def _merge_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge_intraday(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one table in which final shards replace provisional ones."""
     data = DataFolder(spark, args.data)
-    return intraday.merge_intraday_events(data.events(), data.intraday_events(), args.out)
+    return intraday.merge_intraday_events(data.log(), data.intraday_log(), args.out)
+
+
+@command("reconcile", "--data", "--out")
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare each provisional shard with its final version."""
+    data = DataFolder(spark, args.data)
+    return reconciliation.reconcile_intraday_shards(data.events(), data.intraday_events(), args.out)
+
+
+@command("compact", "table", "--date", "--file-bytes")
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of an event table's settled shards."""
+    run_date = args.date or today("UTC")
+    return compaction.compact_event_shards(spark, args.table, run_date, args.file_bytes)
 
 
 @command("dedupe", "--data", "--out")
@@ -213,7 +251,7 @@ def _dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("validate", "--data", "--out")
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the log's schema and count each shard's faults."""
-    return shards.validate_event_shards(DataFolder(spark, args.data).events_as_stored(), args.out)
+    return shards.validate_event_shards(DataFolder(spark, args.data), args.out)
 
 
 @command("reach", "--data", "--out", "--zone")
@@ -245,15 +283,15 @@ def _propensity(spark: SparkSession, args: Namespace) -> DataFrame:
     return propensity.store_purchase_propensity(events, args.out, args.end or today())
 
 
-@command("stream", "stream", "--data", "--out", "--once", "--files-per-batch")
+@command("stream", "stream", "--data", "--out", "--zone", "--once", "--files-per-batch")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current every five minutes as files arrive."""
     data, job = DataFolder(spark, args.data), STREAMS[args.stream]
     reads_lines = job is loading.stream_ingest_export_lines
     inputs = [(data.export_line_stream if reads_lines else data.event_stream)(args.files_per_batch)]
-    if job is reports.stream_top_banners:
+    if job is leaderboard.stream_top_banners:
         inputs.append(RuleBook(data.content_rules()))
-    wait_for(job(*inputs, args.out, once=args.once))
+    wait_for(job(*inputs, args.out, once=args.once, **_accepted(job, zone=args.zone)))
 
 
 @command("sql", "statement", "--data", "--parameters", "--save", "--format")
@@ -263,14 +301,13 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return _saved(result, "sql_result", args)
 
 
-@command("query", "query", "--data", "--start", "--end", "--now", "--save", "--format")
+@command("query", "query", "--data", "--start", "--end", "--now", "--zone", "--save", "--format")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query; --start and --end set its window, or the end of its history."""
     query, window = named_queries()[args.query], _window(args)
-    accepted = inspect.signature(query).parameters
-    offered = {"window": window, "as_of": window.end, "now": args.now or datetime.now(UTC)}
-    period = {name: value for name, value in offered.items() if name in accepted}
-    return _saved(query(spark, args.data, **period), args.query, args)
+    now = args.now or datetime.now(UTC)
+    options = _accepted(query, window=window, as_of=window.end, now=now, zone=args.zone)
+    return _saved(query(spark, args.data, **options), args.query, args)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -295,7 +332,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run, _ = COMMANDS[args.command]
     try:
         result = run(build_session(), args)
-    except (publish.StaleReportError, SchemaError) as refusal:
+    except REFUSALS as refusal:
         raise SystemExit(f"eventlens {args.command}: {refusal}") from None
     if result is not None:
         result.show(40, truncate=40)

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.estimates import distributions, reach, sampling
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.operators.rules import RuleBook
 from eventlens.presets import SAMPLE_SEED
 from eventlens.sources.tables import DataFolder, read_events
 from eventlens.sources.workspace import new_folder
 
 
-def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_users(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Estimated distinct users per day, platform and event."""
-    return reach.approx_daily_users(read_events(spark, data_dir))
+    return reach.approx_daily_users(read_events(spark, data_dir), zone=zone)
 
 
-def approx_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_window_reach(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Estimated visitors and buyers of each requested window, from stored shard summaries."""
     data = DataFolder(spark, data_dir)
     summaries = reach.store_shard_summaries(data.events(), new_folder(spark, "summaries"))
-    return reach.approx_window_reach(summaries, data.report_requests())
+    return reach.approx_window_reach(summaries, data.report_requests(), zone=zone)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from eventlens.sources.tables import DataFolder, read_events
 from eventlens.vocabulary import PURCHASE, SESSION_START, TIME, USER
 
 
-def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity_of(read_events(spark, data_dir))
+def _activity(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
+    return activity_of(read_events(spark, data_dir), zone=zone)
 
 
 def _tally(rows: DataFrame, *keys: str) -> DataFrame:
@@ -63,9 +63,9 @@ def period_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, data_dir).groupBy("event_name").agg(period.alias("period"))
 
 
-def day_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_label(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Events per local day, with the day's axis label."""
-    days = _tally(_activity(spark, data_dir), "date")
+    days = _tally(_activity(spark, data_dir, zone), "date")
     return days.withColumn("label", labels.day_label("date"))
 
 

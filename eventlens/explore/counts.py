@@ -1,9 +1,11 @@
 """Counts over the whole log, their margins, shares and ranks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.dates import event_day
+from eventlens.functions.dates import REPORT_ZONE, event_day
 from eventlens.functions.events import named, present, revenue, sums
 from eventlens.operators import baselines, crosstabs, ranking
 from eventlens.operators.rules import RuleBook
@@ -14,6 +16,7 @@ from eventlens.sources import statements
 from eventlens.sources.tables import DataFolder, read_events
 from eventlens.sources.window import ShardWindow
 from eventlens.vocabulary import (
+    CHECKOUT_PROGRESS,
     MAIN_PLATFORMS,
     PURCHASE,
     SESSION_START,
@@ -21,6 +24,7 @@ from eventlens.vocabulary import (
     TIME,
     UI_OPERATION,
     USER,
+    VIEW_ITEM,
 )
 
 SESSIONS_BY_PLATFORM = """
@@ -31,8 +35,8 @@ SESSIONS_BY_PLATFORM = """
 """
 
 
-def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity_of(read_events(spark, data_dir))
+def _activity(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
+    return activity_of(read_events(spark, data_dir), zone=zone)
 
 
 def _by_platform(rows: DataFrame, index: str) -> DataFrame:
@@ -54,46 +58,46 @@ def sessions_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return starts.groupBy("platform").agg(F.count("*").alias("sessions"))
 
 
-def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counts(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Session starts per local day, and how many of them have a user id."""
     starts = read_events(spark, data_dir).where(named(SESSION_START) & present(TIME))
-    days = starts.groupBy(event_day().alias("date"))
+    days = starts.groupBy(event_day(zone).alias("date"))
     return days.agg(F.count("*").alias("session_starts"), F.count(USER).alias("with_user"))
 
 
-def align_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_daily_series(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """First-seen users beside the sessions of every day in the log; 0 where nobody is new."""
-    return sessions.sessions_per_day(sessions.session_tallies(_activity(spark, data_dir)))
+    return sessions.sessions_per_day(sessions.session_tallies(_activity(spark, data_dir, zone)))
 
 
 def skip_leading_days(
-    spark: SparkSession, data_dir: str, days: int = sessions.WARM_UP_DAYS
+    spark: SparkSession, data_dir: str, days: int = sessions.WARM_UP_DAYS, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """Daily session counts without the log's earliest observed days."""
-    return ranking.skip_leading_days(daily_counts(spark, data_dir), days)
+    return ranking.skip_leading_days(daily_counts(spark, data_dir, zone), days)
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Revenue of each local day that has a purchase."""
     orders = read_events(spark, data_dir).where(named(PURCHASE) & present(TIME))
-    return orders.groupBy(event_day().alias("date")).agg(revenue().alias("revenue"))
+    return orders.groupBy(event_day(zone).alias("date")).agg(revenue().alias("revenue"))
 
 
-def join_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_daily_revenue(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Orders and sessions beside the revenue of every local day that has either."""
-    return purchases.daily_totals(_activity(spark, data_dir))
+    return purchases.daily_totals(_activity(spark, data_dir, zone))
 
 
-def daily_event_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_event_crosstab(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Local days by the seven shopping events, marking the days on which all of them occur."""
-    rows = _activity(spark, data_dir).where(named(*SHOPPING_EVENTS))
+    rows = _activity(spark, data_dir, zone).where(named(*SHOPPING_EVENTS))
     days = crosstabs.pivot_counts(rows, "date", {name: named(name) for name in SHOPPING_EVENTS})
     return days.withColumn("complete", F.least(*SHOPPING_EVENTS) > 0)
 
 
-def days_with_all_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_with_all_events(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """The local days that can have a conversion rate: those with a session and a purchase."""
-    days = purchases.daily_purchases(_activity(spark, data_dir))
+    days = purchases.daily_purchases(_activity(spark, data_dir, zone))
     return days.select("date", "orders", "sessions")
 
 
@@ -130,9 +134,16 @@ def percent_of_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.clicks_per_session(marketing.category_counts(_activity(spark, data_dir)))
 
 
-def select_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts that the operations report keeps: its four actions and the sessions."""
-    return operations.action_counts(_activity(spark, data_dir))
+def select_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    key: str = "event_name",
+    include: Sequence[str] | None = None,
+    exclude: Sequence[str] = (VIEW_ITEM, CHECKOUT_PROGRESS),
+) -> DataFrame:
+    """Chosen counts of shopping events by platform; by default those of the operations report."""
+    counts = operations.action_counts(_activity(spark, data_dir), actions=SHOPPING_EVENTS)
+    return crosstabs.select_metrics(counts, key, include, exclude)
 
 
 def rate_per_group_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

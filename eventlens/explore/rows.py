@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.content import SEARCH_TAG_PATTERN
-from eventlens.functions.dates import event_day
+from eventlens.functions.dates import REPORT_ZONE, event_day
 from eventlens.functions.events import named, present
 from eventlens.functions.labels import day_label, shard_key
-from eventlens.functions.params import CONTENT_KEY, amount, content, param
+from eventlens.functions.params import CONTENT_KEY, amount, content, text_like
+from eventlens.operators.projection import with_computed
 from eventlens.operators.ranking import first_row_per_key
 from eventlens.presets import RUN_DATE, WINDOW
 from eventlens.reports.activity import activity_of
@@ -24,13 +25,13 @@ from eventlens.vocabulary import SHOPPING_EVENTS, TIME, USER
 EVENT_COLUMNS = ("shard_date", TIME, "event_name", USER, "platform")
 
 
-def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_events(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """The log as a flat table, with each event's local day, content and amount."""
     return read_events(spark, data_dir).select(
         shard_key("shard_date").alias("shard_key"),
         TIME,
-        event_day().alias("date"),
-        day_label(event_day()).alias("day_label"),
+        event_day(zone).alias("date"),
+        day_label(event_day(zone)).alias("day_label"),
         "event_name",
         USER,
         "platform",
@@ -81,22 +82,22 @@ def filter_event_names(
 def filter_param_like(
     spark: SparkSession, data_dir: str, key: str = CONTENT_KEY, pattern: str = SEARCH_TAG_PATTERN
 ) -> DataFrame:
-    """The events whose text parameter matches a LIKE pattern; by default the search tags."""
-    texts = read_events(spark, data_dir).select(*EVENT_COLUMNS, param(key).alias("text"))
-    return texts.where(F.col("text").like(pattern))
+    """The events in which any entry of a key matches a LIKE pattern; by default the search tags."""
+    texts = with_computed(read_events(spark, data_dir), "text", text_like(key, pattern))
+    return texts.where(present("text")).select(*EVENT_COLUMNS, "text")
 
 
 def filter_conversion_events(
-    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
 ) -> DataFrame:
     """The rows behind the conversion rate: the window's purchases and all shards' sessions."""
-    rows = conversion_events(activity_of(read_events(spark, data_dir), window))
+    rows = conversion_events(activity_of(read_events(spark, data_dir), window, zone=zone))
     return rows.select("shard_date", "date", "event_name", "in_window")
 
 
-def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_incomplete_rows(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """The home-page clicks that count: those with a platform, a time and a content."""
-    clicks = home_clicks(activity_of(read_events(spark, data_dir)))
+    clicks = home_clicks(activity_of(read_events(spark, data_dir), zone=zone))
     return clicks.select("date", "event_name", "platform", "content")
 
 

@@ -15,7 +15,7 @@ from eventlens.functions.dates import (
     utc_time,
 )
 from eventlens.functions.events import named, present, sums
-from eventlens.functions.numbers import floor_div, sum_if
+from eventlens.functions.numbers import floor_div, saturating_subtract, sum_if
 from eventlens.sources.tables import loaded_between
 from eventlens.vocabulary import PURCHASE, SESSION_START, TIME
 
@@ -24,13 +24,16 @@ SETTLING_DAYS = 14
 
 
 def late_arrival_profile(events: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
-    """Per local day, how long its events took to be loaded, and how many had been by midnight."""
+    """Per local day, how long its events took to be loaded, and how many had been by midnight.
+
+    A delay beyond 64 bits, which only a broken clock gives, counts as 2^63 - 1 microseconds.
+    """
     loaded = epoch_micros(F.col("loaded_at"))
     rows = events.where(present(TIME)).select(
         "shard_date",
         event_day(zone).alias("date"),
         local_date(loaded, zone).alias("loaded_on"),
-        (loaded - F.col(TIME)).alias("delay"),
+        saturating_subtract(loaded, F.col(TIME)).alias("delay"),
     )
     delay = F.col("delay")
     bands = {

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.plans.publish import publish_report
 from eventlens.presets import WINDOW
 from eventlens.reports import extent
@@ -10,13 +11,18 @@ from eventlens.sources.window import ShardWindow
 from eventlens.sources.workspace import new_folder
 
 
-def _published(spark: SparkSession, data_dir: str, name: str, window: ShardWindow) -> DataFrame:
-    return publish_report(DataFolder(spark, data_dir), new_folder(spark, "reports"), name, window)
+def _published(
+    spark: SparkSession, data_dir: str, name: str, window: ShardWindow, zone: str = REPORT_ZONE
+) -> DataFrame:
+    data = DataFolder(spark, data_dir)
+    return publish_report(data, new_folder(spark, "reports"), name, window, zone=zone)
 
 
-def daily_sessions(spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW) -> DataFrame:
+def daily_sessions(
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Sessions and first-seen users per local day."""
-    return _published(spark, data_dir, "daily_sessions", window)
+    return _published(spark, data_dir, "daily_sessions", window, zone=zone)
 
 
 def home_marketing(spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW) -> DataFrame:
@@ -34,9 +40,11 @@ def search_sources(spark: SparkSession, data_dir: str, window: ShardWindow = WIN
     return _published(spark, data_dir, "search_sources", window)
 
 
-def daily_purchases(spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW) -> DataFrame:
+def daily_purchases(
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Orders, conversion rate and revenue per local day."""
-    return _published(spark, data_dir, "daily_purchases", window)
+    return _published(spark, data_dir, "daily_purchases", window, zone=zone)
 
 
 def top_banners(spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW) -> DataFrame:
@@ -44,6 +52,8 @@ def top_banners(spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW
     return _published(spark, data_dir, "top_banners", window)
 
 
-def value_extent(spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW) -> DataFrame:
+def value_extent(
+    spark: SparkSession, data_dir: str, window: ShardWindow = WINDOW, zone: str = REPORT_ZONE
+) -> DataFrame:
     """The window's range of session times and the peak of each charted metric."""
-    return extent.value_extent(read_events(spark, data_dir), window)
+    return extent.value_extent(read_events(spark, data_dir), window, zone=zone)

@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.operators.rules import RuleBook
 from eventlens.sources.tables import DataFolder, read_events
 from eventlens.trends import banners, purchases, traffic
 
 
-def daily_platform_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_platform_scorecard(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Traffic, shopping actions, buyers and revenue per day and platform."""
-    return purchases.daily_platform_scorecard(read_events(spark, data_dir))
+    return purchases.daily_platform_scorecard(read_events(spark, data_dir), zone=zone)
 
 
-def weekly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_purchases(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Weekly orders, conversion and revenue per platform, beside the week before."""
-    return purchases.weekly_purchases(read_events(spark, data_dir))
+    return purchases.weekly_purchases(read_events(spark, data_dir), zone=zone)
 
 
 def rolling_purchase_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +40,16 @@ def explain_conversion_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.explain_conversion_change(read_events(spark, data_dir))
 
 
-def hourly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_traffic_profile(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """Sessions, banner clicks and conversion by local weekday and hour."""
-    return traffic.hourly_traffic_profile(read_events(spark, data_dir))
+    return traffic.hourly_traffic_profile(read_events(spark, data_dir), zone=zone)
 
 
-def marketing_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_subtotals(spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE) -> DataFrame:
     """Home-page clicks and clickers by category, platform and week, with every subtotal."""
-    return traffic.marketing_subtotals(read_events(spark, data_dir))
+    return traffic.marketing_subtotals(read_events(spark, data_dir), zone=zone)
 
 
 def top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +57,13 @@ def top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_search_terms(read_events(spark, data_dir))
 
 
-def daily_top_banners_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_banners_per_store(
+    spark: SparkSession, data_dir: str, zone: str = REPORT_ZONE
+) -> DataFrame:
     """The three most clicked topics of each store on each day."""
     data = DataFolder(spark, data_dir)
-    return banners.daily_top_banners_per_store(data.events(), RuleBook(data.content_rules()))
+    rules = RuleBook(data.content_rules())
+    return banners.daily_top_banners_per_store(data.events(), rules, zone=zone)
 
 
 def banner_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:

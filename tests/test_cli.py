@@ -6,6 +6,7 @@ import pytest
 
 from eventlens import cli
 from eventlens.catalog import cross_check_sql, named_queries
+from tests.builders import at, march, order, session, write_data_folder
 from tests.comparison import assert_rows, assert_same_table, duckdb_result, sql_rows
 
 MARCH = "--end 2024-03-31"
@@ -24,6 +25,8 @@ JOBS = {
     "quarantine": "checked_quarantine",
     "merge-deliveries": "merged_events",
     "merge-intraday": "current_events",
+    "reconcile": "intraday_differences",
+    f"publish-clean {MARCH}": "manifest",
     "dedupe": "clean_events",
     "validate": "shard_validation",
     "reach": "shard_summaries",
@@ -44,8 +47,8 @@ def test_a_job_leaves_its_table(spark, small_data, root, line):
 def test_publishing_and_then_the_digest_and_the_dashboard(spark, small_data, root):
     cli.main(["publish", *MARCH.split(), "--data", small_data, "--out", root])
     cli.main(["digest", "--date", "2024-03-31", "--out", root])
-    cli.main(["dashboard", *MARCH.split(), "--out", root])
-    for table in ("digest", "dashboard"):
+    cli.main(["dashboard", *MARCH.split(), "--data", small_data, "--out", root])
+    for table in ("digest", "dashboard", "chart_guides"):
         expected = duckdb_result(small_data, cross_check_sql(named_queries()[f"publish_{table}"]))
         assert_same_table(spark.read.parquet(f"{root}/{table}"), expected)
 
@@ -74,6 +77,15 @@ def test_a_named_query_takes_the_window_and_is_saved(spark, small_data, root):
     assert_rows(stored.select("shard_date").distinct(), [("2024-03-02",), ("2024-03-03",)])
 
 
+def test_streams_and_named_queries_take_a_zone(spark, tmp_path, root):
+    data = write_data_folder(tmp_path / "data", app_events=[session(at(5, 1)), order(at(5, 1))])
+    report = ["daily_purchases", "--zone", "UTC", "--data", data]
+    cli.main(["stream", *report, "--once", "--out", root])
+    cli.main(["query", *report, *MARCH.split(), "--save", root])
+    for table in ("live_daily_purchases", "daily_purchases"):
+        assert_rows(spark.read.parquet(f"{root}/{table}").select("date"), [(march(4),)])
+
+
 def test_list_describes_every_query_in_one_line(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

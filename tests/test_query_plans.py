@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job holds up on a large log."""
 
+import inspect
 import re
 from collections import defaultdict
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.catalog import named_queries
+from eventlens.functions.dates import REPORT_ZONE
 from eventlens.operators.joins import join_skewed
 from eventlens.plans.publish import REPORTS
 from eventlens.presets import WINDOW
@@ -85,7 +87,8 @@ def steps(request, spark, small_data):
 
     def explain_steps(name: str) -> list[tuple[str, str]]:
         session = session_without_broadcasts(spark, {"spark.sql.adaptive.enabled": False})
-        frames = [QUERIES[name](session, small_data), *written[session]]
+        zone = {"zone": "UTC"} if "zone" in inspect.signature(QUERIES[name]).parameters else {}
+        frames = [QUERIES[name](session, small_data, **zone), *written[session]]
         return [(explain(frame, "simple"), explain(frame, "codegen")) for frame in frames]
 
     with pytest.MonkeyPatch.context() as patch:
@@ -100,11 +103,18 @@ def test_every_step_has_only_equi_joins_and_compilable_code(request, steps, name
     python = "BatchEvalPython" if name == "group_banner_topics" else "Python"
     for plan, code in steps.pop(request.node.nodeid).result():
         assert not re.search(f"Cartesian|NestedLoop|Broadcast|{python}", plan)
+        assert REPORT_ZONE not in plan, "the query has local days but ignores its zone"
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
         assert code.startswith(f"Found {len(sizes)} ")
         assert all(0 < size < JIT_LIMIT for size in sizes), sizes
 
 
+@pytest.mark.parametrize("name", ["heavy_user_days", "session_entry_conversion"])
+def test_a_timeline_query_scans_the_log_only_for_its_timeline(request, steps, name):
+    plans = "".join(plan for plan, _ in steps.pop(request.node.nodeid).result())
+    assert len(re.findall(r"FileScan parquet \[\S*event_name", plans)) == 2
+
+
 def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
