@@ -44,8 +44,8 @@ def append_new_lines(table: Table, rows: DataFrame) -> None:
 
 def ingest_export_lines(lines: DataFrame, root: str, loaded_at: datetime | None = None) -> None:
     """Put each line into the event table or the quarantine. Lines seen before add nothing."""
-    spark = lines.sparkSession
-    with cached(parse_export_lines(lines)) as parsed:
+    spark, rejected_payload = lines.sparkSession, F.when(F.isnotnull("reason"), F.col("payload"))
+    with cached(parse_export_lines(lines).withColumn("payload", rejected_payload)) as parsed:
         events = good_events(parsed, utc_time(loaded_at or datetime.now(UTC)))
         append_new_lines(ingested_table(spark, root), events)
         append_new_lines(quarantine_table(spark, root), rejected_lines(parsed))

@@ -139,6 +139,6 @@ def test_validation_names_a_faulty_file_among_good_ones(spark, tmp_path, root, t
     assert validate_event_shards(DataFolder(spark, folder), root).count() == 1
 
     pq.write_table(faulty, log / "b 1.parquet")
-    named = "event_timestamp is string.*platform is missing.*event_params is array.*/b%201.parquet"
+    named = "event_timestamp is string.*platform is missing.*event_params is array.*/b 1.parquet"
     with pytest.raises(schema.SchemaError, match=f"{named}\nFaulty files in all: 1"):
         validate_event_shards(DataFolder(spark, folder), root)
