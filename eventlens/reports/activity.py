@@ -13,7 +13,14 @@ from eventlens.functions.events import named, present, sums
 from eventlens.functions.params import amount, content
 from eventlens.operators.projection import with_computed
 from eventlens.sources.window import ShardWindow
-from eventlens.vocabulary import CONTENT_EVENTS, PURCHASE, REPORTED_ACTIONS, SESSION_START, USER
+from eventlens.vocabulary import (
+    CONTENT_EVENTS,
+    PURCHASE,
+    REPORTED_ACTIONS,
+    SESSION_START,
+    TIME,
+    USER,
+)
 
 WEIGHTS = ("events", "revenue")
 
@@ -40,6 +47,7 @@ def activity_of(
         F.lit(True).alias("in_window"),
         "platform",
         USER,
+        present(TIME).alias("has_time"),
         present("event_date").alias("has_event_date"),
         F.when(in_window & named(*CONTENT_EVENTS), content(strict=strict)).alias("content"),
         F.when(in_window & named(PURCHASE), amount(strict=strict)).alias("revenue"),

@@ -15,7 +15,7 @@ from eventlens.vocabulary import HOME_CLICKS, SESSION_START
 
 def is_home_click() -> Column:
     """An activity row is a home-page click with a platform, a time and a content."""
-    return named(*HOME_CLICKS) & present("platform", "date", "content")
+    return named(*HOME_CLICKS) & F.col("has_time") & present("platform", "content")
 
 
 def home_clicks(activity: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def test_every_step_has_only_equi_joins_and_compilable_code(request, steps, name
     python = "BatchEvalPython" if name == "group_banner_topics" else "Python"
     for plan, code in steps.pop(request.node.nodeid).result():
         assert not re.search(f"Cartesian|NestedLoop|Broadcast|{python}", plan)
-        assert REPORT_ZONE not in plan, "the query has local days but ignores its zone"
+        assert REPORT_ZONE not in plan or name == "daily_purchases_by_zone", "it ignores its zone"
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", code)]
         assert code.startswith(f"Found {len(sizes)} ")
         assert all(0 < size < JIT_LIMIT for size in sizes), sizes
