@@ -3,7 +3,9 @@
 The settings only affect speed. Every job gives the same rows in a session built elsewhere.
 """
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,14 @@ def is_set(spark: SparkSession, key: str) -> bool:
     return spark.conf.get(key, None) is not None
 
 
+def let_workers_import(spark: SparkSession) -> None:
+    """Show a local session's Python workers where this package is. A cluster needs --py-files."""
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if is_local(spark) and home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [home, *known]))
+
+
 def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
     for key, value in defaults.items():
         if not is_set(spark, key):

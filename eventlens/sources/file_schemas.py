@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventlens.session import let_workers_import
 from eventlens.sources.schema import SchemaError, schema_faults
 from eventlens.sources.workspace import cached
 
@@ -30,10 +31,10 @@ def _faults(source: pa.NativeFile, declared: StructType) -> str:
         return f"its schema cannot be read ({error})"
 
 
-def _footer_faults(path: str, declared: StructType) -> str | None:
+def _footer_faults(uri: str, declared: StructType) -> str | None:
     """None if Arrow has no way to open the file."""
     try:
-        system, location = pyarrow.fs.FileSystem.from_uri(path)
+        system, location = pyarrow.fs.FileSystem.from_uri(uri)
         with system.open_input_file(location) as source:
             return _faults(source, declared)
     except (pa.ArrowException, OSError):
@@ -48,18 +49,19 @@ def require_file_schemas(scanned: DataFrame, declared: StructType) -> None:
 
     def by_footer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            faults = [_footer_faults(path, declared) for path in batch["path"].to_pylist()]
-            yield batch.append_column("faults", pa.array(faults, pa.string()))
+            uris = batch["uri"].to_pylist()
+            faults = pa.array([_footer_faults(uri, declared) for uri in uris], pa.string())
+            yield pa.record_batch({"path": list(map(unquote, uris)), "faults": faults})
 
     def by_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             faults = [_faults(pa.BufferReader(c.as_buffer()), declared) for c in batch["content"]]
             yield batch.select(["path"]).append_column("faults", pa.array(faults, pa.string()))
 
-    spark = scanned.sparkSession
-    paths = spark.createDataFrame(pa.table({"path": pa.array(scanned.inputFiles(), pa.string())}))
+    let_workers_import(spark := scanned.sparkSession)
+    paths = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
     with cached(paths.mapInArrow(by_footer, CHECKED)) as checked:
-        if unreached := [unquote(row.path) for row in checked.where(F.isnull("faults")).collect()]:
+        if unreached := [row.path for row in checked.where(F.isnull("faults")).collect()]:
             fetched = spark.read.format("binaryFile").load(unreached).select("path", "content")
             checked = checked.unionByName(fetched.mapInArrow(by_content, CHECKED))
         faulty = checked.where(F.col("faults") != "")
