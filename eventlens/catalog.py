@@ -47,8 +47,8 @@ def named_queries() -> dict[str, NamedQuery]:
 
 def _statement(query: NamedQuery) -> str | None:
     package = query.__module__.rpartition(".")[0]
-    source = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not source.is_file():
+    source = package and resources.files(package) / "sql" / f"{query.__name__}.sql"
+    if not (source and source.is_file()):
         return None
     return INCLUDE.sub(lambda name: _statement(named_queries()[name[1]]), source.read_text("utf-8"))
 
