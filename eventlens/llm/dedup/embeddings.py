@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.dedup.forest import Forest
 from eventlens.llm.dedup.quantised import PRODUCTS_AT_ONCE, Tile, exact_cosines, possible_pairs
+from eventlens.llm.documents import prepare_workers
 from eventlens.operators.components import connected_components
 from eventlens.operators.joins import join_skewed
 from eventlens.sources.workspace import ScratchTable, materialize
@@ -107,6 +108,7 @@ def embedding_components(
     def settle(meeting: pa.Table) -> pa.Table:
         return _settle(meeting, threshold)
 
+    prepare_workers(embeddings.sparkSession)
     with ScratchTable(_usable_vectors(embeddings), "vectors") as vectors:
         tiles = vectors.count() // tile_rows + 1
         tile = F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int")

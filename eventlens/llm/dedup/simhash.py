@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.dedup.fingerprints import BITS, fingerprint_documents
 from eventlens.llm.dedup.forest import Forest
+from eventlens.llm.documents import prepare_workers
 from eventlens.llm.ragged import Ragged, balanced_slices
 from eventlens.operators.components import connected_components
 from eventlens.operators.joins import join_skewed
@@ -166,6 +167,7 @@ def group_fingerprints(
     def compare(cells: pa.Table) -> pa.Table:
         return _compare(cells, max_distance)
 
+    prepare_workers(fingerprints.sparkSession)
     with ScratchTable(fingerprints.select("fingerprint").distinct(), "distinct") as distinct:
         values = distinct.select("fingerprint", code.split(F.col("fingerprint")))
         crowded = materialize(_crowded_anchors(values, code, block_rows), "crowded")

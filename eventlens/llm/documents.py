@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.llm.ragged import BATCH_BYTES, offsets_of, text_batches
-from eventlens.session import is_set
+from eventlens.session import is_set, let_workers_import
 from eventlens.sources.tables import DataFolder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -33,18 +33,19 @@ def whole_text(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send Python smaller batches than Spark would.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package and, unless told otherwise, send them less at once.
 
-    Texts fill the default of 64 MB, and each task holds a batch several times off the heap.
+    Texts fill Spark's default of 64 MB, and each task holds a batch several times off the heap.
     """
+    let_workers_import(spark)
     if not is_set(spark, ARROW_BATCH_SETTING):
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """`doc_id`, the given columns and a `text` that is never null."""
-    limit_arrow_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select("doc_id", *more, whole_text(F.col("text")).alias("text"))
 
 

@@ -14,10 +14,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.documents import map_texts, schema_with, texts_of
+from eventlens.llm.documents import map_texts, prepare_workers, schema_with, texts_of
 from eventlens.llm.ragged import BATCH_BYTES, Ragged, balanced_slices, offsets_of, text_batches
 from eventlens.llm.tokens.bloom import BloomFilter
 from eventlens.llm.tokens.chunks import cut_chunks, hash_chunks, repair_joins
@@ -145,6 +145,7 @@ def decode_ids(ids: Column, tokenizer: TokenizerFile) -> Column:
     Null and unknown ids are skipped, a null array is empty, and a broken character becomes U+FFFD.
     """
     tokenizer.require_byte_bpe()
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.documents import prepare_workers
 from eventlens.llm.ragged import BATCH_BYTES
 from eventlens.llm.warc.records import RECORD_END, MalformedRecord, Message, declared_length
 
@@ -69,6 +70,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     columns = [pa.repeat(file, len(some)), numbers, records]
                     yield pa.record_batch(columns, ["file", "number", "record"])
 
+    prepare_workers(spark)
     stored = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     schema = "file string, number long, record binary"
     return stored.select("path", "content").mapInArrow(split, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from eventlens.llm.documents import limit_arrow_batches
+from eventlens.llm.documents import prepare_workers
 from eventlens.llm.ragged import text_slices
 from eventlens.llm.warc.pages import Page, decode_content, read_html
 from eventlens.llm.warc.records import (
@@ -134,7 +134,7 @@ def derive_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     `problem` and `record`. `problem` notes a wrong digest or a body that cannot be decoded. A null,
     empty or unreadable record gives one row with only `problem`. A repeated one gives equal rows.
     """
-    limit_arrow_batches(records.sparkSession)
+    prepare_workers(records.sparkSession)
     added = StructType.fromDDL(COLUMNS)
     carried = [name for name in carry if name.lower() not in added.names]
     sources = records.select(*carried, F.nvl(F.col("record").cast("binary"), F.lit(b"")))
