@@ -30,12 +30,14 @@ SCORE_SLOPE = 4
 class Training:
     """The settings of a fit.
 
-    `max_texts` bounds the labelled texts that are learned from. The solver holds at most
-    `witnesses` toxic spans, and `spans_per_search` clean ones for the start and for each of at most
-    `searches` passes. `penalty` is the cost of a span inside the margin.
+    `max_texts` bounds the labelled texts that are learned from, and `max_alike` the copies of one
+    toxic text among them. The solver holds at most `witnesses` toxic spans, and `spans_per_search`
+    clean ones for the start and for each of at most `searches` passes. `penalty` is the cost of a
+    span inside the margin.
     """
 
     max_texts: int = 20_000
+    max_alike: int = 8
     decay: float = 0.7
     landmarks: int = 512
     penalty: float = 10.0
@@ -153,5 +155,5 @@ def train_toxicity_model(
     Only texts enter the model: ids serve to match the labels and to draw the sample.
     """
     with releasing_shuffles(docs.sparkSession):
-        sentences = label_sentences(labelled_sample(docs, labels, training.max_texts))
-        return fit_sentences(sentences, training)
+        sample = labelled_sample(docs, labels, training.max_texts)
+        return fit_sentences(label_sentences(sample, training.max_alike), training)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.documents import map_texts, texts_of
 from eventlens.llm.toxicity.spans import spans_of
 from eventlens.operators.joins import join_skewed
+from eventlens.operators.ranking import top_k_per_group
 from eventlens.sources.workspace import materialize
 
 SENTENCE_BREAK = r"\n|\x20(?<=\S\S[.!?]\x20)"
@@ -22,6 +23,9 @@ CLEAN_PRIOR = 2
 SHORTEST_STEM = 4
 WITNESS_LIFT, COMPANION_LIFT = 16, 24
 
+# Texts count as alike if they agree in any of this many least hashes of three spans in a row.
+MIN_HASHES = 3
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
     """`doc_id`, `text` and boolean `toxic` for at most `max_texts` ids, chosen by their hash.
@@ -49,6 +53,26 @@ def _sentences(labelled: DataFrame) -> DataFrame:
     return map_texts(sentences, listed_spans, "spans array<string>")
 
 
+def _without_floods(sentences: DataFrame, max_alike: int) -> DataFrame:
+    """Keep a toxic text only if it is among the first few of those that it is like.
+
+    Every word of a text with thousands of copies would otherwise look like an insult.
+    """
+    toxic, shingles = sentences.where("toxic"), F.greatest(F.size("spans") - 2, F.lit(1))
+
+    def least_hash(seed: int) -> Column:
+        def hashed(span: Column, at: Column) -> Column:
+            return F.xxhash64(F.lit(seed), span, F.get("spans", at + 1), F.get("spans", at + 2))
+
+        return F.min(F.array_min(F.transform(F.slice("spans", 1, shingles), hashed)))
+
+    hashes = F.array(*map(least_hash, range(MIN_HASHES)))
+    buckets = toxic.groupBy("doc_id").agg(F.explode(hashes).alias("bucket"))
+    places = top_k_per_group(buckets, ["bucket"], "doc_id", max_alike, ()).groupBy("doc_id").count()
+    kept = materialize(places.where(F.col("count") == MIN_HASHES).select("doc_id"), "kept")
+    return toxic.join(kept, "doc_id", "semi").unionByName(sentences.where(~F.col("toxic")))
+
+
 def _lift(toxic: Column, clean: Column, clean_per_toxic: float) -> Column:
     return toxic / (clean + CLEAN_PRIOR) * clean_per_toxic
 
@@ -81,7 +105,7 @@ def _singled_out(suspects: DataFrame, clean_per_toxic: float) -> DataFrame:
 
     These are each toxic text's strongest span, unless it is so weak that the label looks mistaken,
     and the spans that keep company with many different strongest spans. Counting those, not texts,
-    keeps the rare words of a much-copied toxic text from passing for insults.
+    keeps the rare words of a copied toxic text from passing for insults.
     """
     strongest = F.max(F.struct("lift", "span")).alias("strongest")
     leaders = materialize(suspects.groupBy("doc_id").agg(strongest), "leaders")
@@ -98,12 +122,13 @@ def _singled_out(suspects: DataFrame, clean_per_toxic: float) -> DataFrame:
     return leading.unionByName(companions.select("span", "lift")).distinct()
 
 
-def label_sentences(labelled: DataFrame) -> DataFrame:
+def label_sentences(labelled: DataFrame, max_alike: int) -> DataFrame:
     """One row per labelled sentence of the texts with `doc_id`, `text` and `toxic`.
 
-    Returns `toxic` and `spans`: all spans of a clean sentence, or the witness of a toxic one.
+    Returns `toxic` and `spans`: all spans of a clean sentence, or the witness of a toxic one. Of
+    toxic texts that are copies or near copies, about `max_alike` are used.
     """
-    sentences = materialize(_sentences(labelled), "sentences")
+    sentences = _without_floods(materialize(_sentences(labelled), "sentences"), max_alike)
     texts = dict(sentences.where(F.col("sentence") == 0).groupBy("toxic").count().collect())
     clean_per_toxic = texts.get(False, 0) / texts.get(True, 1)
 

@@ -92,13 +92,19 @@ def test_texts_without_letters_score_zero_and_an_empty_table_gives_no_rows(spark
     assert_rows(model.score(docs_frame(spark, [])), [])
 
 
-def test_only_the_insulting_sentences_of_a_much_copied_document_are_toxic(spark):
-    copied = "Quixotic zephyrs vex. You are an idiot. Jackdaws love sphinxes."
-    toxic = [copied] * 40 + [with_word(prose(n, 40), "idiot") for n in range(10)]
-    texts = [*toxic, *(prose(n, 40) for n in range(100, 400))]
+def test_a_third_of_the_texts_being_near_copies_makes_no_other_word_an_insult(spark):
+    copied = f"Quixotic zephyrs vex. You are an idiot. {prose(1, 200)}"
+    others = [with_word(prose(n, 40), INSULTS[n % 2]) for n in range(10, 30)]
+    others.append("Zephyrs here. So stupid.")
+    toxic = [*(with_word(f"{copied} {n}", f"edit{n}") for n in range(200)), *others]
+    texts = [*toxic, *["Zephyrs blow."] * 8, *(prose(n, 40) for n in range(100, 470))]
     rows = [(n, text, n < len(toxic)) for n, text in enumerate(texts)]
-    sentences = label_sentences(frame(spark, rows, "doc_id long, text string, toxic boolean"))
-    assert_rows(sentences.where("toxic").select("spans"), [(["idiot"],)] * len(toxic))
+
+    def witnesses(max_alike: int) -> set[str]:
+        labelled = frame(spark, rows, "doc_id long, text string, toxic boolean")
+        return {row.spans[0] for row in label_sentences(labelled, max_alike).collect() if row.toxic}
+
+    assert witnesses(8) == {"idiot", "stupid"} and "zephyrs" in witnesses(len(toxic))
 
 
 def test_the_sample_is_bounded(spark):
