@@ -1,4 +1,4 @@
-"""Comparing tables as bags of rows."""
+"""Comparing tables as bags of rows, and reading their plans."""
 
 import math
 from pathlib import Path
@@ -66,3 +66,8 @@ def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFra
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement that may use the cross-checks' shared views."""
     return rows_of(duckdb_result(data_dir, with_shared_views(statement)))
+
+
+def explain(frame: DataFrame, mode: str = "formatted") -> str:
+    """The text that `frame.explain` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)

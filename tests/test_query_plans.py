@@ -15,6 +15,7 @@ from eventlens.presets import WINDOW
 from eventlens.reports.activity import activity_of
 from eventlens.sources.sinks import write_table
 from eventlens.sources.tables import DataFolder
+from tests.comparison import explain
 from tests.parallel import selected_cases, started
 
 QUERIES = named_queries()
@@ -25,11 +26,6 @@ BATCH_QUERIES = [name for name in QUERIES if not name.startswith("stream_")]
 JIT_LIMIT = 8000
 
 
-def explain(frame, mode: str = "formatted") -> str:
-    """The text that `frame.explain` would print."""
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
-
-
 def session_without_broadcasts(spark, settings: dict):
     """A separate session in which only a hint could make a join broadcast."""
     session = spark.newSession()
