@@ -1,7 +1,7 @@
 """Unit vectors as 8-bit codes, with bounds on what the rounding does to a cosine.
 
-A unit vector u is kept as û = scale * code, together with the length e of its own error u - û.
-Since u·v - û·v̂ = (u - û)·v + û·(v - v̂), and û is no longer than 1 + e, the Cauchy-Schwarz
+A unit vector u is kept as u' = scale * code, together with the length e of its own error u - u'.
+Since u·v - u'·v' = (u - u')·v + u'·(v - v'), and u' is no longer than 1 + e, the Cauchy-Schwarz
 inequality puts the cosine within e_u + e_v + e_u * e_v of the product of the codes and scales.
 """
 

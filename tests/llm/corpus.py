@@ -1,9 +1,13 @@
-"""Small corpora for the tests. Every text, address and number in them is made up."""
+"""Small, made-up corpora, and plain versions of what several tests compare with."""
 
 import os
 import random
+import re
+import string
 from pathlib import Path
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,8 +27,8 @@ ODD_TEXTS = [
     "Two WORDS",
     "  padded   with  spaces \n\n and lines\t ",
     "ÉCOLE École İstanbul ΣΊΣΥΦΟΣ straße",
-    "no break  em  wide　 next\u0085 unit\x1f end  x",
-    "emoji 😀😀 👩‍👩‍👧 and é marks ﻿�",
+    "no\u00a0break\u00a0 em\u2003 wide\u3000 next\u0085 unit\x1f end\u2028 x",
+    "emoji 😀😀 👩\u200d👩\u200d👧 and e\u0301 marks \ufeff\ufffd",
     "中文没有空格。日本語のテキストも。" * 40,
     "it's they're I'll 'quoted' don't 's",
     "before<|endoftext|>after <|endoftext|>  <|endoftext|> <|endoftext",
@@ -75,6 +79,29 @@ def library_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def plain_words(text: str | None) -> list[str]:
+    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    return re.findall(r"[^\x20\x09-\x0D]+", lowered)
+
+
+def signed(bits: int) -> int:
+    return bits - (bits >> 63 << 64)
+
+
+def plain_fingerprint(text: str | None, size: int) -> int:
+    words = plain_words(text)
+    starts = range(max(len(words) - size + 1, bool(words)))
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[n : n + size]).encode(), 42) for n in starts]
+    bits = [bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)]
+    return signed(sum(1 << bit for bit in bits))
+
+
+def vectors_near_the_threshold(count: int, dimensions: int) -> np.ndarray:
+    rng = np.random.default_rng(dimensions)
+    centres = rng.normal(size=(6, dimensions))[rng.integers(0, 6, count)]
+    return (centres + rng.normal(size=(count, dimensions)) * 0.36) * rng.lognormal(size=(count, 1))
+
+
 def least_reachable(nodes: list, is_linked) -> list[int]:
     """For each node, the index of the first node that links lead to, by trying all pairs."""
     firsts = [None] * len(nodes)

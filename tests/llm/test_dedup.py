@@ -2,42 +2,33 @@
 
 import math
 import random
-import re
-import string
 
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from eventlens.llm.dedup import simhash
 from eventlens.llm.dedup.embeddings import embedding_components
 from eventlens.llm.dedup.quantised import Tile, possible_pairs
 from eventlens.llm.dedup.simhash import AnchorCode, group_fingerprints, simhash_components
-from eventlens.llm.documents import WORD
 from tests.builders import frame
 from tests.comparison import assert_rows
-from tests.llm.corpus import docs_frame, least_reachable, odd_docs, prose, with_clashing_columns
-
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
+from tests.llm.corpus import (
+    docs_frame,
+    least_reachable,
+    odd_docs,
+    plain_fingerprint,
+    prose,
+    signed,
+    vectors_near_the_threshold,
+    with_clashing_columns,
+)
 
 
 def distance(one: int, other: int) -> int:
     return ((one ^ other) % 2**64).bit_count()
 
 
-def plain_fingerprint(text: str | None, size: int) -> int:
-    words = re.findall(WORD, (text or "").translate(LOWER))
-    starts = range(max(len(words) - size + 1, bool(words)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[n : n + size]).encode(), 42) for n in starts]
-    bits = [bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)]
-    return signed(sum(1 << bit for bit in bits))
-
-
 def walk_of_fingerprints(steps: int, bits: range = range(64)) -> set[int]:
     """Each lies 1 to 5 bits from an earlier one, so that many pairs are close to the threshold."""
     rng = random.Random(steps)
@@ -85,12 +76,6 @@ def test_a_crowded_anchor_is_split_into_small_cells(spark):
     assert cells.groupBy("cell").count().agg(F.max("count")).first()[0] < 3 * 200
 
 
-def vectors_near_the_threshold(count: int, dimensions: int) -> np.ndarray:
-    rng = np.random.default_rng(dimensions)
-    centres = rng.normal(size=(6, dimensions))[rng.integers(0, 6, count)]
-    return (centres + rng.normal(size=(count, dimensions)) * 0.36) * rng.lognormal(size=(count, 1))
-
-
 def is_usable(vector: list | None) -> bool:
     return any(vector or ()) and all(x is not None and math.isfinite(x) for x in vector)
 

@@ -2,8 +2,6 @@
 
 import math
 import random
-import re
-import string
 from collections import Counter
 
 import numpy as np
@@ -12,15 +10,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from eventlens.llm.documents import WORD
 from eventlens.llm.ngrams import mixture
 from eventlens.llm.ngrams.counts import pack_counts, unpack_counts
 from eventlens.llm.ngrams.scoring import score_documents
 from eventlens.llm.ragged import Ragged
 from tests.comparison import assert_rows, assert_same_table
-from tests.llm.corpus import docs_frame, odd_docs
-
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+from tests.llm.corpus import docs_frame, odd_docs, plain_words
 
 
 def chain_text(seed: int) -> str:
@@ -33,7 +28,7 @@ def chain_text(seed: int) -> str:
 
 
 def ngrams_of(text: str | None, order: int) -> list[tuple]:
-    words = re.findall(WORD, (text or "").translate(LOWER))
+    words = plain_words(text)
     padded = [*[" start"] * (order - 1), *words, " end"]
     return [tuple(padded[n : n + order]) for n in range(len(words) + 1)]
 

@@ -54,8 +54,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
 
 MASKED = {
     "😀 write to a.b@example.org, é": "😀 write to <EMAIL>, é",
-    "10.0.0.1﻿and 10.0.0.2": "<IP>﻿and <IP>",
-    "﻿4111 1111 1111 1111 or 4111 1111 1111 1112": "﻿<CARD> or 4111 1111 1111 1112",
+    "10.0.0.1\ufeffand 10.0.0.2": "<IP>\ufeffand <IP>",
+    "\ufeff4111 1111 1111 1111 or 4111 1111 1111 1112": "\ufeff<CARD> or 4111 1111 1111 1112",
     "overlap 4111111111111111@10.0.0.1 end": "overlap <EMAIL> end",
     "10.0.0.1+1 202 555 0143": "<IP><PHONE>",
     "GB82 WEST 1234 5698 7654 32 EUR": "<IBAN> EUR",

@@ -29,7 +29,7 @@ def plain_counts(text: str) -> tuple:
 
 
 def test_the_counts_are_the_plain_ones(spark):
-    rng, pieces = random.Random(1), [*"aAb#&<😀", *"    \n\n\t\r "]
+    rng, pieces = random.Random(1), [*"aAb#&<😀", *"    \n\n\t\r\u00a0"]
     distinct = [f"w{n}" for n in range(75)]
     borderline = [distinct[:49], distinct[:50], distinct + distinct[:25], distinct + distinct[:26]]
     noise = ["".join(rng.choices(pieces, k=size)) for size in range(400)]

@@ -13,10 +13,14 @@ from eventlens.llm import queries, stages
 from eventlens.llm.documents import read_table
 from eventlens.llm.quality.signals import text_signals
 from tests.builders import frame
-from tests.comparison import assert_rows, assert_same_table
-from tests.llm.corpus import library_ids, library_tokenizer, prose
-from tests.llm.test_dedup import plain_fingerprint, vectors_near_the_threshold
-from tests.test_query_plans import explain
+from tests.comparison import assert_rows, assert_same_table, explain
+from tests.llm.corpus import (
+    library_ids,
+    library_tokenizer,
+    plain_fingerprint,
+    prose,
+    vectors_near_the_threshold,
+)
 
 # The address and the numbers are made up for the test.
 PRIVATE = "😀 +1 202 555 0143, 10.0.0.1 a@example.org ssn 078-05-1120"

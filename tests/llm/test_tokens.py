@@ -31,7 +31,7 @@ from tests.llm.corpus import (
 BYTE_BPE = TokenizerFile.read("byte_bpe_50k.json")
 LIBRARY = library_tokenizer()
 
-FRAGMENTS = [*"ab's1. \n\t  é😀中", "  ", " the", "ing", "<|endoftext|>", "<|", "aaaa"]
+FRAGMENTS = [*"ab's1. \n\t\u00a0\u2003é😀中", "  ", " the", "ing", "<|endoftext|>", "<|", "aaaa"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join)
 
 
@@ -145,7 +145,7 @@ def test_a_long_text_gives_batches_of_about_equal_bytes():
 def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
     # Deliberately corrupted for the test.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").alias("text"))
-    assert_rows(count_tokens(docs, BYTE_BPE), [(0, 5, len(library_ids(LIBRARY, "a�b")))])
+    assert_rows(count_tokens(docs, BYTE_BPE), [(0, 5, len(library_ids(LIBRARY, "a\ufffdb")))])
 
 
 def test_an_empty_table_gives_no_rows(spark):

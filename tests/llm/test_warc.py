@@ -87,7 +87,7 @@ def test_codings_and_character_sets_are_undone(spark):
         http(b"\xe9", "TEXT/HTML; charset=ISO-8859-1"): "é",
         http(b'<meta charset="koi8-r">\xc4\xc1', "text/html; charset=none"): "да",
         http("é".encode("utf-16"), "text/html; charset=ascii"): "é",
-        http(b"a\xffb"): "a�b",
+        http(b"a\xffb"): "a\ufffdb",
         http(b"<kept>  as is\r\n\r\nWARC/1.0", "text/plain"): "<kept>  as is\r\n\r\nWARC/1.0",
         http(b""): "",
         http(long_text.encode()): long_text.strip(),
