@@ -154,11 +154,14 @@ class ByteBpeEncoder(TokenizersEncoder):
                 token.encode() if number in added else token.translate(to_bytes).encode("latin-1")
             )
         self.spellings = Ragged.from_binary(pa.array(spellings, pa.binary()))
-        self._forget_words()
-
-    def _forget_words(self) -> None:
         self._words = pa.array([], pa.binary())
         self._word_ids = Ragged.from_binary(self._words, np.int32)
+        self._reused = np.zeros(0, bool)
+
+    def _forget_unused_words(self) -> None:
+        kept = np.flatnonzero(self._reused)
+        self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+        self._reused = np.zeros(len(kept), bool)
 
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode words as if they were running text, which spares the library a call for each."""
@@ -170,7 +173,7 @@ class ByteBpeEncoder(TokenizersEncoder):
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The row of `_word_ids` for each of these distinct words."""
         if self._words.nbytes > REMEMBERED_WORD_BYTES:
-            self._forget_words()
+            self._forget_unused_words()
         # The hash table is built over the batch's words, which are fewer than those remembered.
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
@@ -179,6 +182,7 @@ class ByteBpeEncoder(TokenizersEncoder):
         rows[rows < 0] = len(self._words) + np.arange(len(new_words))
         self._word_ids = self._word_ids.append(self._encode_words(Ragged.from_binary(new_words)))
         self._words = pa.concat_arrays([self._words, new_words])
+        self._reused = np.pad(self._reused | (places >= 0), (0, len(new_words)))
         return rows
 
     def encode(self, texts: Ragged) -> Ragged:
