@@ -1,6 +1,7 @@
 """Loading JSON exports into an event table, with a quarantine for the lines that do not fit."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,24 +32,25 @@ def quarantine_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, QUARANTINE, schema.QUARANTINE)
 
 
-def append_new_lines(table: Table, rows: DataFrame) -> None:
-    """Append the rows whose `line_id` is not stored yet, which also completes a broken append.
+def _unseen(lines: DataFrame, tables: list[Table]) -> DataFrame:
+    """The lines whose id is in none of the tables, which includes those of a broken append.
 
-    Ids rise with delivery, so the range filter lets Parquet skip nearly all of the table.
+    Ids rise with delivery, so the range filter lets Parquet skip nearly all of a table.
     """
-    lowest, highest = rows.agg(F.min("line_id"), F.max("line_id")).first()
-    if lowest is not None:
-        stored = table.read().select("line_id").where(F.col("line_id").between(lowest, highest))
-        table.append(rows.join(stored, "line_id", "anti"))
+    lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    stored = reduce(DataFrame.union, (table.read().select("line_id") for table in tables))
+    return lines.join(stored.where(F.col("line_id").between(lowest, highest)), "line_id", "anti")
 
 
 def ingest_export_lines(lines: DataFrame, root: str, loaded_at: datetime | None = None) -> None:
-    """Put each line into the event table or the quarantine. Lines seen before add nothing."""
+    """Put each line into the event table or the quarantine. Lines seen before are skipped."""
     spark, rejected_payload = lines.sparkSession, F.when(F.isnotnull("reason"), F.col("payload"))
-    with cached(parse_export_lines(lines).withColumn("payload", rejected_payload)) as parsed:
-        events = good_events(parsed, utc_time(loaded_at or datetime.now(UTC)))
-        append_new_lines(ingested_table(spark, root), events)
-        append_new_lines(quarantine_table(spark, root), rejected_lines(parsed))
+    events, quarantine = ingested_table(spark, root), quarantine_table(spark, root)
+    new_lines = parse_export_lines(_unseen(lines, [events, quarantine]))
+    with cached(new_lines.withColumn("payload", rejected_payload)) as parsed:
+        events.append(good_events(parsed, utc_time(loaded_at or datetime.now(UTC))))
+        if not (rejected := rejected_lines(parsed)).isEmpty():
+            quarantine.append(rejected)
 
 
 def quarantine_export_lines(lines: DataFrame, root: str) -> DataFrame:
