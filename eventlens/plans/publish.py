@@ -114,14 +114,17 @@ def _prepare(rows: DataFrame, root: str, name: str, file_format: str = "parquet"
     return Replacement(table, rows)
 
 
-def _put_in_place(report: Replacement, window: ShardWindow, zone: str) -> DataFrame:
-    report.commit()
-    table = report.table
+def _stamped(table: Table, window: ShardWindow, zone: str) -> DataFrame:
     stamp = Stamp(window.period, zone, table.file_format, table.schema.jsonValue())
     files.write_json(table.spark, files.join(table.path, STAMP), asdict(stamp))
     return table.read()
 
 
+def _put_in_place(report: Replacement, window: ShardWindow, zone: str) -> DataFrame:
+    report.commit()
+    return _stamped(report.table, window, zone)
+
+
 def _void_manifest(spark: SparkSession, root: str) -> None:
     manifest = Table(spark, root, MANIFEST, MANIFEST_SCHEMA)
     manifest.overwrite(manifest.empty())
@@ -140,8 +143,9 @@ def _write_manifest(spark: SparkSession, root: str, window: ShardWindow, zone: s
         for name, report in REPORTS.items()
         if (stamp := stamp_of(spark, root, name))
     ]
-    manifest = reduce(DataFrame.unionByName, entries).coalesce(1)
-    return _put_in_place(_prepare(manifest, root, MANIFEST), window, zone)
+    manifest = Table(spark, root, MANIFEST, MANIFEST_SCHEMA)
+    manifest.overwrite(reduce(DataFrame.unionByName, entries).coalesce(1))
+    return _stamped(manifest, window, zone)
 
 
 def store_report(

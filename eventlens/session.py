@@ -23,8 +23,12 @@ DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
-# Local files are cheap to open, and smaller splits give every core a share of a small log.
-LOCAL_DEFAULTS = {"spark.sql.files.openCostInBytes": "1MB"}
+# Local files are cheap to open, and smaller splits give every core a share of a small log. Local
+# folders are listed faster directly than by a job with a task for each.
+LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "1MB",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
 
 # Adaptive execution merges small shuffle partitions but never splits those of an aggregate, so
 # shuffles start wide: this keeps a partition of a 10 TB shuffle near 300 MB.
