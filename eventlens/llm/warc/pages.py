@@ -25,6 +25,9 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
 
+# Eight digits are already beyond Unicode, and thousands would be more than Python converts.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Page(NamedTuple):
     """`text` has one line per block. `links` are pairs of element and address, as written."""
@@ -50,10 +53,14 @@ def decode_content(content: bytes, content_type: str) -> str:
     return content.decode("utf-8", "replace")
 
 
+def _unescaped(text: str) -> str:
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text))
+
+
 def _address(attributes: str, wanted: str) -> str:
     for name, *value in ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return unescape("".join(value)).strip()
+            return _unescaped("".join(value)).strip()
     return ""
 
 
@@ -70,8 +77,8 @@ def read_html(html: str) -> Page:
             if element in LINKS and (address := _address(attributes, LINKS[element])):
                 links.append((element, address))
         elif title is None and raw_element and raw_element.lower() == "title":
-            title = " ".join(unescape(content).split())
+            title = " ".join(_unescaped(content).split())
             pieces.append(f"\0{content}\0")
     pieces.append(html[position:])
-    lines = (" ".join(block.split()) for block in unescape("".join(pieces)).split("\0"))
+    lines = (" ".join(block.split()) for block in _unescaped("".join(pieces)).split("\0"))
     return Page("\n".join(filter(None, lines)), title, tuple(links))

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zlib
 from email.parser import BytesHeaderParser
 
@@ -120,6 +121,20 @@ def test_odd_records_give_a_stated_result(spark):
     assert_rows(derived(spark, []), [])
 
 
+def test_no_damage_stops_the_job(spark):
+    rng, damaged = random.Random(1), []
+    charsets = ["utf-7", "idna", "hex", "utf-16", "punycode", "undefined"]
+    headers = ["Transfer-Encoding: chunked", "Content-Encoding: deflate", "X: y"]
+    for number in range(3000):
+        kind = f"text/html; charset={rng.choice(charsets)}"
+        block = http(f"-5\r\n+2AA-{PAGE}".encode(), kind, rng.choice(headers))
+        data = bytearray(record(number, block))
+        for _ in range(rng.randrange(6)):
+            data[rng.randrange(40, len(data))] = rng.choice(b"\0\r\n :<>&#\"=\xff9")
+        damaged.append(bytes(data))
+    assert derived(spark, damaged).select("n").distinct().count() == len(damaged)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -130,6 +145,7 @@ def test_odd_records_give_a_stated_result(spark):
         ("<p title=it's>one</p><p>it's two", "one\nit's two"),
         ("<titles>not a title</titles>", "not a title"),
         pytest.param("x" + "<a b='" * 200_000, "x", id="unclosed tags"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'1' * 5000};", "A\ufffd", id="long references"),
     ],
 )
 def test_broken_markup(html, text):
