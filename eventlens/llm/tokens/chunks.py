@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from eventlens.llm.ragged import Ragged
-from eventlens.llm.tokens.vocabulary import ByteBpeEncoder, word_starts
+from eventlens.llm.tokens.vocabulary import ENDS_WHITE_SPACE, ByteBpeEncoder
 
 # The gear hash adds a fixed random number per byte and shifts by one bit, so its 16 bits depend on
 # the last 16 bytes alone.
@@ -35,6 +35,14 @@ def hash_chunks(chunks: Ragged) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(chunks)).view(np.int64)
 
 
+def _word_starts(text: np.ndarray) -> np.ndarray:
+    """For each place from before the first byte to after the last: does a space end a word here?"""
+    starts = np.zeros(len(text) + 1, bool)
+    spaces = np.flatnonzero(text[1:] == ord(" "))
+    starts[spaces[~ENDS_WHITE_SPACE[text[spaces]]] + 1] = True
+    return starts
+
+
 def _splice(ids: Ragged, starts: np.ndarray, ends: np.ndarray, fresh: Ragged) -> Ragged:
     """Put the rows of `fresh` in place of the given ascending ranges of ids."""
     source_starts, source_ends = np.empty((2, 2 * len(fresh) + 1), np.int64)
@@ -57,7 +65,7 @@ def repair_joins(ids: Ragged, joins: np.ndarray, encoder: ByteBpeEncoder) -> Rag
     if not len(joins):
         return ids
     spelled = encoder.spellings.take(ids.values)
-    is_border = word_starts(spelled.values)[spelled.offsets]
+    is_border = _word_starts(spelled.values)[spelled.offsets]
     is_border[ids.offsets] = True
     borders = np.flatnonzero(is_border)
     rows = np.searchsorted(ids.offsets, joins, "right") - 1

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from array import array
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
@@ -62,14 +63,6 @@ class TokenizerFile:
             raise ValueError(f"{self.name} is not a plain byte-level BPE tokenizer")
 
 
-def word_starts(text: np.ndarray) -> np.ndarray:
-    """For each place from before the first byte to after the last: does a space end a word here?"""
-    starts = np.zeros(len(text) + 1, bool)
-    spaces = np.flatnonzero(text[1:] == ord(" "))
-    starts[spaces[~ENDS_WHITE_SPACE[text[spaces]]] + 1] = True
-    return starts
-
-
 class Encoder:
     """Encodes rows of UTF-8 bytes without begin or end tokens, truncation or padding."""
 
@@ -141,6 +134,30 @@ def _byte_of_character() -> dict[int, int]:
     }
 
 
+class _SafeCuts:
+    """Places at which the byte-level split pattern starts afresh, whatever lies around them.
+
+    These are before white space that ends a word (flag 1), and before punctuation that follows a
+    letter (flag 2). A `reserved` character may be inside an added token, so none is cut off.
+    """
+
+    def __init__(self, reserved: str):
+        def among(characters: str) -> np.ndarray:
+            return np.isin(np.arange(256), list(characters.encode())).astype(np.uint8)
+
+        after = among(string.whitespace) + 2 * among(string.punctuation)
+        self._before = bytes(~ENDS_WHITE_SPACE + 2 * among(string.ascii_letters))
+        self._after = bytes(after * (1 - among(reserved)))
+
+    def places(self, text: np.ndarray) -> np.ndarray:
+        """For each place from before the first byte to after the last, whether it is safe."""
+        before = np.frombuffer(text.tobytes().translate(self._before), np.uint8)
+        after = np.frombuffer(text.tobytes().translate(self._after), np.uint8)
+        safe = np.zeros(len(text) + 1, bool)
+        safe[1:-1] = before[:-1] & after[1:]
+        return safe
+
+
 class ByteBpeEncoder(TokenizersEncoder):
     """A byte-level BPE. The library is asked only for words that were not seen lately."""
 
@@ -154,6 +171,7 @@ class ByteBpeEncoder(TokenizersEncoder):
                 token.encode() if number in added else token.translate(to_bytes).encode("latin-1")
             )
         self.spellings = Ragged.from_binary(pa.array(spellings, pa.binary()))
+        self._cuts = _SafeCuts("".join(token.content for token in added.values()))
         self._words = pa.array([], pa.binary())
         self._word_ids = Ragged.from_binary(self._words, np.int32)
         self._reused = np.zeros(0, bool)
@@ -165,7 +183,7 @@ class ByteBpeEncoder(TokenizersEncoder):
 
     def _encode_words(self, words: Ragged) -> Ragged:
         """Encode words as if they were running text, which spares the library a call for each."""
-        apart = ~word_starts(words.values)[words.offsets]
+        apart = ~self._cuts.places(words.values)[words.offsets]
         apart[::WORDS_PER_TEXT] = True
         ids = super().encode(words.merge(np.flatnonzero(apart))).values
         return Ragged(ids, np.searchsorted(offsets_of(self.spellings.lengths[ids]), words.offsets))
@@ -189,7 +207,7 @@ class ByteBpeEncoder(TokenizersEncoder):
         """The ids of each text."""
         if not self.splits_words:
             return super().encode(texts)
-        starts = word_starts(texts.values)
+        starts = self._cuts.places(texts.values)
         starts[texts.offsets] = True
         borders = np.flatnonzero(starts)
         words = Ragged(texts.values, borders).to_binary().dictionary_encode()

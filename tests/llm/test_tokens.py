@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from eventlens.llm.ragged import Ragged, balanced_slices
-from eventlens.llm.tokens import encoding
+from eventlens.llm.tokens import encoding, vocabulary
 from eventlens.llm.tokens.chunks import cut_chunks, repair_joins
 from eventlens.llm.tokens.counting import count_tokens, split_long_texts
 from eventlens.llm.tokens.encoding import decode_ids, encode_documents
@@ -32,6 +32,7 @@ BYTE_BPE = TokenizerFile.read("byte_bpe_50k.json")
 LIBRARY = library_tokenizer()
 
 FRAGMENTS = [*"ab's1. \n\t\u00a0\u2003é😀中", "  ", " the", "ing", "<|endoftext|>", "<|", "aaaa"]
+FRAGMENTS += [*",\r\x0b\x1c", "'ll", "endoftext", "|>"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=12).map("".join)
 
 
@@ -55,6 +56,13 @@ def test_encoding_word_by_word_gives_the_library_ids(texts):
     assert encoder_of(BYTE_BPE).decode(ids).to_pylist() == texts
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(vocabulary, "REMEMBERED_WORD_BYTES", 3000)
+    for text in (prose(seed, 200) for seed in range(20)):
+        ids = encoder_of(BYTE_BPE).encode(as_rows([text]))
+        assert ids.values.tolist() == library_ids(LIBRARY, text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(tricky_texts, min_size=1, max_size=6), min_size=1, max_size=4))
 def test_joins_are_mended_wherever_a_text_was_cut(parts_of_texts):
