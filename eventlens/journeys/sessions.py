@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.events import count_named, named, present, revenue, sums
 from eventlens.functions.params import param
 from eventlens.operators.ordering import number_rows
-from eventlens.operators.timeline import Running, running_totals
+from eventlens.operators.timeline import Running, stretch_totals
 from eventlens.vocabulary import ADD_TO_CART, PURCHASE, SEARCH, SESSION_START, TIME, USER
 
 
@@ -30,15 +30,9 @@ def session_summaries(events: DataFrame) -> DataFrame:
         "orders": count_named(PURCHASE),
         "revenue": revenue(),
     }
-    moments = running_totals(
-        events.where(present(USER, TIME)),
-        [USER],
-        TIME,
-        {"started": Running(F.max, F.when(named(SESSION_START), F.col(TIME)))},
-        measures=[measure.alias(name) for name, measure in measures.items()],
-    )
-    sessions = moments.where(present("started")).groupBy(USER, "started")
-    return sessions.agg(F.max(TIME).alias("ended"), *sums(*measures))
+    latest = Running(F.max, F.when(named(SESSION_START), F.col(TIME)))
+    sessions = stretch_totals(events.where(present(USER, TIME)), [USER], TIME, latest, measures)
+    return sessions.withColumnsRenamed({"start": "started", TIME: "ended"})
 
 
 def session_entry_conversion(events: DataFrame) -> DataFrame:
@@ -54,17 +48,9 @@ def session_entry_conversion(events: DataFrame) -> DataFrame:
         F.bitwise_not(TIME), F.isnull("entry"), "entry", F.isnull("platform"), "platform"
     )
     outcomes = {"carts": count_named(ADD_TO_CART), "orders": count_named(PURCHASE)}
-    moments = running_totals(
-        relevant,
-        [USER],
-        TIME,
-        {"start": Running(F.min, F.when(named(SESSION_START), start))},
-        measures=[revenue().alias("revenue"), *(count.alias(n) for n, count in outcomes.items())],
-    )
+    latest = Running(F.min, F.when(named(SESSION_START), start))
     return (
-        moments.where(present("start"))
-        .groupBy(USER, "start")
-        .agg(*sums(*outcomes, "revenue"))
+        stretch_totals(relevant, [USER], TIME, latest, {**outcomes, "revenue": revenue()})
         .groupBy("start.platform", "start.entry")
         .agg(
             F.count("*").alias("sessions"),

@@ -112,6 +112,43 @@ def running_totals(
     )
 
 
+def stretch_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    start: Running,
+    measures: Mapping[str, Column],
+    *,
+    slice_length: int = SLICE,
+) -> DataFrame:
+    """One row per key and stretch of time: its `start`, its last `time` and its additive measures.
+
+    A stretch lasts while the running minimum or maximum `start` stays the same; rows before its
+    first value belong to none. The rows are read once. Only the parts of stretches at the two ends
+    of a slice travel along the key, since those between them are already whole.
+    """
+    totals = [F.max(time).alias(time), *(F.sum(name).alias(name) for name in measures)]
+    running, so_far = start.combine("start"), _within_slice(keys, time)
+    whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside = F.when(running.over(so_far) != running.over(whole_slice), F.col("_slice"))
+    named = [measure.alias(name) for name, measure in measures.items()]
+    parts = (
+        rows.groupBy(*keys, time)
+        .agg(start.combine(start.value).alias("start"), *named)
+        .withColumn("_slice", floor_div(F.col(time), slice_length))
+        .withColumns({"start": running.over(so_far), "_inside": inside})
+        .groupBy(*keys, "_slice", "_inside", "start")
+        .agg(*totals)
+    )
+    return (
+        parts.withColumn("start", running.over(Window.partitionBy(*keys, "_inside").orderBy(time)))
+        .where(F.isnotnull("start"))
+        .groupBy(*keys, "_inside", "start")
+        .agg(*totals)
+        .drop("_inside")
+    )
+
+
 def with_successor(
     rows: DataFrame,
     keys: Sequence[str],

@@ -47,6 +47,18 @@ def test_running_totals(spark, slice_length):
     assert_rows(timeline.running_totals(table, ["key"], "time", running, **options), expected)
 
 
+@any_slicing
+def test_stretch_totals(spark, slice_length):
+    rows, stretches = random_rows(), {}
+    for key, now, _ in rows:
+        if starts := [time for time, kind in rows_with(rows, key) if kind == 1 and time <= now]:
+            stretches.setdefault((key, max(starts)), []).append(now)
+    latest = Running(F.max, F.when(F.col("kind") == 1, F.col("time")))
+    table, size = frame(spark, rows, COLUMNS), {"size": F.count("*")}
+    found = timeline.stretch_totals(table, ["key"], "time", latest, size, slice_length=slice_length)
+    assert_rows(found, [(*stretch, max(times), len(times)) for stretch, times in stretches.items()])
+
+
 @any_slicing
 def test_nearest_times(spark, slice_length):
     rows, expected = random_rows(), []

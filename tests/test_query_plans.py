@@ -25,6 +25,8 @@ BATCH_QUERIES = [name for name in QUERIES if not name.startswith("stream_")]
 # The JVM does not compile a method of more bytes than this, which slows it down tenfold.
 JIT_LIMIT = 8000
 
+TIMELINE_SCANS = {"heavy_user_days": 2, "session_entry_conversion": 1, "session_summaries": 1}
+
 
 def session_without_broadcasts(spark, settings: dict):
     """A separate session in which only a hint could make a join broadcast."""
@@ -105,10 +107,10 @@ def test_every_step_has_only_equi_joins_and_compilable_code(request, steps, name
         assert all(0 < size < JIT_LIMIT for size in sizes), sizes
 
 
-@pytest.mark.parametrize("name", ["heavy_user_days", "session_entry_conversion"])
+@pytest.mark.parametrize("name", TIMELINE_SCANS)
 def test_a_timeline_query_scans_the_log_only_for_its_timeline(request, steps, name):
     plans = "".join(plan for plan, _ in steps.pop(request.node.nodeid).result())
-    assert len(re.findall(r"FileScan parquet \[\S*event_name", plans)) == 2
+    assert len(re.findall(r"FileScan parquet \[\S*event_name", plans)) == TIMELINE_SCANS[name]
 
 
 def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark):
