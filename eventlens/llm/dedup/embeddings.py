@@ -1,14 +1,16 @@
 """Near-duplicate embeddings, found exactly by products of 8-bit tiles.
 
-Vectors are dealt into tiles by a hash of their id, so a group of copies is spread over all tiles.
-Every two tiles meet once, as 8-bit codes, and name the vectors that may have a partner there. Only
-those vectors follow in full precision, and only the pairs that the error bounds leave in doubt are
-computed again. No pair leaves a task: it returns counts of links and a spanning forest.
+Equal vectors are merged and searched once. The rest are dealt into tiles by a hash of their id, so
+a group of near copies is spread over all tiles. Every two tiles meet once, as 8-bit codes, where
+the error bounds settle nearly all pairs. Only the vectors of the pairs left in doubt follow in full
+precision. No pair leaves a task: it returns counts of links and a spanning forest.
 
-Every pair is screened, so the work grows with the square of the number of vectors, while the memory
-of a task depends on the size of a tile alone.
+Every pair is screened, so the work grows with the square of the number of distinct vectors, while
+the memory of a task depends on the size of a tile alone.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,11 @@ from eventlens.sources.workspace import ScratchTable, materialize
 TILE_ROWS = 4096
 MEETING = ("dimensions", "low", "high")
 
+PACKED = """dimensions int, tile int,
+ids binary, copies binary, codes binary, scales binary, errors binary"""
+LINKS = "vec_id long, n_links long, root long"
+SCREENED = f"{LINKS}, doubtful boolean, dimensions int, low int, high int"
+
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
@@ -38,58 +45,104 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _pack_tile(rows: pa.Table) -> pa.Table:
-    arrays = {"ids": rows["vec_id"].to_numpy(), **Tile.of(_matrix(rows))._asdict()}
+    arrays = {"ids": rows["vec_id"].to_numpy(), "copies": rows["copies"].to_numpy()}
+    arrays |= Tile.of(_matrix(rows))._asdict()
     packed = {name: [array.tobytes()] for name, array in arrays.items()}
     return pa.table({"dimensions": rows["dimensions"][:1], "tile": rows["tile"][:1], **packed})
 
 
-def _unpack_tile(row: dict) -> tuple[np.ndarray, Tile]:
-    ids = np.frombuffer(row["ids"], np.int64)
-    codes = np.frombuffer(row["codes"], np.int8).reshape(len(ids), -1)
-    return ids, Tile(codes, np.frombuffer(row["scales"]), np.frombuffer(row["errors"]))
+def _unpack_tile(row: dict) -> Tile:
+    codes = np.frombuffer(row["codes"], np.int8).reshape(-1, row["dimensions"])
+    return Tile(codes, np.frombuffer(row["scales"]), np.frombuffer(row["errors"]))
+
+
+def _meet(tiles: Sequence[Tile], threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The possible pairs within one tile or between two, whose rows are numbered end to end."""
+    first_right = len(tiles[0].codes) * (len(tiles) - 1)
+    for one, other, sure in possible_pairs(tiles[0], tiles[-1], threshold):
+        yield one, other + first_right, sure
+
+
+def _tally(ids: np.ndarray, copies: np.ndarray, links: Iterable[tuple]) -> dict[str, np.ndarray]:
+    """How many rows each vector links to, copies included, and the root of its tree of links."""
+    forest, counts = Forest(len(ids)), np.zeros(len(ids), np.int64)
+    for one, other in links:
+        np.add.at(counts, one, copies[other])
+        np.add.at(counts, other, copies[one])
+        forest.link(one, other)
+    return {"vec_id": ids, "n_links": counts, "root": ids[forest.roots]}
+
+
+def _screen(meeting: pa.Table, threshold: float) -> pa.Table:
+    """Mark the vectors of pairs in doubt, and tally every link that is not between two of them."""
+    sides = meeting.to_pylist()
+    tiles = [_unpack_tile(side) for side in sides]
+    ids, copies = (
+        np.frombuffer(b"".join(side[name] for side in sides), np.int64)
+        for name in ("ids", "copies")
+    )
+    linked, doubtful = np.zeros((2, len(ids)), bool)
+    for one, other, sure in _meet(tiles, threshold):
+        linked[one[sure]] = linked[other[sure]] = True
+        doubtful[one[~sure]] = doubtful[other[~sure]] = True
+
+    def sure_links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows = np.flatnonzero(linked)
+        parts = list(map(Tile.take, tiles, np.split(linked, [len(tiles[0].codes)])))
+        for one, other, sure in _meet(parts, threshold):
+            sure &= ~(doubtful[rows[one]] & doubtful[rows[other]])
+            yield rows[one[sure]], rows[other[sure]]
+
+    found = _tally(ids, copies, sure_links() if linked.any() else ())
+    place = {name: pa.repeat(meeting[name][0], len(ids)) for name in MEETING}
+    return pa.table({**found, "doubtful": doubtful, **place}).filter(linked | doubtful)
+
+
+def _settle(meeting: pa.Table, threshold: float) -> pa.Table:
+    """Tally the links between the vectors that one meeting left in doubt."""
+    meeting = meeting.sort_by([("tile", "ascending"), ("vec_id", "ascending")])
+    vectors = _matrix(meeting)
+    sides = np.split(vectors, np.flatnonzero(np.diff(meeting["tile"].to_numpy())) + 1)
 
+    def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for one, other, linked in _meet([Tile.of(side) for side in sides], threshold):
+            doubtful = np.flatnonzero(~linked)
+            batches = 1 + len(doubtful) * vectors.shape[1] // PRODUCTS_AT_ONCE
+            for some in np.array_split(doubtful, batches):
+                linked[some] = exact_cosines(vectors[one[some]], vectors[other[some]]) >= threshold
+            yield one[linked], other[linked]
 
-def _screen(tiled: DataFrame, tiles: int, threshold: float) -> DataFrame:
-    """For each meeting of two tiles, the ids of the vectors that may have a partner in it."""
+    found = _tally(meeting["vec_id"].to_numpy(), meeting["copies"].to_numpy(), links())
+    return pa.table(found).filter(found["n_links"] > 0)
 
-    def suspects(meeting: pa.Table) -> pa.Table:
-        sides = [_unpack_tile(row) for row in meeting.to_pylist()]
-        (left_ids, left), (right_ids, right) = sides[0], sides[-1]
-        on_left, on_right = np.zeros(len(left_ids), bool), np.zeros(len(right_ids), bool)
-        for one, other, _ in possible_pairs(left, right, threshold):
-            on_left[one] = on_right[other] = True
-        ids = np.union1d(left_ids[on_left], right_ids[on_right])
-        keys = meeting.select(MEETING).take(np.zeros(len(ids), int))
-        return keys.append_column("vec_id", pa.array(ids))
 
-    packed = "dimensions int, tile int, ids binary, codes binary, scales binary, errors binary"
+def _screened(tiled: DataFrame, tiles: int, threshold: float) -> DataFrame:
+    def screen(meeting: pa.Table) -> pa.Table:
+        return _screen(meeting, threshold)
+
     return (
-        tiled.groupBy("dimensions", "tile")
-        .applyInArrow(_pack_tile, packed)
+        tiled.withColumn("dimensions", F.size("embedding"))
+        .groupBy("dimensions", "tile")
+        .applyInArrow(_pack_tile, PACKED)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .groupBy(*MEETING)
-        .applyInArrow(suspects, "dimensions int, low int, high int, vec_id long")
+        .applyInArrow(screen, SCREENED)
     )
 
 
-def _settle(meeting: pa.Table, threshold: float) -> pa.Table:
-    """Each suspect's links within one meeting, and the root of its tree over those links."""
-    meeting = meeting.sort_by([("tile", "ascending"), ("vec_id", "ascending")])
-    ids, vectors, tiles = meeting["vec_id"].to_numpy(), _matrix(meeting), meeting["tile"].to_numpy()
-    first_right = np.searchsorted(tiles, tiles[-1])
-    right = Tile.of(vectors[first_right:])
-    left = Tile.of(vectors[:first_right]) if first_right else right
-
-    forest, links = Forest(len(ids)), np.zeros(len(ids), np.int64)
-    for one, other, linked in possible_pairs(left, right, threshold):
-        other, doubtful = other + first_right, np.flatnonzero(~linked)
-        batches = 1 + len(doubtful) * vectors.shape[1] // PRODUCTS_AT_ONCE
-        for some in np.array_split(doubtful, batches):
-            linked[some] = exact_cosines(vectors[one[some]], vectors[other[some]]) >= threshold
-        links += np.bincount(np.append(one[linked], other[linked]), minlength=len(ids))
-        forest.link(one[linked], other[linked])
-    return pa.table({"vec_id": ids, "n_links": links, "root": ids[forest.roots]}).filter(links > 0)
+def _search(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """The stored tallies of all meetings between the distinct vectors."""
+
+    def settle(meeting: pa.Table) -> pa.Table:
+        return _settle(meeting, threshold)
+
+    tiles = distinct.count() // tile_rows + 1
+    tiled = distinct.withColumn("tile", F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int"))
+    screened = materialize(_screened(tiled, tiles, threshold), "screened")
+    doubtful = screened.where("doubtful").select("vec_id", *MEETING).join(tiled, "vec_id")
+    settled = materialize(doubtful.groupBy(*MEETING).applyInArrow(settle, LINKS), "settled")
+    return settled.unionByName(screened.select(*settled.columns))
 
 
 def embedding_components(
@@ -104,26 +157,24 @@ def embedding_components(
     with nothing and is kept. Vectors of different lengths do not link. Rows that repeat an id count
     as one vector, the least of their usable ones, and each gets that vector's result.
     """
-
-    def settle(meeting: pa.Table) -> pa.Table:
-        return _settle(meeting, threshold)
-
+    if not -1 <= threshold <= 1:
+        raise ValueError("the threshold must be from -1 to 1")
     prepare_workers(embeddings.sparkSession)
     with ScratchTable(_usable_vectors(embeddings), "vectors") as vectors:
-        tiles = vectors.count() // tile_rows + 1
-        tile = F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).cast("int")
-        tiled = vectors.withColumn("tile", tile)
-        suspects = _screen(tiled.withColumn("dimensions", F.size("embedding")), tiles, threshold)
-        meetings = suspects.join(tiled, "vec_id").groupBy(*MEETING)
-        settled = meetings.applyInArrow(settle, "vec_id long, n_links long, root long")
-        links = materialize(settled, "links")
-
-    counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    roots = connected_components(links, "vec_id", "root").withColumnRenamed("node", "vec_id")
-    ids = embeddings.select(F.col("vec_id").cast("long"))
-    return join_skewed(ids, counts.join(roots, "vec_id", "left"), ["vec_id"], "left").select(
+        merged = vectors.groupBy("embedding").agg(F.min("vec_id"), F.count("*"))
+        with ScratchTable(merged.toDF("embedding", "vec_id", "copies"), "distinct") as distinct:
+            copied = distinct.where(F.col("copies") > 1).withColumnRenamed("vec_id", "node")
+            twins = join_skewed(vectors, copied, ["embedding"]).drop("embedding")
+            twins, links = materialize(twins, "twins"), _search(distinct, threshold, tile_rows)
+
+    counts = links.groupBy(F.col("vec_id").alias("node")).agg(F.sum("n_links").alias("n_links"))
+    nodes = counts.join(connected_components(links, "vec_id", "root"), "node", "left")
+    rows = join_skewed(embeddings.select(F.col("vec_id").cast("long")), twins, ["vec_id"], "left")
+    rows = rows.withColumn("node", F.coalesce("node", "vec_id"))
+    component = F.coalesce("root", "node")
+    return join_skewed(rows, nodes, ["node"], "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("root", "vec_id").alias("component_id"),
-        F.col("root").isNull().alias("kept"),
+        (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

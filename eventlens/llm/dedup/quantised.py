@@ -54,6 +54,10 @@ class Tile(NamedTuple):
         errors = np.linalg.norm(units - scales[:, None] * codes, axis=1) + ROUNDING
         return cls(codes, scales, errors)
 
+    def take(self, rows: np.ndarray) -> "Tile":
+        """The tile of the chosen vectors."""
+        return Tile(self.codes[rows], self.scales[rows], self.errors[rows])
+
 
 def possible_pairs(
     left: Tile, right: Tile, threshold: float

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm.dedup import simhash
+from eventlens.llm.dedup import embeddings, simhash
 from eventlens.llm.dedup.embeddings import embedding_components
 from eventlens.llm.dedup.quantised import Tile, possible_pairs
 from eventlens.llm.dedup.simhash import AnchorCode, group_fingerprints, simhash_components
@@ -124,6 +124,28 @@ def test_embeddings_link_exactly_as_in_double_precision(spark, tile_rows):
     assert [links for _, links, *_ in expected[220:226]] == [1, 1, 0, 2, 2, 2]
 
 
+def test_floods_of_equal_vectors_are_counted_without_being_paired(spark):
+    directions = F.lit([[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-0.0, 1.0]])
+    vector = directions[(F.col("id") % 4).cast("int")]
+    table = spark.range(400_000).select("id", vector).toDF("vec_id", "embedding")
+    found = embedding_components(table)
+    groups = found.groupBy("component_id", "n_links").agg(F.count("*"), F.count_if("kept"))
+    assert_rows(groups, [(0, 199_999, 200_000, 1), (2, 199_999, 200_000, 1)])
+
+
+def test_near_copies_are_linked_by_their_codes_alone(spark):
+    vectors = 1 + np.random.default_rng(1).normal(size=(90, 32)) * 0.05
+    rows = [(n, vector, 1, n % 3) for n, vector in enumerate(vectors.tolist())]
+    tiled = frame(spark, rows, "vec_id long, embedding array<double>, copies long, tile int")
+    screened = embeddings._screened(tiled, 3, 0.9).groupBy("vec_id", "doubtful").sum("n_links")
+    assert_rows(screened, [(n, False, 89) for n in range(90)])
+
+
+def test_a_threshold_that_no_cosine_reaches_is_refused(spark):
+    with pytest.raises(ValueError, match="threshold"):
+        embedding_components(frame(spark, [], "vec_id long, embedding array<float>"), 1.1)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(simhash_components(docs_frame(spark, [])), [])
     assert_rows(embedding_components(frame(spark, [], "vec_id long, embedding array<float>")), [])
