@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.operators.prefilter import may_be_in
 from eventlens.operators.ranking import first_row_per_key
 from eventlens.sources import schema
 from eventlens.sources.sinks import write_table
@@ -21,6 +22,16 @@ def event_fingerprint() -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def may_have_copies(events: DataFrame) -> Column:
+    """True for each of these events that has a copy among them, and for few others.
+
+    Finding them shuffles a hash per event, not the event.
+    """
+    hashed = F.xxhash64(*RECORDED)
+    repeated = events.groupBy(hashed.alias("hashed")).count().where(F.col("count") > 1)
+    return may_be_in(repeated.select("hashed"), hashed)
+
+
 def without_copies(events: DataFrame, first_by: str = "loaded_at") -> DataFrame:
     """Of each set of copies, the row that is first by one column, then by load time and shard."""
     order = dict.fromkeys([first_by, "loaded_at", "shard_date", "event_date"])

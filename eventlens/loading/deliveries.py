@@ -6,12 +6,13 @@ log and that table. So no write depends on the files it replaces, and any can be
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.events import revenue
 from eventlens.loading.ingest import ingest_export_lines, ingested_table
 from eventlens.operators.joins import join_null_safe
+from eventlens.operators.prefilter import may_be_in
 from eventlens.sources import schema
 from eventlens.sources.shard_versions import ShardedLog, ShardRecord, in_shards, list_versions
 from eventlens.sources.sinks import Table
@@ -35,6 +36,11 @@ def latest_deliveries(delivered: DataFrame) -> DataFrame:
     return latest.select(*IDENTITY, "row.*")
 
 
+def may_be_replaced(delivered: DataFrame) -> Column:
+    """True for each event that has the identity of one of these deliveries, and for few others."""
+    return may_be_in(delivered.select(*IDENTITY), *map(F.col, IDENTITY))
+
+
 def with_deliveries(events: DataFrame, delivered: DataFrame) -> DataFrame:
     """The events, with each identity's latest delivery in place of all its other versions."""
     latest = latest_deliveries(delivered)

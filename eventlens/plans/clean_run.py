@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from eventlens.functions.dates import REPORT_ZONE
 from eventlens.functions.events import purchase_measures, sums
 from eventlens.functions.numbers import or_zero
-from eventlens.loading.dedupe import event_fingerprint, without_copies
-from eventlens.loading.deliveries import IDENTITY, latest_deliveries, with_deliveries
+from eventlens.loading.dedupe import event_fingerprint, may_have_copies, without_copies
+from eventlens.loading.deliveries import (
+    IDENTITY,
+    latest_deliveries,
+    may_be_replaced,
+    with_deliveries,
+)
 from eventlens.loading.ingest import ingest_export_lines, ingested_table
 from eventlens.loading.intraday import FINAL, PROVISIONAL
 from eventlens.operators.joins import join_null_safe
+from eventlens.operators.prefilter import split
 from eventlens.plans.publish import publish_report_set
 from eventlens.sources.shard_versions import in_shards
-from eventlens.sources.sinks import partition_values, write_table
+from eventlens.sources.sinks import partition_values, rejoined, write_table
 from eventlens.sources.tables import DataFolder
 from eventlens.sources.window import ShardWindow
+from eventlens.sources.workspace import ScratchTable
 
 CLEAN_LOG = "clean_log"
 LEDGER = "ledger"
@@ -27,21 +34,26 @@ class LedgerError(RuntimeError):
     """The stored log does not hold the rows that the inputs account for."""
 
 
-def _movements(starting: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per shard `rows_in`, `replaced`, `delivered` and `copies`, from the inputs alone."""
+def _movements(starting: DataFrame, contested: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per shard `rows_in`, `replaced`, `delivered` and `copies`, from the inputs alone.
+
+    `contested` holds at least those starting rows that are replaced or have a copy.
+    """
     winners = latest_deliveries(delivered)
     hits = winners.select(*IDENTITY, F.lit(True).alias("is_replaced"))
-    marked = join_null_safe(starting, hits, IDENTITY, "left")
+    marked = join_null_safe(contested, hits, IDENTITY, "left")
     rows = marked.unionByName(winners, allowMissingColumns=True)
     tallies = rows.groupBy(event_fingerprint().alias("event"), "shard_date").agg(
-        F.count_if(F.isnull("line_id")).alias("rows_in"),
+        F.count_if(F.isnull("line_id")).alias("contested"),
         F.count("is_replaced").alias("replaced"),
         F.count("line_id").alias("delivered"),
     )
-    left = F.col("rows_in") - F.col("replaced") + F.col("delivered")
+    left = F.col("contested") - F.col("replaced") + F.col("delivered")
     home = F.min(F.when(left > 0, F.col("shard_date"))).over(Window.partitionBy("event"))
     counted = tallies.withColumn("copies", left - home.eqNullSafe(F.col("shard_date")).cast("long"))
-    return counted.groupBy("shard_date").agg(*sums("rows_in", "replaced", "delivered", "copies"))
+    changes = counted.groupBy("shard_date").agg(*sums("replaced", "delivered", "copies"))
+    sizes = starting.groupBy("shard_date").agg(F.count("*").alias("rows_in"))
+    return sizes.join(changes, "shard_date", "full")
 
 
 def _ledger(movements: DataFrame, log: DataFrame, final_shards: list[date]) -> DataFrame:
@@ -60,15 +72,22 @@ def publish_from_deliveries(
     are merged in, the others quarantined, and of each set of copies the one in the earliest shard
     stays. Nothing is published unless every shard of the stored log has exactly
     `rows_in - replaced + delivered - copies` events. A repeated run gives the same tables.
+
+    Only the rows that may be replaced or have a copy are shuffled; the rest are written as read.
     """
     ingest_export_lines(data.export_lines(), root)
     events, delivered = data.events(), ingested_table(data.spark, root).read()
     final_shards = partition_values(events, "shard_date")
     starting = events.unionByName(data.intraday_events().where(~in_shards(final_shards)))
 
-    clean = without_copies(with_deliveries(starting, delivered), first_by="shard_date")
-    log = write_table(clean, root, CLEAN_LOG, partition_by="shard_date")
-    ledger = write_table(_ledger(_movements(starting, delivered), log, final_shards), root, LEDGER)
+    repeated = may_have_copies(starting.unionByName(delivered.drop("line_id")))
+    suspects, untouched = split(starting, repeated | may_be_replaced(delivered))
+    with ScratchTable(suspects, "contested") as contested:
+        resolved = without_copies(with_deliveries(contested, delivered), first_by="shard_date")
+        clean = rejoined(untouched, resolved, "shard_date")
+        log = write_table(clean, root, CLEAN_LOG, partition_by="shard_date", rebalance=False)
+        movements = _movements(starting, contested, delivered)
+        ledger = write_table(_ledger(movements, log, final_shards), root, LEDGER)
     unbalanced = ledger.where("events != rows_in - replaced + delivered - copies")
     if shards := partition_values(unbalanced, "shard_date"):
         raise LedgerError(f"the stored log and its ledger differ on {', '.join(map(str, shards))}")

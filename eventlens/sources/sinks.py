@@ -5,13 +5,15 @@ Writes replace only `<root>/<name>` or partitions of it, never the root or its o
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.session import is_set
 from eventlens.sources import files
 
 # With these options every text reads back as it was written. In CSV, a null is an empty field
@@ -29,10 +31,33 @@ FORMAT_OPTIONS = {
     "json": {},
 }
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 64
+
+
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open per partition, instead of sorting and spilling its rows first.
+
+    A task that meets more than `OPEN_FILES` partitions sorts the rest of its rows.
+    """
+    if is_set(spark, OPEN_FILES_SETTING):
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, optionally partitioned by one date or integer column."""
+    """A stored table, optionally partitioned by one date or integer column.
+
+    Without `rebalance`, rows are not shuffled on their way in: each task writes a file for each
+    partition that it has rows of. That suits rows which come straight from a log's own files.
+    """
 
     spark: SparkSession
     root: str
@@ -40,6 +65,7 @@ class Table:
     schema: StructType
     partition_by: str | None = None
     file_format: str = "parquet"
+    rebalance: bool = True
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.name):
@@ -79,12 +105,11 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.save(self.path, mode="overwrite")
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._writer(rows).save(self.path, mode="append")
+        self._save(rows, "append")
 
     def replace_partitions(self, rows: DataFrame, covered: Iterable[object] = ()) -> None:
         """Replace the partitions that occur in `rows` and leave the others untouched.
@@ -95,8 +120,7 @@ class Table:
         stale = {str(value) for value in covered}
         if stale:
             stale &= set(self.partitions())
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
         if stale:
             stale -= {str(value) for value in partition_values(rows, self.partition_by)}
         for value in sorted(stale):
@@ -106,13 +130,13 @@ class Table:
     def _format(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*self.schema.names)
-        if not self.partition_by:
-            return self._format(rows)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        return self._format(balanced).partitionBy(self.partition_by)
+        if self.partition_by and self.rebalance:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        with nullcontext() if self.rebalance else writing_unsorted(rows.sparkSession):
+            self._format(rows).save(self.path, mode=mode, partitionBy=self.partition_by, **options)
 
 
 class Replacement:
@@ -138,6 +162,11 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def rejoined(untouched: DataFrame, reworked: DataFrame, partition_by: str) -> DataFrame:
+    """Both parts, for a table without `rebalance`. Only the reworked rows are gathered."""
+    return untouched.unionByName(reworked.hint("rebalance", partition_by), allowMissingColumns=True)
+
+
 def write_table(
     rows: DataFrame,
     root: str,
@@ -145,8 +174,9 @@ def write_table(
     *,
     partition_by: str | None = None,
     file_format: str = "parquet",
+    rebalance: bool = True,
 ) -> DataFrame:
     """Replace `<root>/<name>` with the rows and return what is stored there."""
-    table = Table(rows.sparkSession, root, name, rows.schema, partition_by, file_format)
+    table = Table(rows.sparkSession, root, name, rows.schema, partition_by, file_format, rebalance)
     table.overwrite(rows)
     return table.read()
