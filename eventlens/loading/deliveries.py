@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.events import revenue
 from eventlens.loading.ingest import ingest_export_lines, ingested_table
 from eventlens.operators.joins import join_null_safe
-from eventlens.operators.prefilter import may_be_in
+from eventlens.operators.prefilter import may_be_in, split
 from eventlens.sources import schema
 from eventlens.sources.shard_versions import ShardedLog, ShardRecord, in_shards, list_versions
-from eventlens.sources.sinks import Table
+from eventlens.sources.sinks import Table, rejoined
 from eventlens.vocabulary import TIME, USER
 
 MERGED = "merged_events"
@@ -26,7 +26,7 @@ IDENTITY = ("shard_date", TIME, "event_name", USER)
 
 def merged_table(spark: SparkSession, root: str) -> Table:
     """The merged events. Those that were delivered have a `line_id`."""
-    return Table(spark, root, MERGED, schema.DELIVERED_EVENTS, partition_by="shard_date")
+    return Table(spark, root, MERGED, schema.DELIVERED_EVENTS, "shard_date", rebalance=False)
 
 
 def latest_deliveries(delivered: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def upsert_delivered_events(
 ) -> DataFrame:
     """Merge the good lines into the stored copy of the log, and return that table.
 
-    Only the shards that got new deliveries or have changed in the log are written. Lines that are
-    not good go to the quarantine.
+    Only the shards that got new deliveries or have changed in the log are written, and of their
+    rows only those that may be replaced are shuffled. Lines that are not good go to the quarantine.
     """
     spark = lines.sparkSession
     ingest_export_lines(lines, root, loaded_at)
@@ -65,8 +65,10 @@ def upsert_delivered_events(
 
     with ShardRecord(spark, root, MERGED).catching_up(versions) as due:
         if due:
-            sources = (rows.where(in_shards(due)) for rows in (log.rows, ingested.read()))
-            table.replace_partitions(with_deliveries(*sources), covered=due)
+            events, arrived = (rows.where(in_shards(due)) for rows in (log.rows, ingested.read()))
+            suspects, untouched = split(events, may_be_replaced(arrived))
+            merged = rejoined(untouched, with_deliveries(suspects, arrived), "shard_date")
+            table.replace_partitions(merged, covered=due)
     return table.read()
 
 

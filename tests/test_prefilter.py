@@ -69,3 +69,7 @@ def test_copies_are_suspected_whatever_the_sign_of_a_zero_or_a_nan(spark):
 
 def test_a_clean_run_does_not_shuffle_the_log(spark, bulky_data, tmp_path):
     assert_right_with_little_shuffled(spark, "publish_from_deliveries", bulky_data, tmp_path)
+
+
+def test_merging_deliveries_does_not_shuffle_the_log(spark, bulky_data, tmp_path):
+    assert_right_with_little_shuffled(spark, "upsert_delivered_events", bulky_data, tmp_path)
