@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.prefilter import may_be_in
+from eventlens.operators.prefilter import may_be_in, split
 from eventlens.operators.ranking import first_row_per_key
 from eventlens.sources import schema
-from eventlens.sources.sinks import write_table
+from eventlens.sources.sinks import rejoined, write_table
 from eventlens.vocabulary import TIME, USER
 
 CLEAN = "clean_events"
@@ -39,8 +39,13 @@ def without_copies(events: DataFrame, first_by: str = "loaded_at") -> DataFrame:
 
 
 def dedupe_events(events: DataFrame, root: str) -> DataFrame:
-    """Write the clean event table, and count what it kept of each shard and event name."""
-    clean = write_table(without_copies(events), root, CLEAN, partition_by="shard_date")
+    """Write the clean event table, and count what it kept of each shard and event name.
+
+    Only the rows that may have a copy are shuffled and compared; the rest are written as read.
+    """
+    suspects, single = split(events.select(*schema.EVENTS.names), may_have_copies(events))
+    kept = rejoined(single, without_copies(suspects), "shard_date")
+    clean = write_table(kept, root, CLEAN, partition_by="shard_date", rebalance=False)
     keys = ["shard_date", "event_name"]
     rows = events.select(*keys, F.lit(False).alias("kept"))
     rows = rows.unionByName(clean.select(*keys, F.lit(True).alias("kept")))

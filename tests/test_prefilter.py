@@ -73,3 +73,7 @@ def test_a_clean_run_does_not_shuffle_the_log(spark, bulky_data, tmp_path):
 
 def test_merging_deliveries_does_not_shuffle_the_log(spark, bulky_data, tmp_path):
     assert_right_with_little_shuffled(spark, "upsert_delivered_events", bulky_data, tmp_path)
+
+
+def test_removing_copies_does_not_shuffle_the_log(spark, bulky_data, tmp_path):
+    assert_right_with_little_shuffled(spark, "dedupe_events", bulky_data, tmp_path)
