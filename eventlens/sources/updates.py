@@ -53,7 +53,7 @@ class TableUpdates:
         folder = files.join(table.root, "_updates", table.name)
         self.table = table
         self.journal = Journal(table.spark, files.join(folder, "journal"))
-        self._staged = Table(table.spark, folder, "staged", table.schema)
+        self._staged = Table(table.spark, folder, "staged", table.schema, rebalance=table.rebalance)
         self._change = files.join(self._staged.path, "_CHANGE")
         self._finish_staged_change()
 

@@ -45,6 +45,10 @@ class ScratchTable:
         frame.write.parquet(path, compression="zstd")
         self.rows = spark.read.schema(frame.schema).parquet(path)
 
+    def size(self) -> int:
+        """The bytes that it takes."""
+        return files.count_and_size(self.rows.sparkSession, self._folder.path)[1]
+
     def drop(self) -> None:
         """Free the space. Nothing may read `rows` afterwards."""
         self._folder.remove()

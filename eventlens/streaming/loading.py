@@ -1,17 +1,23 @@
 """Loading and de-duplicating events as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.loading.dedupe import event_fingerprint
+from eventlens.loading.dedupe import RECORDED, event_fingerprint
 from eventlens.loading.ingest import ingest_export_lines
-from eventlens.sources import schema
-from eventlens.sources.sinks import Table
-from eventlens.sources.updates import TableUpdates
-from eventlens.streaming.runner import drain, start
+from eventlens.operators.prefilter import may_be_in, split
+from eventlens.sources import files, schema
+from eventlens.sources.sinks import Table, rejoined
+from eventlens.sources.updates import BYTES_PER_FILE, TableUpdates
+from eventlens.sources.workspace import ScratchTable
+from eventlens.streaming.runner import checkpoint_folder, drain, start
 from eventlens.streaming.state import adaptively, growing_state
 
 UNIQUE_EVENTS = "unique_events"
+FINGERPRINTS = "event_fingerprints"
 
 
 def stream_ingest_export_lines(
@@ -27,20 +33,59 @@ def unique_events_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, root, UNIQUE_EVENTS, schema.EVENTS, partition_by="shard_date")
 
 
+def _bucket() -> Column:
+    return F.hash(*RECORDED)
+
+
+def _first_seen(batch: DataFrame) -> DataFrame:
+    """From a batch's events and its new fingerprints, one event for each of those fingerprints.
+
+    Where a bucket has as many new fingerprints as events, all its events are new and differ. Only
+    the events of the other buckets have to be matched with the fingerprints.
+    """
+    is_event = F.isnull("fingerprint")
+    events = batch.where(is_event).select(*schema.EVENTS.names)
+    buckets = batch.groupBy(F.coalesce("bucket", _bucket()).alias("bucket"))
+    surplus = buckets.agg(F.sum(F.when(is_event, 1).otherwise(-1)).alias("surplus"))
+    in_doubt = may_be_in(surplus.where(F.col("surplus") > 0).select("bucket"), F.col("bucket"))
+
+    suspects, firsts = split(events.withColumn("bucket", _bucket()), in_doubt)
+    new = batch.where(~is_event & in_doubt).select("fingerprint")
+    marked = suspects.withColumn("fingerprint", event_fingerprint())
+    matched = marked.dropDuplicates(["fingerprint"]).join(new, "fingerprint", "semi")
+    return rejoined(*(rows.select(*events.columns) for rows in (firsts, matched)), "shard_date")
+
+
 def stream_dedupe_events(events: DataFrame, root: str, *, once: bool = False) -> StreamingQuery:
     """Append each event to `unique_events` the first time it is seen, however late its copies come.
 
-    The state is 32 bytes per event, not the event itself. A batch is appended exactly once, with as
-    many files per shard as its size calls for.
+    The state is 32 bytes per event, not the event itself, and only these fingerprints are shuffled
+    to it. A batch is appended exactly once, by as many tasks as its size calls for.
+
+    Spark ties a checkpoint to its plan, so a stream that began by shuffling whole events to the
+    state goes on that way.
     """
+    whole_events = files.exists(events.sparkSession, checkpoint_folder(root, UNIQUE_EVENTS))
 
-    def append(firsts: DataFrame, batch_id: int) -> None:
-        updates = TableUpdates(unique_events_table(firsts.sparkSession, root))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table = unique_events_table(batch.sparkSession, root)
+        updates = TableUpdates(replace(table, rebalance=whole_events))
         if str(batch_id) in updates.journal:
-            drain(firsts)
+            drain(batch)
+        elif whole_events:
+            updates.append(str(batch_id), batch)
         else:
-            updates.append(str(batch_id), firsts)
+            scratch = ScratchTable(batch, "arrivals")
+            with scratch as stored:
+                writers = 1 + scratch.size() // BYTES_PER_FILE
+                updates.append(str(batch_id), _first_seen(stored).coalesce(writers))
 
-    firsts = events.withColumn("fingerprint", event_fingerprint()).dropDuplicates(["fingerprint"])
+    marked = events.withColumn("fingerprint", event_fingerprint())
+    if whole_events:
+        name, rows = UNIQUE_EVENTS, marked.dropDuplicates(["fingerprint"])
+    else:
+        marks = marked.select("fingerprint", _bucket().alias("bucket"))
+        arrived, new = events.select(*schema.EVENTS.names), marks.dropDuplicates(["fingerprint"])
+        name, rows = FINGERPRINTS, arrived.unionByName(new, allowMissingColumns=True)
     with growing_state(events.sparkSession):
-        return start(firsts.writeStream.foreachBatch(adaptively(append)), root, UNIQUE_EVENTS, once)
+        return start(rows.writeStream.foreachBatch(adaptively(append)), root, name, once)

@@ -12,10 +12,15 @@ from eventlens.streaming.state import small_state
 REFRESH_INTERVAL = "5 minutes"
 
 
+def checkpoint_folder(root: str, name: str) -> str:
+    """Where the query of this name keeps its progress and its state."""
+    return files.join(root, "_checkpoints", name)
+
+
 def start(writer: DataStreamWriter, root: str, name: str, once: bool) -> StreamingQuery:
     """Run every five minutes or, with `once`, over the waiting files and then stop."""
     trigger = {"availableNow": True} if once else {"processingTime": REFRESH_INTERVAL}
-    checkpoint = files.join(root, "_checkpoints", name)
+    checkpoint = checkpoint_folder(root, name)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -77,3 +77,7 @@ def test_merging_deliveries_does_not_shuffle_the_log(spark, bulky_data, tmp_path
 
 def test_removing_copies_does_not_shuffle_the_log(spark, bulky_data, tmp_path):
     assert_right_with_little_shuffled(spark, "dedupe_events", bulky_data, tmp_path)
+
+
+def test_removing_copies_from_a_stream_does_not_shuffle_its_events(spark, bulky_data, tmp_path):
+    assert_right_with_little_shuffled(spark, "stream_dedupe_events", bulky_data, tmp_path)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from eventlens.catalog import cross_check_sql, named_queries
 from eventlens.functions.dates import DAY, MINUTE
 from eventlens.functions.params import param_count
+from eventlens.loading.dedupe import event_fingerprint
 from eventlens.loading.ingest import ingest_summary
 from eventlens.sources import schema
 from eventlens.sources.shard_folders import INTRADAY_PREFIX, write_shard_folders
 from eventlens.sources.tables import DataFolder, read_events, read_stream
 from eventlens.streaming import first_sessions, leaderboard, loading, reports, revisions, state
-from eventlens.streaming.runner import wait_for
+from eventlens.streaming.runner import start, wait_for
 from tests.builders import (
     STORE_RULES,
     arrow_table,
@@ -239,6 +240,19 @@ def test_each_event_is_passed_on_once(spark, odd_data, events, root):
     assert_same_table(counted.select(unique.column_names), unique)
 
 
+def test_de_duplication_resumes_a_state_that_was_fed_whole_events(spark, root):
+    def remember_only(stream, root, once):
+        marked = stream.withColumn("fingerprint", event_fingerprint())
+        writer = marked.dropDuplicates(["fingerprint"]).writeStream.format("noop")
+        return start(writer, root, loading.UNIQUE_EVENTS, once)
+
+    inbox = Inbox(spark, root, remember_only)
+    inbox.deliver([order(at(1))])
+    inbox.job = loading.stream_dedupe_events
+    inbox.deliver([order(at(1)), order(at(2)), order(at(2))])
+    assert_same_table(loading.unique_events_table(spark, root).read(), frame(spark, [order(at(2))]))
+
+
 def test_de_duplication_runs_no_python_on_the_events(spark, small_data, root, capsys):
     stream = DataFolder(spark, small_data).event_stream()
     wait_for(query := loading.stream_dedupe_events(stream, root, once=True))
