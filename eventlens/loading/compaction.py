@@ -12,11 +12,13 @@ import math
 import uuid
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.sources import files
+from eventlens.sources.sinks import writing_unsorted
 
 FILE_BYTES = 64 << 20
 
@@ -51,18 +53,25 @@ def _checksums(rows: DataFrame) -> list:
     return sorted(rows.groupBy("shard_date").agg(F.count("*"), F.sum(content)).collect())
 
 
+def _of_shard(values: dict[date, int]) -> Column:
+    lookup = F.create_map(*(F.lit(value) for entry in values.items() for value in entry))
+    return lookup[F.col("shard_date")]
+
+
 def _merge(spark: SparkSession, table: str, work: str, due: ShardFiles, file_bytes: int) -> None:
     paths = [path for sizes in due.values() for path in sizes]
     reader = spark.read.options(basePath=table, mergeSchema=True)
     rows = reader.parquet(*(files.join(table, path) for path in paths))
     wanted = {shard: max(1, sum(sizes.values()) // file_bytes) for shard, sizes in due.items()}
-    parts = F.create_map(*(F.lit(value) for entry in wanted.items() for value in entry))
+    first = dict(zip(wanted, accumulate(wanted.values(), initial=0)))
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    part = F.pmod(place, parts[F.col("shard_date")])
+    part = _of_shard(first) + F.pmod(place, _of_shard(wanted))
 
     merged = files.join(work, "merged")
-    dealt = rows.repartition(sum(wanted.values()), "shard_date", part)
-    dealt.write.parquet(merged, partitionBy="shard_date")
+    # Each new file gets a task of its own, so `file_bytes` bounds what a task reads.
+    dealt = rows.repartitionById(sum(wanted.values()), part.cast("int"))
+    with writing_unsorted(spark):
+        dealt.write.parquet(merged, partitionBy="shard_date")
     if _checksums(spark.read.schema(rows.schema).parquet(merged)) != _checksums(rows):
         raise CompactionError(f"{merged} does not hold the rows that were read from {table}")
     files.write_json(spark, files.join(work, "_PLAN"), {"replaces": paths})

@@ -12,6 +12,7 @@ from eventlens.sources.sinks import Table
 from tests.builders import at, data_files, frame, march, order
 from tests.comparison import assert_rows, assert_same_table
 from tests.failures import stopped_while_moving_files
+from tests.task_metrics import task_metrics
 
 RUN_DATE = march(6)
 LOAD = [order(at(day), None, b=math.nan, a=-0.0) for day in (1, 1, 2, 3)]
@@ -44,6 +45,17 @@ def test_a_shard_ends_with_no_more_files_than_its_new_size_allows(spark, table):
     assert all(row.files_after <= math.ceil(row.bytes / size) for row in shards.collect())
 
 
+def test_no_task_merges_more_than_one_new_file(spark, root, tmp_path):
+    table = Table(spark, root, "events", schema.EVENTS, partition_by="shard_date")
+    load = frame(spark, [order(at(day), f"user {n}") for day in range(1, 21) for n in range(5)])
+    for _ in range(2):
+        table.append(load)
+    with task_metrics(spark, tmp_path) as tasks:
+        compaction.compact_event_shards(spark, table.path, march(31))
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) == 10
+    assert_same_table(table.read(), load.union(load))
+
+
 def test_rows_that_land_during_a_pass_are_kept(spark, table, monkeypatch):
     merge, late = compaction._merge, [order(at(1), "late")]
 
