stream_dedupe_events: read a stored batch less often

Symptom: A batch was stored with a fingerprint for every new event and then scanned four times, even the first batch, whose fingerprints are all new.
Evidence: Over 4.0 million events the job read 32.2 million rows in 7 scans and 11 stages, and the plan showed the join's null filter fingerprinting every event a second time.
Fix: Possible copies are matched in one scan and one aggregate, using a bucket stored with each event; the first batch still fills the state but neither stores nor reads back its fingerprints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2242 -> 1497 s, shuffle 2.54 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 3.60 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 10431 -> 7668 s, shuffle 15.63 -> 20.11 GB, spill 0.00 -> 0.00 GB, read 40.64 -> 22.28 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1842 -> 1468 s, shuffle 2.49 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 3.64 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -1,5 +1,6 @@
 """Loading and de-duplicating events as they arrive."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from eventlens.sources.sinks import Table, rejoined
 from eventlens.sources.updates import BYTES_PER_FILE, TableUpdates
 from eventlens.sources.workspace import ScratchTable
 from eventlens.streaming.runner import checkpoint_folder, drain, start
-from eventlens.streaming.state import adaptively, growing_state
+from eventlens.streaming.state import adaptively, growing_state, half_size_partitions
 
 UNIQUE_EVENTS = "unique_events"
 FINGERPRINTS = "event_fingerprints"
@@ -37,30 +38,37 @@ def _bucket() -> Column:
     return F.hash(*RECORDED)
 
 
-def _first_seen(batch: DataFrame) -> DataFrame:
+def _first_seen(batch: DataFrame, all_new: bool) -> DataFrame:
     """From a batch's events and its new fingerprints, one event for each of those fingerprints.
 
     Where a bucket has as many new fingerprints as events, all its events are new and differ. Only
-    the events of the other buckets have to be matched with the fingerprints.
+    the rows of the other buckets have to be matched. With `all_new`, the batch holds just events,
+    none of them seen before, so only those that share a bucket can be copies.
     """
     is_event = F.isnull("fingerprint")
-    events = batch.where(is_event).select(*schema.EVENTS.names)
-    buckets = batch.groupBy(F.coalesce("bucket", _bucket()).alias("bucket"))
-    surplus = buckets.agg(F.sum(F.when(is_event, 1).otherwise(-1)).alias("surplus"))
-    in_doubt = may_be_in(surplus.where(F.col("surplus") > 0).select("bucket"), F.col("bucket"))
-
-    suspects, firsts = split(events.withColumn("bucket", _bucket()), in_doubt)
-    new = batch.where(~is_event & in_doubt).select("fingerprint")
-    marked = suspects.withColumn("fingerprint", event_fingerprint())
-    matched = marked.dropDuplicates(["fingerprint"]).join(new, "fingerprint", "semi")
-    return rejoined(*(rows.select(*events.columns) for rows in (firsts, matched)), "shard_date")
+    surplus = F.count("*") - 1 if all_new else F.sum(F.when(is_event, 1).otherwise(-1))
+    buckets = batch.groupBy("bucket").agg(surplus.alias("surplus"))
+    # Without the fingerprints' rows, the same bytes would bring a task twice as many buckets.
+    with half_size_partitions(batch.sparkSession) if all_new else nullcontext():
+        in_doubt = may_be_in(buckets.where(F.col("surplus") > 0).select("bucket"), F.col("bucket"))
+
+    suspects, others = split(batch, in_doubt)
+    firsts = others.where(is_event).select(*schema.EVENTS.names)
+    # Not a join: Spark would check its key for null before the split, fingerprinting every event.
+    copies = suspects.groupBy(F.coalesce("fingerprint", event_fingerprint())).agg(
+        F.first(F.when(is_event, F.struct(*firsts.columns)), ignorenulls=True).alias("event"),
+        F.bool_or(~is_event | all_new).alias("is_new"),
+    )
+    matched = copies.where(F.col("is_new") & F.isnotnull("event")).select("event.*")
+    return rejoined(firsts, matched, "shard_date")
 
 
 def stream_dedupe_events(events: DataFrame, root: str, *, once: bool = False) -> StreamingQuery:
     """Append each event to `unique_events` the first time it is seen, however late its copies come.
 
     The state is 32 bytes per event, not the event itself, and only these fingerprints are shuffled
-    to it. A batch is appended exactly once, by as many tasks as its size calls for.
+    to it. A batch is appended exactly once, by as many tasks as its size calls for. The backlog
+    that a new stream starts with is written by the tasks that read it.
 
     Spark ties a checkpoint to its plan, so a stream that began by shuffling whole events to the
     state goes on that way.
@@ -75,17 +83,22 @@ def stream_dedupe_events(events: DataFrame, root: str, *, once: bool = False) ->
         elif whole_events:
             updates.append(str(batch_id), batch)
         else:
-            scratch = ScratchTable(batch, "arrivals")
+            # The first batch fills an empty state, so all its fingerprints are known to be new.
+            all_new = batch_id == 0
+            needed = batch.where(F.isnull("fingerprint")) if all_new else batch
+            scratch = ScratchTable(needed, "arrivals")
             with scratch as stored:
                 writers = 1 + scratch.size() // BYTES_PER_FILE
-                updates.append(str(batch_id), _first_seen(stored).coalesce(writers))
+                unique, is_backlog = _first_seen(stored, all_new), all_new and writers > 1
+                updates.append(str(batch_id), unique if is_backlog else unique.coalesce(writers))
 
     marked = events.withColumn("fingerprint", event_fingerprint())
     if whole_events:
         name, rows = UNIQUE_EVENTS, marked.dropDuplicates(["fingerprint"])
     else:
-        marks = marked.select("fingerprint", _bucket().alias("bucket"))
-        arrived, new = events.select(*schema.EVENTS.names), marks.dropDuplicates(["fingerprint"])
+        bucket = _bucket().alias("bucket")
+        arrived = events.select(*schema.EVENTS.names, bucket)
+        new = marked.select("fingerprint", bucket).dropDuplicates(["fingerprint"])
         name, rows = FINGERPRINTS, arrived.unionByName(new, allowMissingColumns=True)
     with growing_state(events.sparkSession):
         return start(rows.writeStream.foreachBatch(adaptively(append)), root, name, once)

@@ -15,6 +15,7 @@ from eventlens.session import SHUFFLE_PARTITIONS, is_local, is_set
 # Tasks merge their rows before the shuffle, so a few parts serve a cluster of any size.
 SMALL_STATE_PARTITIONS = 8
 
+PARTITION_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_SETTINGS = {
     STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -65,3 +66,10 @@ def adaptively(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame,
             write(batch, batch_id)
 
     return adaptive_write
+
+
+def half_size_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a batch's writer merge shuffle partitions only up to half the usual size."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    usual = as_bytes(spark.conf.get(PARTITION_SIZE_SETTING))
+    return _overriding(spark, {PARTITION_SIZE_SETTING: max(1, usual // 2)})

@@ -34,3 +34,8 @@ def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
 def shuffled_bytes(tasks: list[dict]) -> int:
     """What these tasks wrote to shuffles."""
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def rows_read(tasks: list[dict]) -> int:
+    """The rows that these tasks read from tables."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)

@@ -1,5 +1,6 @@
 """The streaming jobs over files that arrive out of order, with a stop and a replayed batch."""
 
+import math
 import os
 import time
 from functools import partial
@@ -35,6 +36,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_rows, assert_same_table, duckdb_result
 from tests.odd_data import RULES, odd_tables
+from tests.task_metrics import rows_read, task_metrics
 
 
 class Inbox:
@@ -240,6 +242,37 @@ def test_each_event_is_passed_on_once(spark, odd_data, events, root):
     assert_same_table(counted.select(unique.column_names), unique)
 
 
+def test_the_first_batch_neither_stores_nor_reads_its_fingerprints(spark, root, tmp_path):
+    orders = [order(user=f"user {n}") for n in range(500)]
+    with task_metrics(spark, tmp_path) as tasks:
+        Inbox(spark, root, loading.stream_dedupe_events).deliver(orders + orders[:5])
+    assert_same_table(loading.unique_events_table(spark, root).read(), frame(spark, orders))
+    assert rows_read(tasks) <= 5 * 505
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == 505 + 500
+
+
+@pytest.mark.parametrize("one_bucket", [False, True])
+def test_odd_copies_are_dropped_within_and_across_batches(spark, root, monkeypatch, one_bucket):
+    monkeypatch.setattr(loading, "BYTES_PER_FILE", 1000)
+    if one_bucket:
+        monkeypatch.setattr(loading, "_bucket", lambda: F.lit(0))
+    blank = partial(event, None, None, None, None)
+    early = [blank(event_params=None), blank(event_params=[None]), order(value=math.nan), order()]
+    late = [blank(event_params=[]), order(value=0.0), order(user=None)]
+    inbox = Inbox(spark, root, loading.stream_dedupe_events)
+    inbox.deliver(early + early[:3])
+    inbox.forget_last_commit()
+    inbox.deliver(early + late + late[:2], [order(value=-0.0, shard_date=march(9))])
+    assert_same_table(loading.unique_events_table(spark, root).read(), frame(spark, early + late))
+
+
+def test_de_duplication_can_start_with_an_empty_batch(spark, root):
+    inbox = Inbox(spark, root, loading.stream_dedupe_events)
+    inbox.deliver([])
+    inbox.deliver([order(), order()])
+    assert_same_table(loading.unique_events_table(spark, root).read(), frame(spark, [order()]))
+
+
 def test_de_duplication_resumes_a_state_that_was_fed_whole_events(spark, root):
     def remember_only(stream, root, once):
         marked = stream.withColumn("fingerprint", event_fingerprint())
