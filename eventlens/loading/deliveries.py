@@ -41,10 +41,16 @@ def may_be_replaced(delivered: DataFrame) -> Column:
     return may_be_in(delivered.select(*IDENTITY), *map(F.col, IDENTITY))
 
 
-def with_deliveries(events: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The events, with each identity's latest delivery in place of all its other versions."""
+def with_deliveries(
+    events: DataFrame, delivered: DataFrame, *, keep_replaced: bool = False
+) -> DataFrame:
+    """The events, with each identity's latest delivery in place of all its other versions.
+
+    With `keep_replaced`, the events that give way are there too, with `is_replaced` set.
+    """
     latest = latest_deliveries(delivered)
-    kept = join_null_safe(events, latest.select(*IDENTITY), IDENTITY, "anti")
+    hits = latest.select(*IDENTITY, F.lit(True).alias("is_replaced"))
+    kept = join_null_safe(events, hits, IDENTITY, "left" if keep_replaced else "anti")
     return kept.unionByName(latest, allowMissingColumns=True)
 
 

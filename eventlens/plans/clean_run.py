@@ -2,22 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.dates import REPORT_ZONE
 from eventlens.functions.events import purchase_measures, sums
 from eventlens.functions.numbers import or_zero
 from eventlens.loading.dedupe import event_fingerprint, may_have_copies, without_copies
-from eventlens.loading.deliveries import (
-    IDENTITY,
-    latest_deliveries,
-    may_be_replaced,
-    with_deliveries,
-)
+from eventlens.loading.deliveries import IDENTITY, may_be_replaced, with_deliveries
 from eventlens.loading.ingest import ingest_export_lines, ingested_table
 from eventlens.loading.intraday import FINAL, PROVISIONAL
-from eventlens.operators.joins import join_null_safe
 from eventlens.operators.prefilter import split
 from eventlens.plans.publish import publish_report_set
 from eventlens.sources.shard_versions import in_shards
@@ -34,16 +28,25 @@ class LedgerError(RuntimeError):
     """The stored log does not hold the rows that the inputs account for."""
 
 
-def _movements(starting: DataFrame, contested: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per shard `rows_in`, `replaced`, `delivered` and `copies`, from the inputs alone.
+def _survivors(contested: DataFrame, repeated: Column) -> DataFrame:
+    """The contested rows that are neither replaced nor a later copy of another."""
+    suspects, single = split(contested.where(F.isnull("is_replaced")).drop("is_replaced"), repeated)
+    # Comparing them starts with a sort, which should not have to hold a whole file split.
+    kept = without_copies(suspects.hint("rebalance", *IDENTITY), first_by="shard_date")
+    return kept.unionByName(single.drop("line_id"))
 
-    `contested` holds at least those starting rows that are replaced or have a copy.
+
+def _sizes(events: DataFrame) -> DataFrame:
+    return events.groupBy("shard_date").agg(F.count("*").alias("rows_in"))
+
+
+def _movements(sizes: DataFrame, contested: DataFrame) -> DataFrame:
+    """Per shard `rows_in`, `replaced`, `delivered` and `copies`, without a look at the clean log.
+
+    `contested` holds the winning deliveries, and at least those starting rows that are replaced or
+    have a copy.
     """
-    winners = latest_deliveries(delivered)
-    hits = winners.select(*IDENTITY, F.lit(True).alias("is_replaced"))
-    marked = join_null_safe(contested, hits, IDENTITY, "left")
-    rows = marked.unionByName(winners, allowMissingColumns=True)
-    tallies = rows.groupBy(event_fingerprint().alias("event"), "shard_date").agg(
+    tallies = contested.groupBy(event_fingerprint().alias("event"), "shard_date").agg(
         F.count_if(F.isnull("line_id")).alias("contested"),
         F.count("is_replaced").alias("replaced"),
         F.count("line_id").alias("delivered"),
@@ -51,9 +54,8 @@ def _movements(starting: DataFrame, contested: DataFrame, delivered: DataFrame)
     left = F.col("contested") - F.col("replaced") + F.col("delivered")
     home = F.min(F.when(left > 0, F.col("shard_date"))).over(Window.partitionBy("event"))
     counted = tallies.withColumn("copies", left - home.eqNullSafe(F.col("shard_date")).cast("long"))
-    changes = counted.groupBy("shard_date").agg(*sums("replaced", "delivered", "copies"))
-    sizes = starting.groupBy("shard_date").agg(F.count("*").alias("rows_in"))
-    return sizes.join(changes, "shard_date", "full")
+    entries = sizes.unionByName(counted, allowMissingColumns=True)
+    return entries.groupBy("shard_date").agg(*sums("rows_in", "replaced", "delivered", "copies"))
 
 
 def _ledger(movements: DataFrame, log: DataFrame, final_shards: list[date]) -> DataFrame:
@@ -74,19 +76,23 @@ def publish_from_deliveries(
     `rows_in - replaced + delivered - copies` events. A repeated run gives the same tables.
 
     Only the rows that may be replaced or have a copy are shuffled; the rest are written as read.
+    The deliveries are merged into those rows once, for both the log and the ledger.
     """
     ingest_export_lines(data.export_lines(), root)
     events, delivered = data.events(), ingested_table(data.spark, root).read()
-    final_shards = partition_values(events, "shard_date")
-    starting = events.unionByName(data.intraday_events().where(~in_shards(final_shards)))
+    final_sizes = _sizes(events).toArrow()
+    final_shards = final_sizes["shard_date"].to_pylist()
+    provisional = data.intraday_events().where(~in_shards(final_shards))
+    starting = events.unionByName(provisional)
+    sizes = data.spark.createDataFrame(final_sizes).unionByName(_sizes(provisional))
 
     repeated = may_have_copies(starting.unionByName(delivered.drop("line_id")))
     suspects, untouched = split(starting, repeated | may_be_replaced(delivered))
-    with ScratchTable(suspects, "contested") as contested:
-        resolved = without_copies(with_deliveries(contested, delivered), first_by="shard_date")
-        clean = rejoined(untouched, resolved, "shard_date")
+    merged = with_deliveries(suspects, delivered, keep_replaced=True)
+    with ScratchTable(merged, "contested") as contested:
+        clean = rejoined(untouched, _survivors(contested, repeated), "shard_date")
         log = write_table(clean, root, CLEAN_LOG, partition_by="shard_date", rebalance=False)
-        movements = _movements(starting, contested, delivered)
+        movements = _movements(sizes, contested)
         ledger = write_table(_ledger(movements, log, final_shards), root, LEDGER)
     unbalanced = ledger.where("events != rows_in - replaced + delivered - copies")
     if shards := partition_values(unbalanced, "shard_date"):
