@@ -14,9 +14,10 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import cloned
 from eventlens.sources import files
 from eventlens.sources.sinks import writing_unsorted
 
@@ -26,6 +27,7 @@ FILE_BYTES = 64 << 20
 SETTLING_DAYS = 3
 
 PASSES = "_compaction"
+ROW_HASH = "_compaction_hash"
 
 # The size of each of a shard's files, by its path below the table.
 ShardFiles = dict[date, dict[str, int]]
@@ -48,9 +50,27 @@ def shard_files(spark: SparkSession, table: str) -> ShardFiles:
     return dict(found)
 
 
-def _checksums(rows: DataFrame) -> list:
-    content = F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)))).cast("decimal(28)")
-    return sorted(rows.groupBy("shard_date").agg(F.count("*"), F.sum(content)).collect())
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Add a hash of all of a row's columns, its shard among them."""
+    return rows.withColumn(ROW_HASH, F.xxhash64(F.to_json(F.struct(*sorted(rows.columns)))))
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("rows"), F.sum(F.col(ROW_HASH).cast("decimal(28)")).alias("content")]
+
+
+def _checksums(rows: DataFrame) -> dict:
+    return _hashed(rows).agg(*_totals()).first().asDict()
+
+
+def _hold_same_rows(new: DataFrame, old: DataFrame, while_merging: Observation) -> bool:
+    """Compare the new files with the totals that were taken while the old ones were merged.
+
+    Spark gives no such totals for an empty input, and counts a map task that it had to run again
+    twice. So unless they confirm the new files, the old ones are read once more.
+    """
+    written = _checksums(new)
+    return (written["rows"] > 0 and written == while_merging.get) or written == _checksums(old)
 
 
 def _of_shard(values: dict[date, int]) -> Column:
@@ -59,6 +79,8 @@ def _of_shard(values: dict[date, int]) -> Column:
 
 
 def _merge(spark: SparkSession, table: str, work: str, due: ShardFiles, file_bytes: int) -> None:
+    # After an observation a session can't be serialized, which applying a fitted model requires.
+    spark, while_merging = cloned(spark), Observation()
     paths = [path for sizes in due.values() for path in sizes]
     reader = spark.read.options(basePath=table, mergeSchema=True)
     rows = reader.parquet(*(files.join(table, path) for path in paths))
@@ -68,11 +90,12 @@ def _merge(spark: SparkSession, table: str, work: str, due: ShardFiles, file_byt
     part = _of_shard(first) + F.pmod(place, _of_shard(wanted))
 
     merged = files.join(work, "merged")
+    observed = _hashed(rows).observe(while_merging, *_totals()).drop(ROW_HASH)
     # Each new file gets a task of its own, so `file_bytes` bounds what a task reads.
-    dealt = rows.repartitionById(sum(wanted.values()), part.cast("int"))
+    dealt = observed.repartitionById(sum(wanted.values()), part.cast("int"))
     with writing_unsorted(spark):
         dealt.write.parquet(merged, partitionBy="shard_date")
-    if _checksums(spark.read.schema(rows.schema).parquet(merged)) != _checksums(rows):
+    if not _hold_same_rows(spark.read.schema(rows.schema).parquet(merged), rows, while_merging):
         raise CompactionError(f"{merged} does not hold the rows that were read from {table}")
     files.write_json(spark, files.join(work, "_PLAN"), {"replaces": paths})
 

@@ -45,6 +45,11 @@ def is_set(spark: SparkSession, key: str) -> bool:
     return spark.conf.get(key, None) is not None
 
 
+def cloned(spark: SparkSession) -> SparkSession:
+    """A separate session that starts with the same settings."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def let_workers_import(spark: SparkSession) -> None:
     """Show a local session's Python workers where this package is. A cluster needs --py-files."""
     environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])

@@ -4,15 +4,19 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from eventlens import cli
 from eventlens.loading import compaction
 from eventlens.sources import schema
 from eventlens.sources.sinks import Table
-from tests.builders import at, data_files, frame, march, order
+from tests.builders import at, data_files, event, frame, march, order
 from tests.comparison import assert_rows, assert_same_table
 from tests.failures import stopped_while_moving_files
-from tests.task_metrics import task_metrics
+from tests.task_metrics import rows_read, task_metrics
 
 RUN_DATE = march(6)
 LOAD = [order(at(day), None, b=math.nan, a=-0.0) for day in (1, 1, 2, 3)]
@@ -90,3 +94,51 @@ def test_files_that_fail_the_check_replace_nothing(spark, table, monkeypatch):
             compaction.compact_event_shards(spark, table.path, RUN_DATE)
     assert before <= data_files(table.path)
     assert_same_table(table.read(), frame(spark, LOAD * 3))
+
+
+def test_old_and_new_files_are_each_read_once(spark, table, tmp_path):
+    odd = [
+        event(None, None, None, None, shard_date=march(1), event_params=params)
+        for params in (None, None, [], [None])
+    ]
+    table.append(frame(spark, odd))
+    settled = table.read().where(F.col("shard_date") < march(3)).count()
+    with task_metrics(spark, tmp_path) as tasks:
+        compaction.compact_event_shards(spark, table.path, RUN_DATE)
+    assert_same_table(table.read(), frame(spark, LOAD * 3 + odd))
+    assert rows_read(tasks) == 2 * settled
+
+
+def test_rows_that_end_up_in_another_shard_fail_the_check(spark, table, monkeypatch):
+    frame_class, before = type(table.empty()), data_files(table.path)
+    deal = frame_class.repartitionById
+
+    def deal_into_one_shard(*args):
+        return deal(*args).withColumn("shard_date", F.lit(march(1)))
+
+    monkeypatch.setattr(frame_class, "repartitionById", deal_into_one_shard)
+    with pytest.raises(compaction.CompactionError):
+        compaction.compact_event_shards(spark, table.path, RUN_DATE)
+    assert before <= data_files(table.path)
+
+
+def test_a_task_that_is_counted_twice_does_not_fail_the_check(spark, table, monkeypatch):
+    totals = Observation.get.fget
+    doubled = property(lambda seen: {name: 2 * total for name, total in totals(seen).items()})
+    monkeypatch.setattr(Observation, "get", doubled)
+    compaction.compact_event_shards(spark, table.path, RUN_DATE)
+    assert len(data_files(table.partition_path(march(1)))) == 1
+    assert_same_table(table.read(), frame(spark, LOAD * 3))
+
+
+def test_files_without_rows_are_merged_into_none(spark, root):
+    for _ in range(2):
+        frame(spark, []).drop("shard_date").write.parquet(f"{root}/shard_date={march(1)}", "append")
+    assert_rows(compaction.compact_event_shards(spark, root, RUN_DATE), [])
+
+
+def test_the_session_can_still_apply_a_model_afterwards(spark, table):
+    compaction.compact_event_shards(spark, table.path, RUN_DATE)
+    features = array_to_vector(F.array("id")).alias("features")
+    cases = spark.range(2).select(features, F.col("id").alias("label"))
+    assert len(LogisticRegression(maxIter=1).fit(cases).transform(cases).collect()) == 2
